@@ -12,8 +12,10 @@ from chronomart import defaults
 from chronomart.functions.keys import surrogate_key
 from chronomart.models import dimensions, facts, orders, snapshots, staging
 from chronomart.operators.history import snapshot_versions
+from chronomart.session import concurrently
 from chronomart.sources import schemas
 from chronomart.sources.feeds import Sources
+from chronomart.storage.scratch import materialize
 
 
 class Models:
@@ -44,6 +46,14 @@ class Models:
         """The same models with some of them replaced."""
         return Models(self.sources, self.as_of, self.stored | tables)
 
+    def computing_once(self, *names: str) -> Models:
+        """The same models with some written to scratch space, for a plan that reads them repeatedly.
+
+        Spark prunes each reader's columns separately, and so can't share a shuffle between them.
+        """
+        tables = concurrently(self.sources.spark, lambda name: materialize(self[name]), names)
+        return self.using(**dict(zip(names, tables)))
+
     def reading(self, sources: Sources) -> Models:
         """The same models and stored tables over other sources."""
         return Models(sources, self.as_of, self.stored)

@@ -116,20 +116,22 @@ def _stored_sightings(latest: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 
 def _turning_points(sightings: DataFrame, snapshot: Snapshot, runs: WindowSpec) -> DataFrame:
-    """The sightings at which a key appears, changes or disappears."""
+    """The stored versions, and the sightings at which a key appears, changes or disappears."""
     was_deleted = F.lag("is_deleted").over(runs)
     if snapshot.compare:
         values = F.struct(*snapshot.compare)
         changed = ~values.eqNullSafe(F.lag(values).over(runs))
     else:
+        earlier_runs = runs.rowsBetween(Window.unboundedPreceding, -1)
         if snapshot.on_delete is not OnDelete.IGNORE:
             # A key may come back with a change time from before its absence was recorded.
-            start = F.when(was_deleted, F.col(RUN_TIME)).otherwise(F.col("valid_from"))
+            came_back = was_deleted & ~F.bool_and("is_deleted").over(earlier_runs)
+            start = F.when(came_back, F.col(RUN_TIME)).otherwise(F.col("valid_from"))
             sightings = sightings.withColumn("valid_from", start)
-        earlier_runs = runs.rowsBetween(Window.unboundedPreceding, -1)
         changed = F.col("valid_from") > F.max("valid_from").over(earlier_runs)
     is_deleted = F.col("is_deleted")
-    turns = (is_deleted != F.coalesce(was_deleted, F.lit(True))) | (~is_deleted & changed)
+    came_or_went = is_deleted != F.coalesce(was_deleted, F.lit(True))
+    turns = F.isnull(RUN_TIME) | came_or_went | (~is_deleted & changed)
     return sightings.withColumn("_turns", turns).where("_turns")
 
 

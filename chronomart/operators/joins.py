@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chronomart.operators.sizing import input_bytes, is_small
 from chronomart.session import literal_rows
+from chronomart.storage.scratch import materialize
 
 SALT = "_salt"
 
@@ -109,13 +110,14 @@ class IdFilter:
     """
 
     def __init__(self, ids: DataFrame, column: str, max_blocks: int = MAX_FILTER_BLOCKS):
-        width_bits = 0
+        self._block, wanted = column, ids.select(column)
         if not is_small(ids):
-            count, low, high = ids.agg(F.count(column), F.min(column), F.max(column)).first()
+            wanted = materialize(wanted.distinct())
+            count, low, high = wanted.agg(F.count(column), F.min(column), F.max(column)).first()
             if count > max_blocks:
-                width_bits = ((high - low) // max_blocks).bit_length()
-        self._block = f"shiftright({column}, {width_bits})"
-        self._wanted = ids.selectExpr(f"{self._block} AS _block").distinct()
+                self._block = f"shiftright({column}, {((high - low) // max_blocks).bit_length()})"
+                wanted = wanted.selectExpr(self._block).distinct()
+        self._wanted = wanted.toDF("_block")
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows whose id may be in the set."""

@@ -17,10 +17,10 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether a frame's whole input could be broadcast, or handled by one task."""
+def is_small(frame: DataFrame, tasks: int = 1) -> bool:
+    """Whether a frame's whole input could be broadcast, or is little work for so many tasks."""
     limit = frame.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES))
-    return input_bytes(frame) <= int(limit)
+    return input_bytes(frame) <= tasks * int(limit)
 
 
 def spread_if_small(frame: DataFrame, key: str) -> DataFrame:

@@ -12,10 +12,11 @@ from chronomart.models.snapshots import WAREHOUSE_SNAPSHOTS
 from chronomart.plans import incremental
 from chronomart.plans.snapshots import advance_from_feed
 from chronomart.quality.checks import run_checks
-from chronomart.quality.suites import ALL_CHECKS
-from chronomart.session import concurrently
+from chronomart.quality.suites import SUITES
+from chronomart.session import concurrently, union_all
 from chronomart.sources import schemas
 from chronomart.sources.feeds import Sources
+from chronomart.storage.scratch import materialize
 from chronomart.storage.table import Version
 from chronomart.storage.warehouse import Warehouse
 
@@ -115,7 +116,17 @@ def build_warehouse(
     run.refresh(*LAYERS["RAW"], *LAYERS["SEED"], *SNAPSHOTS)
     run.refresh(*FACTS, *DIMENSIONS)
     run.refresh(AGGREGATE)
-    return warehouse.record("check_results", run_id, run_checks(ALL_CHECKS, run.models))
+    return check_warehouse(run.models, warehouse, run_id)
+
+
+def check_warehouse(
+    models: Models, warehouse: Warehouse, run_id: int, suites: Sequence[str] = tuple(SUITES)
+) -> DataFrame:
+    """Run suites of checks side by side, and keep their results in the audit table `check_results`."""
+    results = concurrently(
+        warehouse.spark, lambda name: materialize(run_checks(SUITES[name], models)), suites
+    )
+    return warehouse.record("check_results", run_id, union_all(results))
 
 
 def stored_models(sources: Sources, warehouse: Warehouse, as_of: datetime = defaults.AS_OF) -> Models:

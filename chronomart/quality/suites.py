@@ -2,8 +2,11 @@
 
 from collections.abc import Callable
 
+from pyspark.sql import DataFrame
+
 from chronomart.models.catalog import Models
 from chronomart.operators.changes import inserted_twice
+from chronomart.quality import findings, reconciliation
 from chronomart.quality.checks import (
     Check,
     accepted_values,
@@ -37,7 +40,7 @@ def _feed_key(feed: str) -> list[Check]:
     """In a change feed, a duplicate key shows as a second insert of a live id."""
     key = schemas.id_column(feed)
 
-    def count_second_inserts(models: Models):
+    def count_second_inserts(models: Models) -> DataFrame:
         return inserted_twice(models.sources[feed], key).groupBy().count()
 
     return [Check(feed, key, "unique", measure=count_second_inserts), not_null(feed, key)]
@@ -155,16 +158,40 @@ FACT_CHECKS = (
     *_each(not_negative, "agg_daily_truck_performance", "gross_revenue", "order_count"),
 )
 
-ALL_CHECKS = (
-    *LOOKUP_CHECKS,
-    *SOURCE_CHECKS,
-    *STAGING_CHECKS,
-    *INTERMEDIATE_CHECKS,
-    *VERSION_CHECKS,
-    *DIMENSION_CHECKS,
-    *FACT_CHECKS,
+
+def _order_count_mismatch(models: Models) -> DataFrame:
+    counts = reconciliation.order_counts(models.fct_orders, models.stg_order_headers)
+    return counts.selectExpr("abs(difference)")
+
+
+def _revenue_mismatch(models: Models) -> DataFrame:
+    revenue = reconciliation.total_revenue(models.fct_orders, models.sold_lines)
+    return revenue.selectExpr("if(passed, 0L, 1L)")
+
+
+def _orphan_count(models: Models) -> DataFrame:
+    found = findings.orphans(models.stg_order_headers, models.stg_order_lines, models.line_profile)
+    return found.groupBy().count()
+
+
+TIE_OUT_CHECKS = (
+    Check("fct_orders", "order_id", "reconciles_to_source", measure=_order_count_mismatch),
+    Check("fct_orders", "gross_revenue", "ties_to_lines", measure=_revenue_mismatch),
+    Check("stg_order_lines", "order_id", "no_orphans", measure=_orphan_count),
+    rule("fct_order_lines", "attributed", "customer_version_at_order IS NOT NULL"),
 )
 
+SUITES = {
+    "lookups": LOOKUP_CHECKS,
+    "sources": SOURCE_CHECKS,
+    "staging": STAGING_CHECKS,
+    "intermediate": INTERMEDIATE_CHECKS,
+    "versions": VERSION_CHECKS,
+    "dimensions": DIMENSION_CHECKS,
+    "facts": FACT_CHECKS,
+    "tie_outs": TIE_OUT_CHECKS,
+}
+
 ORDER_RULES = (
     rule("fct_orders", "net_not_above_gross", "net_revenue <= gross_revenue"),
     rule("fct_orders", "has_lines", "line_count > 0").where("order_date >= DATE '2026-01-01'"),

@@ -23,6 +23,8 @@ from chronomart.session import no_rows
 from chronomart.storage import files
 
 PART = "table_part"
+# Each task leaves a file in every part. Beyond this many tasks, rows are first gathered by part.
+MAX_UNSORTED_WRITERS = 256
 
 
 class NotPublishedError(LookupError):
@@ -138,8 +140,7 @@ class Table:
             written = [write_id]
         else:
             divided = rows.withColumn(PART, part)
-            if not is_small(rows):
-                # Without this, every task would leave a small file in every part.
+            if not is_small(rows, tasks=MAX_UNSORTED_WRITERS):
                 divided = divided.hint("rebalance", PART)
             divided.write.partitionBy(PART).parquet(path)
             written = [f"{write_id}/{name}" for name in files.list_names(self.spark, path)]
