@@ -6,7 +6,6 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chronomart import defaults
 from chronomart.plans import build, gates, incremental, ingestion, snapshots, status
 from chronomart.quality.freshness import freshness
 from chronomart.quality.suites import SUITES
@@ -86,8 +85,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--inputs", required=True, help="the folder of feeds and lookups")
     parser.add_argument("--warehouse", required=True, help="the folder that holds the targets")
     parser.add_argument("--target", default="dev", help="such as dev or prod")
-    parser.add_argument("--run-time", type=datetime.fromisoformat, help="ignore rows that arrived later")
-    parser.add_argument("--as-of", type=datetime.fromisoformat, help="the time to measure ages from")
+    parser.add_argument("--run-time", type=datetime.fromisoformat, help="the latest arrival to see (now)")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="when ages are measured (the run time)")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
     for action in (_build, _run, _gate, _check, _freshness, _load_csv, _scrub, _ask):
@@ -107,7 +106,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and show its report. The exit code is 1 if the report holds a failure."""
     options = _parser().parse_args(arguments)
-    options.as_of = options.as_of or options.run_time or defaults.AS_OF
+    options.run_time = options.run_time or datetime.now()
+    options.as_of = options.as_of or options.run_time
     spark = SparkSession.builder.getOrCreate()
     sources = Sources(spark, options.inputs, options.run_time)
     report = options.action(sources, Warehouse(spark, options.warehouse, options.target), options)

@@ -1,6 +1,6 @@
 """The business calendar that the ready-made queries use unless they are given other times.
 
-Nothing in the library reads the wall clock, so the same inputs always give the same tables.
+No job or query reads the wall clock, so the same inputs always give the same tables.
 """
 
 from datetime import date, datetime

@@ -1,12 +1,19 @@
 """Forecasting each truck's daily revenue from its level and its weekly pattern."""
 
-from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.money import money
+from chronomart.functions.money import MONEY
+
+
+def _sum(numbers: str) -> str:
+    return f"aggregate({numbers}, 0D, (total, number) -> total + number)"
+
+
+def _mean(numbers: str) -> str:
+    return f"{_sum(numbers)} / size({numbers})"
 
 
 def forecast_truck_revenue(
@@ -14,57 +21,43 @@ def forecast_truck_revenue(
 ) -> DataFrame:
     """For each truck that traded in training and each forecast day: actual, baseline and forecast.
 
-    The baseline is the truck's mean day. The forecast moves from there towards its mean on that
-    weekday, as far as the differences between its weekdays stand out from its day-to-day noise
-    (a James-Stein estimate). Days without orders count as 0. All sums are exact decimals, so the
-    result doesn't depend on how the rows are partitioned.
+    The baseline is the truck's mean day, with days without orders counting as 0. The forecast moves
+    from there towards its mean on that weekday, as far as the differences between its weekdays stand
+    out from its day-to-day noise (a James-Stein estimate).
+
+    Orders are summed to days first, so a truck's series has one entry per day however busy it is.
+    Floating-point sums run over that series in date order, which makes reruns identical.
     """
     training_days = (first_forecast_day - first_training_day).days
     if training_days < 14:
         raise ValueError("a weekly pattern takes at least two weeks of training days")
-    last_day = first_forecast_day + timedelta(days=horizon_days - 1)
-    occurrences = Counter((first_training_day.weekday() + n) % 7 for n in range(training_days))
-
-    days = (
-        orders.where(f"order_date BETWEEN DATE '{first_training_day}' AND DATE '{last_day}'")
-        .where("truck_id IS NOT NULL")
-        .groupBy("truck_id", "order_date")
-        .agg(F.sum("gross_revenue").cast("decimal(18,2)").alias("revenue"))
-        .selectExpr("*", f"if(order_date < DATE '{first_forecast_day}', revenue, NULL) AS seen")
+    last_day = training_days + horizon_days - 1
+
+    series = (
+        orders.withColumn("day", F.datediff("order_date", F.lit(first_training_day)))
+        .where(f"truck_id IS NOT NULL AND day BETWEEN 0 AND {last_day}")
+        .groupBy("truck_id", "day")
+        .agg(F.sum("gross_revenue").alias("revenue"))
+        .groupBy("truck_id")
+        .agg(F.expr("map_from_entries(collect_list((day, revenue))) AS revenue_on"))
+        .where(f"array_min(map_keys(revenue_on)) < {training_days}")
     )
-    weekday_means = ", ".join(
-        f"double(zeroifnull(sum(if(weekday(order_date) = {day}, seen, NULL)))) / {occurrences[day]}"
-        for day in range(7)
-    )
-    actuals = ", ".join(
-        f"sum(if(order_date = DATE '{first_forecast_day}' + {ahead}, revenue, 0))"
-        for ahead in range(horizon_days)
-    )
-    trucks = (
-        days.groupBy("truck_id")
-        .agg(
-            F.expr(f"double(sum(seen)) / {training_days} AS level"),
-            F.expr("double(sum(seen * seen)) AS squares"),
-            F.expr(f"array({weekday_means}) AS weekday_means"),
-            F.expr(f"array({actuals}) AS actuals"),
-        )
-        .where("level IS NOT NULL")
-    )
-
-    explained = " + ".join(f"{occurrences[day]} * pow(weekday_means[{day}] - level, 2)" for day in range(7))
-    noise = f"greatest(0, squares - {training_days} * level * level - ({explained})) / {training_days - 7}"
-    # Seven means around their own average leave 7 - 3 as the James-Stein constant.
-    trust = f"greatest(0, 1 - try_divide(4 * {noise}, {explained}))"
+    past = f"transform(sequence(0, {training_days - 1}), day -> double(coalesce(revenue_on[day], 0)))"
+    same_weekday = "filter(past, (revenue, day) -> day % 7 = weekday)"
+    explained = _sum("transform(past, (revenue, day) -> pow(pattern[day % 7] - level, 2))")
+    unexplained = _sum("transform(past, (revenue, day) -> pow(revenue - pattern[day % 7], 2))")
+    shrinkage = f"try_divide((7 - 3) * {unexplained} / {training_days - 7}, {explained})"
     return (
-        trucks.selectExpr("*", f"{trust} AS trust", "posexplode(actuals) AS (ahead, actual)")
-        .withColumn("business_date", F.expr(f"DATE '{first_forecast_day}' + ahead"))
-        .select(
+        series.withColumn("past", F.expr(past))
+        .withColumn("level", F.expr(_mean("past")))
+        .withColumn("pattern", F.expr(f"transform(sequence(0, 6), weekday -> {_mean(same_weekday)})"))
+        .withColumn("trust", F.expr(f"greatest(0, 1 - {shrinkage})"))
+        .withColumn("day", F.expr(f"explode(sequence({training_days}, {last_day}))"))
+        .selectExpr(
             "truck_id",
-            "business_date",
-            money("actual").alias("actual_revenue"),
-            F.col("level").alias("baseline_revenue"),
-            F.expr("greatest(0, level + trust * (weekday_means[weekday(business_date)] - level))").alias(
-                "predicted_revenue"
-            ),
+            f"date_add(DATE '{first_training_day}', day) AS business_date",
+            f"CAST(coalesce(revenue_on[day], 0) AS {MONEY}) AS actual_revenue",
+            "level AS baseline_revenue",
+            "greatest(0, level + trust * (pattern[day % 7] - level)) AS predicted_revenue",
         )
     )

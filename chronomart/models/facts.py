@@ -7,16 +7,26 @@ never travel through a shuffle on the way here.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.keys import date_key, surrogate_key
+from chronomart import defaults
+from chronomart.functions.keys import date_key, month_key, surrogate_key
 from chronomart.functions.money import money, ratio, total
 from chronomart.models.orders import AT_ORDER_COLUMNS, CHANNEL_COLUMNS, LOAD_TIME_COLUMNS
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import broadcast_if_small, lookup
 
 
 def _keys(*entities: str) -> list[Column]:
     return [surrogate_key(f"{entity}_id").alias(f"{entity}_key") for entity in entities]
 
 
+def month_of_sale() -> Column:
+    """The part of a stored fact that a row belongs in.
+
+    Missing and impossible dates share part 0, so that bad clocks can't litter the table with parts.
+    """
+    possible = f"order_date BETWEEN DATE '{defaults.FIRST_TRADING_DAY}' AND date(effective_loaded_at)"
+    return month_key(f"if({possible}, order_date, NULL)")
+
+
 def order_fact(sold_orders: DataFrame, rollup: DataFrame) -> DataFrame:
     """One row per sold order, with totals of 0 if it has no lines.
 
@@ -115,7 +125,7 @@ def daily_truck_performance(
     truck_days = (
         order_totals.join(line_totals, same_truck_day).select("*", *_keys("truck")).drop("truck_id")
     )
-    described = lookup(truck_days, trucks, "truck_key", spread_by="date_key")
+    described = truck_days.join(broadcast_if_small(trucks), "truck_key", "left")
     return lookup(described, dates, "date_key", spread_by="truck_key").select(
         "date_key",
         "truck_key",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.operators.joins import salt_hot_keys
-from chronomart.operators.sizing import is_small
+from chronomart.operators.sizing import can_broadcast
 
 # A key with no more versions than this is cheap enough to search without a time grid.
 FEW_VERSIONS = 8
@@ -25,7 +25,7 @@ def join_as_of(
     profile: DataFrame | None = None,
 ) -> DataFrame:
     """Attach versions by broadcast if the history is small, and by a sorted sweep otherwise."""
-    if is_small(versions):
+    if can_broadcast(versions):
         return _join_by_grid(events, versions, key, at)
     return _join_by_sweep(events, versions, key, at, spread_by, profile)
 
@@ -49,18 +49,16 @@ def _join_by_grid(events: DataFrame, versions: DataFrame, key: str, at: str) ->
     versions, and an event is compared only with the versions that touch its cell. This at most
     doubles the history.
     """
-    versions = versions.where("valid_from < valid_to")
-    grids = F.broadcast(
-        versions.groupBy(key)
-        .agg(
-            F.count("*").alias("_cells"),
-            F.expr(_seconds("min(valid_to)")).alias("_first"),
-            F.expr(_seconds("max(valid_from)")).alias("_last"),
-        )
-        .where(f"_cells > {FEW_VERSIONS}")
-    )
     attached = _attached_columns(versions, key)
-    cells = versions.join(grids, key, "left").selectExpr(
+    whole_key = f"OVER (PARTITION BY {key})"
+    gridded = versions.where("valid_from < valid_to").selectExpr(
+        "*",
+        f"if(count(*) {whole_key} > {FEW_VERSIONS}, count(*) {whole_key}, NULL) AS _cells",
+        f"{_seconds(f'min(valid_to) {whole_key}')} AS _first",
+        f"{_seconds(f'max(valid_from) {whole_key}')} AS _last",
+    )
+    grids = gridded.where("_cells IS NOT NULL").selectExpr(key, "_cells", "_first", "_last").distinct()
+    cells = gridded.selectExpr(
         f"{key} AS _key",
         f"explode(sequence({_cell('valid_from')}, {_cell('valid_to')})) AS _cell",
         "valid_from AS _from",
@@ -68,7 +66,7 @@ def _join_by_grid(events: DataFrame, versions: DataFrame, key: str, at: str) ->
         *attached,
     )
     in_force = F.expr(f"{key} = _key AND {_cell(at)} = _cell AND {at} >= _from AND {at} < _to")
-    matched = events.join(grids, key, "left").join(F.broadcast(cells), in_force, "left")
+    matched = events.join(F.broadcast(grids), key, "left").join(F.broadcast(cells), in_force, "left")
     return matched.selectExpr(*events.columns, *attached)
 
 

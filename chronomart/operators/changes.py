@@ -30,6 +30,13 @@ def current_rows(changes: DataFrame, key: str) -> DataFrame:
     return latest_changes(changes, key).where("_op <> 'D'").drop(*LOG_COLUMNS)
 
 
+def key_counts(changes: DataFrame, key: str) -> DataFrame:
+    """One row with the number of keys that the source holds, and of those that it has deleted."""
+    return latest_changes(changes, key).selectExpr(
+        "count_if(_op <> 'D') AS current_rows", "count_if(_op = 'D') AS deleted_ids"
+    )
+
+
 def inserted_twice(changes: DataFrame, key: str) -> DataFrame:
     """Keys that were inserted again while they were live, and not deleted since."""
     births_and_deaths = (

@@ -1,11 +1,12 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.operators.sizing import input_bytes, is_small
+from chronomart.operators.sizing import can_broadcast, input_bytes, is_small
 from chronomart.session import literal_rows
 from chronomart.storage.scratch import materialize
 
@@ -14,6 +15,8 @@ SALT = "_salt"
 # Hot keys are estimated from about this much input, but from no less than this share of it.
 PROFILE_BYTES = 1024 * 1024
 MIN_PROFILE_FRACTION = 0.001
+# Looking for them takes about as long as this many small tasks, which no lesser input repays.
+PROFILE_COST_TASKS = 4
 # A key is hot from half of an average shuffle partition, and is cut into eighths of one.
 HOT_LOAD = 0.5
 SLICE_LOAD = 0.125
@@ -27,7 +30,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     There can be at most two of them per shuffle partition. The estimate only decides how rows are
     placed; a join gives the same result whatever it says.
     """
-    if is_small(rows):
+    if is_small(rows, tasks=PROFILE_COST_TASKS):
         return {}
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, max(MIN_PROFILE_FRACTION, PROFILE_BYTES / max(1, input_bytes(rows))))
@@ -96,11 +99,16 @@ def lookup(
     how: str = "left",
 ) -> DataFrame:
     """Attach the one `table` row of each key: by broadcast if it is small, else by balanced join."""
-    if is_small(table):
+    if can_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     return balanced_join(rows, table, key, spread_by=spread_by, profile=profile, how=how)
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """The side of a join whose other side is known to have no hot key, such as an aggregate."""
+    return F.broadcast(table) if can_broadcast(table) else table
+
+
 class IdFilter:
     """Narrows large tables to a set of integer ids while they are scanned, without a shuffle.
 
@@ -110,15 +118,24 @@ class IdFilter:
     """
 
     def __init__(self, ids: DataFrame, column: str, max_blocks: int = MAX_FILTER_BLOCKS):
-        self._block, wanted = column, ids.select(column)
-        if not is_small(ids):
-            wanted = materialize(wanted.distinct())
-            count, low, high = wanted.agg(F.count(column), F.min(column), F.max(column)).first()
+        self._column, self._ids, self._width_bits = column, ids.select(column), 0
+        if not can_broadcast(ids):
+            self._ids = materialize(self._ids.distinct())
+            count, low, high = self._extent
             if count > max_blocks:
-                self._block = f"shiftright({column}, {((high - low) // max_blocks).bit_length()})"
-                wanted = wanted.selectExpr(self._block).distinct()
-        self._wanted = wanted.toDF("_block")
+                self._width_bits = ((high - low) // max_blocks).bit_length()
+
+    @cached_property
+    def _extent(self) -> tuple[int, int | None, int | None]:
+        return self._ids.agg(F.count(self._column), F.min(self._column), F.max(self._column)).first()
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """The rows whose id may be in the set."""
-        return rows.join(F.broadcast(self._wanted), F.expr(f"{self._block} = _block"), "left_semi")
+        """The rows whose id may be in the set. Every table keeps the same ids."""
+        block = F.shiftright(self._column, self._width_bits)
+        wanted = self._ids.select(block.alias("_block"))
+        if self._width_bits:
+            wanted = wanted.distinct()
+        if self._width_bits or not can_broadcast(rows):
+            # Where ids grow over time, their range lets the scan skip the older row groups.
+            rows = rows.where(F.col(self._column).between(*self._extent[1:]))
+        return rows.join(F.broadcast(wanted), block == F.col("_block"), "left_semi")

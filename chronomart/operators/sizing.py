@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 
 SMALL_BYTES_SETTING = "spark.chronomart.smallInputBytes"
 DEFAULT_SMALL_BYTES = 16 * 1024 * 1024
+# The share of that size which may end up in one task without any care for hot keys.
+TASK_SHARE = 0.25
 
 
 def input_bytes(frame: DataFrame) -> int:
@@ -17,10 +19,18 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
 
 
+def _small_bytes(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES)))
+
+
+def can_broadcast(frame: DataFrame) -> bool:
+    """Whether every executor can be given a copy of a frame's whole input."""
+    return input_bytes(frame) <= _small_bytes(frame)
+
+
 def is_small(frame: DataFrame, tasks: int = 1) -> bool:
-    """Whether a frame's whole input could be broadcast, or is little work for so many tasks."""
-    limit = frame.sparkSession.conf.get(SMALL_BYTES_SETTING, str(DEFAULT_SMALL_BYTES))
-    return input_bytes(frame) <= tasks * int(limit)
+    """Whether so many tasks would get through a frame's whole input too fast for skew to matter."""
+    return input_bytes(frame) <= tasks * _small_bytes(frame) * TASK_SHARE
 
 
 def spread_if_small(frame: DataFrame, key: str) -> DataFrame:

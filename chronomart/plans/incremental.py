@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from chronomart import defaults
 from chronomart.functions.clock import within
-from chronomart.functions.keys import month_key
 from chronomart.models.catalog import Models
+from chronomart.models.facts import month_of_sale
 from chronomart.operators.joins import lookup
 from chronomart.storage.merge import stage_merge
 from chronomart.storage.table import Table, Version
@@ -81,14 +81,20 @@ def stage_load(
         if fact.removes:
             live = fact.rows(models).select(fact.id_column)
             gone = current.read().join(live, fact.id_column, "left_anti")
-    stamped = batch.withColumn("merged_in_run", F.lit(run_id))
-    merge = stage_merge(table, stamped, fact.key, month_key("order_date"), delete=gone, run_id=run_id)
-    return merge.version
+    return stage_merge(
+        table,
+        batch.withColumn("merged_in_run", F.lit(run_id)),
+        fact.key,
+        month_of_sale(),
+        delete=gone,
+        id_column=fact.id_column,
+        run_id=run_id,
+    ).version
 
 
 def stage_full_refresh(models: Models, table: Table, fact: IncrementalFact, run_id: int) -> Version:
     """Stage the fact rebuilt from everything a run sees, ignoring the stored rows and watermark."""
-    return table.stage(fact.rows(models), part=month_key("order_date"), run_id=run_id)
+    return table.stage(fact.rows(models), part=month_of_sale(), run_id=run_id)
 
 
 def load(

@@ -113,6 +113,7 @@ def apply_changes(
                 key,
                 month_key("_loaded_at"),
                 delete=changes.where("_op = 'D'"),
+                verify_keys=False,
                 applied_through=last_batch,
             ),
             lambda: warehouse.record(audit, table.next_number(), effects),

@@ -31,8 +31,8 @@ def advance_from_feed(
 ) -> Version:
     """Make every daily run that is due since the last one, up to a run at `run_time`.
 
-    Without a time, runs go on until they have seen the whole feed. `notes` are published even if
-    no run was due.
+    Without a time, runs go on until they have seen the whole feed, which must then be complete up
+    to the last of them. `notes` are published even if no run was due.
     """
     current = table.current()
     last_run = current.time_note("run_time") if current else None

@@ -8,12 +8,14 @@ from chronomart import defaults
 from chronomart.functions.money import money
 from chronomart.models.catalog import Models
 from chronomart.models.snapshots import WAREHOUSE_SNAPSHOTS
+from chronomart.operators.changes import key_counts
 from chronomart.operators.intervals import overlapping_pairs
 from chronomart.plans.incremental import LINES, ORDERS, load_in_runs
 from chronomart.quality import findings, reconciliation, suites
 from chronomart.quality.checks import failing_values, rule_violations, run_checks
 from chronomart.quality.freshness import freshness
 from chronomart.session import concurrently, union_all
+from chronomart.sources import schemas
 from chronomart.sources.feeds import Sources
 from chronomart.storage.warehouse import Warehouse
 
@@ -23,6 +25,15 @@ def source_freshness(spark: SparkSession, folder: str, as_of: datetime = default
     return freshness(Sources(spark, folder), as_of)
 
 
+def source_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows each source holds and how many ids it has deleted, to verify a load against."""
+    sources = Sources(spark, folder)
+    return union_all(
+        key_counts(sources[feed], schemas.id_column(feed)).selectExpr(f"'{feed}' AS source_table", "*")
+        for feed in schemas.FEEDS
+    )
+
+
 def source_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The results of the checks on the raw sources."""
     return run_checks(suites.SOURCE_CHECKS, Models.over(spark, folder))
@@ -45,12 +56,14 @@ def version_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The results of the checks on the dimensions, the integrity of both histories included."""
-    return run_checks(suites.DIMENSION_CHECKS, Models.over(spark, folder))
+    models = Models.over(spark, folder).computing_once("customer_versions", "truck_versions")
+    return run_checks(suites.DIMENSION_CHECKS, models)
 
 
 def fact_checks(spark: SparkSession, folder: str) -> DataFrame:
     """The results of the checks on both facts and the daily aggregate."""
-    return run_checks(suites.FACT_CHECKS, Models.over(spark, folder))
+    shared = ("stg_order_lines", "stg_order_headers", "customer_versions", "dim_truck")
+    return run_checks(suites.FACT_CHECKS, Models.over(spark, folder).computing_once(*shared))
 
 
 def _failing_staging_values(spark: SparkSession, folder: str, check_name: str) -> DataFrame:

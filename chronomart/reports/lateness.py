@@ -10,6 +10,7 @@ from chronomart.session import union_all
 
 # An order is on time if it is loaded by the morning after the sale.
 IS_LATE = "ingestion_lag_days > 1"
+IS_RESTATED = "line_loaded_at > order_loaded_at"
 
 
 def revenue_by_business_date(orders: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def load_profile(headers: DataFrame) -> DataFrame:
 
 def restated_lines(lines: DataFrame) -> DataFrame:
     """The lines that were loaded after their header, which is how a correction shows."""
-    return lines.where("line_loaded_at > order_loaded_at").select(
+    return lines.where(IS_RESTATED).select(
         "order_line_id",
         "order_id",
         "order_date",
@@ -72,6 +73,21 @@ def restated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def restated_orders(lines: DataFrame) -> DataFrame:
+    """The orders that have a restated line, with how much of their revenue such lines make up."""
+    return (
+        lines.groupBy("order_id", "order_date")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(F.expr(IS_RESTATED)).alias("restated_lines"),
+            total_or_zero("line_gross_revenue").alias("gross_revenue"),
+            total_or_zero(f"if({IS_RESTATED}, line_gross_revenue, NULL)").alias("restated_revenue"),
+            F.max("line_loaded_at").alias("last_restated_at"),
+        )
+        .where("restated_lines > 0")
+    )
+
+
 def closed_day_revisions(orders_after_each_run: Sequence[DataFrame]) -> DataFrame:
     """Per run after the first, the days that already had orders and whose figures the run moved."""
     snapshots = union_all(

@@ -34,6 +34,11 @@ def restated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lateness.restated_lines(Models.over(spark, folder).sold_lines)
 
 
+def restated_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The sold orders that have a line loaded after their header, and what such lines are worth."""
+    return lateness.restated_orders(Models.over(spark, folder).sold_lines)
+
+
 def closed_day_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """The days whose reported orders or revenue moved in a later incremental run."""
     fact = ORDERS.only("gross_revenue")
@@ -99,10 +104,8 @@ def customer_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_sales_review(spark: SparkSession, folder: str) -> DataFrame:
     """Each truck's trading week by week, for the weekly review."""
-    models = Models.over(spark, folder)
-    return trading.weekly_review(
-        models.agg_daily_truck_performance, models.fct_order_lines, models.dim_date
-    )
+    models = Models.over(spark, folder).computing_once("stg_order_lines", "stg_order_headers")
+    return trading.weekly_review(models.agg_daily_truck_performance, models.fct_order_lines, models.dim_date)
 
 
 def cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,19 +20,24 @@ class Sources:
     """Inputs stored as `<folder>/<name>.parquet`, each a file or a folder of files.
 
     With a `run_time`, feeds show only the rows that had arrived by then. Inputs that live
-    elsewhere, such as in a catalog, are given as `overrides`.
+    elsewhere, such as in a catalog, are given as `overrides`. An input's files are listed once, so
+    all steps of a run see the same ones; make a new instance to see files that came later.
     """
 
     spark: SparkSession
     folder: str | None = None
     run_time: datetime | None = None
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
+    _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._opened:
+            reader = self.spark.read.schema(schemas.ddl(name))
+            self._opened.setdefault(name, reader.parquet(f"{self.folder}/{name}.parquet"))
+        return self._opened[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self.overrides or self.folder is None:
-            rows = self.overrides[name]
-        else:
-            rows = self.spark.read.schema(schemas.ddl(name)).parquet(f"{self.folder}/{name}.parquet")
+        rows = self.overrides[name] if name in self.overrides or self.folder is None else self._open(name)
         if name in schemas.FEEDS and self.run_time is not None:
             return rows.where(within(schemas.arrival_column(name), None, self.run_time))
         return rows

@@ -5,7 +5,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
-from chronomart.session import together
+from chronomart.operators.joins import IdFilter
+from chronomart.operators.sizing import can_broadcast
+from chronomart.session import together, union_all
 from chronomart.storage.scratch import materialize
 from chronomart.storage.table import Table, Version
 
@@ -30,38 +32,58 @@ def stage_merge(
     part: Column,
     *,
     delete: DataFrame | None = None,
+    id_column: str | None = None,
+    verify_keys: bool = True,
     **notes,
 ) -> Merge:
     """Stage the table with `batch` upserted on `key`, after taking out the keys in `delete`.
 
-    The batch is computed once and written where it will stay. The parts to rewrite are found from
-    where the outgoing keys are stored now, so a row that moves to another part leaves no copy
-    behind. Columns that are new in the batch are added to the table and are null in older rows.
+    The batch is computed once and written where it will stay. Columns that are new in it are added
+    to the table and are null in older rows. It is refused if a key is null or repeated; a caller
+    that has just grouped by the key may save that check with `verify_keys=False`.
+
+    The key is an integer, or else a hash that determines the integer `id_column`.
     """
-    spark, current = table.spark, table.current()
-    schema = batch.schema if current is None else _widened(current.schema, batch.schema)
-    incoming = table.stage(batch, part=part, **notes)
+    current = table.current()
+    schema = _widened(current.schema, batch.schema) if current else batch.schema
+    identity = [key] if id_column in (None, key) else [key, id_column]
+
+    def write_deleted_keys() -> list[DataFrame]:
+        return [materialize(delete.select(*identity).distinct())] if current and delete is not None else []
+
+    incoming, deleted = together(
+        table.spark, lambda: table.stage(batch, part=part, **notes), write_deleted_keys
+    )
     added = incoming.read()
-    if current is None:
-        _require_unique(added, key)
-        return Merge(incoming, added, added.limit(0))
-
-    outgoing = added.select(key)
-    if delete is not None:
-        outgoing = outgoing.union(materialize(delete.select(key).distinct()))
-    holders = current.read().join(outgoing, key, "left_semi").select(part).distinct()
-    touched_rows, _ = together(spark, holders.collect, lambda: _require_unique(added, key))
-    touched = [str(row[0]) for row in touched_rows]
-
-    folders = (*current.folders, *incoming.folders)
+    outgoing = union_all([added.select(*identity), *deleted])
+    touched, _ = together(
+        table.spark,
+        lambda: _parts_holding(current.read(), outgoing, part) if current else [],
+        lambda: _require_unique(added, key) if verify_keys else None,
+    )
+    if not touched:
+        folders = (*(current.folders if current else ()), *incoming.folders)
+        return Merge(replace(incoming, schema=schema, folders=folders), added, added.limit(0))
+
     affected = current.read(touched)
-    if touched:
-        keep = (*current.folders_outside(touched), *incoming.folders)
-        folders = table.stage(affected.join(outgoing, key, "left_anti"), part=part, keep=keep).folders
-    version = replace(incoming, number=current.number + 1, schema=schema, folders=folders)
+    keep = (*current.folders_outside(touched), *incoming.folders)
+    rewritten = table.stage(affected.join(outgoing, key, "left_anti"), part=part, keep=keep)
+    version = replace(incoming, schema=schema, folders=rewritten.folders)
     return Merge(version, added, affected.join(outgoing, key, "left_semi"))
 
 
+def _parts_holding(stored: DataFrame, keys: DataFrame, part: Column) -> list[str]:
+    """Where keys are stored now, which is not where their new rows go if those have moved.
+
+    `keys` has the key first and the integer id last. If they are too many to broadcast, their ids
+    narrow the search, so that the rest of the table isn't shuffled.
+    """
+    if not can_broadcast(keys):
+        stored = IdFilter(keys, keys.columns[-1]).apply(stored)
+    parts = stored.join(keys, keys.columns[0], "left_semi").select(part).distinct()
+    return [str(row[0]) for row in parts.collect()]
+
+
 def _require_unique(batch: DataFrame, key: str) -> None:
     repeated = batch.groupBy(key).count().where(f"count > 1 OR {key} IS NULL")
     keys, example = repeated.selectExpr("count(*)", f"min({key})").first()

@@ -24,7 +24,7 @@ from chronomart.storage import files
 
 PART = "table_part"
 # Each task leaves a file in every part. Beyond this many tasks, rows are first gathered by part.
-MAX_UNSORTED_WRITERS = 256
+MAX_UNSORTED_WRITERS = 1000
 
 
 class NotPublishedError(LookupError):
@@ -45,6 +45,11 @@ class Version:
     folders: tuple[str, ...]
     notes: Mapping[str, object]
 
+    @property
+    def parts(self) -> set[str]:
+        """The names of the parts that have a folder."""
+        return set(map(_part_of, self.folders)) - {None}
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some parts. Columns that older folders lack are null."""
         folders = self.folders if parts is None else self.folders_in(parts)
@@ -156,11 +161,20 @@ class Table:
         Naming the part after a run or a batch makes an append safe to repeat.
         """
         current = self.current()
+        stored, number = (current.folders, current.number + 1) if current else ((), 1)
         folder = f"{uuid4().hex}/{PART}={part}"
         rows.write.parquet(f"{self.location}/data/{folder}")
-        kept = current.folders_outside([part]) if current else []
-        number = current.number + 1 if current else 1
-        return Version(self, number, rows.schema, (*kept, folder), notes).publish().read([part])
+        written = Version(self, number, rows.schema, (folder,), notes)
+        others = (other for other in stored if _part_of(other) != part)
+        replace(written, folders=(*others, folder)).publish()
+        return written.read()
+
+    def fold(self, parts: Collection[str]) -> None:
+        """Rewrite many small parts as one undivided folder. The table's rows stay the same."""
+        current = self.current()
+        folded = tuple(folder for folder in current.folders if _part_of(folder) in parts)
+        others = [folder for folder in current.folders if folder not in folded]
+        self.stage(replace(current, folders=folded).read(), keep=others, **current.notes).publish()
 
     def unused_folders(self) -> list[str]:
         """The paths of data that only past or abandoned versions use, for a retention job."""

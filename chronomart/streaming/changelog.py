@@ -6,19 +6,29 @@ from pyspark.sql import DataFrame
 
 from chronomart.session import concurrently
 from chronomart.sources.feeds import Sources
+from chronomart.storage.table import Table
 from chronomart.storage.warehouse import Warehouse
 
+# So many batches are folded into one folder, to keep the list of folders that readers open short.
+BATCHES_PER_FOLDER = 200
+
+
+def append_batch(log: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Add a batch to a log and return it as stored. A repeated batch replaces its earlier copy."""
+    current = log.current()
+    finished = [part for part in current.parts if part != str(batch_id)] if current else []
+    if len(finished) >= BATCHES_PER_FOLDER:
+        log.fold(finished)
+    return log.replace_part(str(batch_id), rows)
+
 
 def log_batch(
     warehouse: Warehouse, job_name: str, batch: Mapping[str, DataFrame], batch_id: int
 ) -> tuple[Sources, Sources]:
-    """Append a batch to the job's log, and return the stored batch and the whole log.
-
-    The log is never rewritten, and a repeated batch replaces its earlier copy.
-    """
+    """Append each feed's rows to the job's log, and return the stored batch and the whole log."""
     spark = warehouse.spark
     logs = {feed: warehouse[f"logs/{job_name}/{feed}"] for feed in batch}
-    stored = concurrently(spark, lambda feed: logs[feed].replace_part(str(batch_id), batch[feed]), logs)
+    stored = concurrently(spark, lambda feed: append_batch(logs[feed], batch[feed], batch_id), logs)
     return (
         Sources(spark, overrides=dict(zip(logs, stored))),
         Sources(spark, overrides={feed: log.read() for feed, log in logs.items()}),

@@ -39,7 +39,9 @@ class CustomerHistory:
         if current := table.current():
             stored, rebuilt = touched.apply(current.read()), materialize(versions)
             versions, outdated = rebuilt.subtract(stored), stored.subtract(rebuilt)
-        merge = stage_merge(table, versions, "version_id", month_key("valid_to"), delete=outdated)
+        merge = stage_merge(
+            table, versions, "version_id", month_key("valid_to"), delete=outdated, id_column="customer_id"
+        )
         merge.version.publish(batch_id=batch_id)
 
     def read(self) -> DataFrame:

@@ -15,6 +15,7 @@ from chronomart.plans.incremental import LOOKBACK
 from chronomart.storage.merge import stage_merge
 from chronomart.storage.scratch import materialize
 from chronomart.storage.warehouse import Warehouse
+from chronomart.streaming.changelog import append_batch
 
 # What the load monitor counts, as conditions on a change.
 MONITORED = {
@@ -41,12 +42,13 @@ class CurrentLines:
 
     def apply(self, batch: Mapping[str, DataFrame], batch_id: int) -> None:
         table, key = self.warehouse[self.name], "order_line_id"
-        changes = materialize(batch["raw_order_line"], self.warehouse.spark)
+        changes = batch["raw_order_line"]
         if current := table.current():
-            contested = IdFilter(changes, key).apply(current.read())
-            changes = changes.unionByName(contested)
+            changes = materialize(changes, self.warehouse.spark)
+            changes = changes.unionByName(IdFilter(changes, key).apply(current.read()))
         winners = latest_changes(changes, key)
-        stage_merge(table, winners, key, month_key("_loaded_at")).version.publish(batch_id=batch_id)
+        merge = stage_merge(table, winners, key, month_key("_loaded_at"), verify_keys=False)
+        merge.version.publish(batch_id=batch_id)
 
     def read(self) -> DataFrame:
         return staging.order_lines(self.warehouse[self.name].read().where("_op <> 'D'"))
@@ -83,13 +85,12 @@ class LoadMonitor:
 
     def _enter_in_ledger(self, rows: DataFrame, batch_id: int) -> DataFrame:
         ledger, identity = self.warehouse[f"logs/{self.name}"], ["order_line_id", "_seq"]
-        rows = materialize(rows, self.warehouse.spark)
         flags = (F.expr(f"({condition}) IS TRUE AS {name}") for name, condition in MONITORED.items())
         changes = rows.groupBy(*identity, hour_start("_committed_at").alias("window_start"), *flags).agg(
             F.count("*").alias("deliveries"), F.lit(batch_id).cast("bigint").alias("batch_id")
         )
         if (past := ledger.current()) is None:
-            return ledger.replace_part(str(batch_id), changes.withColumn("is_new", F.lit(True)))
+            return append_batch(ledger, changes.withColumn("is_new", F.lit(True)), batch_id)
         seen = IdFilter(rows, "order_line_id").apply(past.read().where(f"is_new AND batch_id < {batch_id}"))
         compared = changes.join(seen.selectExpr(*identity, "false AS is_new"), identity, "left")
-        return ledger.replace_part(str(batch_id), compared.fillna({"is_new": True}))
+        return append_batch(ledger, compared.fillna({"is_new": True}), batch_id)

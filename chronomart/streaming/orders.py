@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.functions.keys import month_key
 from chronomart.functions.money import money, total_or_zero
 from chronomart.models import orders
 from chronomart.models.catalog import Models
+from chronomart.models.facts import month_of_sale
 from chronomart.operators.joins import IdFilter
 from chronomart.sources import schemas
 from chronomart.sources.feeds import Sources
@@ -71,8 +71,9 @@ class OrderTotals:
             table,
             order_totals(affected),
             "order_id",
-            month_key("order_date"),
+            month_of_sale(),
             delete=affected["raw_order_header"],
+            verify_keys=False,
             batch_id=batch_id,
         )
 

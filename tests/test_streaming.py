@@ -7,11 +7,12 @@ import pytest
 
 from chronomart.models.catalog import Models
 from chronomart.storage.scratch import materialize
+from chronomart.streaming import changelog
 from chronomart.streaming.customers import CustomerHistory
 from chronomart.streaming.inbox import start
 from chronomart.streaming.lines import CurrentLines, LoadMonitor
 from chronomart.streaming.orders import DailyCityRevenue, OrderTotals
-from tests.support import Business, assert_matches_statement, march, stop_before_publishing
+from tests.support import Business, assert_matches_statement, bag, march, stop_before_publishing
 
 
 @pytest.fixture
@@ -47,6 +48,16 @@ def business():
     return business
 
 
+def test_a_log_folds_old_batches_and_takes_a_repeated_one_once(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(changelog, "BATCHES_PER_FOLDER", 2)
+    log = warehouse["log"]
+    for batch_id in (0, 1, 2, 2, 3, 4):
+        stored = changelog.append_batch(log, spark.range(batch_id, batch_id + 1), batch_id)
+        assert bag(stored) == {(batch_id,): 1}
+    assert bag(log.read()) == bag(spark.range(5))
+    assert len(log.current().folders) == 3
+
+
 def city_revenue(warehouse, sources):
     return DailyCityRevenue(warehouse, materialize(Models(sources).customer_versions))
 
