@@ -30,6 +30,11 @@ def hour_start(moment: str) -> Column:
     return F.expr(f"{midnight} + make_dt_interval(0, hour({moment}))")
 
 
+def epoch_seconds(moment: str) -> str:
+    """SQL for the whole seconds from 1970 to a moment."""
+    return f"CAST({moment} - TIMESTAMP_NTZ '1970-01-01' AS BIGINT)"
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """Elapsed hours with their fraction, negative if `end` comes first."""
     return (end - start).cast("decimal(18,6)").cast("double") / 3600

@@ -28,5 +28,6 @@ def ratio(numerator: str, denominator: str, places: int) -> Column:
     Truncating one place further instead keeps exactly the digit that decides.
     """
     shift = 10 ** (places + 1)
-    digits = f"CAST((({numerator}) * {shift}) DIV nullif({denominator}, 0) AS DECIMAL(19,0))"
+    dividend, divisor = f"({numerator}) * {shift}BD", f"nullif({denominator}, 0)"
+    digits = f"CAST(({dividend} - {dividend} % {divisor}) / {divisor} AS DECIMAL(31,0))"
     return F.expr(f"CAST({digits} / {shift} AS DECIMAL(28,{places}))")

@@ -8,6 +8,7 @@ holds it. Neither form compares an event with all versions of its key.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chronomart.functions.clock import epoch_seconds
 from chronomart.operators.joins import salt_hot_keys
 from chronomart.operators.sizing import can_broadcast
 
@@ -34,12 +35,8 @@ def _attached_columns(versions: DataFrame, key: str) -> list[str]:
     return [name for name in versions.columns if name not in (key, "valid_from", "valid_to")]
 
 
-def _seconds(moment: str) -> str:
-    return f"CAST({moment} - TIMESTAMP_NTZ '1970-01-01' AS BIGINT)"
-
-
 def _cell(moment: str) -> str:
-    return f"if(_cells IS NULL, 0, width_bucket({_seconds(moment)}, _first, _last + 1, _cells))"
+    return f"if(_cells IS NULL, 0, width_bucket({epoch_seconds(moment)}, _first, _last + 1, _cells))"
 
 
 def _join_by_grid(events: DataFrame, versions: DataFrame, key: str, at: str) -> DataFrame:
@@ -54,8 +51,8 @@ def _join_by_grid(events: DataFrame, versions: DataFrame, key: str, at: str) ->
     gridded = versions.where("valid_from < valid_to").selectExpr(
         "*",
         f"if(count(*) {whole_key} > {FEW_VERSIONS}, count(*) {whole_key}, NULL) AS _cells",
-        f"{_seconds(f'min(valid_to) {whole_key}')} AS _first",
-        f"{_seconds(f'max(valid_from) {whole_key}')} AS _last",
+        f"{epoch_seconds(f'min(valid_to) {whole_key}')} AS _first",
+        f"{epoch_seconds(f'max(valid_from) {whole_key}')} AS _last",
     )
     grids = gridded.where("_cells IS NOT NULL").selectExpr(key, "_cells", "_first", "_last").distinct()
     cells = gridded.selectExpr(

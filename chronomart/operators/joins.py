@@ -132,9 +132,7 @@ class IdFilter:
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows whose id may be in the set. Every table keeps the same ids."""
         block = F.shiftright(self._column, self._width_bits)
-        wanted = self._ids.select(block.alias("_block"))
-        if self._width_bits:
-            wanted = wanted.distinct()
+        wanted = self._ids.select(block.alias("_block")).distinct()
         if self._width_bits or not can_broadcast(rows):
             # Where ids grow over time, their range lets the scan skip the older row groups.
             rows = rows.where(F.col(self._column).between(*self._extent[1:]))

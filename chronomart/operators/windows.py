@@ -1,7 +1,7 @@
 """Window functions over a key's timeline, for keys whose timeline is too long for one task.
 
-The timeline is cut into clock hours. Rows are sorted only within their hour, and no more than two
-rows per hour go through the second window that links the hours of a key.
+The timeline is cut into minutes. Rows are sorted only within their minute, and no more than two
+rows per minute go through the second window that links the minutes of a key.
 """
 
 from collections.abc import Sequence
@@ -9,10 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronomart.functions.clock import hour_start
+from chronomart.functions.clock import epoch_seconds
 from chronomart.operators.sizing import is_small
 
 
+def _minute_of(moment: str) -> Column:
+    return F.expr(f"{epoch_seconds(moment)} DIV 60")
+
+
 def with_running_total(
     rows: DataFrame, name: str, amount: str, key: str, order: Sequence[str]
 ) -> DataFrame:
@@ -22,18 +26,18 @@ def with_running_total(
     """
     if is_small(rows):
         return rows.withColumn(name, F.sum(amount).over(Window.partitionBy(key).orderBy(*order)))
-    rows = rows.withColumn("_hour", hour_start(order[0]))
-    earlier_hours = Window.partitionBy(key).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_minute", _minute_of(order[0]))
+    earlier_minutes = Window.partitionBy(key).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        rows.groupBy(key, "_hour")
+        rows.groupBy(key, "_minute")
         .agg(F.sum(amount).alias("_carried"))
-        .withColumn("_carried", F.zeroifnull(F.sum("_carried").over(earlier_hours)))
+        .withColumn("_carried", F.zeroifnull(F.sum("_carried").over(earlier_minutes)))
     )
-    this_hour = F.sum(amount).over(Window.partitionBy(key, "_hour").orderBy(*order))
+    this_minute = F.sum(amount).over(Window.partitionBy(key, "_minute").orderBy(*order))
     return (
-        rows.join(carried, [key, "_hour"])
-        .withColumn(name, F.col("_carried") + this_hour)
-        .drop("_hour", "_carried")
+        rows.join(carried, [key, "_minute"])
+        .withColumn(name, F.col("_carried") + this_minute)
+        .drop("_minute", "_carried")
     )
 
 
@@ -53,12 +57,12 @@ def _with_neighbour(
     timeline = Window.partitionBy(key).orderBy(time)
     if is_small(rows):
         return rows.withColumn(name, neighbour.over(timeline))
-    hour = Window.partitionBy(key, "_hour").orderBy(time)
-    marked = rows.withColumn("_hour", hour_start(time)).withColumns(
+    minute = Window.partitionBy(key, "_minute").orderBy(time)
+    marked = rows.withColumn("_minute", _minute_of(time)).withColumns(
         {
-            name: neighbour.over(hour),
-            "_looks_outside": F.lead(time, step).over(hour).isNull(),
-            "_seen_from_outside": F.lead(time, -step).over(hour).isNull(),
+            name: neighbour.over(minute),
+            "_looks_outside": F.lead(time, step).over(minute).isNull(),
+            "_seen_from_outside": F.lead(time, -step).over(minute).isNull(),
         }
     )
     on_edge = F.expr("_looks_outside OR _seen_from_outside")

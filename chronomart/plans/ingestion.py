@@ -25,13 +25,15 @@ def load_csv(lines: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
 
     `lines` holds (file_name, line_no, line_text), and the files of raw_truck are those under
     `truck/`. A file with a bad record is refused whole; its bad records go to the audit table
-    `<name>_bad_records`, and the next load tries it again. A loaded file is never read again.
+    `<name>_bad_records`, and the next load tries it again. No file is loaded twice.
 
-    The audit rows of a load are filed under the number of the table version that it is about to
-    publish. If it stops before publishing, they are ignored and then replaced by the next attempt.
+    Loads are numbered, and the table notes the last one that it holds. The audit rows of a load that
+    stopped before publishing are therefore ignored, and then replaced by the next attempt.
     """
     table, ledger = warehouse[name], warehouse.audit(f"{name}_files")
-    current, load_id = table.current(), table.next_number()
+    current = table.current()
+    kept, notes = (current.folders, current.notes) if current else ((), {})
+    load_id = notes.get("csv_load", 0) + 1
     source = name.removeprefix("raw_")
     waiting = lines.where(F.col("file_name").startswith(f"{source}/"))
     reports = []
@@ -54,8 +56,7 @@ def load_csv(lines: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
         lambda: warehouse.record(f"{name}_bad_records", load_id, bad_records),
     )
     sound = _of_files(records.where("line_no <> 1"), verdicts.where("status = 'refused'"), "left_anti")
-    kept, notes = (current.folders, current.notes) if current else ((), {})
-    table.stage(sound.select(*schemas.RECORDS[name]), keep=kept, **notes).publish()
+    table.stage(sound.select(*schemas.RECORDS[name]), keep=kept, **notes).publish(csv_load=load_id)
     return union_all([*reports, verdicts])
 
 
@@ -105,6 +106,7 @@ def apply_changes(
     if applied is None or (last_batch is not None and last_batch > applied):
         changes = sources[feed].where(within("_loaded_at", applied, last_batch))
         effects = daily_batch_effects(changes, current and current.read(), key)
+        merge_id = (table.note("change_merge") or 0) + 1
         merge, _ = together(
             sources.spark,
             lambda: stage_merge(
@@ -114,9 +116,8 @@ def apply_changes(
                 month_key("_loaded_at"),
                 delete=changes.where("_op = 'D'"),
                 verify_keys=False,
-                applied_through=last_batch,
             ),
-            lambda: warehouse.record(audit, table.next_number(), effects),
+            lambda: warehouse.record(audit, merge_id, effects),
         )
-        merge.version.publish()
+        merge.version.publish(applied_through=last_batch, change_merge=merge_id)
     return warehouse.audit(audit).read().selectExpr(f"'{feed}' AS source_table", "* EXCEPT (run_id)")

@@ -71,9 +71,12 @@ def advance_from_extract(
     return staged.publish(extract_time=run_time)
 
 
-def _stage(table: Table, current: Version | None, versions: DataFrame, run_time: datetime) -> Version:
-    superseded, notes = (current.folders_outside([LATEST]), current.notes) if current else ((), {})
-    return _stage_parts(table, versions, keep=superseded, **{**notes, "run_time": run_time})
+def _stage(table: Table, current: Version | None, versions: DataFrame, run_time: datetime | None) -> Version:
+    if current is None:
+        return _stage_parts(table, versions, run_time=run_time)
+    last_run = current.time_note("run_time")
+    notes = {**current.notes, "run_time": max(last_run, run_time) if last_run else run_time}
+    return _stage_parts(table, versions, keep=current.folders_outside([LATEST]), **notes)
 
 
 def _stage_parts(table: Table, versions: DataFrame, **options) -> Version:

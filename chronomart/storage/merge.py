@@ -46,6 +46,7 @@ def stage_merge(
     """
     current = table.current()
     schema = _widened(current.schema, batch.schema) if current else batch.schema
+    notes = {**current.notes, **notes} if current else notes
     identity = [key] if id_column in (None, key) else [key, id_column]
 
     def write_deleted_keys() -> list[DataFrame]:

@@ -177,7 +177,7 @@ class Table:
         self.stage(replace(current, folders=folded).read(), keep=others, **current.notes).publish()
 
     def unused_folders(self) -> list[str]:
-        """The paths of data that only past or abandoned versions use, for a retention job."""
+        """The data paths that the published version doesn't use, for retention between runs."""
         current = self.current()
         used = set(current.folders if current else ())
         data = f"{self.location}/data"

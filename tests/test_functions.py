@@ -26,8 +26,8 @@ def test_keys_tell_null_from_empty_and_write_times_without_trailing_zeros(spark)
 
 
 def test_ratios_are_rounded_once_with_halves_away_from_zero(spark):
-    just_under_a_half = ("49999999999.99", "1000000000000000")
-    pairs = [tuple(map(Decimal, p)) for p in [("1", "32"), ("-1", "32"), ("2", "-3"), just_under_a_half]]
+    just_under_a_half, huge = ("49999999999.99", "1e15"), ("1e18", "0.03")
+    pairs = [tuple(map(Decimal, pair)) for pair in [(1, 32), (-1, 32), (2, -3), just_under_a_half, huge]]
     frame = literal_rows(spark, [*pairs, (1, 0), (None, 1)], "a DECIMAL(28,2), b DECIMAL(28,2)")
     expected = [(a / b).quantize(Decimal("0.0001"), ROUND_HALF_UP) for a, b in pairs]
     assert values(frame, ratio("a", "b", places=4)) == [*expected, None, None]
