@@ -3,12 +3,13 @@
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chronomart.operators.joins import IdFilter
+from chronomart.operators.joins import IdFilter, broadcast_if_small
 from chronomart.operators.sizing import can_broadcast
-from chronomart.session import together, union_all
-from chronomart.storage.scratch import materialize
+from chronomart.session import concurrently, together, union_all
+from chronomart.storage.scratch import materialize, scratch_folder
 from chronomart.storage.table import Table, Version
 
 
@@ -57,32 +58,49 @@ def stage_merge(
     )
     added = incoming.read()
     outgoing = union_all([added.select(*identity), *deleted])
-    touched, _ = together(
+    found, _ = together(
         table.spark,
-        lambda: _parts_holding(current.read(), outgoing, part) if current else [],
+        lambda: _locate(current, outgoing, part) if current else None,
         lambda: _require_unique(added, key) if verify_keys else None,
     )
-    if not touched:
-        folders = (*(current.folders if current else ()), *incoming.folders)
-        return Merge(replace(incoming, schema=schema, folders=folders), added, added.limit(0))
+    if current is None:
+        return Merge(incoming, added, added.limit(0))
+    folders = (*_folders_without(current, found, key, part), *incoming.folders)
+    removed = current.read(found.parts).join(broadcast_if_small(found.read()), key, "left_semi")
+    return Merge(replace(incoming, schema=schema, folders=folders), added, removed)
 
-    affected = current.read(touched)
-    keep = (*current.folders_outside(touched), *incoming.folders)
-    rewritten = table.stage(affected.join(outgoing, key, "left_anti"), part=part, keep=keep)
-    version = replace(incoming, schema=schema, folders=rewritten.folders)
-    return Merge(version, added, affected.join(outgoing, key, "left_semi"))
 
-
-def _parts_holding(stored: DataFrame, keys: DataFrame, part: Column) -> list[str]:
-    """Where keys are stored now, which is not where their new rows go if those have moved.
+def _locate(stored: Version, keys: DataFrame, part: Column) -> Version:
+    """Those of the keys that are stored, by the part that they are in now, wherever they move to.
 
     `keys` has the key first and the integer id last. If they are too many to broadcast, their ids
     narrow the search, so that the rest of the table isn't shuffled.
     """
+    spark, key, rows = stored.table.spark, keys.columns[0], stored.read()
     if not can_broadcast(keys):
-        stored = IdFilter(keys, keys.columns[-1]).apply(stored)
-    parts = stored.join(keys, keys.columns[0], "left_semi").select(part).distinct()
-    return [str(row[0]) for row in parts.collect()]
+        rows = IdFilter(keys, keys.columns[-1]).apply(rows)
+    found = rows.join(keys, key, "left_semi").select(key, part.alias("home"))
+    return Table(spark, scratch_folder(spark)).stage(found, part=F.col("home"))
+
+
+def _folders_without(stored: Version, found: Version, key: str, part: Column) -> list[str]:
+    """The table's folders after the found keys are taken out.
+
+    Each part is rewritten against its own keys. An old part loses only a few, so it is copied
+    without a shuffle however large the batch is.
+    """
+    table = stored.table
+
+    def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return rows.join(broadcast_if_small(keys), key, "left_anti")
+
+    def rewrite(name: str) -> str:
+        return table.write_part(name, without(stored.read([name]), found.read([name])))
+
+    if found.parts and not stored.is_divided:
+        return list(table.stage(without(stored.read(), found.read()), part=part).folders)
+    rewritten = concurrently(table.spark, rewrite, sorted(found.parts))
+    return [*stored.folders_outside(found.parts), *rewritten]
 
 
 def _require_unique(batch: DataFrame, key: str) -> None:

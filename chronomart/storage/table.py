@@ -50,6 +50,11 @@ class Version:
         """The names of the parts that have a folder."""
         return set(map(_part_of, self.folders)) - {None}
 
+    @property
+    def is_divided(self) -> bool:
+        """Whether every folder belongs to a part."""
+        return not self.folders_outside(self.parts)
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some parts. Columns that older folders lack are null."""
         folders = self.folders if parts is None else self.folders_in(parts)
@@ -59,13 +64,12 @@ class Version:
         return self.table.spark.read.schema(self.schema).parquet(*paths)
 
     def folders_in(self, parts: Collection[str]) -> list[str]:
-        """The folders that may hold rows of these parts, which any undivided folder may."""
-        return [folder for folder in self.folders if _part_of(folder) in (None, *parts)]
+        """The folders of these parts."""
+        return [folder for folder in self.folders if _part_of(folder) in parts]
 
     def folders_outside(self, parts: Collection[str]) -> list[str]:
-        """The folders that hold no row of these parts."""
-        inside = set(self.folders_in(parts))
-        return [folder for folder in self.folders if folder not in inside]
+        """The folders of other parts, and the undivided ones."""
+        return [folder for folder in self.folders if _part_of(folder) not in parts]
 
     def time_note(self, name: str) -> datetime | None:
         """A note that holds a time."""
@@ -155,26 +159,21 @@ class Table:
         """Publish rows as the whole table. They may be derived from the table itself."""
         return self.stage(rows, **notes).publish()
 
-    def replace_part(self, part: str, rows: DataFrame, **notes) -> DataFrame:
+    def write_part(self, part: str, rows: DataFrame) -> str:
+        """Write rows that all belong to one part, and return their folder for a version to list."""
+        folder = f"{uuid4().hex}/{PART}={part}"
+        rows.write.parquet(f"{self.location}/data/{folder}")
+        return folder
+
+    def replace_part(self, part: str, rows: DataFrame) -> DataFrame:
         """Publish rows as one named part beside the others, and return them as stored.
 
         Naming the part after a run or a batch makes an append safe to repeat.
         """
         current = self.current()
-        stored, number = (current.folders, current.number + 1) if current else ((), 1)
-        folder = f"{uuid4().hex}/{PART}={part}"
-        rows.write.parquet(f"{self.location}/data/{folder}")
-        written = Version(self, number, rows.schema, (folder,), notes)
-        others = (other for other in stored if _part_of(other) != part)
-        replace(written, folders=(*others, folder)).publish()
-        return written.read()
-
-    def fold(self, parts: Collection[str]) -> None:
-        """Rewrite many small parts as one undivided folder. The table's rows stay the same."""
-        current = self.current()
-        folded = tuple(folder for folder in current.folders if _part_of(folder) in parts)
-        others = [folder for folder in current.folders if folder not in folded]
-        self.stage(replace(current, folders=folded).read(), keep=others, **current.notes).publish()
+        others, number = (current.folders_outside([part]), current.number + 1) if current else ((), 1)
+        folders = (*others, self.write_part(part, rows))
+        return Version(self, number, rows.schema, folders, {}).publish().read([part])
 
     def unused_folders(self) -> list[str]:
         """The data paths that the published version doesn't use, for retention between runs."""

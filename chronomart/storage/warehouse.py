@@ -43,6 +43,6 @@ class Warehouse:
     def recorded(self, name: str, run_id: int) -> DataFrame | None:
         """The findings of a run, or None if it recorded none."""
         audit = self.audit(name).current()
-        if audit is None or not audit.folders_in([str(run_id)]):
+        if audit is None or str(run_id) not in audit.parts:
             return None
         return audit.read([str(run_id)]).drop("run_id")

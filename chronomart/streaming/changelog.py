@@ -18,7 +18,7 @@ def append_batch(log: Table, rows: DataFrame, batch_id: int) -> DataFrame:
     current = log.current()
     finished = [part for part in current.parts if part != str(batch_id)] if current else []
     if len(finished) >= BATCHES_PER_FOLDER:
-        log.fold(finished)
+        log.stage(current.read(finished), keep=current.folders_outside(finished)).publish()
     return log.replace_part(str(batch_id), rows)
 
 
