@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from chronomart.plans import build, gates, incremental, ingestion, snapshots, status
+from chronomart.quality.checks import run_checks
 from chronomart.quality.freshness import freshness
 from chronomart.quality.suites import SUITES
 from chronomart.semantic import questions
@@ -58,13 +59,18 @@ def _freshness(sources: Sources, warehouse: Warehouse, options: argparse.Namespa
 
 
 def _load_csv(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    """load the files <inputs>/<source>/*.csv into the raw tables"""
-    lines = read_landed_lines(sources.spark, options.inputs)
+    """append the files <folder>/<source>/*.csv to the raw tables"""
+    lines = read_landed_lines(sources.spark, options.folder)
     return union_all(
         concurrently(sources.spark, lambda name: ingestion.load_csv(lines, warehouse, name), schemas.RECORDS)
     )
 
 
+def _load_lookups(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    """replace the lookups by the files <folder>/<lookup>.csv, and check them"""
+    return run_checks(SUITES["lookups"], ingestion.load_lookups(options.folder, warehouse))
+
+
 def _scrub(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """blank the personal data of erased customers"""
     snapshots.scrub_erased_customers(warehouse)
@@ -82,19 +88,21 @@ def _ask(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) ->
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="chronomart", description="Build and query the sales warehouse.")
-    parser.add_argument("--inputs", required=True, help="the folder of feeds and lookups")
+    parser.add_argument("--inputs", help="the folder of feeds and lookups (the warehouse's raw tables)")
     parser.add_argument("--warehouse", required=True, help="the folder that holds the targets")
     parser.add_argument("--target", default="dev", help="such as dev or prod")
     parser.add_argument("--run-time", type=datetime.fromisoformat, help="the latest arrival to see (now)")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="when ages are measured (the run time)")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for action in (_build, _run, _gate, _check, _freshness, _load_csv, _scrub, _ask):
+    for action in (_build, _run, _gate, _check, _freshness, _load_csv, _load_lookups, _scrub, _ask):
         name = action.__name__.strip("_").replace("_", "-")
         commands[name] = subparsers.add_parser(name, help=action.__doc__)
         commands[name].set_defaults(action=action)
     for name in ("build", "run", "gate", "check"):
         commands[name].add_argument("run_id", type=int, help="a number of this run's own")
+    for name in ("load-csv", "load-lookups"):
+        commands[name].add_argument("folder")
     commands["run"].add_argument("--full-refresh", action="store_true")
     commands["run"].add_argument("--lookback-days", type=float, default=incremental.LOOKBACK.days)
     commands["check"].add_argument("--suite", action="append", choices=SUITES)
@@ -109,8 +117,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options.run_time = options.run_time or datetime.now()
     options.as_of = options.as_of or options.run_time
     spark = SparkSession.builder.getOrCreate()
-    sources = Sources(spark, options.inputs, options.run_time)
-    report = options.action(sources, Warehouse(spark, options.warehouse, options.target), options)
+    warehouse = Warehouse(spark, options.warehouse, options.target)
+    if options.inputs:
+        sources = Sources(spark, options.inputs, options.run_time)
+    else:
+        sources = build.stored_sources(warehouse, options.run_time)
+    report = options.action(sources, warehouse, options)
     report.show(SHOWN_ROWS, truncate=False)
     failed = "status" in report.columns and not report.where(f"status IN {FAILING_STATUSES}").isEmpty()
     return int(failed)

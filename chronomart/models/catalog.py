@@ -219,6 +219,8 @@ class Models:
 
     @cached_property
     def agg_daily_truck_performance(self) -> DataFrame:
-        return facts.daily_truck_performance(
-            self.fct_orders, self.sold_lines, self.dim_truck, self.dim_date
-        )
+        if self.stored.keys() & {"fct_orders", "fct_order_lines"}:
+            totals = facts.truck_days_from_facts(self.fct_orders, self.sold_lines)
+        else:
+            totals = facts.truck_days_from_rollup(self.sold_orders, self.order_rollup)
+        return facts.daily_truck_performance(totals, self.dim_truck, self.dim_date)

@@ -99,10 +99,8 @@ def line_fact(sold_lines: DataFrame, *, point_in_time: bool = True) -> DataFrame
     )
 
 
-def daily_truck_performance(
-    orders: DataFrame, lines: DataFrame, trucks: DataFrame, dates: DataFrame
-) -> DataFrame:
-    """Trading figures per truck and day.
+def truck_days_from_facts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Totals per truck and day from both facts, which need not agree if they were merged.
 
     Each fact is summed at its own grain before the two meet; joining them first would count an
     order's discount once for every line.
@@ -121,11 +119,34 @@ def daily_truck_performance(
         total("line_cogs").alias("cogs"),
         total("line_gross_margin").alias("gross_margin"),
     )
-    same_truck_day = F.expr("date_key = line_date_key AND truck_id <=> line_truck_id")
-    truck_days = (
-        order_totals.join(line_totals, same_truck_day).select("*", *_keys("truck")).drop("truck_id")
+    return order_totals.join(line_totals, F.expr("date_key = line_date_key AND truck_id <=> line_truck_id"))
+
+
+def truck_days_from_rollup(sold_orders: DataFrame, rollup: DataFrame) -> DataFrame:
+    """The totals that freshly built facts would give, in one pass over the lines instead of two."""
+    return (
+        sold_orders.where("order_date IS NOT NULL")
+        .join(rollup.hint("merge"), "order_id", "left")
+        .groupBy(date_key("order_date").alias("date_key"), "truck_id")
+        .agg(
+            F.count("*").alias("order_count"),
+            total("discount_amount").alias("total_discount"),
+            money("zeroifnull(sum(order_gross_revenue)) - sum(discount_amount)").alias("net_revenue"),
+            F.sum("line_count").alias("line_count"),
+            F.sum("total_units").alias("units_sold"),
+            F.expr("count(DISTINCT if(line_count > 0, customer_id, NULL))").alias("distinct_customers"),
+            total("order_gross_revenue").alias("gross_revenue"),
+            total("order_cogs").alias("cogs"),
+            total("order_gross_margin").alias("gross_margin"),
+        )
+        .where("line_count > 0")
     )
-    described = truck_days.join(broadcast_if_small(trucks), "truck_key", "left")
+
+
+def daily_truck_performance(truck_days: DataFrame, trucks: DataFrame, dates: DataFrame) -> DataFrame:
+    """Totals per truck and day with their ratios, described by the truck and date dimensions."""
+    keyed = truck_days.select("*", *_keys("truck")).drop("truck_id")
+    described = keyed.join(broadcast_if_small(trucks), "truck_key", "left")
     return lookup(described, dates, "date_key", spread_by="truck_key").select(
         "date_key",
         "truck_key",

@@ -10,12 +10,12 @@ from chronomart import defaults
 from chronomart.models.catalog import Models
 from chronomart.models.snapshots import WAREHOUSE_SNAPSHOTS
 from chronomart.plans import incremental
-from chronomart.plans.snapshots import advance_from_feed
+from chronomart.plans.snapshots import advance_from_extract, advance_from_feed
 from chronomart.quality.checks import run_checks
 from chronomart.quality.suites import SUITES
 from chronomart.session import concurrently, union_all
 from chronomart.sources import schemas
-from chronomart.sources.feeds import Sources
+from chronomart.sources.feeds import Sources, WholeTables
 from chronomart.storage.scratch import materialize
 from chronomart.storage.table import Version
 from chronomart.storage.warehouse import Warehouse
@@ -40,6 +40,7 @@ LAYERS = {
     "SNAPSHOT": SNAPSHOTS,
     "MART": (*DIMENSIONS, *FACTS, AGGREGATE),
 }
+INPUT_TABLES = (*LAYERS["RAW"], *LAYERS["SEED"])
 
 
 @dataclass
@@ -79,13 +80,16 @@ class Run:
         self.models = self.models.using(**{n: v.read() for n, v in zip(names, versions, strict=True)})
 
     def _refresh(self, name: str) -> Version:
-        if name in SNAPSHOTS:
-            feed, snapshot = WAREHOUSE_SNAPSHOTS[name]
-            table, sources = self.warehouse[name], self.models.sources
-            return advance_from_feed(
-                table, sources[feed], snapshot, sources.run_time, run_id=self.run_id
-            )
-        return self.finished(name) or self.stage(name).publish()
+        if name not in SNAPSHOTS:
+            return self.finished(name) or self.stage(name).publish()
+        feed, snapshot = WAREHOUSE_SNAPSHOTS[name]
+        sources, noted = self.models.sources, {"run_id": self.run_id}
+        if not isinstance(sources, WholeTables):
+            return advance_from_feed(self.warehouse[name], sources[feed], snapshot, sources.run_time, **noted)
+        if sources.run_time is None:
+            raise ValueError("whole tables need a run time, which dates the deletions found in them")
+        extract = sources.current(feed)
+        return advance_from_extract(self.warehouse, name, extract, snapshot, sources.run_time, **noted)
 
 
 def run_warehouse(
@@ -113,7 +117,8 @@ def build_warehouse(
     Failing checks block nothing here; `gated_build` is the job in which they do.
     """
     run = Run(Models(sources, as_of), warehouse, run_id, full_refresh=True)
-    run.refresh(*LAYERS["RAW"], *LAYERS["SEED"], *SNAPSHOTS)
+    inputs_to_store = () if isinstance(sources, WholeTables) else INPUT_TABLES
+    run.refresh(*inputs_to_store, *SNAPSHOTS)
     run.refresh(*FACTS, *DIMENSIONS)
     run.refresh(AGGREGATE)
     return check_warehouse(run.models, warehouse, run_id)
@@ -129,7 +134,14 @@ def check_warehouse(
     return warehouse.record("check_results", run_id, union_all(results))
 
 
+def stored_sources(warehouse: Warehouse, run_time: datetime) -> WholeTables:
+    """The warehouse's own raw and lookup tables, as loaded so far, as the sources of a run."""
+    versions = {name: warehouse[name].current() for name in INPUT_TABLES}
+    tables = {name: version.read() for name, version in versions.items() if version}
+    return WholeTables(warehouse.spark, run_time=run_time, overrides=tables)
+
+
 def stored_models(sources: Sources, warehouse: Warehouse, as_of: datetime = defaults.AS_OF) -> Models:
-    """The models, reading from the warehouse every table that it has published."""
-    versions = {name: warehouse[name].current() for names in LAYERS.values() for name in names}
-    return Models(sources, as_of, {name: v.read() for name, v in versions.items() if v is not None})
+    """The models, reading from the warehouse every snapshot and mart that it has published."""
+    versions = {name: warehouse[name].current() for name in (*SNAPSHOTS, *LAYERS["MART"])}
+    return Models(sources, as_of, {name: version.read() for name, version in versions.items() if version})

@@ -38,15 +38,14 @@ def advance_from_feed(
     last_run = current.time_note("run_time") if current else None
     run_time = run_time or final_daily_run(changes)
     if last_run is not None and (run_time is None or run_time <= last_run):
-        is_noted = notes.items() <= current.notes.items()
-        return current if is_noted else replace(current, number=current.number + 1).publish(**notes)
+        return _noted(current, notes)
     unseen = changes.where(within("_loaded_at", last_run, run_time))
     versions = snapshot_versions(unseen, snapshot, run_time, current and current.read([LATEST]))
     return _stage(table, current, versions, run_time).publish(**notes)
 
 
 def advance_from_extract(
-    warehouse: Warehouse, name: str, extract: DataFrame, snapshot: Snapshot, run_time: datetime
+    warehouse: Warehouse, name: str, extract: DataFrame, snapshot: Snapshot, run_time: datetime, **notes
 ) -> Version:
     """Make one run that reads the whole source.
 
@@ -57,7 +56,7 @@ def advance_from_extract(
     current = table.current()
     last_extract = current.time_note("extract_time") if current else None
     if last_extract is not None and run_time <= last_extract:
-        return current
+        return _noted(current, notes)
     latest = current.read([LATEST]) if current else no_versions(extract, snapshot)
     compared = materialize(compare_extract(latest, extract, snapshot, run_time))
     refusals = compared.where("refusal IS NOT NULL").select(key, "refusal")
@@ -68,7 +67,14 @@ def advance_from_extract(
         lambda: _stage(table, current, apply_comparison(compared, snapshot, run_time), run_time),
         lambda: warehouse.record(f"{name}_refused", table.next_number(), refused),
     )
-    return staged.publish(extract_time=run_time)
+    return staged.publish(extract_time=run_time, **notes)
+
+
+def _noted(current: Version, notes: dict) -> Version:
+    """The same history, published again if that is needed to add the notes."""
+    if notes.items() <= current.notes.items():
+        return current
+    return replace(current, number=current.number + 1).publish(**notes)
 
 
 def _stage(table: Table, current: Version | None, versions: DataFrame, run_time: datetime | None) -> Version:

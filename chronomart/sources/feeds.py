@@ -31,13 +31,15 @@ class Sources:
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def _open(self, name: str) -> DataFrame:
+        if name in self.overrides or self.folder is None:
+            return self.overrides[name]
         if name not in self._opened:
             reader = self.spark.read.schema(schemas.ddl(name))
             self._opened.setdefault(name, reader.parquet(f"{self.folder}/{name}.parquet"))
         return self._opened[name]
 
     def __getitem__(self, name: str) -> DataFrame:
-        rows = self.overrides[name] if name in self.overrides or self.folder is None else self._open(name)
+        rows = self._open(name)
         if name in schemas.FEEDS and self.run_time is not None:
             return rows.where(within(schemas.arrival_column(name), None, self.run_time))
         return rows
@@ -71,6 +73,25 @@ class Sources:
         return self.for_orders(headers.union(lines))
 
 
+class WholeTables(Sources):
+    """Sources that are overwritten in place and offer only their present rows, with no change feed.
+
+    Every row counts as an insert, so a repeated id reaches the checks instead of being resolved. The
+    `run_time` says when the tables were read. History then comes from comparing them with the stored
+    snapshots, and misses whatever happens between two runs.
+    """
+
+    def __getitem__(self, name: str) -> DataFrame:
+        rows = self._open(name)
+        if name not in schemas.FEEDS:
+            return rows
+        position = F.xxhash64(*schemas.RECORDS[name])
+        return rows.withColumns({"_op": F.lit("I"), "_seq": position, "_committed_at": F.col("_loaded_at")})
+
+    def current(self, feed: str) -> DataFrame:
+        return self[feed].select(*schemas.RECORDS[feed])
+
+
 def final_daily_run(changes: DataFrame) -> datetime | None:
     """The first daily run that sees all of a feed's changes, or None if it has none."""
     last_load = changes.agg(F.max("_loaded_at").alias("_loaded_at"))

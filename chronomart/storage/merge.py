@@ -43,7 +43,8 @@ def stage_merge(
     to the table and are null in older rows. It is refused if a key is null or repeated; a caller
     that has just grouped by the key may save that check with `verify_keys=False`.
 
-    The key is an integer, or else a hash that determines the integer `id_column`.
+    The key is an integer, or else a hash that determines the integer `id_column`. A table that isn't
+    divided by `part` yet is rewritten in full, once.
     """
     current = table.current()
     schema = _widened(current.schema, batch.schema) if current else batch.schema
@@ -65,9 +66,13 @@ def stage_merge(
     )
     if current is None:
         return Merge(incoming, added, added.limit(0))
-    folders = (*_folders_without(current, found, key, part), *incoming.folders)
-    removed = current.read(found.parts).join(broadcast_if_small(found.read()), key, "left_semi")
-    return Merge(replace(incoming, schema=schema, folders=folders), added, removed)
+    if current.is_divided_by(part):
+        affected, kept = current.read(found.parts), _rewrite_parts(current, found, key)
+    else:
+        affected = current.read()
+        kept = table.stage(_without(affected, found.read(), key), part=part).folders
+    removed = affected.join(broadcast_if_small(found.read()), key, "left_semi")
+    return Merge(replace(incoming, schema=schema, folders=(*kept, *incoming.folders)), added, removed)
 
 
 def _locate(stored: Version, keys: DataFrame, part: Column) -> Version:
@@ -83,24 +88,21 @@ def _locate(stored: Version, keys: DataFrame, part: Column) -> Version:
     return Table(spark, scratch_folder(spark)).stage(found, part=F.col("home"))
 
 
-def _folders_without(stored: Version, found: Version, key: str, part: Column) -> list[str]:
+def _rewrite_parts(stored: Version, found: Version, key: str) -> list[str]:
     """The table's folders after the found keys are taken out.
 
     Each part is rewritten against its own keys. An old part loses only a few, so it is copied
     without a shuffle however large the batch is.
     """
-    table = stored.table
-
-    def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-        return rows.join(broadcast_if_small(keys), key, "left_anti")
 
     def rewrite(name: str) -> str:
-        return table.write_part(name, without(stored.read([name]), found.read([name])))
+        return stored.table.write_part(name, _without(stored.read([name]), found.read([name]), key))
+
+    return [*stored.folders_outside(found.parts), *concurrently(stored.table.spark, rewrite, found.parts)]
+
 
-    if found.parts and not stored.is_divided:
-        return list(table.stage(without(stored.read(), found.read()), part=part).folders)
-    rewritten = concurrently(table.spark, rewrite, sorted(found.parts))
-    return [*stored.folders_outside(found.parts), *rewritten]
+def _without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    return rows.join(broadcast_if_small(keys), key, "left_anti")
 
 
 def _require_unique(batch: DataFrame, key: str) -> None:

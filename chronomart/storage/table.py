@@ -44,16 +44,16 @@ class Version:
     schema: StructType
     folders: tuple[str, ...]
     notes: Mapping[str, object]
+    division: str | None = None
 
     @property
     def parts(self) -> set[str]:
         """The names of the parts that have a folder."""
         return set(map(_part_of, self.folders)) - {None}
 
-    @property
-    def is_divided(self) -> bool:
-        """Whether every folder belongs to a part."""
-        return not self.folders_outside(self.parts)
+    def is_divided_by(self, part: Column) -> bool:
+        """Whether every row is in the part that this expression gives it."""
+        return self.division == str(part) and not self.folders_outside(self.parts)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some parts. Columns that older folders lack are null."""
@@ -83,7 +83,12 @@ class Version:
     def publish(self, **more_notes) -> Version:
         """Show this version to readers. Fails if another one was published since it was staged."""
         notes = {**self.notes, **more_notes}
-        content = {"schema": self.schema.jsonValue(), "folders": self.folders, "notes": notes}
+        content = {
+            "schema": self.schema.jsonValue(),
+            "folders": self.folders,
+            "division": self.division,
+            "notes": notes,
+        }
         text = json.dumps(content, default=datetime.isoformat)
         files.create_text(self.table.spark, self.table.pointer(self.number), text)
         return replace(self, notes=notes)
@@ -104,7 +109,7 @@ class Table:
         """A published version, present or past. The first one has number 1."""
         content = json.loads(files.read_text(self.spark, self.pointer(number)))
         schema = StructType.fromJson(content["schema"])
-        return Version(self, number, schema, tuple(content["folders"]), content["notes"])
+        return Version(self, number, schema, tuple(content["folders"]), content["notes"], content["division"])
 
     def current(self) -> Version | None:
         """The version that readers get, if there is one."""
@@ -146,14 +151,13 @@ class Table:
         path = f"{self.location}/data/{write_id}"
         if part is None:
             rows.write.parquet(path)
-            written = [write_id]
-        else:
-            divided = rows.withColumn(PART, part)
-            if not is_small(rows, tasks=MAX_UNSORTED_WRITERS):
-                divided = divided.hint("rebalance", PART)
-            divided.write.partitionBy(PART).parquet(path)
-            written = [f"{write_id}/{name}" for name in files.list_names(self.spark, path)]
-        return Version(self, number, rows.schema, (*keep, *written), notes)
+            return Version(self, number, rows.schema, (*keep, write_id), notes)
+        divided = rows.withColumn(PART, part)
+        if not is_small(rows, tasks=MAX_UNSORTED_WRITERS):
+            divided = divided.hint("rebalance", PART)
+        divided.write.partitionBy(PART).parquet(path)
+        written = (f"{write_id}/{name}" for name in files.list_names(self.spark, path))
+        return Version(self, number, rows.schema, (*keep, *written), notes, str(part))
 
     def replace(self, rows: DataFrame, **notes) -> Version:
         """Publish rows as the whole table. They may be derived from the table itself."""

@@ -126,7 +126,8 @@ class Business:
         chance = random.Random(seed)
         for _ in range(changes):
             key = 1 if chance.random() < 1 / 3 else chance.randrange(2, 40)
-            moment = march(chance.randrange(1, 12), chance.choice([2.5, 6, 6.25, 6.5, 6.75, 7, 7.001, 15]))
+            moment = march(chance.randrange(1, 12), chance.choice([2.5, 6, 6, 6, 7, 15]))
+            moment += timedelta(seconds=chance.choice([0, 0, 0.5, 10, 20, 30, 60]))
             if chance.random() < 0.15:
                 self.delete("raw_customer", key, moment)
             else:

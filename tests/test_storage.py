@@ -41,6 +41,12 @@ def test_a_merge_follows_moved_rows_and_leaves_other_parts_alone(spark, warehous
     assert set(before.folders) & set(after.folders) == set(before.folders_in(["1"]))
 
 
+def test_a_merge_leaves_no_copy_behind_when_the_division_changes(spark, warehouse):
+    table = warehouse["facts"]
+    table.stage(literal_rows(spark, [(1, 2), (2, 1)], "id INT, month INT"), part=F.col("id")).publish()
+    assert bag(merge(table, [(1, 3)]).version.read()) == {(1, 3): 1, (2, 1): 1}
+
+
 def test_a_merge_adds_columns_also_to_a_table_that_was_written_undivided(spark, warehouse):
     table = warehouse["facts"]
     table.replace(literal_rows(spark, [(1, 1), (2, 2)], "id INT, month INT"))

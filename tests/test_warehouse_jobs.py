@@ -7,6 +7,8 @@ from chronomart import cli
 from chronomart.models.catalog import Models
 from chronomart.plans import build, gates, status
 from chronomart.plans.incremental import ORDERS, load_in_runs
+from chronomart.quality.checks import run_checks, unique
+from chronomart.sources.feeds import WholeTables
 from tests.support import Business, assert_matches_statement, bag, by_key, march, stop_before_publishing
 
 RUNS = (march(10, 7), None)
@@ -104,11 +106,37 @@ def test_quarantine_unblocks_the_line_fact_and_can_be_repeated(spark, warehouse,
     assert warehouse["fct_order_lines"].current().number == 1
 
 
+def test_tables_without_a_feed_give_the_same_warehouse_and_show_duplicates(spark, warehouse, tmp_path):
+    business = Business()
+    business.customer(2, march(1), city="Corby")
+    business.sale(1, march(0, 12), march(1), customer_id=2)
+    business.customer(1, march(2), city="Brill")
+    business.delete("raw_customer", 2, march(2))
+    business.write("raw_truck", 1, march(2), franchisee_name="Orr", updated_at=march(1, 20))
+    business.sale(2, march(0, 12), march(2))
+    business.line(1, march(2), quantity=4)
+    feeds = business.sources(spark, tmp_path)
+
+    def tables_on(day):
+        state = Models(feeds.at(march(day, 7)))
+        return {name: state[name] for name in build.INPUT_TABLES}
+
+    for day in (1, 2):
+        build.run_warehouse(WholeTables(spark, None, march(day, 7), tables_on(day)), warehouse, run_id=day)
+    for name in (*build.SNAPSHOTS, "dim_customer", "fct_order_lines", build.AGGREGATE):
+        assert_matches_statement(warehouse[name].read().drop("merged_in_run").toArrow(), name, tmp_path)
+
+    customers = tables_on(2)["raw_customer"]
+    doubled = Models(WholeTables(spark, overrides={"raw_customer": customers.union(customers)}))
+    assert run_checks([unique("stg_customers", "customer_id")], doubled).first().status == "error"
+
+
 def test_the_command_line_builds_a_target_and_answers_from_it(spark, warehouse, tmp_path, capsys):
     business = Business()
     business.sale(1, march(1, 12), march(2))
     business.sources(spark, tmp_path)
     common = ["--inputs", str(tmp_path), "--warehouse", warehouse.root, "--target", "prod"]
+    common += ["--run-time", "2026-03-02T07:00"]
 
     assert cli.main([*common, "build", "1"]) == 0
     results = replace(warehouse, target="prod").recorded("check_results", 1)
