@@ -140,10 +140,13 @@ def with_customer_at_order(
 
 
 def lines_with_orders(lines: DataFrame, orders: DataFrame, profile: DataFrame | None = None) -> DataFrame:
-    """Each line of these orders beside its order, with the later of their two load times."""
+    """Each line of these orders beside its order, with the later of their two load times.
+
+    Orders come already partitioned and sorted by id, which a merge join reuses.
+    """
     joined = balanced_join(
         lines.withColumnRenamed("loaded_at", "line_loaded_at"),
-        orders.withColumnRenamed("loaded_at", "order_loaded_at"),
+        orders.withColumnRenamed("loaded_at", "order_loaded_at").hint("merge"),
         "order_id",
         spread_by="order_line_id",
         profile=profile,

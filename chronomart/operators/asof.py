@@ -2,7 +2,8 @@
 
 `versions` holds the key, a half-open window [valid_from, valid_to) and the columns to attach. The
 windows of a key must not overlap. Every event comes out exactly once, with nulls where no window
-holds it. Neither form compares an event with all versions of its key.
+holds it. Neither form compares an event with all versions of its key. A key may have any number of
+events, but its versions must fit in one task, as they do when a snapshot makes at most one per run.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -84,9 +84,9 @@ def balanced_join(
     profile: DataFrame | None = None,
     how: str = "left",
 ) -> DataFrame:
-    """Sort-merge join of two large sides, salting the keys that are hot in `rows`."""
+    """Join two large sides, salting the keys that are hot in `rows`."""
     rows, table, keys = salt_hot_keys(rows, table, key, spread_by, profile)
-    return rows.join(table.hint("merge"), keys, how).drop(SALT)
+    return rows.join(table, keys, how).drop(SALT)
 
 
 def lookup(

@@ -11,7 +11,7 @@ from chronomart.models.catalog import Models
 from chronomart.models.snapshots import WAREHOUSE_SNAPSHOTS
 from chronomart.plans import incremental
 from chronomart.plans.snapshots import advance_from_extract, advance_from_feed
-from chronomart.quality.checks import run_checks
+from chronomart.quality.checks import failing_rows, run_checks
 from chronomart.quality.suites import SUITES
 from chronomart.session import concurrently, union_all
 from chronomart.sources import schemas
@@ -127,10 +127,18 @@ def build_warehouse(
 def check_warehouse(
     models: Models, warehouse: Warehouse, run_id: int, suites: Sequence[str] = tuple(SUITES)
 ) -> DataFrame:
-    """Run suites of checks side by side, and keep their results in the audit table `check_results`."""
-    results = concurrently(
-        warehouse.spark, lambda name: materialize(run_checks(SUITES[name], models)), suites
-    )
+    """Run suites of checks side by side, and keep their results in the audit table `check_results`.
+
+    Checks that name an audit table also leave their failing rows there.
+    """
+
+    def run_suite(name: str) -> DataFrame:
+        for check in SUITES[name]:
+            if check.audit_table:
+                warehouse.record(check.audit_table, run_id, failing_rows(check, models))
+        return materialize(run_checks(SUITES[name], models))
+
+    results = concurrently(warehouse.spark, run_suite, suites)
     return warehouse.record("check_results", run_id, union_all(results))
 
 

@@ -16,10 +16,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.operators.intervals import count_overlaps
+from chronomart.operators.intervals import count_overlaps, overlapping_pairs
+from chronomart.operators.joins import lookup
 from chronomart.session import literal_rows, union_all
 
 CHECK_NAME_COLUMNS = ("table_name", "column_name", "check_name")
+EVERY_ROW = "rows"
+REPEATED_ROWS = "if(rows > 1, rows, 0)"
 
 
 class Tables(Protocol):
@@ -44,21 +47,27 @@ class Check:
     """An assertion about a table.
 
     `verdict` is SQL over the summed `rows` and `marks` of one value. A check that tallies can't
-    express has a `measure` instead, which returns its number of failures as a single cell.
+    express has a `query` for its failing rows instead, and may have a cheaper way to `count` them.
     """
 
     table: str
     column: str
     name: str
     tallies: tuple[Tally, ...] = ()
-    verdict: str = "rows"
-    measure: Callable[[Tables], DataFrame] | None = None
+    verdict: str = EVERY_ROW
+    query: Callable[[Tables], DataFrame] | None = None
+    count: Callable[[Tables], DataFrame] | None = None
     severity: str = "error"
+    audit_table: str | None = None
 
     def as_warning(self) -> Check:
         """The same check, reported when it fails but never blocking."""
         return replace(self, severity="warn")
 
+    def keeping_failures(self, audit_table: str) -> Check:
+        """The same check, whose failing rows a build keeps in an audit table."""
+        return replace(self, audit_table=audit_table)
+
     def where(self, scope: str) -> Check:
         """The same check on only the rows that meet a SQL condition."""
         if not self.tallies:
@@ -92,13 +101,13 @@ def rule(table: str, name: str, condition: str) -> Check:
 def unique(table: str, column: str) -> Check:
     """Fails for each row that shares its value with another."""
     tally = Tally(table, f"{column} IS NOT NULL", column)
-    return Check(table, column, "unique", (tally,), "if(rows > 1, rows, 0)")
+    return Check(table, column, "unique", (tally,), REPEATED_ROWS)
 
 
 def unique_combination(table: str, *columns: str) -> Check:
     """Fails for each row that shares all of these values with another. Null equals null here."""
     tally = Tally(table, "true", f"to_json(array({', '.join(f'string({name})' for name in columns)}))")
-    return Check(table, ",".join(columns), "unique_combination", (tally,), "if(rows > 1, rows, 0)")
+    return Check(table, ",".join(columns), "unique_combination", (tally,), REPEATED_ROWS)
 
 
 def relationship(table: str, column: str, parent: str, parent_column: str | None = None) -> Check:
@@ -117,16 +126,20 @@ def exactly_one_current(table: str, key: str) -> Check:
 def no_overlapping_versions(table: str, key: str) -> Check:
     """Fails for each pair of a key's versions that would both match one sale."""
     return Check(
-        table, key, "no_overlapping_versions", measure=lambda tables: count_overlaps(tables[table], key)
+        table,
+        key,
+        "no_overlapping_versions",
+        query=lambda tables: overlapping_pairs(tables[table], key),
+        count=lambda tables: count_overlaps(tables[table], key),
     )
 
 
 def run_checks(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """One row per check, with its number of `failing_rows` and its `status`: pass, warn or error."""
     counts = [
-        check.measure(tables).toDF("failures").withColumn("check", F.lit(number))
+        _query_count(check, tables).toDF("failures").withColumn("check", F.lit(number))
         for number, check in enumerate(checks)
-        if check.measure
+        if check.query
     ]
     if any(check.tallies for check in checks):
         counts.append(_failing_sums(checks, tables).select("check", "failures"))
@@ -142,6 +155,21 @@ def run_checks(checks: Sequence[Check], tables: Tables) -> DataFrame:
     )
 
 
+def failing_rows(check: Check, tables: Tables) -> DataFrame:
+    """The rows behind one check's failures."""
+    if check.query:
+        return check.query(tables)
+    own = check.tallies[0]
+    suspects = tables[check.table].where(own.when)
+    if check.verdict == EVERY_ROW:
+        return suspects
+    # Inside an array, a null value matches itself.
+    values = _failing_sums([check], tables).selectExpr("to_json(array(value)) AS _value")
+    keyed = suspects.selectExpr("*", f"to_json(array(string({own.value}))) AS _value")
+    every_column = ", ".join(suspects.columns)
+    return lookup(keyed, values, "_value", spread_by=every_column, how="left_semi").drop("_value")
+
+
 def failing_values(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """The values that fail column checks, as text, each with its number of `occurrences`."""
     sums = _failing_sums(checks, tables)
@@ -156,6 +184,10 @@ def rule_violations(rules: Sequence[Check], rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"explode(array({broken})) AS rule_name", "*").where("rule_name IS NOT NULL")
 
 
+def _query_count(check: Check, tables: Tables) -> DataFrame:
+    return check.count(tables) if check.count else check.query(tables).groupBy().count()
+
+
 def _declared(checks: Sequence[Check], beside: DataFrame) -> DataFrame:
     rows = [(n, check.table, check.column, check.name, check.severity) for n, check in enumerate(checks)]
     schema = "check INT, table_name STRING, column_name STRING, check_name STRING, severity STRING"

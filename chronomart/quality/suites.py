@@ -39,11 +39,8 @@ def _keys(table: str, *columns: str) -> list[Check]:
 def _feed_key(feed: str) -> list[Check]:
     """In a change feed, a duplicate key shows as a second insert of a live id."""
     key = schemas.id_column(feed)
-
-    def count_second_inserts(models: Models) -> DataFrame:
-        return inserted_twice(models.sources[feed], key).groupBy().count()
-
-    return [Check(feed, key, "unique", measure=count_second_inserts), not_null(feed, key)]
+    once = Check(feed, key, "unique", query=lambda models: inserted_twice(models.sources[feed], key))
+    return [once, not_null(feed, key)]
 
 
 LOOKUP_CHECKS = (
@@ -160,25 +157,28 @@ FACT_CHECKS = (
 
 
 def _order_count_mismatch(models: Models) -> DataFrame:
-    counts = reconciliation.order_counts(models.fct_orders, models.stg_order_headers)
-    return counts.selectExpr("abs(difference)")
+    return reconciliation.order_counts(models.fct_orders, models.stg_order_headers).where("NOT passed")
 
 
 def _revenue_mismatch(models: Models) -> DataFrame:
-    revenue = reconciliation.total_revenue(models.fct_orders, models.sold_lines)
-    return revenue.selectExpr("if(passed, 0L, 1L)")
+    return reconciliation.total_revenue(models.fct_orders, models.sold_lines).where("NOT passed")
+
+
+def _orphans(models: Models) -> DataFrame:
+    return findings.orphans(models.stg_order_headers, models.stg_order_lines, models.line_profile)
 
 
-def _orphan_count(models: Models) -> DataFrame:
-    found = findings.orphans(models.stg_order_headers, models.stg_order_lines, models.line_profile)
-    return found.groupBy().count()
+def _unattributed(models: Models) -> DataFrame:
+    return findings.unattributed_lines(models.fct_order_lines)
 
 
 TIE_OUT_CHECKS = (
-    Check("fct_orders", "order_id", "reconciles_to_source", measure=_order_count_mismatch),
-    Check("fct_orders", "gross_revenue", "ties_to_lines", measure=_revenue_mismatch),
-    Check("stg_order_lines", "order_id", "no_orphans", measure=_orphan_count),
-    rule("fct_order_lines", "attributed", "customer_version_at_order IS NOT NULL"),
+    Check("fct_orders", "order_id", "reconciles_to_source", query=_order_count_mismatch),
+    Check("fct_orders", "gross_revenue", "ties_to_lines", query=_revenue_mismatch),
+    Check("stg_order_lines", "order_id", "no_orphans", query=_orphans),
+    Check("fct_order_lines", "customer_id", "attributed", query=_unattributed).keeping_failures(
+        "unattributed_lines"
+    ),
 )
 
 SUITES = {

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.operators.joins import lookup
-from chronomart.quality.checks import Check, Tables, Tally, run_checks
-from chronomart.semantic.model import Dimension, MetricModel
+from chronomart.quality.checks import Tables
+from chronomart.semantic.model import Dimension, MetricModel, ModelTable, UnresolvedNameError
 from chronomart.session import literal_rows, union_all
 
 
@@ -61,35 +61,39 @@ class MetricView:
 
         Raises at once if the model names a column that its marts lack.
         """
-        base, measures = self.model.tables[0], []
-        self._lines()
-        for table in self.model.tables:
-            columns = [d.column for d in self.model.dimensions if d.table == table.name]
-            self.marts[table.mart].select(table.primary_key, *columns)
-            keys = Tally(table.mart, f"{table.primary_key} IS NOT NULL", table.primary_key, "0", "1")
-            measures += [
-                Check(table.name, "", "row_count", (Tally(table.mart, "true"),)),
-                Check(table.name, "", "distinct_keys", (keys,), verdict="1"),
-            ]
-            if link := self.model.relationship_to(table.name):
-                tallies = (Tally(base.mart, "true", link.column), keys)
-                measures.append(Check(table.name, "", "unmatched_lines", tallies, "if(marks = 0, rows, 0)"))
-        counts = (
-            run_checks(measures, self.marts)
-            .groupBy(F.col("table_name").alias("model_table"))
-            .agg(
-                *(
-                    F.expr(f"max(if(check_name = '{name}', failing_rows, NULL)) AS {name}")
-                    for name in ("row_count", "distinct_keys", "unmatched_lines")
-                )
-            )
+        keys = (
+            union_all(map(self._key_uses, self.model.tables))
+            .groupBy("model_table", "key")
+            .agg(F.count_if("is_own").alias("rows"), F.count_if(~F.col("is_own")).alias("lines"))
+        )
+        counts = keys.groupBy("model_table").agg(
+            F.sum("rows").alias("rows"),
+            F.expr("count_if(rows > 0 AND key IS NOT NULL)").alias("keys"),
+            F.expr("sum(if(rows = 0 OR key IS NULL, lines, 0))").alias("unmatched"),
         )
         declared = literal_rows(
             counts.sparkSession,
             [(table.name, table.mart, table.primary_key) for table in self.model.tables],
             "model_table STRING, mart_table STRING, primary_key STRING",
         )
-        return declared.join(counts, "model_table")
+        is_referred_to = F.col("model_table") != self.model.tables[0].name
+        return declared.join(counts, "model_table", "left").select(
+            *declared.columns,
+            F.zeroifnull("rows").alias("row_count"),
+            F.zeroifnull("keys").alias("distinct_keys"),
+            F.when(is_referred_to, F.zeroifnull("unmatched")).alias("unmatched_lines"),
+        )
+
+    def _key_uses(self, table: ModelTable) -> DataFrame:
+        """From one scan of a table: each row's own key, and the keys of other tables that it holds."""
+        is_base = table == self.model.tables[0]
+        rows = self._lines() if is_base else self.marts[table.mart]
+        if missing := {d.column for d in self.model.dimensions if d.table == table.name} - set(rows.columns):
+            raise UnresolvedNameError(f"{table.mart} lacks the columns {sorted(missing)}")
+        uses = [f"'{table.name}', string({table.primary_key}), true"]
+        if is_base:
+            uses += [f"'{link.table}', string({link.column}), false" for link in self.model.relationships]
+        return rows.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (model_table, key, is_own)")
 
     def _totals_by_each(self, dimensions: list[Dimension]) -> DataFrame:
         """Sum lines per order before they are copied once for each dimension.

@@ -42,10 +42,13 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make every size check fail, so that the plans for large inputs run."""
-    spark.conf.set(SMALL_BYTES_SETTING, "-1")
+    """Make every size check fail, Spark's own included, so that the plans for large inputs run."""
+    thresholds = (SMALL_BYTES_SETTING, "spark.sql.autoBroadcastJoinThreshold")
+    for name in thresholds:
+        spark.conf.set(name, "-1")
     yield
-    spark.conf.unset(SMALL_BYTES_SETTING)
+    for name in thresholds:
+        spark.conf.unset(name)
 
 
 @pytest.fixture(params=["small", "large"])

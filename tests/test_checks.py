@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 from chronomart.operators.changes import inserted_twice
 from chronomart.quality import checks
 from chronomart.quality.freshness import freshness
@@ -7,13 +9,17 @@ from chronomart.session import literal_rows
 from tests.support import Business, bag, by_key, march
 
 
-def test_each_kind_of_check_counts_its_failures(spark):
+@pytest.fixture
+def tables(spark):
     rows = [(1, "it's", True), (1, "it's", True), (None, "b", None), (None, "b", True), (-2, None, False)]
-    tables = {
+    return {
         "t": literal_rows(spark, rows, "id INT, code STRING, is_current BOOLEAN"),
         "parent": literal_rows(spark, [(-2,), (-2,), (None,)], "id INT"),
         "empty": literal_rows(spark, [], "id INT"),
     }
+
+
+def test_each_kind_of_check_counts_its_failures(tables):
     expected = {
         checks.not_null("t", "id"): (2, "error"),
         checks.unique("t", "id"): (2, "error"),
@@ -30,6 +36,15 @@ def test_each_kind_of_check_counts_its_failures(spark):
     assert bag(results) == Counter((c.table, c.column, c.name, *result) for c, result in expected.items())
 
 
+def test_a_check_lists_the_rows_behind_its_failures(tables, at_both_sizes):
+    def failing_ids(check):
+        return bag(checks.failing_rows(check, tables), "id")
+
+    assert failing_ids(checks.not_negative("t", "id")) == {(-2,): 1}
+    assert failing_ids(checks.relationship("t", "id", "parent")) == {(1,): 2}
+    assert failing_ids(checks.exactly_one_current("t", "id").where("is_current IS NULL")) == {(None,): 1}
+
+
 def test_a_second_insert_counts_only_while_the_id_is_live(spark):
     logs = {1: "IUI", 2: "IDI", 3: "IID", 4: "IDII", 5: "I", 6: "UU"}
     rows = [(key, march(1), seq, op) for key, ops in logs.items() for seq, op in enumerate(ops)]

@@ -51,6 +51,11 @@ def test_a_request_joins_only_what_it_needs_and_keeps_unmatched_lines(view, at_b
     assert view.query(["sales"], where={"tier": ["BRONZE", None]}).collect() == [(25,)]
 
 
+def test_validation_names_the_columns_that_a_mart_lacks(view):
+    with pytest.raises(UnresolvedNameError, match="fct_order_lines lacks .*order_channel_name"):
+        view.validate()
+
+
 def test_breakdowns_count_a_split_order_once_per_group(view):
     groups = view.breakdowns(["orders"], ["van", "tier"])
     assert by_key(groups, "(dimension_name, dimension_value)", "order_count") == {
