@@ -44,7 +44,9 @@ def _run(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) ->
 
 def _gate(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """publish only the tables that pass their checks; the same run id retries the others"""
-    return gates.gated_build(sources, warehouse, options.run_id, as_of=options.as_of)
+    return gates.gated_build(
+        sources, warehouse, options.run_id, as_of=options.as_of, full_refresh=options.full_refresh
+    )
 
 
 def _check(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -103,7 +105,8 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].add_argument("run_id", type=int, help="a number of this run's own")
     for name in ("load-csv", "load-lookups"):
         commands[name].add_argument("folder")
-    commands["run"].add_argument("--full-refresh", action="store_true")
+    for name in ("run", "gate"):
+        commands[name].add_argument("--full-refresh", action="store_true", help="rebuild the facts")
     commands["run"].add_argument("--lookback-days", type=float, default=incremental.LOOKBACK.days)
     commands["check"].add_argument("--suite", action="append", choices=SUITES)
     commands["ask"].add_argument("question")

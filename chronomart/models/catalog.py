@@ -9,10 +9,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chronomart import defaults
+from chronomart.functions.clock import within
 from chronomart.functions.keys import surrogate_key
 from chronomart.models import dimensions, facts, orders, snapshots, staging
 from chronomart.operators.history import snapshot_versions
-from chronomart.session import concurrently
+from chronomart.operators.joins import IdFilter
+from chronomart.session import concurrently, union_all
 from chronomart.sources import schemas
 from chronomart.sources.feeds import Sources
 from chronomart.storage.scratch import materialize
@@ -58,6 +60,15 @@ class Models:
         """The same models and stored tables over other sources."""
         return Models(sources, self.as_of, self.stored)
 
+    def for_orders_loaded_after(self, moment: datetime) -> Models:
+        """The same models over fewer orders: at least those with a header or line loaded later."""
+        staged = ("stg_order_headers", "stg_order_lines")
+        if not all(name in self.stored for name in staged):
+            return self.reading(self.sources.for_orders_loaded_after(moment))
+        recent = (self[name].where(within("loaded_at", moment, None)).select("order_id") for name in staged)
+        wanted = IdFilter(union_all(recent), "order_id")
+        return self.using(**{name: wanted.apply(self[name]) for name in staged})
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.stored or name not in schemas.INPUTS:
             return getattr(self, name)

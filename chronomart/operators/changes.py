@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.clock import next_daily_run
+from chronomart.operators.joins import partition_unless_hot
 from chronomart.operators.sizing import spread_if_small
 
 LOG_COLUMNS = ("_op", "_seq", "_committed_at")
@@ -40,7 +41,7 @@ def key_counts(changes: DataFrame, key: str) -> DataFrame:
 def inserted_twice(changes: DataFrame, key: str) -> DataFrame:
     """Keys that were inserted again while they were live, and not deleted since."""
     births_and_deaths = (
-        spread_if_small(changes.where("_op IN ('I', 'D')"), key)
+        partition_unless_hot(changes.where("_op IN ('I', 'D')"), key)
         .selectExpr(key, "_loaded_at", "_seq", "_op = 'I' AS is_insert")
         .distinct()
     )
@@ -56,7 +57,7 @@ def daily_batch_effects(changes: DataFrame, existing: DataFrame | None, key: str
     window that compares its batches is no longer than the number of days.
     """
     outcomes = (
-        spread_if_small(changes, key)
+        partition_unless_hot(changes, key)
         .selectExpr(key, "_loaded_at", "_seq", "_op <> 'D' AS present")
         .distinct()
         .groupBy(key, next_daily_run("_loaded_at").cast("date").alias("batch_date"))

@@ -45,6 +45,14 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
     return {value: math.ceil(load / SLICE_LOAD) for value, load in loads.items() if load > HOT_LOAD}
 
 
+def partition_unless_hot(rows: DataFrame, key: str) -> DataFrame:
+    """Partition by key once for a chain of steps on that key, unless a key is hot.
+
+    With a hot key, each step is left to combine rows and shuffle on its own finer grouping.
+    """
+    return rows if hot_keys(rows, key) else rows.repartition(key)
+
+
 def salt_hot_keys(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, profile: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame, list[str]]:

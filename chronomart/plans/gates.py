@@ -64,21 +64,27 @@ class Outcome(NamedTuple):
 
 
 def gated_build(
-    sources: Sources, warehouse: Warehouse, run_id: int, *, as_of: datetime = defaults.AS_OF
+    sources: Sources,
+    warehouse: Warehouse,
+    run_id: int,
+    *,
+    as_of: datetime = defaults.AS_OF,
+    full_refresh: bool = False,
 ) -> DataFrame:
     """Write, check and only then publish each table, and return the stored outcome per table.
 
     A table with an error keeps its previous version, and nothing that needs it is built. Calling
-    this again with the same run id retries just the tables that failed or were skipped.
+    this again with the same run id retries just the tables that failed or were skipped. Facts are
+    merged unless this is a full refresh, and it is the merged table that is checked.
     """
-    run = Run(Models(sources, as_of), warehouse, run_id, full_refresh=True)
+    run = Run(Models(sources, as_of), warehouse, run_id, full_refresh)
     run.refresh(*SNAPSHOTS)
     outcomes: dict[str, Outcome] = {}
     for step in GATE_STEPS:
         due = []
         for name, inputs in step.items():
-            if version := run.finished(name):
-                outcomes[name] = Outcome.of(0, version.notes.get("warn_checks", 0))
+            if (version := run.finished(name)) and version.notes.get("checked_in_run") == run_id:
+                outcomes[name] = Outcome.of(0, version.notes["warn_checks"])
                 run.build_on([name], [version])
             elif all(outcomes[needed].published for needed in inputs):
                 due.append(name)
@@ -104,7 +110,7 @@ def _build_and_check(run: Run, names: list[str]) -> dict[str, Outcome]:
         statuses = [result.status for result in results if result.table_name == name]
         outcomes[name] = outcome = Outcome.of(statuses.count("error"), statuses.count("warn"))
         if outcome.published:
-            version.publish(warn_checks=outcome.warn_checks)
+            version.publish(checked_in_run=run.run_id, warn_checks=outcome.warn_checks)
     return outcomes
 
 

@@ -76,8 +76,7 @@ def stage_load(
         batch = fact.rows(models)
     else:
         since = watermark - lookback
-        recent = models.reading(models.sources.for_orders_loaded_after(since))
-        batch = fact.rows(recent).where(within(WATERMARK, since, None))
+        batch = fact.rows(models.for_orders_loaded_after(since)).where(within(WATERMARK, since, None))
         if fact.removes:
             live = fact.rows(models).select(fact.id_column)
             gone = current.read().join(live, fact.id_column, "left_anti")

@@ -2,7 +2,7 @@ WITH own AS (
     SELECT table_name, (count(*) FILTER (status = 'error'))::INT AS errors,
         (count(*) FILTER (status = 'warn'))::INT AS warnings
     FROM (FROM {staging_checks} UNION ALL FROM {dimension_checks} UNION ALL FROM {fact_checks}) GROUP BY ALL
-), judged AS (
+), decided AS (
     SELECT *, list_has_any((SELECT ifnull(list(table_name), []) FROM own WHERE errors > 0), CASE
         WHEN table_name IN ('dim_location', 'dim_truck', 'dim_truck_history') THEN ['stg_locations']
         WHEN table_name = 'dim_menu_item' THEN ['stg_menu_items']
@@ -19,4 +19,4 @@ SELECT table_name,
         AS status,
     if(skipped, NULL, errors) AS error_checks, if(skipped, NULL, warnings) AS warn_checks,
     NOT skipped AND errors = 0 AS published
-FROM judged
+FROM decided

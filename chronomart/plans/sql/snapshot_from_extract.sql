@@ -12,7 +12,7 @@ WITH single AS (
                 IS NOT DISTINCT FROM (x.city, x.postal_code, x.loyalty_tier, x.email, x.marketing_opt_in)
         )
     )
-), judged AS (
+), decided AS (
     SELECT h.* EXCLUDE (version_id), t._loaded_at, CASE
         WHEN valid_to <> '9999-12-31' THEN 'kept'
         WHEN t.customer_id IS NOT NULL THEN 'superseded'
@@ -22,6 +22,6 @@ WITH single AS (
 )
 SELECT * EXCLUDE (_loaded_at) REPLACE (CASE run_action
     WHEN 'superseded' THEN _loaded_at WHEN 'invalidated' THEN TIMESTAMP '2026-04-02 07:00' ELSE valid_to END AS valid_to)
-FROM judged
+FROM decided
 UNION ALL
 SELECT *, TIMESTAMP '9999-12-31', 'opened' FROM taken

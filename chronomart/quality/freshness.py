@@ -17,7 +17,7 @@ LIMITS = {"raw_order_header": (30, 48)}
 
 
 def freshness(sources: Sources, as_of: datetime) -> DataFrame:
-    """One row per feed, judged by its newest current row: a delete doesn't make a source fresh."""
+    """One row per feed, going by its newest current row: a delete doesn't make a source fresh."""
     loads = concurrently(sources.spark, lambda feed: _newest_load(sources, feed), schemas.FEEDS)
     newest = literal_rows(
         sources.spark,

@@ -21,7 +21,7 @@ from chronomart.storage.warehouse import Warehouse
 
 
 def source_freshness(spark: SparkSession, folder: str, as_of: datetime = defaults.AS_OF) -> DataFrame:
-    """The age of each source's last load, judged against its limits."""
+    """The age of each source's last load, compared with its limits."""
     return freshness(Sources(spark, folder), as_of)
 
 

@@ -25,6 +25,11 @@ def test_keys_tell_null_from_empty_and_write_times_without_trailing_zeros(spark)
     assert values(frame, surrogate_key("name", "moment")) == [md5(t.encode()).hexdigest() for t in texts]
 
 
+def test_the_key_of_a_missing_id_never_changes(spark):
+    frame = literal_rows(spark, [(None,)], "id BIGINT")
+    assert values(frame, surrogate_key("id")) == ["a72467b2bfc14c35d4a07ee1dac7f209"]
+
+
 def test_ratios_are_rounded_once_with_halves_away_from_zero(spark):
     just_under_a_half, huge = ("49999999999.99", "1e15"), ("1e18", "0.03")
     pairs = [tuple(map(Decimal, pair)) for pair in [(1, 32), (-1, 32), (2, -3), just_under_a_half, huge]]
