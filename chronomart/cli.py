@@ -11,6 +11,7 @@ from chronomart.quality.checks import run_checks
 from chronomart.quality.freshness import freshness
 from chronomart.quality.suites import SUITES
 from chronomart.semantic import questions
+from chronomart.semantic.model import UnresolvedNameError
 from chronomart.semantic.sales import SALES, SALES_AT_TIME_OF_SALE
 from chronomart.semantic.view import MetricView
 from chronomart.session import concurrently, union_all
@@ -83,7 +84,10 @@ def _ask(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) ->
     """answer a sales question in plain English"""
     model = SALES_AT_TIME_OF_SALE if options.at_time_of_sale else SALES
     view = MetricView(model, build.stored_models(sources, warehouse, options.as_of))
-    request = questions.interpret(view, options.question, options.as_of.date())
+    try:
+        request = questions.interpret(view, options.question, options.as_of.date())
+    except UnresolvedNameError as refusal:
+        raise SystemExit(f"can't answer: {refusal}") from refusal
     print(request)
     return questions.run_request(view, request)
 

@@ -12,7 +12,7 @@ class UnresolvedNameError(LookupError):
 
 def spoken(name: str) -> str:
     """A name in the form in which names are compared: lower-case words."""
-    return " ".join(name.replace("_", " ").casefold().split())
+    return " ".join(name.replace("_", " ").lower().split())
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -12,7 +12,7 @@ from chronomart.semantic.view import MetricView
 from chronomart.storage.warehouse import Warehouse
 
 ALL_METRICS = [metric.name for metric in SALES.metrics]
-QUESTION = "What turnover, profit and number of orders does the gold tier bring, by operator and weekday?"
+QUESTION = "How much turnover and profit did each operator make per weekday, and from how many orders?"
 
 
 def _sales(spark: SparkSession, folder: str, model: MetricModel = SALES) -> MetricView:

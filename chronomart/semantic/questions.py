@@ -1,19 +1,22 @@
 """Plain-English sales questions, answered by spotting the model's own words in them.
 
-A question can name metrics, dimensions, a value in front of its dimension ("gold tier"), a period
-("last week") and a ranking ("top 5", "best"). Other words are passed over, so show the asker the
-request along with its answer.
+A question can name metrics, dimensions, values ("gold tier", "in Ashby"), a period ("last week") and
+a ranking ("top 5", "best"). One with any other meaningful word is refused, because passing over a
+word like "except" would answer a different question.
 """
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.semantic.model import Dimension, Member, Metric, UnresolvedNameError, spoken
 from chronomart.semantic.view import MetricView
+from chronomart.session import union_all
 
 # Loose wordings that are too vague to be synonyms in the model, with the member each one means.
 EVERYDAY_WORDS = {
@@ -25,13 +28,20 @@ EVERYDAY_WORDS = {
     "city": "trading_city",
     "location": "location_name",
     "item": "item_name",
+    "menu item": "item_name",
+    "menu category": "item_category",
     "month": "month_name",
     "day of week": "day_of_week_name",
     "day of the week": "day_of_week_name",
     "weekend": "is_weekend",
     "daily": "order_date",
 }
-LONGEST_VALUE_WORDS = 4
+# Words that only hold a question together.
+FILLER_WORDS = frozenset(
+    """a all an and are at bring brought by did do does each every for from get give had has have how in
+    is list made make many me much my of on or our overall per please sell show sold tell the their them
+    they to total was we were what which who with""".split()
+)
 
 _PERIOD = re.compile(r"\b(?:yesterday|last week|last month|last (\d{1,3}) days)\b")
 _RANKING = re.compile(r"\b(?:(top|best|highest|most)|bottom|worst|lowest|least)\b(?: (\d+))?")
@@ -60,34 +70,45 @@ def run_request(view: MetricView, request: Request) -> DataFrame:
 
 
 def interpret(view: MetricView, question: str, today: date) -> Request:
-    """Turn a question into a request. A question that names no metric is refused."""
-    text, request = spoken(re.sub(r"[?!,;]", " ", question)), Request()
-    if period := _PERIOD.search(text):
+    """Turn a question into a request, or raise UnresolvedNameError."""
+    text, request = spoken(re.sub(r"[?!,;]|\.$", " ", question)), Request()
+    period, ranking = _PERIOD.search(text), _RANKING.search(text)
+    if period:
         request.where["order_date"] = _days_of(period, today)
-        text = _PERIOD.sub("", text)
 
-    vocabulary = _vocabulary(view)
-    longest_first = "|".join(map(re.escape, sorted(vocabulary, key=len, reverse=True)))
-    read_up_to = 0
-    for phrase in re.finditer(rf"\b(?:{longest_first})\b", text):
-        member, words_before = vocabulary[phrase[0]], text[read_up_to : phrase.start()].split()
-        read_up_to = phrase.end()
-        if isinstance(member, Metric):
-            request.metrics.append(member.name)
-        elif values := _values_named(view, member, words_before):
-            request.where.setdefault(member.name, []).extend(values)
-        else:
-            request.by.append(member.name)
-    if not request.metrics:
+    terms = _terms(_RANKING.sub("", _PERIOD.sub("", text, count=1), count=1), _vocabulary(view))
+    if not any(isinstance(term, Metric) for term in terms):
         known = ", ".join(spoken(metric.name) for metric in view.model.metrics)
         raise UnresolvedNameError(f"the question names no metric; ask about {known}")
-
-    if (ranking := _RANKING.search(text)) and request.by:
+    for before, term, after in zip([None, *terms], terms, [*terms[1:], None]):
+        if isinstance(term, Metric):
+            request.metrics.append(term.name)
+        elif isinstance(term, Dimension) and not isinstance(before, str):
+            request.by.append(term.name)
+        elif isinstance(term, str):
+            possible = [after] if isinstance(after, Dimension) else view.model.dimensions
+            dimension, values = _find_value(view, term, possible)
+            request.where.setdefault(dimension, []).extend(values)
+
+    if ranking and request.by:
         request.order_by = [("-" if ranking[1] else "") + request.metrics[0], *request.by]
         request.limit = int(ranking[2] or 1)
     return request
 
 
+def _terms(text: str, vocabulary: dict[str, Member]) -> list[Member | str | None]:
+    """A text as members of the model, runs of other words, and None for filler."""
+    longest_first = "|".join(map(re.escape, sorted(vocabulary, key=len, reverse=True)))
+    terms = []
+    for piece in re.split(rf"\b({longest_first})\b", text):
+        if piece in vocabulary:
+            terms.append(vocabulary[piece])
+        else:
+            runs = groupby(piece.split(), key=lambda word: word in FILLER_WORDS)
+            terms += [None if is_filler else " ".join(words) for is_filler, words in runs]
+    return terms
+
+
 def _vocabulary(view: MetricView) -> dict[str, Member]:
     members = {member.name: member for member in (*view.model.dimensions, *view.model.metrics)}
     phrases = {word: members[name] for word, name in EVERYDAY_WORDS.items() if name in members}
@@ -101,14 +122,19 @@ def _plural(noun: str) -> str:
     return f"{noun}es" if noun.endswith(("s", "sh", "ch")) else f"{noun}s"
 
 
-def _values_named(view: MetricView, dimension: Dimension, words_before: list[str]) -> list:
-    """The dimension's values, in any case, that the words just before its name spell."""
-    if not words_before or words_before[-1] in ("by", "per", "and", "each", "which"):
-        return []
-    candidates = [" ".join(words_before[-count:]) for count in range(1, LONGEST_VALUE_WORDS + 1)]
-    values = view.marts[view.model.table(dimension.table).mart].select(dimension.column)
-    matching = values.where(F.lower(F.col(dimension.column).cast("string")).isin(candidates))
-    return sorted(row[0] for row in matching.distinct().collect())
+def _find_value(view: MetricView, words: str, dimensions: Sequence[Dimension]) -> tuple[str, list[str]]:
+    """The one dimension that has some words as a value, and their spellings in it."""
+    values = union_all(
+        view.marts[view.model.table(dimension.table).mart].selectExpr(
+            f"'{dimension.name}' AS dimension", f"string({dimension.column}) AS value"
+        )
+        for dimension in dimensions
+    )
+    found = values.where(F.lower("value") == words).distinct().collect()
+    names = sorted({row.dimension for row in found})
+    if len(names) != 1:
+        raise UnresolvedNameError(f"{words!r} could be any of {names}" if names else f"{words!r} is unknown")
+    return names[0], sorted(row.value for row in found)
 
 
 def _days_of(period: re.Match, today: date) -> list[date]:

@@ -89,10 +89,19 @@ def test_questions_become_requests(view, question, expected):
     assert interpret(view, question, TODAY) == expected
 
 
-def test_questions_are_answered_or_refused(view):
+def test_questions_are_answered(view):
     assert answer(view, "Which tier has the best turnover?", TODAY).collect() == [("GOLD", 40)]
-    with pytest.raises(UnresolvedNameError, match="names no metric"):
-        answer(view, "Is it raining?", TODAY)
+    few = replace(view, model=replace(SALES, dimensions=tuple(map(SALES.dimension, ["tier", "van"]))))
+    assert answer(few, "Sales of Ladle to bronze or gold", TODAY).collect() == [(60,)]
+
+
+@pytest.mark.parametrize(
+    "question, reason",
+    [("Is it raining?", "names no metric"), ("Sales except gold tier", "'except gold' is unknown")],
+)
+def test_a_question_that_is_not_fully_understood_is_refused(view, question, reason):
+    with pytest.raises(UnresolvedNameError, match=reason):
+        answer(view, question, TODAY)
 
 
 def test_models_can_be_published_replaced_described_and_dropped(warehouse):
