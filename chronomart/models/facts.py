@@ -7,12 +7,14 @@ never travel through a shuffle on the way here.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart import defaults
 from chronomart.functions.keys import date_key, month_key, surrogate_key
 from chronomart.functions.money import money, ratio, total
 from chronomart.models.orders import AT_ORDER_COLUMNS, CHANNEL_COLUMNS, LOAD_TIME_COLUMNS
 from chronomart.operators.joins import broadcast_if_small, lookup
 
+# A sale that is older than this when it is loaded has a wrong date.
+OLDEST_SALE_YEARS = 25
+
 
 def _keys(*entities: str) -> list[Column]:
     return [surrogate_key(f"{entity}_id").alias(f"{entity}_key") for entity in entities]
@@ -23,7 +25,8 @@ def month_of_sale() -> Column:
 
     Missing and impossible dates share part 0, so that bad clocks can't litter the table with parts.
     """
-    possible = f"order_date BETWEEN DATE '{defaults.FIRST_TRADING_DAY}' AND date(effective_loaded_at)"
+    loaded = "date(effective_loaded_at)"
+    possible = f"order_date BETWEEN add_months({loaded}, -{12 * OLDEST_SALE_YEARS}) AND {loaded}"
     return month_key(f"if({possible}, order_date, NULL)")
 
 

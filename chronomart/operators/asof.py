@@ -1,9 +1,11 @@
 """Point-in-time joins: each event meets the version of its key that was in force at its time.
 
-`versions` holds the key, a half-open window [valid_from, valid_to) and the columns to attach. The
-windows of a key must not overlap. Every event comes out exactly once, with nulls where no window
-holds it. Neither form compares an event with all versions of its key. A key may have any number of
-events, but its versions must fit in one task, as they do when a snapshot makes at most one per run.
+`versions` holds the key, a half-open window [valid_from, valid_to) and the columns to attach. A version
+ends at the latest where the next one of its key starts, and of versions with the same start the longest
+counts. So even if windows overlap, every event comes out exactly once, with nulls where no window holds
+it, and both forms of the join agree. Neither compares an event with all versions of its key. A key may
+have any number of events, but its versions must fit in one task, as they do when a snapshot makes at
+most one per run.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -27,6 +29,7 @@ def join_as_of(
     profile: DataFrame | None = None,
 ) -> DataFrame:
     """Attach versions by broadcast if the history is small, and by a sorted sweep otherwise."""
+    versions = _without_overlaps(versions, key)
     if can_broadcast(versions):
         return _join_by_grid(events, versions, key, at)
     return _join_by_sweep(events, versions, key, at, spread_by, profile)
@@ -36,6 +39,16 @@ def _attached_columns(versions: DataFrame, key: str) -> list[str]:
     return [name for name in versions.columns if name not in (key, "valid_from", "valid_to")]
 
 
+def _without_overlaps(versions: DataFrame, key: str) -> DataFrame:
+    """The versions that are ever in force, each ended at the next. Equal windows are ordered by a hash."""
+    timeline = Window.partitionBy(key).orderBy("valid_from", "valid_to", F.xxhash64(*versions.columns))
+    return (
+        versions.where(f"{key} IS NOT NULL AND valid_from < valid_to")
+        .withColumn("valid_to", F.least("valid_to", F.lead("valid_from").over(timeline)))
+        .where("valid_from < valid_to")
+    )
+
+
 def _cell(moment: str) -> str:
     return f"if(_cells IS NULL, 0, width_bucket({epoch_seconds(moment)}, _first, _last + 1, _cells))"
 
@@ -49,7 +62,7 @@ def _join_by_grid(events: DataFrame, versions: DataFrame, key: str, at: str) ->
     """
     attached = _attached_columns(versions, key)
     whole_key = f"OVER (PARTITION BY {key})"
-    gridded = versions.where("valid_from < valid_to").selectExpr(
+    gridded = versions.selectExpr(
         "*",
         f"if(count(*) {whole_key} > {FEW_VERSIONS}, count(*) {whole_key}, NULL) AS _cells",
         f"{epoch_seconds(f'min(valid_to) {whole_key}')} AS _first",
@@ -82,7 +95,7 @@ def _join_by_sweep(
     A version sorts before the events of its first instant, so a boundary takes the newer version.
     """
     attached = _attached_columns(versions, key)
-    starts = versions.where(f"{key} IS NOT NULL AND valid_from < valid_to").select(
+    starts = versions.select(
         key, F.col("valid_from").alias(at), F.struct("valid_to", *attached).alias("_version")
     )
     sliced_events, starts, slice_keys = salt_hot_keys(events, starts, key, spread_by, profile)

@@ -1,7 +1,9 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections.abc import Sequence
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +23,11 @@ PROFILE_COST_TASKS = 4
 HOT_LOAD = 0.5
 SLICE_LOAD = 0.125
 
-MAX_FILTER_BLOCKS = 4_000_000
+MAX_BROADCAST_IDS = 4_000_000
+# Too many ids to broadcast are cut at this many quantiles, and those that fill so much of a range
+# are let through as that range.
+ID_QUANTILES = 100
+DENSE_SHARE = 0.6
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict:
@@ -91,10 +97,11 @@ def balanced_join(
     spread_by: str,
     profile: DataFrame | None = None,
     how: str = "left",
+    also: Sequence[str] = (),
 ) -> DataFrame:
-    """Join two large sides, salting the keys that are hot in `rows`."""
+    """Join two large sides on `key` and `also` further columns, salting the keys that are hot in `rows`."""
     rows, table, keys = salt_hot_keys(rows, table, key, spread_by, profile)
-    return rows.join(table, keys, how).drop(SALT)
+    return rows.join(table, [*keys, *also], how).drop(SALT)
 
 
 def lookup(
@@ -105,11 +112,12 @@ def lookup(
     spread_by: str,
     profile: DataFrame | None = None,
     how: str = "left",
+    also: Sequence[str] = (),
 ) -> DataFrame:
     """Attach the one `table` row of each key: by broadcast if it is small, else by balanced join."""
     if can_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    return balanced_join(rows, table, key, spread_by=spread_by, profile=profile, how=how)
+        return rows.join(F.broadcast(table), [key, *also], how)
+    return balanced_join(rows, table, key, spread_by=spread_by, profile=profile, how=how, also=also)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -118,30 +126,51 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 class IdFilter:
-    """Narrows large tables to a set of integer ids while they are scanned, without a shuffle.
+    """Narrows large tables to a set of integer ids while they are scanned.
 
-    Up to `max_blocks` ids are broadcast as they are. Beyond that, neighbouring ids are merged into
-    blocks wide enough to keep the broadcast within that bound. The filter then lets other ids of
-    those blocks through as well, but it never loses a wanted id or splits the rows of one.
+    Up to `max_ids` ids are broadcast as they are. Beyond that, ranges that the ids mostly fill, as
+    those of a day's new rows do, pass whole. Only the scattered rest is joined: by broadcast if it is
+    within the bound, and otherwise by a shuffle. So at most twice the wanted ids pass, and the filter
+    never loses a wanted id or splits the rows of one.
     """
 
-    def __init__(self, ids: DataFrame, column: str, max_blocks: int = MAX_FILTER_BLOCKS):
-        self._column, self._ids, self._width_bits = column, ids.select(column), 0
+    def __init__(self, ids: DataFrame, column: str, max_ids: int = MAX_BROADCAST_IDS):
+        self._column, self._ids, self._in_range, self._fits = column, ids.select(column), None, True
         if not can_broadcast(ids):
-            self._ids = materialize(self._ids.distinct())
-            count, low, high = self._extent
-            if count > max_blocks:
-                self._width_bits = ((high - low) // max_blocks).bit_length()
+            self._ids = materialize(self._ids.dropna().distinct())
+            if self._extent[0] > max_ids:
+                self._in_range = self._dense_ranges()
+                self._ids = materialize(self._ids.where(f"NOT ({self._in_range})"))
+                del self._extent
+                self._fits = self._extent[0] <= max_ids
 
     @cached_property
     def _extent(self) -> tuple[int, int | None, int | None]:
         return self._ids.agg(F.count(self._column), F.min(self._column), F.max(self._column)).first()
 
+    def _dense_ranges(self) -> str:
+        """A SQL condition for the ranges between quantiles of the ids that are mostly filled."""
+        shares = [step / ID_QUANTILES for step in range(ID_QUANTILES + 1)]
+        cuts = self._ids.agg(F.percentile_approx(self._column, shares)).first()[0]
+        ranges = {}
+        for low, high in pairwise(cuts):
+            if (high - low) * DENSE_SHARE <= self._extent[0] / ID_QUANTILES:
+                ranges[high] = ranges.pop(low, low)
+        return " OR ".join(f"{self._column} BETWEEN {low} AND {high}" for high, low in ranges.items()) or "false"
+
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows whose id may be in the set. Every table keeps the same ids."""
-        block = F.shiftright(self._column, self._width_bits)
-        wanted = self._ids.select(block.alias("_block")).distinct()
-        if self._width_bits or not can_broadcast(rows):
+        if self._in_range is None:
+            return self._listed(rows)
+        return rows.where(self._in_range).union(self._listed(rows.where(f"NOT ({self._in_range})")))
+
+    def _listed(self, rows: DataFrame) -> DataFrame:
+        if not can_broadcast(rows):
             # Where ids grow over time, their range lets the scan skip the older row groups.
             rows = rows.where(F.col(self._column).between(*self._extent[1:]))
-        return rows.join(F.broadcast(wanted), block == F.col("_block"), "left_semi")
+        if self._fits:
+            listed = rows.join(F.broadcast(self._ids.distinct()), self._column, "left_semi")
+        else:
+            every_column = ", ".join(rows.columns)
+            listed = balanced_join(rows, self._ids, self._column, spread_by=every_column, how="left_semi")
+        return listed.select(*rows.columns)

@@ -18,8 +18,9 @@ from chronomart import defaults
 from chronomart.functions.clock import within
 from chronomart.models.catalog import Models
 from chronomart.models.facts import month_of_sale
-from chronomart.operators.joins import lookup
-from chronomart.storage.merge import stage_merge
+from chronomart.operators.joins import IdFilter, lookup
+from chronomart.sources.feeds import Sources, WholeTables
+from chronomart.storage.merge import greatest, stage_merge
 from chronomart.storage.table import Table, Version
 from chronomart.storage.warehouse import Warehouse
 
@@ -29,22 +30,21 @@ WATERMARK = "effective_loaded_at"
 
 @dataclass(frozen=True)
 class IncrementalFact:
-    """A fact that is merged on `key` and stored by month of sale.
+    """A fact that is stored by month of sale and merged on `id_column`, the id behind its hashed key.
 
-    `rows` builds its candidates from what a run sees, and `id_column` is the id behind its key.
-    A merge keeps rows that have stopped being candidates, unless the fact `removes` them.
+    `rows` builds its candidates from what a run sees. A merge keeps rows that have stopped being
+    candidates, unless the fact `removes` them.
     """
 
     name: str
-    key: str
     id_column: str
     rows: Callable[[Models], DataFrame]
     removes: bool = False
 
     def only(self, *columns: str) -> IncrementalFact:
-        """The same load of fewer columns, merged on the plain id. It takes the same rows."""
+        """The same load of fewer columns. It takes the same rows."""
         kept = (self.id_column, "order_date", WATERMARK, *columns)
-        return replace(self, key=self.id_column, rows=lambda models: self.rows(models).select(*kept))
+        return replace(self, rows=lambda models: self.rows(models).select(*kept))
 
 
 def _orders_with_place(models: Models) -> DataFrame:
@@ -54,11 +54,9 @@ def _orders_with_place(models: Models) -> DataFrame:
     return placed.select(*orders.columns, "location_city", "reporting_region")
 
 
-ORDERS = IncrementalFact("fct_orders", "order_key", "order_id", lambda models: models.fct_orders)
+ORDERS = IncrementalFact("fct_orders", "order_id", lambda models: models.fct_orders)
 ORDERS_WITH_PLACE = replace(ORDERS, rows=_orders_with_place)
-LINES = IncrementalFact(
-    "fct_order_lines", "order_line_key", "order_line_id", lambda models: models.fct_order_lines
-)
+LINES = IncrementalFact("fct_order_lines", "order_line_id", lambda models: models.fct_order_lines)
 
 
 def stage_load(
@@ -70,27 +68,52 @@ def stage_load(
     are rebuilt, so the rest of the feeds is scanned but never shuffled.
     """
     current = table.current()
-    watermark = current and current.read().agg(F.max(WATERMARK)).first()[0]
-    gone = None
+    watermark = current and watermark_of(current)
     if watermark is None:
-        batch = fact.rows(models)
+        batch, gone = fact.rows(models), None
     else:
         since = watermark - lookback
         batch = fact.rows(models.for_orders_loaded_after(since)).where(within(WATERMARK, since, None))
-        if fact.removes:
-            live = fact.rows(models).select(fact.id_column)
-            gone = current.read().join(live, fact.id_column, "left_anti")
+        gone = _withdrawn(models, current, fact) if fact.removes else None
     return stage_merge(
         table,
         batch.withColumn("merged_in_run", F.lit(run_id)),
-        fact.key,
+        fact.id_column,
         month_of_sale(),
         delete=gone,
-        id_column=fact.id_column,
         run_id=run_id,
+        held_watermark=None,
+        removed_through=_headers_seen(models.sources) if fact.removes else None,
     ).version
 
 
+def watermark_of(fact: Version) -> datetime | None:
+    """The load time that a stored fact has reached. A backfill holds it at what it was before."""
+    return fact.time_note("held_watermark") or greatest(fact, WATERMARK)
+
+
+def _headers_seen(sources: Sources) -> datetime | None:
+    """The time up to which a run sees header changes, if the sources tell of changes at all."""
+    if isinstance(sources, WholeTables):
+        return None
+    return sources.run_time or sources["raw_order_header"].agg(F.max("_committed_at")).first()[0]
+
+
+def _withdrawn(models: Models, stored: Version, fact: IncrementalFact) -> DataFrame:
+    """Ids that aren't candidates, among them all such ids that are stored.
+
+    An order stops being a candidate only when its header changes. So after a run that has removed
+    orders, just the headers committed since need a look. Otherwise all stored ids are compared.
+    """
+    suspects, checked = stored.read(), stored.time_note("removed_through")
+    if checked and fact.id_column == "order_id" and not isinstance(models.sources, WholeTables):
+        headers = models.sources["raw_order_header"]
+        suspects = headers.where(within("_committed_at", checked, None))
+        narrowed = IdFilter(suspects, "order_id").apply(headers)
+        models = models.reading(models.sources.using(raw_order_header=narrowed))
+    return suspects.join(fact.rows(models).select(fact.id_column), fact.id_column, "left_anti")
+
+
 def stage_full_refresh(models: Models, table: Table, fact: IncrementalFact, run_id: int) -> Version:
     """Stage the fact rebuilt from everything a run sees, ignoring the stored rows and watermark."""
     return table.stage(fact.rows(models), part=month_of_sale(), run_id=run_id)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.clock import DAILY_RUN_HOUR, within
@@ -15,11 +15,16 @@ from chronomart.sources import schemas
 from chronomart.sources.csv_records import parse_records
 from chronomart.sources.feeds import Sources, final_daily_run
 from chronomart.sources.lookup_files import read_lookup
-from chronomart.storage.merge import stage_merge
+from chronomart.storage.merge import settled, stage_merge
 from chronomart.storage.scratch import materialize
 from chronomart.storage.warehouse import Warehouse
 
 
+def month_of_load() -> Column:
+    """The part of a raw table that a row belongs in."""
+    return month_key("_loaded_at")
+
+
 def load_csv(lines: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Append the landed files of one source to its raw table, and report on every file so far.
 
@@ -32,7 +37,7 @@ def load_csv(lines: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """
     table, ledger = warehouse[name], warehouse.audit(f"{name}_files")
     current = table.current()
-    kept, notes = (current.folders, current.notes) if current else ((), {})
+    kept, notes = (settled(current, month_of_load()).folders, current.notes) if current else ((), {})
     load_id = notes.get("csv_load", 0) + 1
     source = name.removeprefix("raw_")
     waiting = lines.where(F.col("file_name").startswith(f"{source}/"))
@@ -113,7 +118,7 @@ def apply_changes(
                 table,
                 current_rows(changes, key),
                 key,
-                month_key("_loaded_at"),
+                month_of_load(),
                 delete=changes.where("_op = 'D'"),
                 verify_keys=False,
             ),

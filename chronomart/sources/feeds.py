@@ -48,6 +48,10 @@ class Sources:
         """The same inputs as a run at another time sees them."""
         return replace(self, run_time=run_time)
 
+    def using(self, **inputs: DataFrame) -> Sources:
+        """The same sources with some inputs replaced."""
+        return replace(self, overrides={**self.overrides, **inputs})
+
     def current(self, feed: str) -> DataFrame:
         """The rows that a feed's source holds."""
         return current_rows(self[feed], schemas.id_column(feed))
@@ -60,11 +64,10 @@ class Sources:
         """
         wanted = IdFilter(order_ids, "order_id")
         lines = self["raw_order_line"]
-        narrowed = {
-            "raw_order_header": wanted.apply(self["raw_order_header"]),
-            "raw_order_line": IdFilter(wanted.apply(lines), "order_line_id").apply(lines),
-        }
-        return replace(self, overrides={**self.overrides, **narrowed})
+        return self.using(
+            raw_order_header=wanted.apply(self["raw_order_header"]),
+            raw_order_line=IdFilter(wanted.apply(lines), "order_line_id").apply(lines),
+        )
 
     def for_orders_loaded_after(self, moment: datetime) -> Sources:
         """Like `for_orders`, for the orders with a header or line loaded after a moment."""

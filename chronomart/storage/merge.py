@@ -1,16 +1,23 @@
-"""Keyed upserts and deletes on a stored table, rewriting only the parts that lose a row."""
+"""Keyed upserts and deletes on a stored table, at a cost that follows the change and not the table.
 
+A merged table has settled rows, divided into parts, and recent ones. A merge never touches the settled
+rows. It rewrites the recent rows, and the list of settled keys that they replace or that were deleted.
+Settling folds the two together again, rewriting just the parts that lose a row.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chronomart.operators.joins import IdFilter, broadcast_if_small
-from chronomart.operators.sizing import can_broadcast
+from chronomart.operators.sizing import can_broadcast, input_bytes, is_small
 from chronomart.session import concurrently, together, union_all
 from chronomart.storage.scratch import materialize, scratch_folder
-from chronomart.storage.table import Table, Version
+from chronomart.storage.table import Recent, Table, Version
 
 
 class InvalidBatchError(ValueError):
@@ -23,93 +30,144 @@ class Merge:
 
     version: Version
     added: DataFrame
-    removed: DataFrame
+    _before: Version | None = None
+    _outgoing: DataFrame | None = None
+
+    @cached_property
+    def removed(self) -> DataFrame:
+        if self._before is None:
+            return self.added.limit(0)
+        return self._before.read_narrowed(_narrowing_to(self._outgoing))
 
 
 def stage_merge(
     table: Table,
     batch: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     part: Column,
     *,
     delete: DataFrame | None = None,
-    id_column: str | None = None,
     verify_keys: bool = True,
     **notes,
 ) -> Merge:
     """Stage the table with `batch` upserted on `key`, after taking out the keys in `delete`.
 
-    The batch is computed once and written where it will stay. Columns that are new in it are added
-    to the table and are null in older rows. It is refused if a key is null or repeated; a caller
-    that has just grouped by the key may save that check with `verify_keys=False`.
+    The key is an integer id, which further columns may follow. The batch is computed once. Columns
+    that are new in it are added to the table and are null in older rows. It is refused if a key is
+    null or repeated; a caller that has just grouped by the key may save that check with
+    `verify_keys=False`. A batch that holds nothing rewrites nothing.
 
-    The key is an integer, or else a hash that determines the integer `id_column`. A table that isn't
-    divided by `part` yet is rewritten in full, once.
+    The table is first settled into the parts given by `part` once the copying of recent rows has cost
+    as much as that does, so a table that nobody settles still stays cheap to merge and to read.
     """
-    current = table.current()
-    schema = _widened(current.schema, batch.schema) if current else batch.schema
-    notes = {**current.notes, **notes} if current else notes
-    identity = [key] if id_column in (None, key) else [key, id_column]
-
-    def write_deleted_keys() -> list[DataFrame]:
-        return [materialize(delete.select(*identity).distinct())] if current and delete is not None else []
+    key, current = [key] if isinstance(key, str) else list(key), table.current()
+    if current is None:
+        first = table.stage(batch, part=part, **notes)
+        if verify_keys:
+            require_unique(first.read(), key)
+        return Merge(first, first.read())
 
+    schema = _widened(current.schema, batch.schema)
     incoming, deleted = together(
-        table.spark, lambda: table.stage(batch, part=part, **notes), write_deleted_keys
+        table.spark,
+        lambda: table.stage(batch),
+        lambda: [] if delete is None else [materialize(delete.select(*key).distinct())],
     )
     added = incoming.read()
-    outgoing = union_all([added.select(*identity), *deleted])
-    found, _ = together(
+    outgoing = union_all([added.select(*key), *deleted])
+    merged = replace(current, number=incoming.number, schema=schema, notes={**current.notes, **notes})
+    if outgoing.isEmpty():
+        return Merge(merged, added)
+    if merged.recent and (list(merged.recent.key) != key or _is_due(merged)):
+        merged = settled(merged, part)
+    recent, _ = together(
         table.spark,
-        lambda: _locate(current, outgoing, part) if current else None,
-        lambda: _require_unique(added, key) if verify_keys else None,
+        lambda: _next_recent(merged, incoming, outgoing),
+        lambda: verify_keys and require_unique(added, key),
     )
-    if current is None:
-        return Merge(incoming, added, added.limit(0))
-    if current.is_divided_by(part):
-        affected, kept = current.read(found.parts), _rewrite_parts(current, found, key)
-    else:
-        affected = current.read()
-        kept = table.stage(_without(affected, found.read(), key), part=part).folders
-    removed = affected.join(broadcast_if_small(found.read()), key, "left_semi")
-    return Merge(replace(incoming, schema=schema, folders=(*kept, *incoming.folders)), added, removed)
+    return Merge(replace(merged, recent=recent), added, current, outgoing)
 
 
-def _locate(stored: Version, keys: DataFrame, part: Column) -> Version:
-    """Those of the keys that are stored, by the part that they are in now, wherever they move to.
+def settled(version: Version, part: Column) -> Version:
+    """The same rows without recent ones. A table that isn't divided by `part` yet is rewritten in full."""
+    table, spark = version.table, version.table.spark
+    if version.recent is None:
+        return version
+    if not version.is_divided_by(part):
+        return replace(table.stage(version.read(), part=part), number=version.number, notes=version.notes)
 
-    `keys` has the key first and the integer id last. If they are too many to broadcast, their ids
-    narrow the search, so that the rest of the table isn't shuffled.
-    """
-    spark, key, rows = stored.table.spark, keys.columns[0], stored.read()
-    if not can_broadcast(keys):
-        rows = IdFilter(keys, keys.columns[-1]).apply(rows)
-    found = rows.join(keys, key, "left_semi").select(key, part.alias("home"))
-    return Table(spark, scratch_folder(spark)).stage(found, part=F.col("home"))
+    def rewrite(name: str) -> str:
+        return table.write_part(name, _without(version.read([name]), found.read([name]).drop("home")))
+
+    # Each part is rewritten against its own keys, which for an old part are few enough to broadcast.
+    leaving = _narrowing_to(version.replaced_keys())(version.settled_rows())
+    homes = leaving.select(*version.recent.key, part.alias("home"))
+    found = Table(spark, scratch_folder(spark)).stage(homes, part=F.col("home"))
+    rewritten, arriving = together(
+        spark,
+        lambda: concurrently(spark, rewrite, found.parts),
+        lambda: table.stage(version.recent_rows(), part=part).folders,
+    )
+    return replace(version, folders=(*version.folders_outside(found.parts), *rewritten, *arriving), recent=None)
 
 
-def _rewrite_parts(stored: Version, found: Version, key: str) -> list[str]:
-    """The table's folders after the found keys are taken out.
+def settle(table: Table, part: Column) -> None:
+    """Fold a table's recent rows into its parts and publish it. Readers get the same rows throughout."""
+    if (current := table.current()) and current.recent:
+        replace(settled(current, part), number=current.number + 1).publish()
 
-    Each part is rewritten against its own keys. An old part loses only a few, so it is copied
-    without a shuffle however large the batch is.
-    """
 
-    def rewrite(name: str) -> str:
-        return stored.table.write_part(name, _without(stored.read([name]), found.read([name]), key))
+def greatest(version: Version, column: str):
+    """The greatest value of a column. If a recent row has it, the replaced keys needn't be joined."""
+    if version.recent:
+        flagged = version.settled_rows().selectExpr(column, "false AS is_recent")
+        flagged = flagged.union(version.recent_rows().selectExpr(column, "true"))
+        of_all, of_recent = flagged.selectExpr(f"max({column})", f"max({column}) FILTER (WHERE is_recent)").first()
+        if of_all == of_recent:
+            return of_all
+    return version.read().agg(F.max(column)).first()[0]
 
-    return [*stored.folders_outside(found.parts), *concurrently(stored.table.spark, rewrite, found.parts)]
 
+def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
+    """Raise InvalidBatchError if a key is repeated or holds a null."""
+    has_null = " OR ".join(f"{name} IS NULL" for name in key)
+    repeated = rows.groupBy(*key).count().where(f"count > 1 OR {has_null}")
+    keys, example = repeated.selectExpr("count(*)", f"min({key[0]})").first()
+    if keys:
+        raise InvalidBatchError(f"{keys} repeated or null values of {', '.join(key)}, such as {example!r}")
 
-def _without(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    return rows.join(broadcast_if_small(keys), key, "left_anti")
 
+def _is_due(version: Version) -> bool:
+    """Whether settling now costs less than merges have spent on recent rows that aren't negligible."""
+    spent = version.recent.copied_bytes >= input_bytes(version.settled_rows())
+    return spent and not is_small(version.recent_rows())
 
-def _require_unique(batch: DataFrame, key: str) -> None:
-    repeated = batch.groupBy(key).count().where(f"count > 1 OR {key} IS NULL")
-    keys, example = repeated.selectExpr("count(*)", f"min({key})").first()
-    if keys:
-        raise InvalidBatchError(f"{keys} repeated or null values of {key}, such as {example!r}")
+
+def _next_recent(stored: Version, incoming: Version, outgoing: DataFrame) -> Recent:
+    """The incoming rows with the recent ones that stay, and all settled keys that no longer count."""
+    table, key, before = stored.table, tuple(outgoing.columns), stored.recent
+    replaced = _narrowing_to(outgoing)(stored.settled_rows().select(*key))
+    if before is None:
+        return Recent(key, incoming.folders, table.stage(replaced).folders, copied_bytes=0)
+    staying, listed = together(
+        table.spark,
+        lambda: table.stage(_without(stored.recent_rows(), outgoing)),
+        lambda: table.stage(replaced.union(stored.replaced_keys()).distinct()),
+    )
+    copied = before.copied_bytes + input_bytes(staying.read())
+    return Recent(key, (*staying.folders, *incoming.folders), listed.folders, copied)
+
+
+def _narrowing_to(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the rows with these keys. If they are many, their ids keep others out of the shuffle."""
+    if can_broadcast(keys):
+        return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    ids = IdFilter(keys, keys.columns[0])
+    return lambda rows: ids.apply(rows).join(keys, keys.columns, "left_semi")
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(keys), keys.columns, "left_anti")
 
 
 def _widened(stored: StructType, offered: StructType) -> StructType:

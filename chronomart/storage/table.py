@@ -10,14 +10,15 @@ point therefore leaves the previous table readable. Each table has one writer at
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chronomart.operators.joins import broadcast_if_small
 from chronomart.operators.sizing import is_small
 from chronomart.session import no_rows
 from chronomart.storage import files
@@ -35,6 +36,20 @@ def _part_of(folder: str) -> str | None:
     return folder.partition(f"/{PART}=")[2] or None
 
 
+@dataclass(frozen=True)
+class Recent:
+    """What merges have changed since a table was settled.
+
+    `rows` are the folders of the rows they brought, and `replaced` those of the settled values of `key`
+    that no longer count. `copied_bytes` is how much of these rows they have had to write again.
+    """
+
+    key: Sequence[str]
+    rows: Sequence[str]
+    replaced: Sequence[str]
+    copied_bytes: int
+
+
 @dataclass(frozen=True)
 class Version:
     """One state of a table. It can be read at once, but others see it only when published."""
@@ -45,6 +60,7 @@ class Version:
     folders: tuple[str, ...]
     notes: Mapping[str, object]
     division: str | None = None
+    recent: Recent | None = None
 
     @property
     def parts(self) -> set[str]:
@@ -56,12 +72,36 @@ class Version:
         return self.division == str(part) and not self.folders_outside(self.parts)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some parts. Columns that older folders lack are null."""
-        folders = self.folders if parts is None else self.folders_in(parts)
+        """All rows, or those stored in some parts. Columns that older folders lack are null."""
+        if parts is not None:
+            return self._read(self.folders_in(parts), self.schema)
+        return self.read_narrowed(lambda rows: rows)
+
+    def read_narrowed(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The rows that pass a filter, which is applied before replaced rows are looked for."""
+        rows = narrow(self.settled_rows())
+        if self.recent is None:
+            return rows
+        standing = rows.join(broadcast_if_small(self.replaced_keys()), list(self.recent.key), "left_anti")
+        return narrow(self.recent_rows()).unionByName(standing)
+
+    def settled_rows(self) -> DataFrame:
+        """The rows of all parts, including those that a merge has since replaced."""
+        return self._read(self.folders, self.schema)
+
+    def recent_rows(self) -> DataFrame:
+        """The rows that were merged since the table was settled."""
+        return self._read(self.recent.rows, self.schema)
+
+    def replaced_keys(self) -> DataFrame:
+        """The keys of the settled rows that merges have replaced or deleted."""
+        return self._read(self.recent.replaced, StructType([self.schema[name] for name in self.recent.key]))
+
+    def _read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
-            return no_rows(self.table.spark, self.schema)
+            return no_rows(self.table.spark, schema)
         paths = [f"{self.table.location}/data/{folder}" for folder in folders]
-        return self.table.spark.read.schema(self.schema).parquet(*paths)
+        return self.table.spark.read.schema(schema).parquet(*paths)
 
     def folders_in(self, parts: Collection[str]) -> list[str]:
         """The folders of these parts."""
@@ -87,6 +127,7 @@ class Version:
             "schema": self.schema.jsonValue(),
             "folders": self.folders,
             "division": self.division,
+            "recent": self.recent and asdict(self.recent),
             "notes": notes,
         }
         text = json.dumps(content, default=datetime.isoformat)
@@ -109,7 +150,8 @@ class Table:
         """A published version, present or past. The first one has number 1."""
         content = json.loads(files.read_text(self.spark, self.pointer(number)))
         schema = StructType.fromJson(content["schema"])
-        return Version(self, number, schema, tuple(content["folders"]), content["notes"], content["division"])
+        folders, recent = tuple(content["folders"]), content.get("recent") and Recent(**content["recent"])
+        return Version(self, number, schema, folders, content["notes"], content["division"], recent)
 
     def current(self) -> Version | None:
         """The version that readers get, if there is one."""
@@ -183,6 +225,8 @@ class Table:
         """The data paths that the published version doesn't use, for retention between runs."""
         current = self.current()
         used = set(current.folders if current else ())
+        if current and current.recent:
+            used.update(current.recent.rows, current.recent.replaced)
         data = f"{self.location}/data"
         unused = []
         for write_id in files.list_names(self.spark, data):

@@ -1,13 +1,15 @@
-"""The changes that a stream job has received, kept so that a late one can be put in its place."""
+"""What stream jobs remember of their changes, so that a late one can be put in its place."""
 
-from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from chronomart.session import concurrently
-from chronomart.sources.feeds import Sources
+from chronomart.operators.changes import latest_changes
+from chronomart.operators.joins import IdFilter
+from chronomart.plans.ingestion import month_of_load
+from chronomart.storage.merge import Merge, stage_merge
+from chronomart.storage.scratch import materialize
 from chronomart.storage.table import Table
-from chronomart.storage.warehouse import Warehouse
 
 # So many batches are folded into one folder, to keep the list of folders that readers open short.
 BATCHES_PER_FOLDER = 200
@@ -22,14 +24,26 @@ def append_batch(log: Table, rows: DataFrame, batch_id: int) -> DataFrame:
     return log.replace_part(str(batch_id), rows)
 
 
-def log_batch(
-    warehouse: Warehouse, job_name: str, batch: Mapping[str, DataFrame], batch_id: int
-) -> tuple[Sources, Sources]:
-    """Append each feed's rows to the job's log, and return the stored batch and the whole log."""
-    spark = warehouse.spark
-    logs = {feed: warehouse[f"logs/{job_name}/{feed}"] for feed in batch}
-    stored = concurrently(spark, lambda feed: append_batch(logs[feed], batch[feed], batch_id), logs)
-    return (
-        Sources(spark, overrides=dict(zip(logs, stored))),
-        Sources(spark, overrides={feed: log.read() for feed, log in logs.items()}),
-    )
+def log_unseen(log: Table, changes: DataFrame, key: str, batch_id: int) -> DataFrame:
+    """Append the changes that no other batch has brought, and return them as stored."""
+    unseen = changes.dropDuplicates([key, "_seq"])
+    if current := log.current():
+        unseen = materialize(unseen, log.spark)
+        earlier = replace(current, folders=current.folders_outside([str(batch_id)])).read()
+        unseen = unseen.join(IdFilter(unseen, key).apply(earlier), [key, "_seq"], "left_anti")
+    return append_batch(log, unseen.select(*changes.columns), batch_id)
+
+
+def stage_winners(table: Table, changes: DataFrame, key: str) -> Merge:
+    """Stage a table of each id's winning change with a batch taken in. Repeating that changes nothing.
+
+    Only changes that beat the stored one are merged. A delete stays in the table as a marker, so that
+    an older change that turns up later can't bring its row back.
+    """
+    winners = latest_changes(changes, key)
+    if current := table.current():
+        winners = materialize(winners, table.spark)
+        stored = current.read_narrowed(IdFilter(winners, key).apply)
+        compared = winners.join(stored.selectExpr(key, "(_loaded_at, _seq) AS _stored"), key, "left")
+        winners = compared.where("_stored IS NULL OR (_loaded_at, _seq) > _stored").drop("_stored")
+    return stage_merge(table, winners, key, month_of_load(), verify_keys=False)

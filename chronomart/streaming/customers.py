@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from chronomart.functions.keys import month_key, surrogate_key
+from chronomart.functions.keys import month_key
 from chronomart.operators.history import continuous_versions
 from chronomart.operators.joins import IdFilter
 from chronomart.storage.merge import stage_merge
 from chronomart.storage.scratch import materialize
 from chronomart.storage.warehouse import Warehouse
-from chronomart.streaming.changelog import log_batch
+from chronomart.streaming.changelog import log_unseen
 
 TRACKED = ("city", "postal_code", "loyalty_tier", "email", "marketing_opt_in")
 
@@ -20,9 +20,9 @@ TRACKED = ("city", "postal_code", "loyalty_tier", "email", "marketing_opt_in")
 class CustomerHistory:
     """One row per customer version.
 
-    A late change can split a version or make the next one redundant, so the customers in a batch
-    are versioned again from their logged changes. Only versions that come out different are merged,
-    and as the table is divided by when versions end, the distant past is rarely rewritten.
+    A late change can split a version or make the next one redundant, so every distinct change is logged,
+    and the customers with a new one are versioned again. Only versions that come out different are
+    merged, and as the table is divided by when versions end, the distant past is rarely rewritten.
     """
 
     warehouse: Warehouse
@@ -30,19 +30,15 @@ class CustomerHistory:
     feeds = ("raw_customer",)
 
     def apply(self, batch: Mapping[str, DataFrame], batch_id: int) -> None:
-        table = self.warehouse[self.name]
-        new, log = log_batch(self.warehouse, self.name, batch, batch_id)
-        touched = IdFilter(new["raw_customer"], "customer_id")
-        versions = continuous_versions(touched.apply(log["raw_customer"]), "customer_id", TRACKED)
-        versions = versions.withColumn("version_id", surrogate_key("customer_id", "valid_from"))
-        outdated = None
+        table, log = self.warehouse[self.name], self.warehouse[f"logs/{self.name}/raw_customer"]
+        touched = IdFilter(log_unseen(log, batch["raw_customer"], "customer_id", batch_id), "customer_id")
+        versions, outdated = continuous_versions(touched.apply(log.read()), "customer_id", TRACKED), None
         if current := table.current():
-            stored, rebuilt = touched.apply(current.read()), materialize(versions)
+            stored, rebuilt = materialize(current.read_narrowed(touched.apply)), materialize(versions)
             versions, outdated = rebuilt.subtract(stored), stored.subtract(rebuilt)
-        merge = stage_merge(
-            table, versions, "version_id", month_key("valid_to"), delete=outdated, id_column="customer_id"
-        )
+        key = ["customer_id", "valid_from"]
+        merge = stage_merge(table, versions, key, month_key("valid_to"), delete=outdated, verify_keys=False)
         merge.version.publish(batch_id=batch_id)
 
     def read(self) -> DataFrame:
-        return self.warehouse[self.name].read().drop("version_id")
+        return self.warehouse[self.name].read()

@@ -7,15 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.clock import hour_start
-from chronomart.functions.keys import month_key
 from chronomart.models import staging
-from chronomart.operators.changes import latest_changes
 from chronomart.operators.joins import IdFilter
 from chronomart.plans.incremental import LOOKBACK
-from chronomart.storage.merge import stage_merge
-from chronomart.storage.scratch import materialize
 from chronomart.storage.warehouse import Warehouse
-from chronomart.streaming.changelog import append_batch
+from chronomart.streaming.changelog import append_batch, stage_winners
 
 # What the load monitor counts, as conditions on a change.
 MONITORED = {
@@ -30,24 +26,14 @@ MONITORED = {
 
 @dataclass
 class CurrentLines:
-    """The current order lines.
-
-    The table holds each line's winning change. A delete stays there as a marker that readers don't
-    see, so that an older change that turns up later can't bring the line back.
-    """
+    """The current order lines, kept as each line's winning change."""
 
     warehouse: Warehouse
     name = "current_order_lines"
     feeds = ("raw_order_line",)
 
     def apply(self, batch: Mapping[str, DataFrame], batch_id: int) -> None:
-        table, key = self.warehouse[self.name], "order_line_id"
-        changes = batch["raw_order_line"]
-        if current := table.current():
-            changes = materialize(changes, self.warehouse.spark)
-            changes = changes.unionByName(IdFilter(changes, key).apply(current.read()))
-        winners = latest_changes(changes, key)
-        merge = stage_merge(table, winners, key, month_key("_loaded_at"), verify_keys=False)
+        merge = stage_winners(self.warehouse[self.name], batch["raw_order_line"], "order_line_id")
         merge.version.publish(batch_id=batch_id)
 
     def read(self) -> DataFrame:

@@ -1,34 +1,34 @@
 """Stream jobs that combine the header and line feeds, whichever of the two arrives first."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.money import money, total_or_zero
-from chronomart.models import orders
-from chronomart.models.catalog import Models
+from chronomart.models import orders, staging
 from chronomart.models.facts import month_of_sale
 from chronomart.operators.joins import IdFilter
+from chronomart.session import concurrently, union_all
 from chronomart.sources import schemas
-from chronomart.sources.feeds import Sources
 from chronomart.storage.merge import Merge, stage_merge
+from chronomart.storage.scratch import materialize
 from chronomart.storage.warehouse import Warehouse
-from chronomart.streaming.changelog import log_batch
+from chronomart.streaming.changelog import stage_winners
 
 
-def order_totals(sources: Sources) -> DataFrame:
-    """The figures of the order fact that need nothing but the two order feeds."""
-    models = Models(sources)
-    lines = models.stg_order_lines.groupBy("order_id").agg(
+def order_totals(header_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
+    """The figures of the order fact that need nothing but each header's and line's winning change."""
+    sold_lines = staging.order_lines(line_changes.where("_op <> 'D'"))
+    lines = sold_lines.groupBy("order_id").agg(
         F.count("*").alias("lines"),
         F.expr("sum(CAST(quantity AS BIGINT))").alias("units"),
         F.sum("line_gross_revenue").alias("revenue"),
         F.max("loaded_at").alias("lines_loaded_at"),
     )
     return (
-        orders.sold(models.stg_order_headers)
+        orders.sold(staging.order_headers(header_changes.where("_op <> 'D'")))
         .join(lines.hint("merge"), "order_id", "left")
         .select(
             "order_id",
@@ -49,37 +49,46 @@ def order_totals(sources: Sources) -> DataFrame:
 
 @dataclass
 class OrderTotals:
-    """One row per sold order. Cancelled and deleted orders leave the table."""
+    """One row per sold order. Cancelled and deleted orders leave the table.
+
+    The job remembers the winning change of each header and line, so its state grows with the ids and
+    not with the deliveries. That state is published last: a batch that is repeated after a stop finds
+    the same orders to rebuild for as long as the totals lack it.
+    """
 
     warehouse: Warehouse
     name: str = "order_totals"
     feeds = schemas.ORDER_FEEDS
 
-    def stage(self, batch: Mapping[str, DataFrame], batch_id: int) -> Merge | None:
-        """Rebuild the orders that a batch touches, or return None if the table already has it.
-
-        A changed line touches every order that it ever belonged to.
-        """
-        table = self.warehouse[self.name]
-        if table.has_batch(batch_id):
-            return None
-        new, log = log_batch(self.warehouse, self.name, batch, batch_id)
-        line_history = IdFilter(new["raw_order_line"], "order_line_id").apply(log["raw_order_line"])
-        touched = new["raw_order_header"].select("order_id").union(line_history.select("order_id"))
-        affected = log if table.current() is None else log.for_orders(touched)
-        return stage_merge(
-            table,
-            order_totals(affected),
-            "order_id",
-            month_of_sale(),
-            delete=affected["raw_order_header"],
-            verify_keys=False,
-            batch_id=batch_id,
-        )
-
-    def apply(self, batch: Mapping[str, DataFrame], batch_id: int) -> None:
-        if merge := self.stage(batch, batch_id):
-            merge.version.publish()
+    def apply(
+        self, batch: Mapping[str, DataFrame], batch_id: int, inspect: Callable[[Merge], None] | None = None
+    ) -> None:
+        """Take in a batch. `inspect` is shown what it changes before anything is published."""
+
+        def remember(feed: str) -> Merge:
+            state = self.warehouse[f"state/{self.name}/{feed}"]
+            return stage_winners(state, batch[feed], schemas.id_column(feed))
+
+        headers, lines = concurrently(self.warehouse.spark, remember, self.feeds)
+        if not self.warehouse[self.name].has_batch(batch_id):
+            merge = self._stage_totals(headers, lines)
+            if inspect:
+                inspect(merge)
+            merge.version.publish(batch_id=batch_id)
+        headers.version.publish()
+        lines.version.publish()
+
+    def _stage_totals(self, headers: Merge, lines: Merge) -> Merge:
+        """Rebuild the orders whose header changed, or that a changed line has entered or left."""
+        table, touched = self.warehouse[self.name], None
+        if table.current() is None:
+            totals = order_totals(headers.version.read(), lines.version.read())
+        else:
+            changed = (rows.select("order_id") for rows in (headers.added, lines.added, lines.removed))
+            touched = materialize(union_all(changed).dropna())
+            narrow = IdFilter(touched, "order_id").apply
+            totals = order_totals(headers.version.read_narrowed(narrow), lines.version.read_narrowed(narrow))
+        return stage_merge(table, totals, "order_id", month_of_sale(), delete=touched, verify_keys=False)
 
     def read(self) -> DataFrame:
         return self.warehouse[self.name].read()
@@ -99,14 +108,14 @@ class DailyCityRevenue:
     feeds = schemas.ORDER_FEEDS
 
     def apply(self, batch: Mapping[str, DataFrame], batch_id: int) -> None:
-        merge = OrderTotals(self.warehouse, f"{self.name}_orders").stage(batch, batch_id)
-        if merge is None:
-            return
-        # The summary goes first: once the orders are published, their old figures are gone.
         summary = self.warehouse[self.name]
-        if not summary.has_batch(batch_id):
-            summary.replace(self._updated_summary(merge), batch_id=batch_id)
-        merge.version.publish()
+
+        # The summary goes first: once the orders are published, their old figures are gone.
+        def summarise(merge: Merge) -> None:
+            if not summary.has_batch(batch_id):
+                summary.replace(self._updated_summary(merge), batch_id=batch_id)
+
+        OrderTotals(self.warehouse, f"{self.name}_orders").apply(batch, batch_id, summarise)
 
     def read(self) -> DataFrame:
         return self.warehouse[self.name].read()

@@ -39,6 +39,16 @@ def by_key(frame: DataFrame, key: str, value: str) -> dict:
     return dict(pairs)
 
 
+def plan_text(frame: DataFrame) -> str:
+    """The physical plan of a frame."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_written(folder: str | Path) -> int:
+    """The number of rows in all Parquet files that were ever written below a folder."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("*.parquet"))
+
+
 def assert_matches_statement(actual: pa.Table, name: str, folder: str | Path) -> None:
     """Require the columns, types and rows that the SQL statement of this name gives."""
     with duckdb.connect() as database:

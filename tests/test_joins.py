@@ -8,7 +8,7 @@ from chronomart.functions.clock import END_OF_TIME, START_OF_TIME
 from chronomart.operators.asof import join_as_of
 from chronomart.operators.joins import IdFilter, hot_keys, lookup, salt_hot_keys
 from chronomart.session import literal_rows
-from tests.support import bag, march
+from tests.support import bag, march, plan_text
 
 SKEWED = [(n, (7, None, n)[n % 3]) for n in range(900)]
 
@@ -36,13 +36,32 @@ def test_lookup_neither_drops_nor_doubles_rows(skewed, names, at_both_sizes):
     assert bag(unmatched, "id") == Counter((n,) for n, name in expected if name is None)
 
 
-def test_an_id_filter_over_its_bound_keeps_every_wanted_id(spark, as_if_large):
-    rows = spark.range(-5000, 5000)
-    wanted = rows.where("id BETWEEN -90 AND 300 AND id % 3 = 0")
-    assert bag(IdFilter(wanted, "id").apply(rows)) == bag(wanted)
-    coarse = bag(IdFilter(wanted, "id", max_blocks=10).apply(rows))
-    assert coarse > bag(wanted)
-    assert coarse.total() < 600
+@pytest.mark.parametrize("scattered, shuffles", [(150, False), (1000, True)])
+def test_an_id_filter_ten_times_over_its_bound_stays_selective(spark, as_if_large, scattered, shuffles):
+    rows = spark.range(-50_000, 50_000).selectExpr("-id AS other", "id")
+    ids = [*random.Random(1).sample(range(-50_000, 40_000), scattered), *range(48_000 + scattered, 50_000)]
+    wanted = literal_rows(spark, zip([*ids, *ids[:9], None, 2**62]), "id BIGINT")
+    exact = Counter((-n, n) for n in ids)
+    assert bag(IdFilter(wanted, "id").apply(rows)) == exact
+    passed = IdFilter(wanted, "id", max_ids=200).apply(rows)
+    assert bag(passed) >= exact and bag(passed).total() <= 2 * len(ids)
+    assert ("hashpartitioning(id" in plan_text(passed).split("BroadcastExchange")[0]) == shuffles
+
+
+def test_both_forms_of_the_as_of_join_end_a_window_at_the_next_start(spark, at_both_sizes):
+    windows = [(1, 1, 10, "a"), (1, 2, 5, "b"), (2, 1, 4, "short"), (2, 1, 9, "long"), (2, 1, 9, "long")]
+    windows += [(3, 1, 9, "twin"), (3, 1, 9, "other twin"), (3, 2, 1, "inverted")]
+    versions = [(key, march(start), march(end), label) for key, start, end, label in windows]
+    events = [(key, march(day)) for key in (1, 2, 3) for day in (1, 3, 8)]
+
+    def labels(rows):
+        history = literal_rows(spark, rows, "key INT, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, v STRING")
+        sales = literal_rows(spark, events, "key INT, at TIMESTAMP_NTZ")
+        return [row.v for row in join_as_of(sales, history, "key", "at", spread_by="at").sort("key", "at").collect()]
+
+    found = labels(versions)
+    assert found[:6] == ["a", "b", None, "long", "long", "long"]
+    assert found[6:] in (["twin"] * 3, ["other twin"] * 3) and found == labels(versions[::-1])
 
 
 def test_as_of_join_agrees_with_a_search_of_all_versions(spark, at_both_sizes):

@@ -1,10 +1,11 @@
+import random
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from chronomart.session import literal_rows
-from chronomart.storage.merge import InvalidBatchError, stage_merge
+from chronomart.storage.merge import InvalidBatchError, greatest, settle, stage_merge
 from chronomart.storage.scratch import scratch_folder
 from chronomart.storage.table import NotPublishedError
 from chronomart.storage.warehouse import Warehouse
@@ -38,13 +39,36 @@ def test_a_merge_follows_moved_rows_and_leaves_other_parts_alone(spark, warehous
     after = change.version.publish()
     assert by_key(after.read(), "id", "month") == {1: 1, 2: 4, 3: 2, 5: 1}
     assert by_key(change.removed, "id", "month") == {2: 2, 4: 3}
-    assert set(before.folders) & set(after.folders) == set(before.folders_in(["1"]))
+    assert after.folders == before.folders
+
+    settle(table, F.col("month"))
+    settled = table.current()
+    assert settled.recent is None and bag(settled.read()) == bag(after.read())
+    assert bag(settled.read(["1"]), "id") == {(1,): 1, (5,): 1}
+    assert set(before.folders) & set(settled.folders) == set(before.folders_in(["1"]))
+
+
+def test_many_merges_equal_a_dictionary_and_settle_on_their_own_when_large(spark, warehouse, as_if_large):
+    chance, table, expected, settled_states = random.Random(2), warehouse["facts"], {}, set()
+    for step in range(7):
+        rows = {key: chance.randrange(2) for key in chance.sample(range(40), 8 if step else 30)}
+        deleted = chance.sample(range(40), 5)
+        expected = {key: month for key, month in expected.items() if key not in deleted} | rows
+        version = merge(table, rows.items(), delete=literal_rows(spark, zip(deleted), "id INT")).version.publish()
+        assert by_key(table.read(), "id", "month") == expected
+        assert greatest(version, "id") == max(expected)
+        settled_states.add(tuple(version.folders))
+    assert 1 < len(settled_states) < 4
+    in_use = {path.removeprefix("file://").rpartition("/")[0] for path in table.read().inputFiles()}
+    assert in_use.isdisjoint(table.unused_folders())
 
 
 def test_a_merge_leaves_no_copy_behind_when_the_division_changes(spark, warehouse):
     table = warehouse["facts"]
     table.stage(literal_rows(spark, [(1, 2), (2, 1)], "id INT, month INT"), part=F.col("id")).publish()
-    assert bag(merge(table, [(1, 3)]).version.read()) == {(1, 3): 1, (2, 1): 1}
+    assert bag(merge(table, [(1, 3)]).version.publish().read()) == {(1, 3): 1, (2, 1): 1}
+    settle(table, F.col("month"))
+    assert bag(table.read()) == bag(table.current().read(["1", "3"])) == {(1, 3): 1, (2, 1): 1}
 
 
 def test_a_merge_adds_columns_also_to_a_table_that_was_written_undivided(spark, warehouse):

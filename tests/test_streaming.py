@@ -12,7 +12,7 @@ from chronomart.streaming.customers import CustomerHistory
 from chronomart.streaming.inbox import start
 from chronomart.streaming.lines import CurrentLines, LoadMonitor
 from chronomart.streaming.orders import DailyCityRevenue, OrderTotals
-from tests.support import Business, assert_matches_statement, bag, march, stop_before_publishing
+from tests.support import Business, assert_matches_statement, bag, march, rows_written, stop_before_publishing
 
 
 @pytest.fixture
@@ -62,18 +62,18 @@ def city_revenue(warehouse, sources):
     return DailyCityRevenue(warehouse, materialize(Models(sources).customer_versions))
 
 
-# For each statement: how its job is made, and the table that the job publishes last in a batch.
+# For each statement: how its job is made, and a table that the job publishes after others in a batch.
 JOBS = {
     "stream_order_line_upserts": (lambda warehouse, _: CurrentLines(warehouse), CurrentLines.name),
     "stream_load_monitor": (lambda warehouse, _: LoadMonitor(warehouse), LoadMonitor.name),
     "stream_customer_history": (lambda warehouse, _: CustomerHistory(warehouse), CustomerHistory.name),
-    "stream_fct_orders": (lambda warehouse, _: OrderTotals(warehouse), OrderTotals.name),
+    "stream_fct_orders": (lambda warehouse, _: OrderTotals(warehouse), "state/order_totals/raw_order_line"),
     "stream_daily_city_revenue": (city_revenue, "daily_city_revenue_orders"),
 }
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_resumed_stream_ends_with_the_batch_answer(spark, warehouse, tmp_path, business, name):
+def test_a_resumed_stream_ends_with_the_batch_answer(spark, warehouse, tmp_path, business, name, at_both_sizes):
     make_job, last_table = JOBS[name]
     job, inbox = make_job(warehouse, business.sources(spark, tmp_path)), tmp_path / "inbox"
 
@@ -93,3 +93,27 @@ def test_a_resumed_stream_ends_with_the_batch_answer(spark, warehouse, tmp_path,
     deliver(3, slice(-12, None))
     catch_up()
     assert_matches_statement(job.read().drop("order_ts").toArrow(), name, tmp_path)
+
+
+@pytest.mark.parametrize("make_job", [CurrentLines, CustomerHistory, OrderTotals])
+def test_a_redelivery_writes_no_row(spark, warehouse, tmp_path, business, make_job):
+    job, sources = make_job(warehouse), business.sources(spark, tmp_path)
+    batch = {feed: sources[feed] for feed in job.feeds}
+    job.apply(batch, 0)
+    rows, written = bag(job.read()), rows_written(warehouse.root)
+    job.apply(batch, 1)
+    assert (bag(job.read()), rows_written(warehouse.root)) == (rows, written)
+
+
+def test_order_state_grows_with_ids_and_a_restated_line_writes_a_few_rows(spark, warehouse, tmp_path, business):
+    business.sale(500, march(1, 12), march(2))
+    business.line(500, march(20), quantity=4)
+    job, sources = OrderTotals(warehouse), business.sources(spark, tmp_path)
+    job.apply({feed: sources.at(march(19))[feed] for feed in job.feeds}, 0)
+    line_ids = {row["order_line_id"] for row in business.rows["raw_order_line"]}
+    assert rows_written(warehouse.path("state/order_totals/raw_order_line")) == len(line_ids)
+
+    written = rows_written(warehouse.root)
+    job.apply({feed: sources[feed] for feed in job.feeds}, 1)
+    assert bag(job.read().where("order_id = 500"), "gross_revenue") == {(20,): 1}
+    assert rows_written(warehouse.root) - written == 4
