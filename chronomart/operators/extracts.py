@@ -69,7 +69,8 @@ def apply_comparison(compared: DataFrame, snapshot: Snapshot, run_time: datetime
     now, forever = timestamp(run_time), timestamp(END_OF_TIME)
     stored = F.col("stored")
     accepted = F.expr("needs_version AND refusal IS NULL")
-    vanished = F.expr("offered IS NULL AND is_live")
+    # A version that starts after the run can't end at it. A later run will find it missing too.
+    vanished = F.expr("offered IS NULL AND is_live") & (stored.valid_from < now)
 
     opened = F.col("offered").withField("valid_to", forever).withField("is_deleted", F.lit(False))
     successor = F.when(accepted, opened)

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.clock import within
 from chronomart.models.dimensions import scrub_erased
+from chronomart.models.facts import month_of_sale
 from chronomart.operators.extracts import apply_comparison, compare_extract, no_versions
 from chronomart.operators.history import Snapshot, annotate_versions, snapshot_versions
 from chronomart.operators.joins import lookup
 from chronomart.session import together
 from chronomart.sources.feeds import final_daily_run
+from chronomart.storage.merge import settled, stage_merge
 from chronomart.storage.scratch import materialize
 from chronomart.storage.table import Table, Version
 from chronomart.storage.warehouse import Warehouse
@@ -26,6 +28,10 @@ from chronomart.storage.warehouse import Warehouse
 LATEST = "latest"
 
 
+class StaleExtractError(ValueError):
+    """An extract is older than what the history has already seen."""
+
+
 def advance_from_feed(
     table: Table, changes: DataFrame, snapshot: Snapshot, run_time: datetime | None = None, **notes
 ) -> Version:
@@ -50,13 +56,15 @@ def advance_from_extract(
     """Make one run that reads the whole source.
 
     Rows that would corrupt the history leave their key untouched and go, with the reason, to the
-    audit table `<name>_refused`.
+    audit table `<name>_refused`. An extract from before the history's last run, of either kind, is
+    refused whole with StaleExtractError.
     """
     table, key = warehouse[name], snapshot.key
     current = table.current()
-    last_extract = current.time_note("extract_time") if current else None
-    if last_extract is not None and run_time <= last_extract:
+    if current and run_time == current.time_note("extract_time"):
         return _noted(current, notes)
+    if current and run_time < (last_run := current.time_note("run_time") or run_time):
+        raise StaleExtractError(f"{name} has seen its source at {last_run}, which is after {run_time}")
     latest = current.read([LATEST]) if current else no_versions(extract, snapshot)
     compared = materialize(compare_extract(latest, extract, snapshot, run_time))
     refusals = compared.where("refusal IS NOT NULL").select(key, "refusal")
@@ -91,17 +99,30 @@ def _stage_parts(table: Table, versions: DataFrame, **options) -> Version:
 
 
 def scrub_erased_customers(warehouse: Warehouse) -> None:
-    """Blank the personal data of erased customers in whichever customer tables are stored.
+    """Blank the personal data of erased customers in whichever tables that hold any are stored.
 
     The snapshot is scrubbed too, or the next build would bring the data back. Each table is
     replaced at once. The files of its past versions remain until retention removes the table's
     `unused_folders`.
     """
+    customers = None
+    for name in ("dim_customer_history", "dim_customer"):
+        if current := warehouse[name].current():
+            customers = warehouse[name].replace(scrub_erased(current.read()), **current.notes).read()
     snapshot = warehouse["snapshot_customers"]
     if current := snapshot.current():
-        scrubbed = scrub_erased(annotate_versions(current.read(), "customer_id"))
-        versions = scrubbed.select(*current.schema.names, "is_latest_version")
+        customers = scrub_erased(annotate_versions(current.read(), "customer_id"))
+        versions = customers.select(*current.schema.names, "is_latest_version")
         _stage_parts(snapshot, versions, **current.notes).publish()
-    for name in ("dim_customer_history", "dim_customer"):
-        if current := warehouse[name].current():
-            warehouse[name].replace(scrub_erased(current.read()), **current.notes)
+    if customers is not None and warehouse["fct_order_lines"].current():
+        _scrub_lines(warehouse["fct_order_lines"], customers.where("is_deleted_in_source"))
+
+
+def _scrub_lines(table: Table, erased: DataFrame) -> None:
+    """Blank the postal code on the customers' lines, and settle the table so that no file in use has it."""
+    column = "customer_postal_code_at_order"
+    ids, lines = materialize(erased.select("customer_id").distinct()), table.read().dropna(subset=column)
+    theirs = lookup(lines, ids, "customer_id", spread_by="order_line_id", how="left_semi")
+    blanked = theirs.withColumn(column, F.lit(None).cast("string"))
+    merge = stage_merge(table, blanked, "order_line_id", month_of_sale(), verify_keys=False)
+    settled(merge.version, month_of_sale()).publish()

@@ -1,6 +1,7 @@
 from collections import Counter
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from chronomart.functions.clock import END_OF_TIME
@@ -8,7 +9,14 @@ from chronomart.models import snapshots
 from chronomart.models.catalog import Models
 from chronomart.operators.extracts import with_run_action
 from chronomart.operators.history import RUN_TIME, OnDelete, continuous_versions
-from chronomart.plans.snapshots import LATEST, advance_from_extract, advance_from_feed, scrub_erased_customers
+from chronomart.plans.build import LAYERS, SNAPSHOTS, run_warehouse
+from chronomart.plans.snapshots import (
+    LATEST,
+    StaleExtractError,
+    advance_from_extract,
+    advance_from_feed,
+    scrub_erased_customers,
+)
 from chronomart.streaming.customers import TRACKED
 from tests.support import Business, assert_matches_statement, bag, by_key, march
 
@@ -141,3 +149,35 @@ def test_scrubbing_reaches_the_snapshot_and_spares_those_who_came_back(spark, wa
     advance_from_feed(table, changes, snapshots.CUSTOMERS, march(9, 7))
     versions = bag(table.read(), "customer_id", "first_name", "city")
     assert versions == {(1, None, "Ashby"): 1, (2, "Bex", None): 2}
+
+
+def test_no_file_of_any_published_table_keeps_an_erased_postal_code(spark, warehouse, tmp_path):
+    business = Business()
+    business.customer(1, march(0), postal_code="KEPT-1")
+    business.customer(2, march(0), postal_code="GONE-2")
+    business.sale(1, march(1, 12), march(2))
+    business.sale(2, march(1, 12), march(2), customer_id=2)
+    business.delete("raw_customer", 2, march(3))
+    run_warehouse(business.sources(spark, tmp_path), warehouse, run_id=1)
+    scrub_erased_customers(warehouse)
+
+    lines = warehouse["fct_order_lines"].read()
+    assert by_key(lines, "customer_postal_code_at_order", "line_gross_revenue") == {"KEPT-1": 5, None: 5}
+    for name in (*SNAPSHOTS, *LAYERS["MART"]):
+        assert not any("GONE-2" in str(pq.read_table(f).to_pylist()) for f in warehouse[name].read().inputFiles())
+
+
+def test_an_extract_never_ends_a_version_before_it_starts(spark, warehouse, tmp_path):
+    business, table = Business(), warehouse["h"]
+    business.customer(1, march(5), city="Brill")
+    business.rows["customer_extract"] = [dict(customer_id=2, _loaded_at=march(9))]
+    sources = business.sources(spark, tmp_path)
+    extract = sources["customer_extract"]
+    before = advance_from_feed(table, sources["raw_customer"], snapshots.CUSTOMERS)
+    with pytest.raises(StaleExtractError):
+        advance_from_extract(warehouse, "h", extract, snapshots.CUSTOMERS, march(3, 7))
+    assert table.current().number == before.number
+
+    advance_from_extract(warehouse, "h", extract, snapshots.CUSTOMERS, march(6, 7))
+    advance_from_extract(warehouse, "h", extract.limit(0), snapshots.CUSTOMERS, march(7, 7))
+    assert table.read().where("valid_to <= valid_from").isEmpty()
