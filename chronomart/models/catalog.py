@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronomart import defaults
 from chronomart.functions.clock import within
-from chronomart.functions.keys import surrogate_key
+from chronomart.functions.keys import date_key
 from chronomart.models import dimensions, facts, orders, snapshots, staging
 from chronomart.operators.history import snapshot_versions
 from chronomart.operators.joins import IdFilter
@@ -76,9 +76,8 @@ class Models:
 
     @cached_property
     def order_profile(self) -> DataFrame:
-        """The keys on the header feed, where hot customers, trucks and places are cheap to find."""
-        keys = {f"{name}_key": surrogate_key(f"{name}_id") for name in ("customer", "truck", "location")}
-        return self.sources["raw_order_header"].withColumns(keys)
+        """The header feed, where hot customers, trucks, places and days are cheap to find."""
+        return self.sources["raw_order_header"].withColumn("date_key", date_key("order_ts"))
 
     @cached_property
     def line_profile(self) -> DataFrame:
@@ -159,6 +158,12 @@ class Models:
     def order_rollup(self) -> DataFrame:
         return orders.roll_up(self.order_lines_enriched)
 
+    @cached_property
+    def attributed_orders(self) -> DataFrame:
+        """The sold orders that have lines, with their totals and the customer as they were then."""
+        headers = orders.with_customer_at_order(self.sold_orders, self.customer_versions, self.order_profile)
+        return headers.join(self.order_rollup.hint("merge"), "order_id")
+
     def _attributed(self, lines: DataFrame, headers: DataFrame) -> DataFrame:
         headers = orders.with_customer_at_order(headers, self.customer_versions, self.order_profile)
         return orders.lines_with_orders(lines, headers, self.line_profile)

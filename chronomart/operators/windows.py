@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.clock import epoch_seconds
 from chronomart.operators.sizing import is_small
+from chronomart.storage.scratch import materialize
 
 
 def _minute_of(moment: str) -> Column:
@@ -69,3 +70,17 @@ def _with_neighbour(
     linked = F.when(F.col("_looks_outside"), neighbour.over(timeline)).otherwise(F.col(name))
     edges = marked.where(on_edge).withColumn(name, linked)
     return marked.where(~on_edge).unionByName(edges).select(*rows.columns, name)
+
+
+def with_position(rows: DataFrame, name: str, order: Sequence[Column]) -> DataFrame:
+    """Number all rows from 1 in an order, without passing them through one task.
+
+    Each range of the order is numbered on its own, and only the ranges' sizes are added up. The ranges
+    come from a sample, so they are written down before they are used twice.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places))
+    sizes = placed.groupBy("_range").agg(F.count("*").alias("_size"), F.max("_place").alias("_last"))
+    offsets = sizes.selectExpr("_range", "sum(_size) OVER (ORDER BY _range) - _last AS _offset")
+    numbered = placed.join(F.broadcast(offsets), "_range")
+    return numbered.select(*rows.columns, F.expr("_place + _offset").alias(name))

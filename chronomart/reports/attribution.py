@@ -1,7 +1,7 @@
 """Sales by how things were at the time, beside sales by how things are now.
 
-Lines are summed per customer before they meet the customer dimension, so an account that makes a
-large share of all purchases reaches the join as a handful of rows.
+Lines are summed per order before they meet their header, and per customer before they meet the customer
+dimension, so an account that makes a large share of all purchases reaches that join as a handful of rows.
 """
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,9 @@ from chronomart.operators.asof import join_as_of
 from chronomart.operators.joins import lookup
 
 
-def _per_customer(lines: DataFrame, customers: DataFrame, *then: str) -> DataFrame:
-    sums = lines.groupBy("customer_id", *then).agg(
-        F.count("*").alias("line_count"), F.sum("line_gross_revenue").alias("revenue")
+def _per_customer(orders: DataFrame, customers: DataFrame, *then: str) -> DataFrame:
+    sums = orders.groupBy("customer_id", *then).agg(
+        F.sum("line_count").alias("line_count"), F.sum("order_gross_revenue").alias("revenue")
     )
     return sums.join(customers.withColumn("is_known", F.lit(True)), "customer_id", "left")
 
@@ -27,9 +27,9 @@ def _matrix(sales: DataFrame, **axes: str) -> DataFrame:
     )
 
 
-def city_matrix(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def city_matrix(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Known customers' sales by their city today and their city at the time."""
-    sales = _per_customer(lines, customers, "customer_city_at_order")
+    sales = _per_customer(orders, customers, "customer_city_at_order")
     return _matrix(sales, city_today="city", city_at_time_of_sale="customer_city_at_order").selectExpr(
         "city_today",
         "city_at_time_of_sale",
@@ -39,18 +39,18 @@ def city_matrix(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def tier_matrix(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def tier_matrix(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Known customers' sales by their tier at the time and their tier today."""
-    sales = _per_customer(lines, customers, "customer_tier_at_order")
+    sales = _per_customer(orders, customers, "customer_tier_at_order")
     return _matrix(sales, tier_at_time_of_sale="customer_tier_at_order", tier_today="loyalty_tier")
 
 
-def city_revenue_two_ways(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def city_revenue_two_ways(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each city's revenue under both attributions, from one pass over the lines.
 
     Unknown cities are not known to be the same city, so each method keeps its own null row.
     """
-    credits = _per_customer(lines, customers, "customer_city_at_order").selectExpr(
+    credits = _per_customer(orders, customers, "customer_city_at_order").selectExpr(
         "is_known", "revenue", "stack(2, true, city, false, customer_city_at_order) AS (is_today, city)"
     )
     return (
@@ -67,9 +67,9 @@ def city_revenue_two_ways(lines: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def changed_customer_sales(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def changed_customer_sales(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer, the sales made under versions that have since ended."""
-    outdated = lines.where("customer_has_changed_since")
+    outdated = orders.where("customer_has_changed_since")
     sales = _per_customer(outdated, customers, "customer_city_at_order", "customer_tier_at_order")
     return sales.selectExpr(
         "customer_id",

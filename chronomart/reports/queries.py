@@ -50,25 +50,25 @@ def closed_day_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def city_attribution_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by the customer's city today and their city at the time of sale."""
     models = Models.over(spark, folder)
-    return attribution.city_matrix(models.fct_order_lines, models.latest_customer_versions)
+    return attribution.city_matrix(models.attributed_orders, models.latest_customer_versions)
 
 
 def tier_attribution_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by the customer's loyalty tier at the time of sale and their tier today."""
     models = Models.over(spark, folder)
-    return attribution.tier_matrix(models.fct_order_lines, models.latest_customer_versions)
+    return attribution.tier_matrix(models.attributed_orders, models.latest_customer_versions)
 
 
 def city_revenue_two_ways(spark: SparkSession, folder: str) -> DataFrame:
     """Each city's revenue by where customers live now, and by where they lived when they bought."""
     models = Models.over(spark, folder)
-    return attribution.city_revenue_two_ways(models.fct_order_lines, models.latest_customer_versions)
+    return attribution.city_revenue_two_ways(models.attributed_orders, models.latest_customer_versions)
 
 
 def changed_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per customer, the sales made under a version that is no longer current."""
     models = Models.over(spark, folder)
-    return attribution.changed_customer_sales(models.fct_order_lines, models.latest_customer_versions)
+    return attribution.changed_customer_sales(models.attributed_orders, models.latest_customer_versions)
 
 
 def erased_customer_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,7 +104,7 @@ def customer_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_sales_review(spark: SparkSession, folder: str) -> DataFrame:
     """Each truck's trading week by week, for the weekly review."""
-    models = Models.over(spark, folder)
+    models = Models.over(spark, folder).computing_once("stg_order_headers", "stg_order_lines")
     return trading.weekly_review(models.agg_daily_truck_performance, models.fct_order_lines, models.dim_date)
 
 

@@ -25,11 +25,12 @@ class Member:
 
 @dataclass(frozen=True)
 class ModelTable(Member):
-    """A mart as the model knows it."""
+    """A mart as the model knows it. `ids` are integer columns that identify a row as its key does."""
 
     name: str
     mart: str
     primary_key: str
+    ids: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -37,12 +38,14 @@ class Relationship(Member):
     """A `column` of the model's first table that holds the primary key of another `table`.
 
     It is `per_order` if the lines of an order normally agree on it. That only guides how early
-    lines are summed; results don't depend on it.
+    lines are summed; results don't depend on it. `ids` match those of the other table, and are
+    joined in place of the hashed key wherever both marts have them.
     """
 
     name: str
     column: str
     table: str
+    ids: tuple[str, ...] = ()
     per_order: bool = True
 
 
@@ -98,15 +101,15 @@ class MetricModel:
 
     def table(self, name: str) -> ModelTable:
         """The table with this name or synonym."""
-        return _resolve("table", self.tables, name)
+        return resolve("table", self.tables, name)
 
     def dimension(self, name: str) -> Dimension:
         """The dimension with this name or synonym."""
-        return _resolve("dimension", self.dimensions, name)
+        return resolve("dimension", self.dimensions, name)
 
     def metric(self, name: str) -> Metric:
         """The metric with this name or synonym."""
-        return _resolve("metric", self.metrics, name)
+        return resolve("metric", self.metrics, name)
 
     def relationship_to(self, table: str) -> Relationship | None:
         """How the first table reaches another one. It needs no relationship to reach itself."""
@@ -119,14 +122,16 @@ class MetricModel:
     @classmethod
     def from_dict(cls, definition: dict) -> MetricModel:
         """The inverse of `to_dict`."""
-        members = {
-            kind: tuple(make(**{**m, "synonyms": tuple(m["synonyms"])}) for m in definition[kind])
-            for kind, make in KINDS.items()
-        }
+        members = {kind: tuple(make(**_frozen(m)) for m in definition[kind]) for kind, make in KINDS.items()}
         return cls(**{**definition, **members})
 
 
-def _resolve[Found: Member](kind: str, members: Iterable[Found], name: str) -> Found:
+def _frozen(values: dict) -> dict:
+    return {name: tuple(value) if isinstance(value, list) else value for name, value in values.items()}
+
+
+def resolve[Found: Member](kind: str, members: Iterable[Found], name: str) -> Found:
+    """The one of some members that has a name or synonym."""
     found = [m for m in members if spoken(name) in map(spoken, (m.name, *m.synonyms))]
     if not found:
         raise UnresolvedNameError(f"no {kind} is called {name!r}")

@@ -1,5 +1,7 @@
 """Metric requests as queries over a folder of inputs."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chronomart import defaults
@@ -8,7 +10,7 @@ from chronomart.semantic import questions
 from chronomart.semantic.model import MetricModel
 from chronomart.semantic.registry import ModelRegistry
 from chronomart.semantic.sales import SALES, SALES_AT_TIME_OF_SALE
-from chronomart.semantic.view import MetricView
+from chronomart.semantic.view import Between, MetricView, Threshold
 from chronomart.storage.warehouse import Warehouse
 
 ALL_METRICS = [metric.name for metric in SALES.metrics]
@@ -81,6 +83,20 @@ def metrics_by_synonyms(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def metrics_top_per_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trading city's three most profitable items in March, among those in ten orders or more."""
+    return _sales(spark, folder).query(
+        ["total_revenue", "total_margin", "order_count"],
+        ["trading_city", "item_name"],
+        where={"order_date": Between(date(2026, 3, 1), date(2026, 3, 31))},
+        having=[Threshold("orders", ">=", 10)],
+        order_by=["-profit", "item_name"],
+        limit=3,
+        per=["trading_city"],
+        numbered=True,
+    )
+
+
 def gold_customer_spend(spark: SparkSession, folder: str) -> DataFrame:
     """What today's gold-tier customers have spent, by name."""
     return _sales(spark, folder).query(

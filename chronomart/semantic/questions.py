@@ -1,21 +1,25 @@
 """Plain-English sales questions, answered by spotting the model's own words in them.
 
-A question can name metrics, dimensions, values ("gold tier", "in Ashby"), a period ("last week") and
-a ranking ("top 5", "best"). One with any other meaningful word is refused, because passing over a
-word like "except" would answer a different question.
+A question can name metrics, dimensions, values ("gold tier", "on Saturday"), a period ("last week", "in
+March"), thresholds ("at least 100 orders") and a ranking ("top 3 items in each city"). One with any other
+meaningful word is refused, because passing over a word like "except" would answer a different question.
+So is one that could be read in two ways. Rows are limited only by a stated number or a singular subject.
 """
 
+import calendar
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from decimal import Decimal
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.semantic.model import Dimension, Member, Metric, UnresolvedNameError, spoken
-from chronomart.semantic.view import MetricView
+from chronomart.semantic.view import MetricView, Threshold
 from chronomart.session import union_all
 
 # Loose wordings that are too vague to be synonyms in the model, with the member each one means.
@@ -30,6 +34,7 @@ EVERYDAY_WORDS = {
     "item": "item_name",
     "menu item": "item_name",
     "menu category": "item_category",
+    "sales channel": "order_channel",
     "month": "month_name",
     "day of week": "day_of_week_name",
     "day of the week": "day_of_week_name",
@@ -42,9 +47,29 @@ FILLER_WORDS = frozenset(
     is list made make many me much my of on or our overall per please sell show sold tell the their them
     they to total was we were what which who with""".split()
 )
+MONTHS = "january february march april may june july august september october november december".split()
+WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
+COMPARISONS = {
+    "at least": ">=",
+    "at most": "<=",
+    "more than": ">",
+    "over": ">",
+    "above": ">",
+    "less than": "<",
+    "fewer than": "<",
+    "under": "<",
+    "below": "<",
+}
 
-_PERIOD = re.compile(r"\b(?:yesterday|last week|last month|last (\d{1,3}) days)\b")
-_RANKING = re.compile(r"\b(?:(top|best|highest|most)|bottom|worst|lowest|least)\b(?: (\d+))?")
+# The set phrases, in the order in which they are looked for.
+_PHRASES = {
+    "period": r"today|yesterday|(?:this|last) (?:week|month)|last (?P<days>\d{1,3}) days"
+    rf"|in (?P<month>{'|'.join(MONTHS)})(?: (?P<year>[1-9]\d\d\d))?",
+    "weekday": rf"(?P<day>{'|'.join(WEEKDAYS)})s?|on (?P<part>weekday|weekend)s",
+    "threshold": rf"(?P<comparison>{'|'.join(COMPARISONS)}) \$?(?P<amount>\d+(?:\.\d+)?)",
+    "ranking": r"(?:(?P<before>\d+) )?(?:(?P<down>top|best|highest|most)|bottom|worst|lowest|least|fewest)"
+    r"(?: (?P<after>\d+))?",
+}
 
 
 @dataclass
@@ -56,6 +81,20 @@ class Request:
     where: dict[str, list] = field(default_factory=dict)
     order_by: list[str] = field(default_factory=list)
     limit: int | None = None
+    per: list[str] = field(default_factory=list)
+    having: list[Threshold] = field(default_factory=list)
+
+
+class _Term(NamedTuple):
+    """Some words of a question: a set phrase, a "metric", a "dimension", a "filler" or a "value"."""
+
+    kind: str
+    text: str = ""
+    member: Member | None = None
+    match: re.Match | None = None
+
+
+_EDGE = _Term("edge")
 
 
 def answer(view: MetricView, question: str, today: date) -> DataFrame:
@@ -65,54 +104,105 @@ def answer(view: MetricView, question: str, today: date) -> DataFrame:
 
 def run_request(view: MetricView, request: Request) -> DataFrame:
     """The rows that a request asks for."""
-    rows = view.query(request.metrics, request.by, request.where, request.order_by)
-    return rows if request.limit is None else rows.limit(request.limit)
+    return view.query(**vars(request))
 
 
 def interpret(view: MetricView, question: str, today: date) -> Request:
     """Turn a question into a request, or raise UnresolvedNameError."""
-    text, request = spoken(re.sub(r"[?!,;]|\.$", " ", question)), Request()
-    period, ranking = _PERIOD.search(text), _RANKING.search(text)
-    if period:
-        request.where["order_date"] = _days_of(period, today)
-
-    terms = _terms(_RANKING.sub("", _PERIOD.sub("", text, count=1), count=1), _vocabulary(view))
-    if not any(isinstance(term, Metric) for term in terms):
+    text = spoken(re.sub(r"[?!,;]|\.$", " ", re.sub(r"(?<=\d),(?=\d{3})", "", question)))
+    terms, request = [_EDGE, *_terms(text, _vocabulary(view)), _EDGE], Request()
+    if not any(term.kind == "metric" for term in terms):
         known = ", ".join(spoken(metric.name) for metric in view.model.metrics)
         raise UnresolvedNameError(f"the question names no metric; ask about {known}")
-    for before, term, after in zip([None, *terms], terms, [*terms[1:], None]):
-        if isinstance(term, Metric):
-            request.metrics.append(term.name)
-        elif isinstance(term, Dimension) and not isinstance(before, str):
-            request.by.append(term.name)
-        elif isinstance(term, str):
-            possible = [after] if isinstance(after, Dimension) else view.model.dimensions
-            dimension, values = _find_value(view, term, possible)
+    for kind in ("period", "ranking"):
+        if sum(term.kind == kind for term in terms) > 1:
+            raise UnresolvedNameError(f"the question has more than one {kind}")
+
+    for at, term in enumerate(terms):
+        if term.kind == "metric" and term.member.name not in request.metrics:
+            request.metrics.append(term.member.name)
+        elif _is_grouping(terms, at):
+            request.by.append(term.member.name)
+        elif term.kind == "value":
+            possible = [terms[at + 1].member] if terms[at + 1].kind == "dimension" else view.model.dimensions
+            dimension, values = _find_value(view, term.text, possible)
             request.where.setdefault(dimension, []).extend(values)
-
-    if ranking and request.by:
-        request.order_by = [("-" if ranking[1] else "") + request.metrics[0], *request.by]
-        request.limit = int(ranking[2] or 1)
+        elif term.kind == "period":
+            request.where["order_date"] = _days_of(term.match, today)
+        elif term.kind == "weekday":
+            request.where.setdefault("day_of_week_name", []).extend(_weekdays_of(term.match))
+        elif term.kind == "threshold":
+            request.having.append(_threshold(terms, at))
+    for at, term in enumerate(terms):
+        if term.kind == "ranking":
+            _rank(request, terms, at)
     return request
 
 
-def _terms(text: str, vocabulary: dict[str, Member]) -> list[Member | str | None]:
-    """A text as members of the model, runs of other words, and None for filler."""
+def _is_grouping(terms: list[_Term], at: int) -> bool:
+    """Whether a term is a dimension in its own right, unlike the second word of "gold tier"."""
+    return terms[at].kind == "dimension" and terms[at - 1].kind != "value"
+
+
+def _threshold(terms: list[_Term], at: int) -> Threshold:
+    """The comparison applies to what is named right after it, or else just before."""
+    earlier = next(term for term in reversed(terms[:at]) if term.text not in ("of", "is", "was"))
+    stated, counted = terms[at].match, terms[at + 1] if terms[at + 1].member else earlier
+    if counted.kind != "metric":
+        raise UnresolvedNameError(f"{stated[0]!r} applies to no metric")
+    return Threshold(counted.member.name, COMPARISONS[stated["comparison"]], Decimal(stated["amount"]))
+
+
+def _rank(request: Request, terms: list[_Term], at: int) -> None:
+    """Order and limit a request by the ranking at a place among its terms."""
+    places = [place for place in range(len(terms)) if _is_grouping(terms, place)]
+    groups = [place for place in places if terms[place - 1].text in ("each", "every", "per", "by")]
+    subjects = [terms[place] for place in places if place not in groups]
+    if len(subjects) != 1:
+        raise UnresolvedNameError(f"{terms[at].text!r} must rank exactly one dimension")
+    stated, subject = terms[at].match, subjects[0]
+    number = stated["before"] or stated["after"]
+    request.order_by = [("-" if stated["down"] else "") + _ranked_metric(terms, at), subject.member.name]
+    request.limit = int(number) if number else 1 if subject.text in _names(subject.member) else None
+    request.per = [terms[place].member.name for place in groups]
+
+
+def _ranked_metric(terms: list[_Term], at: int) -> str:
+    """The metric that follows the superlative or "by", or else the only one named."""
+    words = [term for term in terms[at:] if term.text not in ("total", "the", "their")]
+    for before, term in zip(words, words[1:]):
+        if term.kind == "metric" and (before.kind == "ranking" or before.text == "by"):
+            return term.member.name
+    named = {term.member.name for term in terms if term.kind == "metric"}
+    if len(named) > 1:
+        raise UnresolvedNameError(f"{terms[at].text!r} could rank by any of {sorted(named)}")
+    return named.pop()
+
+
+def _terms(text: str, vocabulary: dict[str, Member]) -> list[_Term]:
+    """A text as set phrases, members of the model, single filler words and runs of other words."""
     longest_first = "|".join(map(re.escape, sorted(vocabulary, key=len, reverse=True)))
+    for kind, pattern in (*_PHRASES.items(), ("member", longest_first)):
+        if match := re.search(rf"\b(?:{pattern})\b", text):
+            term = _Term(kind, match[0], match=match)
+            if kind == "member":
+                member = vocabulary[match[0]]
+                term = _Term("metric" if isinstance(member, Metric) else "dimension", match[0], member)
+            return [*_terms(text[: match.start()], vocabulary), term, *_terms(text[match.end() :], vocabulary)]
     terms = []
-    for piece in re.split(rf"\b({longest_first})\b", text):
-        if piece in vocabulary:
-            terms.append(vocabulary[piece])
-        else:
-            runs = groupby(piece.split(), key=lambda word: word in FILLER_WORDS)
-            terms += [None if is_filler else " ".join(words) for is_filler, words in runs]
+    for is_filler, words in groupby(text.split(), key=FILLER_WORDS.__contains__):
+        terms += [_Term("filler", word) for word in words] if is_filler else [_Term("value", " ".join(words))]
     return terms
 
 
+def _names(member: Member) -> list[str]:
+    everyday = (words for words, name in EVERYDAY_WORDS.items() if name == member.name)
+    return [*everyday, *map(spoken, (member.name, *member.synonyms))]
+
+
 def _vocabulary(view: MetricView) -> dict[str, Member]:
-    members = {member.name: member for member in (*view.model.dimensions, *view.model.metrics)}
-    phrases = {word: members[name] for word, name in EVERYDAY_WORDS.items() if name in members}
-    phrases |= {spoken(name): m for m in members.values() for name in (m.name, *m.synonyms)}
+    members = (*view.model.dimensions, *view.model.metrics)
+    phrases = {name: member for member in members for name in _names(member)}
     return {_plural(phrase): member for phrase, member in phrases.items()} | phrases
 
 
@@ -137,11 +227,28 @@ def _find_value(view: MetricView, words: str, dimensions: Sequence[Dimension]) -
     return names[0], sorted(row.value for row in found)
 
 
+def _weekdays_of(stated: re.Match) -> list[str]:
+    days = {"weekday": WEEKDAYS[:5], "weekend": WEEKDAYS[5:], None: [stated["day"]]}[stated["part"]]
+    return [day[:3].title() for day in days]
+
+
 def _days_of(period: re.Match, today: date) -> list[date]:
-    last, length = today - timedelta(days=1), int(period[1] or 1)
-    if period[0] == "last week":
-        last, length = today - timedelta(days=today.isoweekday()), 7
-    elif period[0] == "last month":
-        last = today - timedelta(days=today.day)
-        length = last.day
-    return [last - timedelta(days=back) for back in reversed(range(length))]
+    """The days of a period. A month without a year is the latest one that has begun."""
+    monday, first_of_month = today - timedelta(days=today.weekday()), today.replace(day=1)
+    yesterday, end_of_last_month = today - timedelta(days=1), first_of_month - timedelta(days=1)
+    if period["days"]:
+        first, last = today - timedelta(days=int(period["days"])), yesterday
+    elif period["month"]:
+        month = MONTHS.index(period["month"]) + 1
+        first = date(int(period["year"] or today.year - (month > today.month)), month, 1)
+        last = first.replace(day=calendar.monthrange(first.year, month)[1])
+    else:
+        first, last = {
+            "today": (today, today),
+            "yesterday": (yesterday, yesterday),
+            "this week": (monday, today),
+            "last week": (monday - timedelta(days=7), monday - timedelta(days=1)),
+            "this month": (first_of_month, today),
+            "last month": (end_of_last_month.replace(day=1), end_of_last_month),
+        }[period[0]]
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]

@@ -17,19 +17,33 @@ SALES = MetricModel(
             "order_line_key",
             synonyms=("sales", "line items", "transactions"),
         ),
-        ModelTable("customers", "dim_customer", "customer_key", synonyms=("buyers", "guests")),
-        ModelTable("trucks", "dim_truck", "truck_key", synonyms=("food trucks", "vans", "fleet")),
         ModelTable(
-            "menu_items", "dim_menu_item", "menu_item_key", synonyms=("products", "dishes", "menu")
+            "customers", "dim_customer", "customer_key", ("customer_id",), synonyms=("buyers", "guests")
+        ),
+        ModelTable(
+            "trucks", "dim_truck", "truck_key", ("truck_id",), synonyms=("food trucks", "vans", "fleet")
+        ),
+        ModelTable(
+            "menu_items",
+            "dim_menu_item",
+            "menu_item_key",
+            ("menu_item_id",),
+            synonyms=("products", "dishes", "menu"),
+        ),
+        ModelTable(
+            "locations",
+            "dim_location",
+            "location_key",
+            ("location_id",),
+            synonyms=("pitches", "sites", "venues"),
         ),
-        ModelTable("locations", "dim_location", "location_key", synonyms=("pitches", "sites", "venues")),
         ModelTable("dates", "dim_date", "date_key", synonyms=("calendar", "time")),
     ),
     relationships=(
-        Relationship("bought_by", "customer_key", "customers"),
-        Relationship("sold_from", "truck_key", "trucks"),
-        Relationship("item_sold", "menu_item_key", "menu_items", per_order=False),
-        Relationship("sold_at", "location_key", "locations"),
+        Relationship("bought_by", "customer_key", "customers", ("customer_id",)),
+        Relationship("sold_from", "truck_key", "trucks", ("truck_id",)),
+        Relationship("item_sold", "menu_item_key", "menu_items", ("menu_item_id",), per_order=False),
+        Relationship("sold_at", "location_key", "locations", ("location_id",)),
         Relationship("sold_on", "date_key", "dates"),
     ),
     facts=(
@@ -96,13 +110,20 @@ SALES_AT_TIME_OF_SALE = replace(
     name="sales_at_time_of_sale",
     comment="Sales by customers as they were then: a later move or upgrade shifts no revenue.",
     tables=tuple(
-        replace(table, mart="dim_customer_history", primary_key="customer_history_key")
+        replace(
+            table,
+            mart="dim_customer_history",
+            primary_key="customer_history_key",
+            ids=("customer_id", "version_number"),
+        )
         if table.name == "customers"
         else table
         for table in SALES.tables
     ),
     relationships=tuple(
-        replace(link, column="customer_history_key") if link.table == "customers" else link
+        replace(link, column="customer_history_key", ids=("customer_id", "customer_version_at_order"))
+        if link.table == "customers"
+        else link
         for link in SALES.relationships
     ),
     # Customer history doesn't record a region.

@@ -1,16 +1,38 @@
 """Answering metric requests from the marts."""
 
+import operator
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.operators.joins import lookup
+from chronomart.operators.sizing import can_broadcast
+from chronomart.operators.windows import with_position
 from chronomart.quality.checks import Tables
-from chronomart.semantic.model import Dimension, MetricModel, ModelTable, UnresolvedNameError
+from chronomart.semantic.model import Dimension, Member, MetricModel, ModelTable, UnresolvedNameError, resolve
 from chronomart.session import literal_rows, union_all
 
+_COMPARE = {">=": operator.ge, ">": operator.gt, "<=": operator.le, "<": operator.lt}
+
+
+@dataclass(frozen=True)
+class Between:
+    """The values of a dimension from `first` to `last`, both included, such as the days of a period."""
+
+    first: Any
+    last: Any
+
+
+class Threshold(NamedTuple):
+    """A bound that a group's metric must meet, as in ("orders", ">=", 10)."""
+
+    metric: str
+    comparison: str
+    value: Any
+
 
 @dataclass(frozen=True)
 class MetricView:
@@ -28,24 +50,42 @@ class MetricView:
         self,
         metrics: Sequence[str],
         by: Sequence[str] = (),
-        where: Mapping[str, Collection] | None = None,
+        where: Mapping[str, Collection | Between] | None = None,
         order_by: Sequence[str] = (),
+        *,
+        having: Sequence[Threshold] = (),
+        limit: int | None = None,
+        per: Sequence[str] = (),
+        numbered: bool = False,
     ) -> DataFrame:
         """The metrics for each combination of the `by` dimensions.
 
-        `where` gives the values that a dimension may have. `order_by` names requested metrics or
-        dimensions, with a leading "-" for descending order.
+        `where` gives the values that a dimension may have, and `having` the bounds on a group's
+        metrics. `order_by` names requested metrics or dimensions, with a leading "-" for descending
+        order. Nulls sort last, and remaining ties go by the dimensions.
+
+        `limit` keeps the first rows in that order. With `per`, some of the `by` dimensions, rows are
+        sorted and limited within each of their values, and get a `group_rank`. If `numbered`, all rows
+        get their `position` in the result.
         """
         groups = list(dict.fromkeys(map(self.model.dimension, by)))
-        filters = [(self.model.dimension(name), values) for name, values in (where or {}).items()]
-        lines = self._attach(self._lines(), [*groups, *(dimension for dimension, _ in filters)])
-        for dimension, values in filters:
-            lines = lines.where(_is_among(dimension.name, values))
-        names = [dimension.name for dimension in groups]
-        orders = F.count_distinct(self.model.order_column).alias("orders")
-        totals = lines.groupBy(*names).agg(*self._sums(), orders)
-        answer = totals.selectExpr(*names, *self._formulas(metrics))
-        return answer.orderBy(*(self._sort_key(name, by) for name in order_by)) if order_by else answer
+        totals = self._totals(groups, [(self.model.dimension(n), wanted) for n, wanted in (where or {}).items()])
+        for metric, comparison, value in having:
+            totals = totals.where(_COMPARE[comparison](F.expr(self.model.metric(metric).expression), value))
+        answer = totals.selectExpr(*(dimension.name for dimension in groups), *self._formulas(metrics))
+
+        order = [_sort_key(term, [*groups, *set(map(self.model.metric, metrics))]) for term in order_by]
+        if not (order or per or numbered or limit is not None):
+            return answer
+        order += [F.asc_nulls_last(name) for name in answer.columns[: max(len(groups), 1)]]
+        if per:
+            within = [resolve("requested dimension", groups, name).name for name in per]
+            answer = answer.withColumn("group_rank", F.row_number().over(Window.partitionBy(within).orderBy(order)))
+            answer = answer if limit is None else answer.where(F.col("group_rank") <= limit)
+            order = [F.asc_nulls_last(name) for name in (*within, "group_rank")]
+        elif limit is not None:
+            answer = answer.orderBy(order).limit(limit)
+        return with_position(answer, "position", order).orderBy("position") if numbered else answer.orderBy(order)
 
     def breakdowns(self, metrics: Sequence[str], by_each: Sequence[str]) -> DataFrame:
         """The metrics by each dimension in turn, labelled with its name and its value as text."""
@@ -95,6 +135,47 @@ class MetricView:
             uses += [f"'{link.table}', string({link.column}), false" for link in self.model.relationships]
         return rows.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (model_table, key, is_own)")
 
+    def _totals(self, groups: list[Dimension], filters: list[tuple[Dimension, Collection | Between]]) -> DataFrame:
+        """The sums and the number of orders in each group.
+
+        Tables that can be broadcast meet the lines where they are. Before any other table is joined,
+        lines are summed per order, so that it is orders that are shuffled.
+        """
+        order, needed = self.model.order_column, list(dict.fromkeys([*groups, *(d for d, _ in filters)]))
+        far = [dimension for dimension in needed if self._needs_shuffle(dimension.table)]
+        near = [dimension for dimension in needed if dimension not in far]
+
+        def described(rows: DataFrame, dimensions: list[Dimension]) -> DataFrame:
+            rows = self._attach(rows, dimensions)
+            for dimension, wanted in filters:
+                rows = rows.where(_is_among(dimension.name, wanted)) if dimension in dimensions else rows
+            return rows
+
+        rows = described(self._lines(), near)
+        if far:
+            kept = [order, *(d.name for d in near if d in groups), *self._columns_leading_to(far)]
+            rows = described(rows.groupBy(kept).agg(*self._sums()), far)
+        orders = F.count_distinct(order).alias("orders")
+        return rows.groupBy([dimension.name for dimension in groups]).agg(*self._sums(), orders)
+
+    def _needs_shuffle(self, table: str) -> bool:
+        is_joined = self.model.relationship_to(table) is not None
+        return is_joined and not can_broadcast(self.marts[self.model.table(table).mart])
+
+    def _join_columns(self, table: ModelTable) -> dict[str, str]:
+        """The columns of the lines that lead to a table, each with the table's column that it matches."""
+        link, lines = self.model.relationship_to(table.name), self.marts[self.model.tables[0].mart]
+        if link.ids and {*link.ids} <= {*lines.columns} and {*table.ids} <= {*self.marts[table.mart].columns}:
+            return dict(zip(link.ids, table.ids, strict=True))
+        return {link.column: table.primary_key}
+
+    def _columns_leading_to(self, dimensions: Sequence[Dimension]) -> list[str]:
+        columns = []
+        for dimension in dimensions:
+            is_joined = self.model.relationship_to(dimension.table) is not None
+            columns += self._join_columns(self.model.table(dimension.table)) if is_joined else [dimension.column]
+        return list(dict.fromkeys(columns))
+
     def _totals_by_each(self, dimensions: list[Dimension]) -> DataFrame:
         """Sum lines per order before they are copied once for each dimension.
 
@@ -102,14 +183,13 @@ class MetricView:
         Only the pieces of split orders need a distinct count.
         """
         order = self.model.order_column
-        links = (self.model.relationship_to(dimension.table) or dimension for dimension in dimensions)
-        pieces = self._lines().groupBy(order, *dict.fromkeys(link.column for link in links))
+        pieces = self._lines().groupBy(order, *self._columns_leading_to(dimensions))
         is_whole = F.expr(f"count(*) OVER (PARTITION BY {order}) = 1")
         pieces = pieces.agg(*self._sums()).withColumn("_is_whole", is_whole)
         labels = ", ".join(f"'{dimension.name}', string({dimension.name})" for dimension in dimensions)
         orders = f"count_if(_is_whole) + count(DISTINCT if(_is_whole, NULL, {order})) AS orders"
         return (
-            self._attach(pieces, dimensions, spread_by=order)
+            self._attach(pieces, dimensions)
             .selectExpr("*", f"stack({len(dimensions)}, {labels}) AS (dimension_name, dimension_value)")
             .groupBy("dimension_name", "dimension_value")
             .agg(*self._sums(), F.expr(orders))
@@ -119,24 +199,25 @@ class MetricView:
         facts = {fact.name: F.expr(fact.expression) for fact in self.model.facts}
         return self.marts[self.model.tables[0].mart].withColumns(facts)
 
-    def _attach(
-        self, lines: DataFrame, dimensions: Sequence[Dimension], spread_by: str | None = None
-    ) -> DataFrame:
+    def _attach(self, lines: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
         for table in self.model.tables:
             columns = {d.name: F.col(d.column) for d in dimensions if d.table == table.name}
             link = self.model.relationship_to(table.name)
             if columns and link is None:
                 lines = lines.withColumns(columns)
             elif columns:
+                matched = self._join_columns(table)
                 attributes = self.marts[table.mart].select(
-                    F.col(table.primary_key).alias(link.column),
+                    *(F.col(own).alias(name) for name, own in matched.items()),
                     *(column.alias(name) for name, column in columns.items()),
                 )
+                key, *others = matched
                 lines = lookup(
                     lines.drop(*columns),
                     attributes,
-                    link.column,
-                    spread_by=spread_by or self.model.tables[0].primary_key,
+                    key,
+                    also=others,
+                    spread_by=self.model.order_column,
                     profile=self.profile,
                 )
         return lines
@@ -148,13 +229,15 @@ class MetricView:
         metrics = dict.fromkeys(map(self.model.metric, names))
         return [f"{metric.expression} AS {metric.name}" for metric in metrics]
 
-    def _sort_key(self, term: str, dimensions: Sequence[str]) -> Column:
-        name = term.removeprefix("-")
-        member = self.model.dimension(name) if name in dimensions else self.model.metric(name)
-        return F.desc(member.name) if term.startswith("-") else F.asc_nulls_last(member.name)
+
+def _sort_key(term: str, requested: Sequence[Member]) -> Column:
+    name = resolve("requested metric or dimension", requested, term.removeprefix("-")).name
+    return F.desc_nulls_last(name) if term.startswith("-") else F.asc_nulls_last(name)
 
 
-def _is_among(column: str, values: Collection) -> Column:
+def _is_among(column: str, values: Collection | Between) -> Column:
+    if isinstance(values, Between):
+        return F.col(column).between(values.first, values.last)
     values = [values] if isinstance(values, str) else list(values)
     listed = F.col(column).isin([value for value in values if value is not None])
     return listed | F.isnull(column) if None in values else listed

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from chronomart.models.catalog import Models
+from chronomart.operators import joins
 from chronomart.quality import suites
 from chronomart.quality.checks import run_checks
 from chronomart.reports import lateness
+from chronomart.semantic.queries import metrics_point_in_time
 
 
 @pytest.fixture
@@ -53,3 +55,14 @@ def test_large_inputs_broadcast_nothing_but_their_hot_keys(models, plan_of, as_i
 def test_a_suite_of_checks_scans_each_table_once(models, plan_of):
     tables = {tally.table for check in suites.STAGING_CHECKS for tally in check.tallies}
     assert plan_of(run_checks(suites.STAGING_CHECKS, models)).count("FileScan") == len(tables)
+
+
+def test_a_large_metric_request_shuffles_orders_by_id_and_samples_only_feeds(
+    spark, models, plan_of, as_if_large, monkeypatch
+):
+    sampled, hot_keys = [], joins.hot_keys
+    monkeypatch.setattr(joins, "hot_keys", lambda rows, key: sampled.append(rows) or hot_keys(rows, key))
+    plan = plan_of(metrics_point_in_time(spark, models.sources.folder))
+    assert not re.search(r"hashpartitioning\([^)]*_key", plan)
+    assert len(re.findall(r"FileScan parquet \[order_line_id", plan)) == 1
+    assert sampled and not any("Join" in plan_of(rows) for rows in sampled)

@@ -7,7 +7,7 @@ from chronomart.semantic.model import Metric, UnresolvedNameError
 from chronomart.semantic.questions import Request, answer, interpret
 from chronomart.semantic.registry import ModelRegistry
 from chronomart.semantic.sales import SALES, SALES_AT_TIME_OF_SALE
-from chronomart.semantic.view import MetricView
+from chronomart.semantic.view import MetricView, Threshold
 from chronomart.session import literal_rows
 from tests.support import bag, by_key
 
@@ -51,6 +51,26 @@ def test_a_request_joins_only_what_it_needs_and_keeps_unmatched_lines(view, at_b
     assert view.query(["sales"], where={"tier": ["BRONZE", None]}).collect() == [(25,)]
 
 
+def test_a_request_sorts_by_any_name_of_its_columns(view):
+    for name in ("customer", "Customer Name", "customer_name"):
+        rows = view.query(["sales"], ["customer"], order_by=[f"-{name}"]).collect()
+        assert rows == [("Ona Tull", 40), ("Bex Orr", 20), (None, 5)]
+    with pytest.raises(UnresolvedNameError, match="no requested metric or dimension"):
+        view.query(["sales"], ["van"], order_by=["profit"])
+
+
+def test_a_limit_holds_per_group_after_the_threshold(view, at_both_sizes):
+    request = dict(metrics=["sales"], by=["van", "tier"], order_by=["sales"], per=["truck"], numbered=True)
+    assert view.query(**request).collect() == [
+        ("Ladle", "BRONZE", 20, 1, 1),
+        ("Ladle", "GOLD", 40, 2, 2),
+        (None, None, 5, 1, 3),
+    ]
+    assert view.query(**request, limit=1).collect() == [("Ladle", "BRONZE", 20, 1, 1), (None, None, 5, 1, 2)]
+    busy = view.query(**request, limit=1, having=[Threshold("orders", ">", 1)])
+    assert busy.collect() == [("Ladle", "GOLD", 40, 1, 1)]
+
+
 def test_validation_names_the_columns_that_a_mart_lacks(view):
     with pytest.raises(UnresolvedNameError, match="fct_order_lines lacks .*order_channel_name"):
         view.validate()
@@ -83,6 +103,37 @@ def test_breakdowns_count_a_split_order_once_per_group(view):
             "Top 3 vans by gross profit",
             Request(["total_margin"], ["truck_name"], order_by=["-total_margin", "truck_name"], limit=3),
         ),
+        ("Best trucks by revenue", Request(["total_revenue"], ["truck_name"], {}, ["-total_revenue", "truck_name"])),
+        (
+            "Which trucks had at least 1,000 orders?",
+            Request(["order_count"], ["truck_name"], having=[Threshold("order_count", ">=", 1000)]),
+        ),
+        (
+            "Show revenue for the top 5 trucks by profit",
+            Request(["total_revenue", "total_margin"], ["truck_name"], {}, ["-total_margin", "truck_name"], 5),
+        ),
+        (
+            "Which sales channel has the most orders?",
+            Request(["order_count"], ["order_channel"], {}, ["-order_count", "order_channel"], 1),
+        ),
+        (
+            "Top 3 items by revenue in each city",
+            Request(
+                ["total_revenue"],
+                ["item_name", "trading_city"],
+                order_by=["-total_revenue", "item_name"],
+                limit=3,
+                per=["trading_city"],
+            ),
+        ),
+        (
+            "Sales on Saturday this month",
+            Request(["total_revenue"], where={"day_of_week_name": ["Sat"], "order_date": [date(2026, 4, 1), TODAY]}),
+        ),
+        (
+            "Orders in June",
+            Request(["order_count"], where={"order_date": [date(2025, 6, day) for day in range(1, 31)]}),
+        ),
     ],
 )
 def test_questions_become_requests(view, question, expected):
@@ -97,7 +148,14 @@ def test_questions_are_answered(view):
 
 @pytest.mark.parametrize(
     "question, reason",
-    [("Is it raining?", "names no metric"), ("Sales except gold tier", "'except gold' is unknown")],
+    [
+        ("Is it raining?", "names no metric"),
+        ("Sales except gold tier", "'except gold' is unknown"),
+        ("Sales and profit of the best van", "could rank by any of"),
+        ("Top 3 vans and tiers by sales", "exactly one dimension"),
+        ("Sales of at least 3 vans", "no metric"),
+        ("Sales yesterday and last week", "more than one period"),
+    ],
 )
 def test_a_question_that_is_not_fully_understood_is_refused(view, question, reason):
     with pytest.raises(UnresolvedNameError, match=reason):
