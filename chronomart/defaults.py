@@ -16,6 +16,10 @@ LOAD_RUNS = (datetime(2026, 3, 18, 7), datetime(2026, 3, 25, 7), None)
 PUBLICATION_RUNS = (datetime(2026, 3, 11, 7), *LOAD_RUNS)
 BACKFILL_RUN = datetime(2026, 3, 25, 7)
 EXTRACT_RUN = datetime(2026, 4, 2, 7)
+DELIVERY_RUNS = (datetime(2026, 4, 2, 7), datetime(2026, 4, 3, 7))
+
+# The first and the last business date that a backfill redoes.
+REDONE_DAYS = (date(2026, 3, 1), date(2026, 3, 15))
 
 # The first days that the two predictive models do not learn from.
 FORECAST_START = date(2026, 3, 18)

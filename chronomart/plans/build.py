@@ -5,17 +5,21 @@ from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chronomart import defaults
 from chronomart.models.catalog import Models
+from chronomart.models.facts import month_of_sale
 from chronomart.models.snapshots import WAREHOUSE_SNAPSHOTS
 from chronomart.plans import incremental
+from chronomart.plans.ingestion import month_of_load
 from chronomart.plans.snapshots import advance_from_extract, advance_from_feed
 from chronomart.quality.checks import failing_rows, run_checks
 from chronomart.quality.suites import SUITES
 from chronomart.session import concurrently, union_all
 from chronomart.sources import schemas
 from chronomart.sources.feeds import Sources, WholeTables
+from chronomart.storage.merge import require_unique, settle
 from chronomart.storage.scratch import materialize
 from chronomart.storage.table import Version
 from chronomart.storage.warehouse import Warehouse
@@ -92,6 +96,13 @@ class Run:
         return advance_from_extract(self.warehouse, name, extract, snapshot, sources.run_time, **noted)
 
 
+def require_unique_ids(sources: Sources) -> None:
+    """Raise InvalidBatchError if a source without a feed holds an id twice, which would double sales."""
+    if isinstance(sources, WholeTables):
+        keys = {name: [schemas.id_column(name)] for name in schemas.RECORDS}
+        concurrently(sources.spark, lambda name: require_unique(sources.current(name), keys[name]), keys)
+
+
 def run_warehouse(
     sources: Sources,
     warehouse: Warehouse,
@@ -102,6 +113,7 @@ def run_warehouse(
     lookback: timedelta = incremental.LOOKBACK,
 ) -> None:
     """The recurring job, at the run time of `sources`. A full refresh still keeps the snapshots."""
+    require_unique_ids(sources)
     models = Models(sources, as_of or sources.run_time or defaults.AS_OF)
     run = Run(models, warehouse, run_id, full_refresh, lookback)
     run.refresh(*SNAPSHOTS)
@@ -114,8 +126,9 @@ def build_warehouse(
 ) -> DataFrame:
     """Write every layer in full, then run all declared checks and return their stored results.
 
-    Failing checks block nothing here; `gated_build` is the job in which they do.
+    Failing checks block nothing here; `gated_build` and `audited_run` are the jobs in which they do.
     """
+    require_unique_ids(sources)
     run = Run(Models(sources, as_of), warehouse, run_id, full_refresh=True)
     inputs_to_store = () if isinstance(sources, WholeTables) else INPUT_TABLES
     run.refresh(*inputs_to_store, *SNAPSHOTS)
@@ -136,7 +149,7 @@ def check_warehouse(
         for check in SUITES[name]:
             if check.audit_table:
                 warehouse.record(check.audit_table, run_id, failing_rows(check, models))
-        return materialize(run_checks(SUITES[name], models))
+        return materialize(run_checks(SUITES[name], models).withColumn("suite", F.lit(name)))
 
     results = concurrently(warehouse.spark, run_suite, suites)
     return warehouse.record("check_results", run_id, union_all(results))
@@ -149,7 +162,18 @@ def stored_sources(warehouse: Warehouse, run_time: datetime) -> WholeTables:
     return WholeTables(warehouse.spark, run_time=run_time, overrides=tables)
 
 
-def stored_models(sources: Sources, warehouse: Warehouse, as_of: datetime = defaults.AS_OF) -> Models:
-    """The models, reading from the warehouse every snapshot and mart that it has published."""
-    versions = {name: warehouse[name].current() for name in (*SNAPSHOTS, *LAYERS["MART"])}
+def stored_models(
+    sources: Sources,
+    warehouse: Warehouse,
+    as_of: datetime = defaults.AS_OF,
+    names: Sequence[str] = (*SNAPSHOTS, *LAYERS["MART"]),
+) -> Models:
+    """The models, reading from the warehouse those of the named tables that it has published."""
+    versions = {name: warehouse[name].current() for name in names}
     return Models(sources, as_of, {name: version.read() for name, version in versions.items() if version})
+
+
+def settle_warehouse(warehouse: Warehouse) -> None:
+    """Fold the recently merged rows of the facts and raw tables into their months, for faster reads."""
+    parts = dict.fromkeys(FACTS, month_of_sale()) | dict.fromkeys(LAYERS["RAW"], month_of_load())
+    concurrently(warehouse.spark, lambda name: settle(warehouse[name], parts[name]), parts)

@@ -1,6 +1,6 @@
 """Jobs in which checks decide what readers get: stale but right is better than fresh but wrong."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -70,6 +70,7 @@ def gated_build(
     *,
     as_of: datetime = defaults.AS_OF,
     full_refresh: bool = False,
+    lookback: timedelta = incremental.LOOKBACK,
 ) -> DataFrame:
     """Write, check and only then publish each table, and return the stored outcome per table.
 
@@ -77,7 +78,7 @@ def gated_build(
     this again with the same run id retries just the tables that failed or were skipped. Facts are
     merged unless this is a full refresh, and it is the merged table that is checked.
     """
-    run = Run(Models(sources, as_of), warehouse, run_id, full_refresh)
+    run = Run(Models(sources, as_of), warehouse, run_id, full_refresh, lookback)
     run.refresh(*SNAPSHOTS)
     outcomes: dict[str, Outcome] = {}
     for step in GATE_STEPS:

@@ -7,13 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart import defaults
+from chronomart.functions.clock import within
 from chronomart.models import snapshots as versioned
 from chronomart.models.catalog import Models
 from chronomart.models.dimensions import PERSONAL_COLUMNS
 from chronomart.operators.extracts import with_run_action
 from chronomart.operators.history import Snapshot
-from chronomart.plans import build, gates, incremental, ingestion, snapshots, status
-from chronomart.plans.incremental import ORDERS, load_in_runs
+from chronomart.plans import (
+    audits,
+    backfills,
+    build,
+    corrections,
+    gates,
+    incremental,
+    ingestion,
+    screening,
+    snapshots,
+    status,
+)
+from chronomart.plans.incremental import LINES, ORDERS, load_in_runs
 from chronomart.quality import reconciliation
 from chronomart.quality.checks import CHECK_NAME_COLUMNS, run_checks
 from chronomart.quality.suites import LOOKUP_CHECKS
@@ -71,6 +83,36 @@ def apply_source_changes(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(concurrently(spark, apply, schemas.FEEDS))
 
 
+def correct_loaded_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """What two deliveries do to raw tables that were loaded at the first run, and to the facts.
+
+    The first brings the later feed rows without their log columns, and the second the landed CSV files.
+    """
+    sources, warehouse, loaded_at = Sources(spark, folder), Warehouse.scratch(spark), defaults.LOAD_RUNS[0]
+    opening = build.Run(Models(sources.at(loaded_at)), warehouse, run_id=0)
+    (landed, _), _ = together(
+        spark,
+        lambda: corrections.records_from_csv(sources["landing_csv"]),
+        lambda: opening.refresh(*schemas.FEEDS, "order_channel_map"),
+    )
+    later = {f: sources[f].where(within(schemas.arrival_column(f), loaded_at, None)) for f in schemas.FEEDS}
+    replayed = corrections.Delivery(
+        records={feed: rows.where("_op <> 'D'") for feed, rows in later.items()},
+        deletes={feed: rows.where("_op = 'D'") for feed, rows in later.items()},
+    )
+    reports = []
+    for number, delivery in enumerate((replayed, corrections.Delivery(landed)), start=1):
+        outcomes = corrections.deliver(delivery, warehouse, number, defaults.DELIVERY_RUNS[number - 1])
+        facts = union_all(
+            status.table_totals(warehouse, fact).selectExpr(
+                f"'{feed}' AS source_table", "row_count AS fact_rows", "revenue AS fact_revenue"
+            )
+            for feed, fact in zip(schemas.ORDER_FEEDS, ("fct_orders", "fct_order_lines"), strict=True)
+        )
+        reports.append(outcomes.join(facts, "source_table", "left").selectExpr(f"{number} AS delivery", "*"))
+    return union_all(reports)
+
+
 def _history(spark: SparkSession, folder: str, feed: str, snapshot: Snapshot) -> DataFrame:
     """Backfill a history, then continue it from what was stored to the end of its feed."""
     table, changes = Warehouse.scratch(spark)["history"], Sources(spark, folder)[feed]
@@ -139,7 +181,10 @@ def merge_fct_orders(
 
 def merge_fct_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The line fact after the incremental runs, attributed by the history known to each run."""
-    sources, warehouse = Sources(spark, folder), Warehouse.scratch(spark)
+    return _load_lines_in_runs(Sources(spark, folder), Warehouse.scratch(spark))
+
+
+def _load_lines_in_runs(sources: Sources, warehouse: Warehouse) -> DataFrame:
     for run_id, run_time in enumerate(defaults.LOAD_RUNS, start=1):
         run = build.Run(Models(sources.at(run_time)), warehouse, run_id)
         run.refresh("snapshot_customers")
@@ -190,6 +235,19 @@ def full_refresh_drift(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.drift(before, after)
 
 
+def backfill_date_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Both incrementally loaded facts per business date, before and after half of March is redone."""
+    sources, warehouse = Sources(spark, folder), Warehouse.scratch(spark)
+    together(
+        spark,
+        lambda: load_in_runs(Models(sources), warehouse, ORDERS),
+        lambda: _load_lines_in_runs(sources, warehouse),
+    )
+    before = {name: warehouse[name].read() for name in build.FACTS}
+    backfills.backfill(sources, warehouse, *defaults.REDONE_DAYS, run_id=len(defaults.LOAD_RUNS) + 1)
+    return union_all(status.daily_difference(name, before[name], warehouse[name].read()) for name in before)
+
+
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Build and check every layer in one go, and list the size and revenue of each table."""
     warehouse = Warehouse.scratch(spark)
@@ -248,6 +306,58 @@ def gated_build(spark: SparkSession, folder: str) -> DataFrame:
     return gates.gated_build(Sources(spark, folder), Warehouse.scratch(spark), run_id=1)
 
 
+def audited_warehouse_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each suite's results in three audited runs, with what each run prepared and what readers then get.
+
+    The runs look back ten days, and the last rebuilds the facts. Only faulty lookups or history, or
+    facts that disagree on revenue, keep a run from publishing.
+    """
+    sources, warehouse = Sources(spark, folder), Warehouse.scratch(spark)
+    suites, runs = [], []
+    for run_id, run_time in enumerate(defaults.LOAD_RUNS, start=1):
+        audit = audits.audited_run(
+            sources.at(run_time),
+            warehouse,
+            run_id,
+            blocking=("load_seed_tables", "version_checks", "revenue_tie_out"),
+            lookback=timedelta(days=10),
+            full_refresh=run_id == len(defaults.LOAD_RUNS),
+        )
+        orders, lines = (status.totals(n, audit.prepared[n].read()).first() for n in (ORDERS.name, LINES.name))
+        served_run = warehouse[ORDERS.name].note("run_id")
+        served = served_run and status.table_totals(warehouse, ORDERS.name).first().revenue
+        runs.append((run_id, audit.published, orders.row_count, orders.revenue, lines.revenue, served_run, served))
+        suites.append(status.suite_summary(audit.results).withColumn("run_number", F.lit(run_id)))
+    described = literal_rows(
+        spark,
+        runs,
+        "run_number INT, published BOOLEAN, prepared_orders BIGINT, prepared_orders_revenue DECIMAL(28,2),"
+        " prepared_lines_revenue DECIMAL(28,2), served_run INT, served_revenue DECIMAL(28,2)",
+    )
+    return union_all(suites).join(described, "run_number")
+
+
+def screen_sources_and_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of each table when only records that pass every check are built on, and how many left."""
+    warehouse = Warehouse.scratch(spark)
+    audit = screening.screen_and_build(Sources(spark, folder), warehouse, run_id=1)
+    left = warehouse.recorded("screened_ids", 1).groupBy(F.col("feed").alias("table_name"))
+    left = left.agg(F.count_if("offended").alias("offending"), F.expr("count_if(NOT offended) AS dependent"))
+    return (
+        status.inventory(warehouse, audit.prepared)
+        .join(left, "table_name", "left")
+        .selectExpr(
+            "layer",
+            "table_name",
+            "row_count",
+            "revenue",
+            "if(layer = 'RAW', zeroifnull(offending), NULL) AS offending_ids",
+            "if(layer = 'RAW', zeroifnull(dependent), NULL) AS dependent_ids",
+            f"{audit.published} AS published",
+        )
+    )
+
+
 def publish_if_clean(spark: SparkSession, folder: str) -> DataFrame:
     """For each run, whether its lines were fit to publish and which line fact readers then get."""
     sources, warehouse = Sources(spark, folder), Warehouse.scratch(spark)

@@ -1,11 +1,14 @@
 """What a stored warehouse holds. Each result is tied to the versions published when it was made."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.functions.money import money, total_or_zero
 from chronomart.plans.build import AGGREGATE, LAYERS, SNAPSHOTS
 from chronomart.session import union_all
+from chronomart.storage.table import Version
 from chronomart.storage.warehouse import Warehouse
 
 REVENUE_COLUMNS = {
@@ -13,25 +16,52 @@ REVENUE_COLUMNS = {
     "fct_order_lines": "line_gross_revenue",
     AGGREGATE: "gross_revenue",
 }
+COST_COLUMNS = {"fct_orders": "cogs", "fct_order_lines": "line_cogs"}
+
+_SIDES = ("before", "after")
 
 
 def table_totals(warehouse: Warehouse, name: str) -> DataFrame:
     """One row with a table's size and, if it holds sales, its revenue."""
+    return totals(name, warehouse[name].read())
+
+
+def totals(name: str, rows: DataFrame) -> DataFrame:
+    """Like `table_totals`, for rows that need not be published."""
     revenue = total_or_zero(REVENUE_COLUMNS[name]) if name in REVENUE_COLUMNS else money("NULL")
-    return (
-        warehouse[name]
-        .read()
-        .agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), revenue.alias("revenue"))
-    )
+    return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), revenue.alias("revenue"))
 
 
-def inventory(warehouse: Warehouse) -> DataFrame:
-    """The totals of every published table, by layer."""
+def inventory(warehouse: Warehouse, prepared: Mapping[str, Version] | None = None) -> DataFrame:
+    """The totals of every published table, by layer, or of the `prepared` version in its place."""
     return union_all(
-        table_totals(warehouse, name).selectExpr(f"'{layer}' AS layer", "*")
+        totals(name, version.read()).selectExpr(f"'{layer}' AS layer", "*")
         for layer, names in LAYERS.items()
         for name in names
-        if warehouse[name].current() is not None
+        if (version := (prepared or {}).get(name) or warehouse[name].current())
+    )
+
+
+def suite_summary(results: DataFrame) -> DataFrame:
+    """Per suite, how many checks it has, and how many of them gave an error or a warning."""
+    counts = {"checks": "true", "error_checks": "status = 'error'", "warn_checks": "status = 'warn'"}
+    return results.groupBy("suite").agg(*(F.expr(f"int(count_if({c})) AS {name}") for name, c in counts.items()))
+
+
+def daily_difference(name: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """A fact's rows, revenue and cost per business date, in two of its versions."""
+    amounts = {"revenue": REVENUE_COLUMNS[name], "cogs": COST_COLUMNS[name]}
+    both = union_all(
+        rows.selectExpr(f"'{side}' AS side", "order_date", *amounts.values())
+        for side, rows in zip(_SIDES, (before, after), strict=True)
+    )
+    return both.groupBy(F.lit(name).alias("table_name"), "order_date").agg(
+        *(F.count_if(F.col("side") == side).alias(f"rows_{side}") for side in _SIDES),
+        *(
+            total_or_zero(f"if(side = '{side}', {column}, NULL)").alias(f"{amount}_{side}")
+            for amount, column in amounts.items()
+            for side in _SIDES
+        ),
     )
 
 

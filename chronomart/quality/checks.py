@@ -9,16 +9,18 @@ value that fills a third of a table costs no more than any other.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from chronomart.operators.intervals import count_overlaps, overlapping_pairs
 from chronomart.operators.joins import lookup
 from chronomart.session import literal_rows, union_all
+from chronomart.storage.scratch import materialize
 
 CHECK_NAME_COLUMNS = ("table_name", "column_name", "check_name")
 EVERY_ROW = "rows"
@@ -129,7 +131,7 @@ def no_overlapping_versions(table: str, key: str) -> Check:
         table,
         key,
         "no_overlapping_versions",
-        query=lambda tables: overlapping_pairs(tables[table], key),
+        query=lambda tables: overlapping_pairs(tables[table], key).withColumnRenamed("entity_id", key),
         count=lambda tables: count_overlaps(tables[table], key),
     )
 
@@ -170,6 +172,36 @@ def failing_rows(check: Check, tables: Tables) -> DataFrame:
     return lookup(keyed, values, "_value", spread_by=every_column, how="left_semi").drop("_value")
 
 
+def failing_ids(checks: Sequence[Check], tables: Tables, id_columns: Mapping[str, str]) -> DataFrame:
+    """The `id` of each row behind a failure, with the check's names, from two scans of each table.
+
+    `id_columns` gives the id column of every checked table.
+    """
+    found, suspects = [], defaultdict(list)
+    for number, check in enumerate(checks):
+        if check.query:
+            found.append(check.query(tables).selectExpr(f"{number} AS check", f"{id_columns[check.table]} AS id"))
+        else:
+            own = check.tallies[0]
+            value = "NULL" if check.verdict == EVERY_ROW else _labelled_value(number, f"string({own.value})")
+            suspects[check.table].append(f"if({own.when}, struct({number} AS check, string({value}) AS label), NULL)")
+    if suspects:
+        rows = union_all(
+            tables[name].selectExpr(f"inline(array({', '.join(structs)}))", f"{id_columns[name]} AS id")
+            for name, structs in suspects.items()
+        ).where("check IS NOT NULL")
+        labels = _failing_sums(checks, tables).selectExpr(f"{_labelled_value('check', 'value')} AS label", "failures")
+        judged = lookup(rows, materialize(labels), "label", spread_by="id")
+        found.append(judged.where("label IS NULL OR failures > 0").select("check", "id"))
+    failures = union_all(found)
+    return failures.join(F.broadcast(_declared(checks, failures)), "check").select(*CHECK_NAME_COLUMNS, "id")
+
+
+def _labelled_value(check: int | str, value: str) -> str:
+    """SQL for a text that is never null and stands for one value of one check."""
+    return f"concat_ws(':', {check}, {value})"
+
+
 def failing_values(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """The values that fail column checks, as text, each with its number of `occurrences`."""
     sums = _failing_sums(checks, tables)
@@ -195,22 +227,33 @@ def _declared(checks: Sequence[Check], beside: DataFrame) -> DataFrame:
 
 
 def _failing_sums(checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """The sums of each check and `value` that fail. Integers become text only after they are summed."""
+    frames = {name: tables[name] for name in {tally.table for check in checks for tally in check.tallies}}
+    integers = {
+        (name, field.name)
+        for name, frame in frames.items()
+        for field in frame.schema
+        if isinstance(field.dataType, IntegralType)
+    }
     entries = defaultdict(list)
     for number, check in enumerate(checks):
+        is_integer = all((tally.table, tally.value) in integers for tally in check.tallies)
         for tally in check.tallies:
+            integer, text = (tally.value, "NULL") if is_integer else ("NULL", tally.value)
             entries[tally.table].append(
-                f"if({tally.when}, struct({number} AS check, string({tally.value}) AS value,"
-                f" {tally.rows} AS rows, {tally.marks} AS marks), NULL)"
+                f"if({tally.when}, struct({number} AS check, bigint({integer}) AS integer,"
+                f" string({text}) AS value, {tally.rows} AS rows, {tally.marks} AS marks), NULL)"
             )
     tallies = union_all(
-        tables[name].selectExpr(f"inline(array({', '.join(structs)}))")
+        frames[name].selectExpr(f"inline(array({', '.join(structs)}))")
         for name, structs in entries.items()
     )
     verdicts = " ".join(f"WHEN {number} THEN {check.verdict}" for number, check in enumerate(checks))
     return (
         tallies.where("check IS NOT NULL")
-        .groupBy("check", "value")
+        .groupBy("check", "integer", "value")
         .agg(F.sum("rows").alias("rows"), F.sum("marks").alias("marks"))
         .withColumn("failures", F.expr(f"CASE check {verdicts} END"))
         .where("failures > 0")
+        .withColumn("value", F.expr("coalesce(value, string(integer))"))
     )

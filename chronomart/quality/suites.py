@@ -172,24 +172,25 @@ def _unattributed(models: Models) -> DataFrame:
     return findings.unattributed_lines(models.fct_order_lines)
 
 
-TIE_OUT_CHECKS = (
-    Check("fct_orders", "order_id", "reconciles_to_source", query=_order_count_mismatch),
-    Check("fct_orders", "gross_revenue", "ties_to_lines", query=_revenue_mismatch),
-    Check("stg_order_lines", "order_id", "no_orphans", query=_orphans),
-    Check("fct_order_lines", "customer_id", "attributed", query=_unattributed).keeping_failures(
-        "unattributed_lines"
-    ),
-)
-
+# Each suite is named after the query that reports on it.
 SUITES = {
-    "lookups": LOOKUP_CHECKS,
-    "sources": SOURCE_CHECKS,
-    "staging": STAGING_CHECKS,
-    "intermediate": INTERMEDIATE_CHECKS,
-    "versions": VERSION_CHECKS,
-    "dimensions": DIMENSION_CHECKS,
-    "facts": FACT_CHECKS,
-    "tie_outs": TIE_OUT_CHECKS,
+    "load_seed_tables": LOOKUP_CHECKS,
+    "source_checks": SOURCE_CHECKS,
+    "staging_checks": STAGING_CHECKS,
+    "intermediate_checks": INTERMEDIATE_CHECKS,
+    "version_checks": VERSION_CHECKS,
+    "dimension_checks": DIMENSION_CHECKS,
+    "fact_checks": FACT_CHECKS,
+    "reconcile_orders_to_source": (
+        Check("fct_orders", "order_id", "reconciles_to_source", query=_order_count_mismatch),
+    ),
+    "revenue_tie_out": (Check("fct_orders", "gross_revenue", "ties_to_lines", query=_revenue_mismatch),),
+    "orphan_lines_and_orders": (Check("stg_order_lines", "order_id", "no_orphans", query=_orphans),),
+    "unattributed_lines": (
+        Check("fct_order_lines", "customer_id", "attributed", query=_unattributed).keeping_failures(
+            "unattributed_lines"
+        ),
+    ),
 }
 
 ORDER_RULES = (

@@ -45,6 +45,17 @@ def test_a_check_lists_the_rows_behind_its_failures(tables, at_both_sizes):
     assert failing_ids(checks.exactly_one_current("t", "id").where("is_current IS NULL")) == {(None,): 1}
 
 
+def test_the_ids_behind_many_checks_are_those_of_their_failing_rows(tables, at_both_sizes):
+    declared = [
+        checks.not_null("t", "id"),
+        checks.unique("t", "id"),
+        checks.relationship("t", "id", "parent"),
+        checks.exactly_one_current("t", "id").where("is_current IS NOT TRUE"),
+    ]
+    expected = Counter((c.name, row.code) for c in declared for row in checks.failing_rows(c, tables).collect())
+    assert bag(checks.failing_ids(declared, tables, {"t": "code"}), "check_name", "id") == expected
+
+
 def test_a_second_insert_counts_only_while_the_id_is_live(spark):
     logs = {1: "IUI", 2: "IDI", 3: "IID", 4: "IDII", 5: "I", 6: "UU"}
     rows = [(key, march(1), seq, op) for key, ops in logs.items() for seq, op in enumerate(ops)]

@@ -3,13 +3,21 @@ from datetime import timedelta
 
 import pytest
 
-from chronomart import cli
+from chronomart import cli, defaults
 from chronomart.models.catalog import Models
 from chronomart.plans import build, gates, status
-from chronomart.plans.incremental import ORDERS, load_in_runs
+from chronomart.plans.incremental import ORDERS, load, load_in_runs
 from chronomart.quality.checks import run_checks, unique
 from chronomart.sources.feeds import WholeTables
-from tests.support import Business, assert_matches_statement, bag, by_key, march, stop_before_publishing
+from tests.support import (
+    Business,
+    assert_matches_statement,
+    bag,
+    by_key,
+    march,
+    rows_written,
+    stop_before_publishing,
+)
 
 RUNS = (march(10, 7), None)
 
@@ -50,6 +58,29 @@ def test_with_removals_and_a_long_lookback_a_merge_equals_a_rebuild(eventful, wa
     assert_matches_statement(orders.drop("merged_in_run").toArrow(), "fct_orders", eventful.folder)
 
 
+def test_later_runs_write_at_most_three_times_the_rows_that_they_take(spark, warehouse, data_root):
+    models = Models.over(spark, str(data_root / "sf0.01"))
+    for run_id, run_time in enumerate(defaults.LOAD_RUNS, start=1):
+        before = rows_written(warehouse.root)
+        stored = load(models.reading(models.sources.at(run_time)), warehouse, ORDERS.only(), run_id).read()
+        assert rows_written(warehouse.root) - before <= 3 * stored.where(f"merged_in_run = {run_id}").count()
+
+
+def test_old_sales_get_their_own_months_and_impossible_dates_share_one(spark, warehouse, tmp_path):
+    business = Business()
+    for order, sold_at in enumerate([march(-800), march(-400), march(-20_000), march(400), None]):
+        business.sale(order, sold_at, march(2))
+    assert load(Models(business.sources(spark, tmp_path)), warehouse, ORDERS, 1).parts == {"202312", "202501", "0"}
+
+
+def test_removals_need_only_the_headers_that_changed(eventful, warehouse):
+    fact = replace(ORDERS, removes=True)
+    load(Models(eventful.at(RUNS[0])), warehouse, fact, run_id=1)
+    changed = eventful["raw_order_header"].where("_committed_at > '2026-03-10 07:00'")
+    stored = load(Models(eventful.using(raw_order_header=changed)), warehouse, fact, run_id=2).read()
+    assert set(by_key(stored, "order_id", "merged_in_run")) == {1, 2, 4, 5, 6, 8}
+
+
 def test_a_restart_redoes_only_the_unfinished_tables(eventful, warehouse):
     build.run_warehouse(eventful.at(RUNS[0]), warehouse, run_id=1)
     with stop_before_publishing("fct_order_lines"):
@@ -67,7 +98,9 @@ def test_a_restart_redoes_only_the_unfinished_tables(eventful, warehouse):
     assert status.table_totals(warehouse, build.AGGREGATE).first().revenue == 45
 
 
-def test_a_failed_table_keeps_its_last_good_version_until_a_retry_passes(spark, warehouse, tmp_path):
+def test_a_failed_table_keeps_its_last_good_version_until_a_retry_passes(
+    spark, warehouse, tmp_path, as_if_large
+):
     business = Business()
     business.sale(1, march(1, 12), march(2))
     business.write("raw_menu_item", 2, march(1), item_name="Sample", cost_of_goods_usd=2, sale_price_usd=1)
@@ -144,3 +177,14 @@ def test_the_command_line_builds_a_target_and_answers_from_it(spark, warehouse,
     assert cli.main([*common, "ask", "revenue by van"]) == 0
     assert "|Ladle     |5.00" in capsys.readouterr().out
     assert cli.main([*common, "freshness"]) == 1
+
+
+def test_the_command_line_writes_a_long_result_whole(spark, warehouse, tmp_path):
+    business = Business()
+    for key in range(2, 252):
+        business.customer(key, march(1), first_name="Guest", last_name=str(key))
+        business.sale(key, march(1, 12), march(2), customer_id=key)
+    business.sources(spark, tmp_path)
+    options = ["--inputs", str(tmp_path), "--warehouse", warehouse.root, "--run-time", "2026-03-02T07:00"]
+    assert cli.main([*options, "--output", f"{tmp_path}/out", "--format", "csv", "ask", "revenue by customer"]) == 0
+    assert bag(spark.read.csv(f"{tmp_path}/out", header=True), "total_revenue") == {("5.00",): 250}
