@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import expand, offsets_of
 from chronomart.llm.texts import binaries, flat_bytes, ids_and_texts, slab_batches, total_bytes
-from chronomart.llm.tokenizing import Encoder, tokenizer_definition
+from chronomart.llm.tokenizing import Encoder, merge_ranks, tokenizer_definition
 
 # The larger a slab, the fewer of its words are distinct and need encoding.
 TOKENIZING_BYTES = 12 * 1024 * 1024
@@ -76,12 +76,13 @@ def pack_documents(
     """
     rows = ids_and_texts(docs)
     groups = max(1, math.ceil(total_bytes(rows, row_bytes=64) / group_bytes))
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer_definition(tokenizer_file))
+    definition = tokenizer_definition(tokenizer_file)
+    tokenizer = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for slab in slab_batches(batches, TOKENIZING_BYTES):
-            encoder = encoder or Encoder(definition.value)
+            encoder = encoder or Encoder(*tokenizer.value)
             yield _pieces(slab, encoder, sequence_length, end_id)
 
     def pack(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:

@@ -2,18 +2,27 @@
 
 import json
 import os
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
 from chronomart.llm.arrays import offsets_of
-from chronomart.llm.texts import binaries, flat_bytes, slabs
+from chronomart.llm.texts import binaries, flat_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# The library needs a hundred times the size of what it encodes, so it is given this much at a time.
-ENCODING_BYTES = 32 * 1024
+
+# How a byte-level BPE splits text, and the bytes that it writes as themselves. The others, in order, are
+# written as the characters from 256 on.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_VISIBLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
+# Words up to this size, in characters of one or two bytes, split alike under any version of Unicode.
+PLAIN_WORD_BYTES = 256
 
 # Bytes that never start white space: printable ASCII, and UTF-8 lead bytes but for C2 and E1 to E3.
 _STARTS_WORD = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
@@ -24,26 +33,45 @@ def tokenizer_definition(path: str | None = None) -> str:
     return Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text(encoding="utf-8")
 
 
+def merge_ranks(definition: str) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if merging by those ids gives what the tokenizer gives, or else None.
+
+    That holds for a plain byte-level BPE whose ids follow its merges and whose tokens encode to themselves.
+    """
+    settings = json.loads(definition)
+    if not _keeps_words_apart(settings):
+        return None
+    vocabulary, model = settings["model"]["vocab"], Tokenizer.from_str(definition).model
+    merged = ["".join(pair).replace(" ", "") for pair in settings["model"]["merges"]]
+    in_order = all(vocabulary[first] < vocabulary[second] for first, second in pairwise(merged))
+    if not in_order or any(len(model.tokenize(token)) > 1 for token in merged):
+        return None
+    hidden = dict(enumerate(sorted(set(range(256)) - set(_VISIBLE_BYTES)), start=256))
+    tokens = (*(token for token in vocabulary if len(token) == 1), *merged)
+    return {token.translate(hidden).encode("latin-1"): vocabulary[token] for token in tokens}
+
+
 class Encoder:
     """Gives exactly the ids of `Tokenizer.encode(text, add_special_tokens=False)`, never truncated.
 
-    A byte-level BPE never merges across the space before a word. For such a tokenizer, texts are cut
-    at those spaces and only the distinct words are encoded, which is several times faster.
+    A byte-level BPE never merges across the space before a word. Given its `merge_ranks`, texts are cut
+    at those spaces and only the distinct words are encoded, the plain ones by tiktoken's faster engine.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ranks: dict[bytes, int] | None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self.id_count = max(vocabulary.values()) + 1
-        self._token_bytes = np.zeros(self.id_count, np.int64)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._by_word = _keeps_words_apart(json.loads(definition))
+        self.id_count = max(self._tokenizer.get_vocab().values()) + 1
+        self._by_rank = None
+        if ranks:
+            self._by_rank = tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            self._token_bytes = np.zeros(self.id_count, np.int64)
+            self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of never-null texts end to end, and the offsets that separate the texts."""
-        if not self._by_word:
+        if self._by_rank is None:
             ids = self._each(texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, offsets = flat_bytes(texts)
@@ -64,19 +92,24 @@ class Encoder:
         return pa.array(map(self._ids, texts.to_pylist()), pa.large_list(pa.uint32()), size=len(texts))
 
     def _words(self, words: pa.Array) -> pa.LargeListArray:
-        """The ids of each word. Those that follow a space are strung together and encoded at once."""
-        data, offsets = flat_bytes(words)
-        data, starts = np.pad(data, (0, 2)), offsets[:-1]
-        spaced = (data[starts] == ord(" ")) & _STARTS_WORD[data[starts + 1]] & (np.diff(offsets) > 1)
-        strung = words.filter(spaced)
-        parts = [self._strung(strung[part]) for part in slabs(strung, ENCODING_BYTES, row_bytes=0)]
-        place = np.where(spaced, np.cumsum(spaced), len(strung) + np.cumsum(~spaced)) - 1
-        return pa.concat_arrays([*parts, self._each(words.filter(~spaced))]).take(place)
-
-    def _strung(self, words: pa.Array) -> pa.LargeListArray:
+        """The ids of each word. The plain ones are strung together, encoded at once, and cut apart again."""
+        plain = self._are_plain(words)
+        data, offsets = flat_bytes(words.filter(plain))
+        ids = self._by_rank.encode_to_numpy(data.tobytes().decode())
+        strung = pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+        place = np.where(plain, np.cumsum(plain), len(strung) + np.cumsum(~plain)) - 1
+        return pa.concat_arrays([strung, self._each(words.filter(~plain))]).take(place)
+
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        """Whether each word follows a space, is short, and has no long character and no added token."""
         data, offsets = flat_bytes(words)
-        ids = np.array(self._ids(data.tobytes().decode()), np.uint32)
-        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+        data, starts, sizes = np.pad(data, (0, 1)), offsets[:-1], np.diff(offsets)
+        plain = (data[starts] == ord(" ")) & _STARTS_WORD[data[starts + 1]]
+        plain &= (sizes > 1) & (sizes <= PLAIN_WORD_BYTES)
+        plain[np.searchsorted(offsets, np.flatnonzero(data >= 0xE0), side="right") - 1] = False
+        for added in self._tokenizer.get_added_tokens_decoder().values():
+            plain &= ~pc.match_substring(words, added.content).to_numpy(zero_copy_only=False)
+        return plain
 
 
 def _keeps_words_apart(settings: dict) -> bool:

@@ -6,16 +6,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from chronomart.llm.packing import assemble_sequences, first_fit_decreasing, pack_documents
-from chronomart.llm.tokenizing import Encoder, tokenizer_definition
+from chronomart.llm.tokenizing import Encoder, merge_ranks, tokenizer_definition
 from tests.llm.support import documents, prose
 
-FRAGMENTS = [" ", " ", "\n", "\t", " ", " ", "\x85", "\x1c", "a", "'s", "é", "語", "🙂", "12", "!", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\xa0\u2003\x85\x1c", *"aé語🙂!", "'s", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +26,9 @@ def tokenizer() -> Tokenizer:
 
 @pytest.fixture(scope="module")
 def encoder() -> Encoder:
-    return Encoder(tokenizer_definition())
+    ranks = merge_ranks(tokenizer_definition())
+    assert ranks
+    return Encoder(tokenizer_definition(), ranks)
 
 
 def encoded(encoder: Encoder, texts: list[str]) -> list[list[int]]:
@@ -39,11 +42,17 @@ def test_encoding_by_distinct_words_gives_the_library_s_ids(tokenizer, encoder,
     assert encoded(encoder, texts) == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_corpus_and_every_short_character_get_the_library_s_ids(tokenizer, encoder, data_root):
+    texts = pq.read_table(data_root / "sf0.01" / "documents.parquet")["text"].to_pylist()
+    texts += [f"a a{chr(code)}a 1{chr(code)}1 !{chr(code)}! {chr(code) * 3} a" for code in range(0x900)]
+    assert encoded(encoder, texts) == [one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_other_tokenizers_encode_whole_texts():
     definition = tokenizer_definition(str(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
     texts = ["Hello  World", "", prose(1, 50)]
     expected = [Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids for text in texts]
-    assert encoded(Encoder(definition), texts) == expected
+    assert encoded(Encoder(definition, merge_ranks(definition)), texts) == expected
 
 
 @settings(max_examples=200, deadline=None, database=None)
