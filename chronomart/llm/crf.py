@@ -97,16 +97,19 @@ def fit(
     epochs: int = 6,
     rate: float = 0.4,
     penalty: float = 0.002,
+    margin: float = 2.0,
 ) -> LinearChain:
     """Maximise the L2-penalised likelihood of batches of (features, inside, states) with AdaGrad.
 
-    `allowed` says which state may follow which.
+    `allowed` says which state may follow which. While fitting, every wrong state gets a head start of
+    `margin` (Gimpel and Smith, 2010). Without one, a span could be free to run on over plain words.
     """
     model = LinearChain(np.zeros((feature_count, len(allowed))), np.where(allowed, 0.0, FORBIDDEN))
     squares = [np.ones_like(model.weights), np.ones_like(model.transitions)]
     for features, inside, states in batches * epochs:
-        error, moves = expectations(model.emissions(features), model.transitions, inside)
-        error[np.arange(len(states)), states] -= 1
+        is_right = states[:, None] == np.arange(len(allowed))
+        error, moves = expectations(model.emissions(features) - margin * is_right, model.transitions, inside)
+        error -= is_right
         arrivals = np.flatnonzero(np.append(inside, False) | np.insert(inside, 0, False))
         path = np.append(states, 0)
         np.subtract.at(moves, (path[arrivals - 1], path[arrivals]), 1)

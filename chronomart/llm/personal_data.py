@@ -51,10 +51,13 @@ RULES = (
     ),
 )
 
+# Tagged spans of a kind that has a checkable form must also have that form.
+CHECKS = {"card_number": is_card_number, "spelled_email": lambda text: "dot" in text.lower()}
+
 
 def personal_data_scanner(labelled: DataFrame) -> Scanner:
     """The rules, with a field trained on a labelled table such as `personal_examples`."""
-    return Scanner(RULES, train_tagger(labelled), {"card_number": is_card_number})
+    return Scanner(RULES, train_tagger(labelled), CHECKS)
 
 
 def find_personal_data(docs: DataFrame, scanner: Scanner | None = None) -> DataFrame:

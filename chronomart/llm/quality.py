@@ -2,16 +2,19 @@
 
 One dictionary is built from good labelled text and one from bad. A text is compressed with both, block
 by block, so that the end of a long text leans on the dictionary as much as its start does. The bytes
-that the good dictionary saves over the bad one, for each byte of text, are calibrated into a score on
-labelled texts that neither dictionary has seen. Scoring is a projection, without a shuffle.
+that the good dictionary saves over the bad one, for each byte of text, are calibrated into a score. For
+that, each labelled text is measured with dictionaries that were built without its fold of the sample.
+Scoring is a projection, without a shuffle.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
 from pyspark.ml.regression import IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from chronomart.llm.learning import (
@@ -23,85 +26,107 @@ from chronomart.llm.learning import (
     labelled_sample,
 )
 from chronomart.llm.texts import slab_udf
+from chronomart.storage.scratch import materialize
 
 BLOCK_BYTES = 1024
 LEVEL = 3
+FOLDS = 3
+MIN_TRAINING_BLOCKS = 10
+# A few bytes tell little, so every text is taken to have this many more that save the typical amount.
+PRIOR_BYTES = 32
 
 
-@dataclass(frozen=True)
-class Dictionaries:
+class Dictionaries(NamedTuple):
     """The content of the two dictionaries."""
 
     good: bytes
     bad: bytes
 
-    def savings(self, texts: pa.Array) -> pa.Array:
-        """The share of each text's bytes that the good dictionary saves over the bad one."""
-        good, bad = (
-            zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False).compress
-            for content in (self.good, self.bad)
-        )
-
-        def saving(text: bytes) -> float:
-            blocks = (text[at : at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES))
-            return sum(len(bad(block)) - len(good(block)) for block in blocks) / max(len(text), 1)
-
-        return pa.array(list(map(saving, texts.cast(pa.large_binary()).to_pylist())), pa.float64())
-
 
 @dataclass(frozen=True)
 class QualityClassifier(Classifier):
-    """The dictionaries, and the map from their difference to the likelihood of good text."""
+    """The dictionaries, the `typical` saving per byte, and the map from a saving to a score."""
 
     dictionaries: Dictionaries
+    typical: float
     calibration: IsotonicRegressionModel
 
     def _with_score(self, rows: DataFrame) -> DataFrame:
-        return self.calibration.transform(rows.withColumn("raw", _saving(self.dictionaries)))
+        measured = rows.withColumns({"saved": _bytes_saved([self.dictionaries], F.lit(0)), "size": F.octet_length("text")})
+        return self.calibration.transform(measured.withColumn("raw", _saving(self.typical)))
 
 
 def train_quality(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = MAX_LABELLED,
-    max_blocks: int = 4096,
-    dictionary_bytes: int = 112 * 1024,
+    max_blocks: int = 8192,
+    dictionary_bytes: int = 32 * 1024,
 ) -> Classifier:
     """Learn from at most `max_labelled` of the documents that `labels` (`doc_id`, `label`) covers.
 
-    Label 1 is good. Half of the sample calibrates, and each dictionary is built from at most
-    `max_blocks` blocks of the other half. Only the text enters a score, and an empty text scores like
-    one that both dictionaries suit equally. If all examples have one label, that is every score, and
-    without examples every score is 0.5.
+    Label 1 is good. Each dictionary is built from at most `max_blocks` blocks of its texts. Only the
+    text enters a score, and an empty text scores like one that both dictionaries suit equally. If all
+    examples have one label, that is every score, and without examples every score is 0.5.
     """
-    sample = labelled_sample(docs, labels, max_labelled)
+    sample = labelled_sample(docs, labels, max_labelled).withColumn("fold", F.pmod("family", F.lit(FOLDS)))
     bad, good = label_counts(sample)
     if not (bad and good):
         return ConstantClassifier(good / (bad + good) if bad + good else 0.5)
-    building = sample.where("pmod(family, 2) = 0")
-    building = building if all(label_counts(building)) else sample
-    dictionaries = Dictionaries(
-        good=_dictionary(building.where("label = 1"), max_blocks, dictionary_bytes),
-        bad=_dictionary(building.where("label = 0"), max_blocks, dictionary_bytes),
+    blocks = _training_blocks(sample, max_blocks)
+    *without_fold, final = (
+        Dictionaries(*(_dictionary(own, left_out, dictionary_bytes) for own in blocks)) for left_out in range(FOLDS + 1)
     )
-    unseen = sample.where("pmod(family, 2) = 1").withColumn("raw", _saving(dictionaries))
-    return QualityClassifier(dictionaries, fit_calibration(unseen, -1.0, 1.0))
+    saved = _bytes_saved(without_fold, F.col("fold"))
+    unseen = materialize(sample.select("label", saved.alias("saved"), F.octet_length("text").alias("size")))
+    typical = unseen.agg(F.median(F.try_divide("saved", "size"))).first()[0] or 0.0
+    return QualityClassifier(final, typical, fit_calibration(unseen.withColumn("raw", _saving(typical)), -1.0, 1.0))
+
+
+def _saving(typical: float) -> Column:
+    smoothed = (F.col("saved") + typical * PRIOR_BYTES) / (F.col("size") + PRIOR_BYTES)
+    return F.when(F.col("size") > 0, smoothed).otherwise(0.0)
+
 
+def _bytes_saved(versions: Sequence[Dictionaries], version: Column) -> Column:
+    """How much smaller the good dictionary of some version makes the `text` than the bad one does."""
 
-def _saving(dictionaries: Dictionaries) -> Column:
-    return slab_udf(dictionaries.savings, "double")("text")
+    def measure(texts: pa.Array, chosen: pa.Array) -> pa.Array:
+        compressors = [list(map(_compressor, dictionaries)) for dictionaries in versions]
+        saved = []
+        for text, number in zip(texts.cast(pa.large_binary()).to_pylist(), chosen.to_pylist(), strict=True):
+            good, bad = compressors[number]
+            blocks = (text[at : at + BLOCK_BYTES] for at in range(0, len(text), BLOCK_BYTES))
+            saved.append(sum(len(bad.compress(block)) - len(good.compress(block)) for block in blocks))
+        return pa.array(saved, pa.int64())
+
+    return slab_udf(measure, "long")("text", version)
+
+
+def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    return zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False)
 
 
-def _dictionary(examples: DataFrame, max_blocks: int, size: int) -> bytes:
-    """A dictionary trained on blocks from all over the texts, or the blocks as they are if they fit."""
-    chosen = (
-        examples.selectExpr("family", "CAST(text AS BINARY) AS bytes")
-        .selectExpr("*", f"explode(sequence(1, greatest(length(bytes), 1), {BLOCK_BYTES})) AS start")
-        .select(F.substring("bytes", F.col("start"), BLOCK_BYTES).alias("block"), F.xxhash64("family", "start").alias("rank"))
-        .orderBy("rank")
-        .take(max_blocks)
+def _training_blocks(sample: DataFrame, max_blocks: int) -> list[list[Row]]:
+    """Random blocks of the good texts' lines, and of the bad ones', each with its `fold`.
+
+    Lines that several texts share are left out. They would fill a dictionary, and say nothing of a label.
+    """
+    blocks = materialize(
+        sample.selectExpr("family", "fold", "label", "explode(split(text, '\\n')) AS line")
+        .withColumn("line", F.expr("binary(line || '\\n')"))
+        .selectExpr("*", f"explode(sequence(1, length(line), {BLOCK_BYTES})) AS start")
+        .groupBy(F.substring("line", F.col("start"), BLOCK_BYTES).alias("block"))
+        .agg(F.min("fold").alias("fold"), F.min("label").alias("label"), F.expr("min(family) = max(family) AS own"))
+        .where("own")
     )
-    blocks = [bytes(row.block) for row in chosen if row.block]
-    if sum(map(len, blocks)) <= size:
+    return [blocks.where(F.col("label") == label).orderBy(F.xxhash64("block")).take(max_blocks) for label in (1, 0)]
+
+
+def _dictionary(rows: list[Row], left_out: int, size: int) -> bytes:
+    """A dictionary trained on the blocks outside a fold, or those blocks as they are if they are too few."""
+    blocks = [bytes(row.block) for row in rows if row.fold != left_out]
+    available = sum(map(len, blocks))
+    if available < MIN_TRAINING_BLOCKS * BLOCK_BYTES:
         return b"".join(blocks)
-    return zstandard.train_dictionary(size, blocks, k=200, d=6, level=LEVEL).as_bytes()
+    return zstandard.train_dictionary(min(size, available // 2), blocks, k=50, d=6, level=LEVEL).as_bytes()

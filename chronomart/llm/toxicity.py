@@ -89,25 +89,25 @@ def _features(lexicon: Lexicon, version: Column) -> Column:
     return array_to_vector(slab_udf(describe, "array<double>")("text", version))
 
 
-def _distinct_terms(texts: pa.Array) -> pa.Array:
+def _terms_used(texts: pa.Array) -> pa.Array:
+    """The terms of each text's distinct words. A stem thus counts once for each of its forms in a text."""
     words = read_words(texts.to_pylist())
-    terms, rows = words.terms.T.reshape(-1), np.repeat(words.row, len(words.terms))
-    first = np.sort(np.unique(mix(terms, rows), return_index=True)[1])
-    first = first[terms[first] != NO_TERM]
-    offsets = offsets_of(np.bincount(rows[first], minlength=len(texts)))
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), terms[first].view(np.int64))
+    first = np.sort(np.unique(mix(words.terms[0], words.row), return_index=True)[1])
+    terms = words.terms[:, first].T
+    counts = np.bincount(words.row[first], (terms != NO_TERM).sum(axis=1), len(texts)).astype(np.int64)
+    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), terms[terms != NO_TERM].view(np.int64))
 
 
-def _evidence(toxic: Column, texts: Column, base_rate: float) -> Column:
-    """The log-likelihood ratio that a term's texts are toxic more often than texts in general."""
-    share = F.try_divide(toxic, texts)
+def _evidence(toxic: Column, uses: Column, base_rate: float) -> Column:
+    """The log-likelihood ratio that a term's uses are in toxic texts more often than chance would have."""
+    share = F.try_divide(toxic, uses)
     for_toxic = toxic * F.log(share / base_rate)
-    for_clean = F.coalesce((texts - toxic) * F.log((1 - share) / (1 - base_rate)), F.lit(0.0))
+    for_clean = F.coalesce((uses - toxic) * F.log((1 - share) / (1 - base_rate)), F.lit(0.0))
     return F.when(share >= max(MIN_TOXIC_SHARE, base_rate), for_toxic + for_clean).otherwise(0.0)
 
 
 def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
-    held = sample.select("fold", "label", F.explode(slab_udf(_distinct_terms, "array<long>")("text")).alias("term"))
+    held = sample.select("fold", "label", F.explode(slab_udf(_terms_used, "array<long>")("text")).alias("term"))
     counted = (F.col("fold") != left_out for left_out in range(FOLDS + 1))
     versions = [_evidence(F.count_if(row & (F.col("label") == 1)), F.count_if(row), base_rate) for row in counted]
     telling = (

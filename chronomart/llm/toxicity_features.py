@@ -9,7 +9,7 @@ from chronomart.llm.arrays import eight_bytes, expand, hash_ranges, leading_byte
 from chronomart.llm.texts import ALPHANUMERIC, LETTER, SYMBOL, UPPER, flat_characters
 
 # A word stands in the lexicon for itself and for its first few letters, which cover its inflections.
-STEM_LETTERS = (5, 7)
+STEM_LETTERS = (3, 5, 7)
 NO_TERM = np.uint64(0)
 # The evidence from which a learned term counts as a weak, a fair and a strong sign.
 TIERS = (4.0, 8.0, 16.0)
