@@ -22,8 +22,9 @@ from chronomart.operators.joins import broadcast_if_small, lookup
 from chronomart.session import union_all
 from chronomart.storage.scratch import materialize
 
-# ASCII letters and digits, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A word is a run of ASCII letters and digits and of anything beyond ASCII. The separators are listed one
+# by one, because Java tests such a list in one step and a set of ranges in several.
+WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 @dataclass(frozen=True)
