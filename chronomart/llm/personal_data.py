@@ -52,7 +52,11 @@ RULES = (
 )
 
 # Tagged spans of a kind that has a checkable form must also have that form.
-CHECKS = {"card_number": is_card_number, "spelled_email": lambda text: "dot" in text.lower()}
+CHECKS = {
+    "card_number": is_card_number,
+    "bank_account": lambda text: text[:2].isalpha() and text[2:4].isdigit(),
+    "spelled_email": lambda text: "dot" in text.lower(),
+}
 
 
 def personal_data_scanner(labelled: DataFrame) -> Scanner:

@@ -49,40 +49,41 @@ _OTHERS = {
     "number": numbered("#", "##", "###", "####", "#####", "##.##", "#,###", "#########", "##-##", "####-####"),
     "version": numbered("#.#", "#.##.#", "#", "#.#.####.###", "##.###.##.###", "###.###.###.###"),
     "code": one_of(drawn(string.ascii_uppercase + string.digits, 5, 20), drawn(string.hexdigits[:16], 7, 40)),
+    "then": one_of("", "", ".", ",", ";", ")", "\n", ", who", " and", " said", " or", " was", " to"),
     "Word": capitalised,
     "word": word,
 }
 
 _FRAMES = (
-    "my name is {name}.",
-    "My name is {name} and",
-    "Name: {name},",
-    "{title} {name} said",
-    "{title} {name:surname} {word}",
-    "Dear {title} {name:surname},",
+    "my name is {name}{then}",
+    "Name: {name}{then}",
+    "{title} {name}{then}",
+    "{word} {title} {name}{then}",
+    "{title} {name:surname}{then}",
+    "Dear {title} {name:surname}{then}",
     "Signed by {name} on {date}",
-    "Regards, {name}\n",
-    "Please contact {name} at {local_phone}",
-    "The patient {name}, born {birth_date},",
-    "lives at {address},",
-    "Address: {address}",
-    "{address}",
-    "was born on {birth_date}",
-    "Date of birth: {birth_date}",
-    "DOB {birth_date}",
-    "SSN: {national_id}",
-    "{national_id}",
-    "IBAN {bank_account}",
-    "to account {bank_account}.",
-    "card {card_number}",
-    "{number} {card_number}",
-    "{card_number} {version}",
-    "{local_phone}",
-    "{local_phone}.",
+    "Regards, {name}{then}",
+    "Please contact {name} at {local_phone}{then}",
+    "The patient {name}, born {birth_date}{then}",
+    "lives at {address}{then}",
+    "Address: {address}{then}",
+    "{address}{then}",
+    "was born on {birth_date}{then}",
+    "Date of birth: {birth_date}{then}",
+    "DOB {birth_date}{then}",
+    "SSN: {national_id}{then}",
+    "{national_id}{then}",
+    "IBAN {bank_account}{then}",
+    "{bank_account}{then}",
+    "card {card_number}{then}",
+    "{card_number}{then}",
+    "{version}{then} {card_number} {version}",
+    "{local_phone}{then}",
+    "{word} {local_phone}{then}",
     "+1 {local_phone} {card_number}",
-    "{phone_cue} {local_phone:loose_phone}",
-    "write to {spelled_email}",
-    "{spelled_email}",
+    "{phone_cue} {local_phone:loose_phone}{then}",
+    "write to {spelled_email}{then}",
+    "{spelled_email}{then}",
     # The remaining frames only look like personal data.
     "Published on {date}",
     "Updated {date} by the {Word} {Word} team",
@@ -100,7 +101,8 @@ _FRAMES = (
     "{word}={code}",
     "{word}.{number}@{word}.{word}.com",
     "{word}",
-    "{Word}",
+    "{Word} {Word}{then}",
+    "{number}{then}",
 )
 
 

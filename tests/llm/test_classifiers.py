@@ -21,17 +21,28 @@ def labels_of(spark, rows):
     return literal_rows(spark, rows, "doc_id long, label int")
 
 
-@pytest.mark.parametrize(("query", "labelling"), [(toxicity_scores, TOXICITY), (quality_scores, QUALITY)])
-def test_held_out_labels_are_predicted_and_never_learned(spark, data_root, tmp_path, query, labelling):
+for_both_queries = pytest.mark.parametrize(
+    ("query", "labelling"), [(toxicity_scores, TOXICITY), (quality_scores, QUALITY)]
+)
+
+
+@for_both_queries
+def test_nine_in_ten_held_out_labels_of_each_class_are_predicted(spark, data_root, query, labelling):
+    folder = data_root / "sf0.1"
+    scored = query(spark, str(folder)).join(spark.read.parquet(str(folder / "labels.parquet")), "doc_id").collect()
+    for row in scored:
+        assert row.held_out == (crc32(b"%d" % row.doc_id) % labelling.folds == labelling.held_out_fold)
+        assert 0 <= row.score <= 1 and row.predicted == (row.score >= labelling.threshold)
+    for label in (0, 1):
+        held_out = [row for row in scored if row.held_out and row[labelling.column] == label]
+        assert np.mean([row.predicted == label for row in held_out]) >= 0.9
+
+
+@for_both_queries
+def test_held_out_labels_change_no_score(spark, data_root, tmp_path, query, labelling):
     folder = data_root / "sf0.01"
     labels = spark.read.parquet(str(folder / "labels.parquet"))
     scored = {row.doc_id: row for row in query(spark, str(folder)).collect()}
-    assert all(row.held_out == (crc32(b"%d" % n) % labelling.folds == labelling.held_out_fold) for n, row in scored.items())
-    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= labelling.threshold) for row in scored.values())
-    for label in (0, 1):
-        held_out = [scored[row.doc_id] for row in labels.where(F.col(labelling.column) == label).collect()]
-        assert np.mean([row.predicted == label for row in held_out if row.held_out]) >= 0.85
-
     flipped = F.when(labelling.held_out(), 1 - F.col(labelling.column)).otherwise(F.col(labelling.column))
     labels.withColumn(labelling.column, flipped).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(folder / "documents.parquet")
