@@ -1,4 +1,4 @@
-"""Shuffling very many small fixed-size records as compressed parcels, one row for each bucket.
+"""Shuffling very many small fixed-size records as parcels, one row for each bucket.
 
 A Spark row for each record would cost several times the record itself, in bytes and in time.
 """
@@ -7,9 +7,12 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from chronomart.llm.arrays import equal_runs
+from chronomart.llm.arrays import equal_runs, offsets_of
+from chronomart.llm.texts import binaries, flat_bytes
 
-PARCELS = "bucket long, parcel binary"
+PARCELS = "bucket long, compressed boolean, parcel binary"
+# With very many buckets, parcels get too small to gain from being compressed one by one.
+MIN_COMPRESSED_BYTES = 512
 
 
 def wrap(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -17,14 +20,17 @@ def wrap(records: np.ndarray, hashes: np.ndarray, buckets: int) -> pa.RecordBatc
     bucket = (hashes % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     first, size = equal_runs(bucket[order])
-    compressor, records = zstandard.ZstdCompressor(level=1), records.take(order)
-    parcels = [compressor.compress(records[at : at + n].tobytes()) for at, n in zip(first, size, strict=True)]
-    return pa.record_batch(
-        {"bucket": bucket[order[first]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())}
-    )
+    parcels = binaries(records.take(order), offsets_of(size))
+    compressed = records.nbytes > MIN_COMPRESSED_BYTES * len(parcels)
+    if compressed:
+        parcels = pa.array(list(map(zstandard.ZstdCompressor(level=1).compress, parcels.to_pylist())))
+    columns = bucket[order[first]].astype(np.int64), np.full(len(parcels), compressed), parcels
+    return pa.record_batch(list(columns), ["bucket", "compressed", "parcel"])
 
 
 def unwrap(rows: pa.Table, layout: np.dtype) -> np.ndarray:
     """The records of some rows of `PARCELS`."""
-    decompressor = zstandard.ZstdDecompressor()
-    return np.frombuffer(b"".join(map(decompressor.decompress, rows["parcel"].to_pylist())), layout)
+    compressed = rows["compressed"].to_numpy()
+    plain, _ = flat_bytes(rows["parcel"].filter(~compressed).combine_chunks())
+    restored = map(zstandard.ZstdDecompressor().decompress, rows["parcel"].filter(compressed).to_pylist())
+    return np.frombuffer(b"".join([plain, *restored]), layout)

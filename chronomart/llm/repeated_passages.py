@@ -9,9 +9,9 @@ sorted on its own. Neighbouring windows mostly share their anchor and travel tog
    tie for `length` bytes are the occurrences of one string, which only its first document keeps.
 3. The spans go back to their documents and are cut out.
 
-Hashes only place and preselect; what is removed is decided on bytes. Before either shuffle, a slab of
-texts settles the repeats that it holds itself, so a passage that is in a third of all documents reaches
-its bucket from one document of each slab.
+Anchors only place and preselect; what is removed is decided on bytes. Nothing that many documents hold
+makes a bucket hot. Of equal texts only the first takes part, and before either shuffle a slab of texts
+settles the repeats that it holds itself, so a passage reaches its bucket from one document of each slab.
 """
 
 import math
@@ -38,19 +38,23 @@ from chronomart.llm.arrays import (
 )
 from chronomart.llm.parcels import PARCELS, unwrap, wrap
 from chronomart.llm.suffix_sort import sort_suffixes
-from chronomart.llm.texts import binaries, flat_bytes, ids_and_texts, slab_batches, total_bytes
+from chronomart.llm.texts import binaries, digest_of, flat_bytes, ids_and_texts, slab_batches
+from chronomart.operators.joins import lookup
+from chronomart.storage.scratch import materialize
 
 ANCHOR_BYTES = 24
 # Texts are hashed in pieces that stay in the processor's cache, and combined in much larger slabs.
 HASHING_BYTES = 64 * 1024
 COMBINING_BYTES = 4 * 1024 * 1024
+# A bucket's suffix array is built in this many parts, again by anchor, to need less memory.
+PARTS = 8
 
 _SIGHTING = np.dtype([("mark", "i4"), ("doc_id", "i8"), ("shared", "?")])
 _SPANS = "doc_id long, variant long, start int, end int"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: int = 2 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: int = 8 << 20) -> DataFrame:
     """Cut out each byte covered by `length` bytes that also occur in a document with a smaller id.
 
     Returns one row for each row of `docs`: `doc_id`, `n_bytes`, the maximal `removed` byte ranges
@@ -62,13 +66,21 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
     """
     if length < ANCHOR_BYTES:
         raise ValueError(f"passages must be at least {ANCHOR_BYTES} bytes long")
-    rows = ids_and_texts(docs)
+    rows, variant = ids_and_texts(docs), F.xxhash64("text")
+    whole_texts = materialize(
+        rows.where("doc_id IS NOT NULL").select(
+            "doc_id", variant.alias("variant"), F.octet_length("text").alias("end"), digest_of("text").alias("digest")
+        )
+    ).where(F.col("end") >= length)
+    copies = materialize(_later_copies(whole_texts))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(partitions, math.ceil(total_bytes(rows) / bucket_bytes))
-    variant = F.xxhash64("text")
+    buckets = max(partitions, math.ceil((whole_texts.agg(F.sum("end")).first()[0] or 0) / bucket_bytes))
 
+    # All joins with the texts are outer ones on the same side, so that they share one shuffle.
+    takes_part = F.col("doc_id").isNotNull() & ~F.array_contains("copied", variant).eqNullSafe(True)
     shared = (
-        rows.where("doc_id IS NOT NULL")
+        rows.join(copies.groupBy("doc_id").agg(F.collect_set("variant").alias("copied")), "doc_id", "left")
+        .select(F.zeroifnull("doc_id").alias("doc_id"), F.when(takes_part, F.col("text")).otherwise("").alias("text"))
         .mapInArrow(partial(_sight_anchors, length=length, buckets=buckets), PARCELS)
         .groupBy("bucket")
         .applyInArrow(_shared_marks, "doc_id long, mark int")
@@ -82,12 +94,20 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
         .mapInArrow(partial(_ship_segments, length=length, buckets=buckets), PARCELS)
         .groupBy("bucket")
         .applyInArrow(lambda parcels: _repeated_spans(parcels, length), _SPANS)
+        .unionByName(copies)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("variant", "start", "end")).alias("spans"))
     )
     return rows.join(spans, "doc_id", "left").withColumn("variant", variant).mapInArrow(_cut, _RESULT)
 
 
+def _later_copies(whole_texts: DataFrame) -> DataFrame:
+    """One span over each text that an earlier document has too."""
+    holders = whole_texts.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    copies = lookup(whole_texts, holders.where("first < last"), "digest", spread_by="doc_id", how="inner")
+    return copies.where("doc_id > first").selectExpr("doc_id", "variant", "0 AS start", "end").distinct()
+
+
 class _Segments(NamedTuple):
     """Runs of consecutive windows of one text that have the same anchor."""
 
@@ -111,10 +131,13 @@ def _most_windows(length: int) -> int:
 
 
 def _segment_layout(length: int) -> np.dtype:
-    """A segment on its way to a bucket. `variant` tells apart the texts of rows that share an id."""
+    """A segment on its way to a `part` of a bucket, or with part `PARTS` if it is settled as a repeat.
+
+    `variant` tells apart the texts of rows that share an id.
+    """
     place = [("doc_id", "i8"), ("variant", "i8"), ("start", "i4")]
     content = [("windows", "i4"), ("bytes", "u1", length + _most_windows(length) - 1)]
-    return np.dtype([*place, ("settled", "?"), ("content", content)])
+    return np.dtype([*place, ("part", "u1"), ("content", content)])
 
 
 def _window_anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -209,9 +232,10 @@ def _ship_segments(batches: Iterator[pa.RecordBatch], length: int, buckets: int)
         content = records["content"]
         content["windows"] = segments.windows
         content["bytes"] = following * np.tri(width, dtype=np.uint8)[segments.windows + length - 2]
-        _, records["settled"] = _held_by_several(content, doc_ids)
-        content["bytes"][records["settled"]] = 0
-        yield wrap(records, _routes(segments.anchor, doc_ids, records["settled"]), buckets)
+        _, settled = _held_by_several(content, doc_ids)
+        content["bytes"][settled] = 0
+        records["part"] = np.where(settled, PARTS, segments.mark % PARTS)
+        yield wrap(records, _routes(segments.anchor, doc_ids, settled), buckets)
 
 
 def _marked(segments: _Segments, marks: pa.ListArray) -> _Segments:
@@ -225,13 +249,13 @@ def _repeated_spans(parcels: pa.Table, length: int) -> pa.Table:
     """Build a bucket's suffix array, and return the part of each segment that repeats earlier text."""
     records = unwrap(parcels, _segment_layout(length))
     first, count = np.zeros(len(records), np.int32), records["content"]["windows"].copy()
-    unsettled = np.flatnonzero(~records["settled"])
-    doc_ids = records["doc_id"][unsettled]
-    repeats = _first_documents(records["content"][unsettled], doc_ids, length) < doc_ids[:, None]
-
-    # All windows of a segment overlap, so those that repeat cover a single span.
-    first[unsettled] = repeats.argmax(axis=1)
-    count[unsettled] = (repeats.shape[1] - repeats[:, ::-1].argmax(axis=1)) * repeats.any(axis=1)
+    for part in range(PARTS):
+        own = np.flatnonzero(records["part"] == part)
+        doc_ids = records["doc_id"][own]
+        repeats = _first_documents(records["content"][own], doc_ids, length) < doc_ids[:, None]
+        # All windows of a segment overlap, so those that repeat cover a single span.
+        first[own] = repeats.argmax(axis=1)
+        count[own] = (repeats.shape[1] - repeats[:, ::-1].argmax(axis=1)) * repeats.any(axis=1)
     spans = {
         "doc_id": records["doc_id"],
         "variant": records["variant"],

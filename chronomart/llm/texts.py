@@ -44,6 +44,11 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def digest_of(text: Column | str) -> Column:
+    """128 bits of a text's SHA-256, which stand for it when equal texts are collapsed."""
+    return F.unhex(F.left(F.sha2(text, 256), F.lit(32)))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just the `doc_id` and the never-null `text` of each row."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
