@@ -5,23 +5,27 @@ No step lists the pairs of a bucket:
 1. Equal texts are collapsed, and each distinct text is put in one bucket for each band.
 2. Buckets with the same leader, their least id, make a neighbourhood. It is verified in cells of
    bounded size that all hold the leader, and a cell returns only a spanning forest of its links.
-3. A neighbourhood that took several cells may hide links between them. Whatever is still outside its
+3. A neighbourhood that took several cells may hide links between them. A text with too many shingles
+   that no other has can't be in such a link, and is ruled out. Whatever else is still outside the
    largest class is compared with all the rest, tile by tile.
 
-A group of near copies thus costs in proportion to its size, and texts that share a band and are
-similar enough always end up in one class.
+A group of near copies, or of texts that share boilerplate, thus costs in proportion to its size, and
+texts that share a band and are similar enough always end up in one class.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.llm.arrays import least_linked
+from chronomart.llm.arrays import equal_runs, least_linked
 from chronomart.llm.dart_minhash import band_keys, similarities, word_shingles
-from chronomart.llm.texts import ids_and_texts, slab_udf, whole_text
+from chronomart.llm.parcels import PARCELS, unwrap, wrap
+from chronomart.llm.texts import digest_of, ids_and_texts, slab_batches, slab_udf, whole_text
 from chronomart.llm.tiles import TILE, deal_to_tiles
 from chronomart.operators.components import least_connected
 from chronomart.operators.joins import lookup
@@ -29,6 +33,11 @@ from chronomart.storage.scratch import materialize
 
 # A short text costs about as much to sign and compare as one of this size.
 LEAST_TEXT_BYTES = 4096
+# A task counts the shingles of as much text as this many cells hold.
+CELLS_PER_COUNT = 4
+
+# A shingle of a text, with its share of that text's weight unless another text is known to have it too.
+_HOLDING = np.dtype([("shingle", "u8"), ("doc_id", "i8"), ("share", "f8")])
 
 
 @dataclass(frozen=True)
@@ -69,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
     )
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct("*").alias("row"))
     kept = lookup(rows, keepers, "doc_id", spread_by="row.text").where(
-        F.col("doc_id").isNull() | (F.col("digest") == _digest(whole_text("row.text")))
+        F.col("doc_id").isNull() | (F.col("digest") == digest_of(whole_text("row.text")))
     )
     if keepers.where("rows > 1").isEmpty():
         return kept.select("row.*")
@@ -77,10 +86,6 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
     return kept.where("rows IS NULL OR rows = 1").unionByName(repeated).select("row.*")
 
 
-def _digest(text: Column | str) -> Column:
-    return F.unhex(F.left(F.sha2(text, 256), F.lit(32)))
-
-
 def _classified(docs: DataFrame, nearness: Nearness) -> DataFrame:
     rows = ids_and_texts(docs)
     signed = materialize(_signed(rows, nearness))
@@ -106,7 +111,7 @@ def _signed(rows: DataFrame, nearness: Nearness) -> DataFrame:
 
     return rows.select(
         "doc_id",
-        _digest("text").alias("digest"),
+        digest_of("text").alias("digest"),
         F.greatest(F.octet_length("text"), F.lit(LEAST_TEXT_BYTES)).alias("load"),
         slab_udf(keys, "array<long>", row_bytes=LEAST_TEXT_BYTES)("text").alias("keys"),
     )
@@ -117,7 +122,7 @@ def _roots(rows: DataFrame, distinct: DataFrame, nearness: Nearness) -> DataFram
     members = materialize(_neighbourhoods(distinct))
     involved = materialize(distinct.join(members, "doc_id", "left_semi").select("doc_id", "digest"))
     texts = lookup(rows, involved, "doc_id", spread_by="text", how="inner")
-    texts = materialize(texts.where(F.col("digest") == _digest("text")).select("doc_id", "text").distinct())
+    texts = materialize(texts.where(F.col("digest") == digest_of("text")).select("doc_id", "text").distinct())
 
     cells = members.groupBy("leader").agg(F.ceil(F.sum("load") / nearness.cell_bytes).alias("cells"))
     crowded = materialize(cells.where("cells > 1"))
@@ -129,6 +134,7 @@ def _roots(rows: DataFrame, distinct: DataFrame, nearness: Nearness) -> DataFram
         return roots
 
     crowds = lookup(members, crowded, "leader", spread_by="doc_id", how="inner")
+    crowds = crowds.join(_too_original(crowds, texts, nearness), "doc_id", "left_anti")
     hidden = _verified_links(_open_tiles(crowds, roots, nearness.cell_bytes), texts, nearness)
     return least_connected(roots.unionByName(hidden))
 
@@ -141,6 +147,43 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     return lookup(banded, shared, "key", spread_by="doc_id", how="inner").drop("key").distinct()
 
 
+def _too_original(crowds: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
+    """The members that share too little of their weight with all the others together to link with one."""
+    members = crowds.select("doc_id", "load").distinct()
+    buckets = math.ceil(members.agg(F.sum("load")).first()[0] / nearness.cell_bytes / CELLS_PER_COUNT)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slab_batches(batches, nearness.cell_bytes):
+            _, row, shingle, _ = word_shingles(slab["text"], nearness.shingle_words).unit_strips()
+            columns = shingle, slab["doc_id"].to_numpy()[row], 1 / np.bincount(row)[row]
+            holdings = _combined(np.rec.fromarrays(columns, _HOLDING).view(np.ndarray))
+            yield wrap(holdings, holdings["shingle"], buckets)
+
+    def own_shares(parcels: pa.Table) -> pa.Table:
+        holdings = _combined(unwrap(parcels, _HOLDING))
+        doc_ids, holder = np.unique(holdings["doc_id"], return_inverse=True)
+        return pa.table({"doc_id": doc_ids, "share": np.bincount(holder, holdings["share"])})
+
+    return (
+        texts.join(members, "doc_id", "left_semi")
+        .mapInArrow(send, PARCELS)
+        .groupBy("bucket")
+        .applyInArrow(own_shares, "doc_id long, share double")
+        .groupBy("doc_id")
+        .agg(F.sum("share").alias("share"))
+        .where(F.col("share") > 1 - nearness.threshold + 1e-9)
+    )
+
+
+def _combined(holdings: np.ndarray) -> np.ndarray:
+    """One holding for each shingle, which keeps its share only if it was the only one."""
+    order = np.argsort(holdings["shingle"])
+    first, holders = equal_runs(holdings["shingle"][order])
+    combined = holdings[order[first]]
+    combined["share"] *= holders == 1
+    return combined
+
+
 def _open_tiles(crowds: DataFrame, roots: DataFrame, block_bytes: int) -> DataFrame:
     """Tiles in which the members outside a neighbourhood's largest class meet all its members.
 

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from chronomart.llm import near_duplicates
 from chronomart.llm.dart_minhash import NO_DART, WeightedSets, signatures, similarities, word_shingles
 from chronomart.llm.near_duplicates import Nearness, drop_near_duplicates, near_duplicate_classes
 from tests.llm.support import documents, edited, least_reachable, prose
@@ -65,6 +66,18 @@ def test_classes_match_all_pairs_however_the_neighbourhoods_are_cut(spark, cell_
     assert all(row.kept == (row.doc_id == row.class_id) for row in found)
 
 
+def test_crowds_of_near_copies_and_of_shared_boilerplate_need_no_tiles(spark, monkeypatch):
+    original, boilerplate = prose(13, 300), prose(14, 70)
+    texts = [edited(original, seed, 1) for seed in range(200)]
+    texts += [f"{boilerplate} {prose(400 + seed, 20)}" for seed in range(200)]
+    tiled, deal = [], near_duplicates.deal_to_tiles
+    monkeypatch.setattr(near_duplicates, "deal_to_tiles", lambda *given: tiled.append(deal(*given)) or tiled[-1])
+
+    found = near_duplicate_classes(documents(spark, enumerate(texts)), Nearness(cell_bytes=80_000)).collect()
+    assert {row.doc_id: row.class_id for row in found} == {n: 0 if n < 200 else n for n in range(400)}
+    assert [rows.count() for rows in tiled] == [0]
+
+
 LONG = prose(20, 120_000)
 ODD = [(1, None), (2, ""), (3, " "), (None, LONG), (4, LONG), (5, edited(LONG, 1, 50)), (6, "hi"), (6, "hi"), (7, "HI")]
 
