@@ -1,7 +1,5 @@
-import csv
-import json
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -13,7 +11,7 @@ from chronomart.sources import schemas
 from chronomart.sources.csv_records import parse_records
 from chronomart.sources.landing import read_landed_lines
 from chronomart.sources.lookup_files import write_lookup
-from tests.support import Business, bag, by_key, march, stop_before_publishing
+from tests.support import Business, bag, by_key, march, read_in_python, stop_before_publishing
 
 COLUMNS = {"id": "BIGINT", "name": "STRING", "price": "DECIMAL(4,2)", "ok": "BOOLEAN", "day": "DATE"}
 
@@ -73,22 +71,6 @@ def test_files_load_whole_and_once_across_stops_and_reruns(spark, warehouse):
     assert bag(warehouse[name].read(), "order_line_id") == {(1,): 2, (2,): 1, (3,): 1}
 
 
-def read_in_python(text, columns):
-    """One record by Python's own CSV reader and types, or None if it is broken."""
-    kinds = {"BIGINT": int, "INT": int, "STRING": str, "BOOLEAN": lambda text: json.loads(text.lower())}
-    kinds |= {"DATE": date.fromisoformat, schemas.TIME: datetime.fromisoformat}
-    fields = next(csv.reader([text], skipinitialspace=True), [])
-    fields = [field if f'"{field.replace('"', '""')}"' in text else field.strip(" ") for field in fields]
-    try:
-        record = tuple(
-            None if field in ("", "NULL", "null") else kinds.get(kind, Decimal)(field)
-            for field, kind in zip(fields, columns.values(), strict=True)
-        )
-    except (ValueError, ArithmeticError):
-        return None
-    return None if record[0] is None or text.count('"') % 2 else record
-
-
 def test_the_landed_files_load_as_python_reads_them(spark, data_root):
     folder, files = str(data_root / "sf0.01"), defaultdict(list)
     for line in pq.read_table(f"{folder}/landing_csv.parquet").to_pylist():
