@@ -7,7 +7,8 @@ are ordered by how rare they are in the corpus, and only that necessary prefix i
 where the window would have to start; matches that leave it no room in the document are discarded, and
 the others are verified on the words themselves.
 
-Texts are scanned twice, and are shuffled only if the candidates are too many to broadcast.
+The search shuffles no text. One scan keeps the corpus shingles that pass a Bloom filter of the
+benchmark's, each with the few words around it, and all the rest works on those.
 """
 
 import math
@@ -17,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.llm.texts import ids_and_texts, whole_text
-from chronomart.operators.joins import broadcast_if_small, lookup
+from chronomart.llm.texts import computed_once, ids_and_texts, row_digest, whole_text
+from chronomart.operators.joins import balanced_join, broadcast_if_small, lookup
 from chronomart.session import union_all
 from chronomart.storage.scratch import materialize
 
@@ -29,11 +30,16 @@ WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).i
 
 @dataclass(frozen=True)
 class Overlap:
-    """What counts as benchmark text. At a containment of 1, a window must occur word for word."""
+    """What counts as benchmark text. At a containment of 1, a window must occur word for word.
+
+    The Bloom filter has at most `filter_slots` rows of 64 bits, which bounds its broadcast. The default
+    suits benchmarks of up to some 25 million words. A larger one gives the same result more slowly.
+    """
 
     window_words: int = 10
     shingle_words: int = 4
     containment: float = 1.0
+    filter_slots: int = 1 << 22
 
     def __post_init__(self):
         if not 0 < self.containment <= 1 or not 0 < self.shingle_words <= self.window_words:
@@ -50,41 +56,48 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     A null text has no words. Rows without an id and repeated rows are each judged by their own text.
     Repeated items count once, and an item without an id hits words but isn't listed.
     """
-    return _judged(ids_and_texts(docs), benchmark, overlap).select(
-        "row.doc_id",
-        F.regexp_count("row.text", F.lit(WORD)).cast("long").alias("n_words"),
-        F.size("hit_words").cast("long").alias("n_hit"),
-        "hit_words",
-        "item_ids",
+
+    def union_of(arrays: Column | str) -> Column:
+        return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
+
+    hits = (
+        _occurrences(docs, benchmark, overlap)
+        .groupBy("digest")
+        .agg(union_of(F.sequence("first", "last")).alias("hit_words"), union_of("item_ids").alias("item_ids"))
+    )
+    n_words = F.regexp_count("text", F.lit(WORD)).cast("long")
+    counted = ids_and_texts(docs).select("doc_id", n_words.alias("n_words"), row_digest().alias("digest"))
+    return counted.join(hits, "digest", "left").selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(coalesce(hit_words, array()))) AS n_hit",
+        "coalesce(hit_words, array()) AS hit_words",
+        "coalesce(item_ids, array()) AS item_ids",
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows, with all their columns, in which `find_contamination` hits no word."""
-    return _judged(docs, benchmark, overlap).where("size(hit_words) = 0").select("row.*")
+    contaminated = materialize(_occurrences(docs, benchmark, overlap).select("digest").distinct())
+    rows = docs.select(row_digest().alias("digest"), F.struct("*").alias("row"))
+    return rows.join(broadcast_if_small(contaminated), "digest", "left_anti").select("row.*")
 
 
-def _words(text: Column) -> Column:
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+def _words() -> Column:
+    lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
-def _shingle(size: int) -> Column:
-    """The hash of `size` of the `words` from `position` on."""
-    return F.xxhash64(*(F.get("words", F.col("position") + place) for place in range(size)))
-
-
 def _shingles(rows: DataFrame, size: int) -> DataFrame:
     """Each row with `words` once for each of its shingles, with that `shingle` and its `position`."""
-    # A filter on the number of words would be pushed down, and have each text split twice.
-    positions = F.posexplode_outer(F.array_repeat(F.lit(True), F.size("words") - size + 1))
-    spread = rows.select("*", positions.alias("position", "exists")).where("exists")
-    return spread.drop("exists").withColumn("shingle", _shingle(size))
+    positions = F.posexplode(F.array_repeat(F.lit(True), F.size("words") - size + 1))
+    shingle = F.xxhash64(*(F.get("words", F.col("position") + place) for place in range(size)))
+    return rows.select("*", positions.alias("position", "shingle")).withColumn("shingle", shingle)
 
 
 def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The distinct windows: `words`, `item_ids`, shingle `size`, and how many shingles are `spare`."""
-    items = benchmark.select("item_id", _words(whole_text()).alias("item")).where("size(item) > 0")
+    items = benchmark.select("item_id", _words().alias("item")).where("size(item) > 0")
     starts = F.sequence(F.lit(1), F.greatest(F.size("item") - overlap.window_words + 1, F.lit(1)))
     size = F.least(F.size("words"), F.lit(overlap.shingle_words))
     spare = [n - math.ceil(round(n * overlap.containment, 9)) for n in range(1, overlap.window_words + 1)]
@@ -96,32 +109,53 @@ def _windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
-def _candidates(rows: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
-    """For each `row_key`, the windows that may occur there, each with its possible `starts`."""
+def _occurrences(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+    """Each occurrence of a window: the row's `digest`, the `first` and `last` word, and `item_ids`."""
+    windows = materialize(_windows(benchmark, overlap))
     sizes = [row.size for row in windows.select("size").distinct().collect()] or [overlap.shingle_words]
     members = union_all(_shingles(windows.where(F.col("size") == size), size) for size in sizes)
-    wanted = materialize(members.select("shingle").distinct())
-
-    worded = rows.select("row_key", _words(F.col("text")).alias("words"))
-    corpus = union_all(_shingles(worded, size) for size in sizes)
-    corpus = corpus.select("row_key", "position", "shingle", F.size("words").alias("n_words"))
-    seen = materialize(corpus.join(broadcast_if_small(wanted), "shingle", "left_semi"))
-
-    frequencies = materialize(seen.groupBy("shingle").agg(F.count("*").alias("frequency")))
-    prefixes = materialize(_prefixes(lookup(members, frequencies, "shingle", spread_by="words")))
+    seen = materialize(_possible_shingles(docs, members, sizes, overlap))
+    frequencies = seen.groupBy("shingle").agg(F.count("*").alias("frequency"))
+    prefixes = _prefixes(lookup(members, frequencies, "shingle", spread_by="words"))
+    lacking = """filter(
+        sequence(1, size(words) - size + 1),
+        at -> slice(context, first - context_start + at, size) <> slice(words, at, size)
+    )"""
     return (
-        lookup(seen, prefixes, "shingle", spread_by="row_key", how="inner")
-        .withColumn("start", F.col("position") - F.col("offset"))
-        .where("size(words) <= n_words AND start BETWEEN 0 AND n_words - size(words)")
-        .groupBy("row_key", *windows.columns)
-        .agg(F.collect_set("start").alias("starts"))
-        .groupBy("row_key")
-        .agg(F.collect_list(F.struct(*windows.columns, "starts")).alias("candidates"))
+        balanced_join(seen, prefixes, "shingle", spread_by="digest, position", how="inner")
+        .selectExpr("*", "position - offset AS first", "position - offset + size(words) - 1 AS last")
+        .where(
+            f"if(size(words) <= n_words AND first >= 0 AND last < n_words, size({lacking}) <= spare, false)"
+        )
+        .select("digest", "first", "last", "item_ids")
     )
 
 
+def _possible_shingles(docs: DataFrame, members: DataFrame, sizes: list[int], overlap: Overlap) -> DataFrame:
+    """The corpus shingles that a window may have, each with the `context` that such a window could cover."""
+    slot = F.pmod("shingle", F.lit(overlap.filter_slots))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(shingle, {at}) & 63))" for at in (40, 48, 56)))
+    bloom = members.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("bits"))
+    passes = (slot == F.col("slot")) & (bits.bitwiseAND(F.col("bits")) == bits)
+
+    worded = docs.select(computed_once(digest=row_digest(), words=_words()))
+
+    def of_size(size: int) -> DataFrame:
+        reach = overlap.window_words - size
+        return (
+            _shingles(worded, size)
+            .join(F.broadcast(bloom), passes, "left_semi")
+            .withColumn("context_start", F.greatest(F.col("position") - reach, F.lit(0)))
+            .withColumn("context", F.slice("words", F.col("context_start") + 1, reach + overlap.window_words))
+            .withColumn("n_words", F.size("words"))
+            .drop("words")
+        )
+
+    return union_all(map(of_size, sizes))
+
+
 def _prefixes(members: DataFrame) -> DataFrame:
-    """Each window with the rarest shingles of which any occurrence must have one, if the corpus has them."""
+    """Each window with its rarest shingles, of which any occurrence has one, if the corpus has them."""
     ranked = F.struct(F.coalesce("frequency", F.lit(0)).alias("frequency"), "shingle", "position")
     return (
         members.groupBy("words", "item_ids", "size", "spare")
@@ -131,48 +165,3 @@ def _prefixes(members: DataFrame) -> DataFrame:
         .drop("by_rarity", "frequency")
         .withColumnRenamed("position", "offset")
     )
-
-
-_OCCURRENCES = """
-    filter(
-        transform(candidates, c -> struct(
-            c.item_ids AS item_ids,
-            size(c.words) AS length,
-            filter(c.starts, start -> c.spare >= size(filter(
-                sequence(1, size(c.words) - c.size + 1),
-                at -> slice(words, start + at, c.size) <> slice(c.words, at, c.size)
-            ))) AS starts
-        )),
-        found -> size(found.starts) > 0
-    )
-"""
-_HIT_WORDS = """
-    flatten(transform(occurrences, found -> array_distinct(flatten(
-        transform(found.starts, start -> sequence(start, start + found.length - 1))
-    ))))
-"""
-
-
-def _judged(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each `row` as a struct, with its `hit_words` and `item_ids`.
-
-    The key only leads candidates to a row. They are verified on its own text, so keys may collide.
-    """
-    rows = docs.select(
-        F.xxhash64("doc_id", whole_text()).alias("row_key"),
-        whole_text().alias("text"),
-        F.struct("*").alias("row"),
-    )
-    candidates = materialize(_candidates(rows, materialize(_windows(benchmark, overlap)), overlap))
-    # Exploding a single item evaluates it once, where the optimizer would copy it into each lambda.
-    words = F.explode(F.array(F.when(F.col("candidates").isNotNull(), _words(whole_text("row.text")))))
-    return (
-        lookup(rows.drop("text"), candidates, "row_key", spread_by="row.doc_id")
-        .withColumn("words", words)
-        .select("row", F.explode(F.array(F.expr(_OCCURRENCES))).alias("occurrences"))
-        .selectExpr(
-            "row",
-            f"coalesce(sort_array(array_distinct({_HIT_WORDS})), array()) AS hit_words",
-            "coalesce(sort_array(array_distinct(flatten(occurrences.item_ids))), array()) AS item_ids",
-        )
-    )

@@ -49,6 +49,16 @@ def digest_of(text: Column | str) -> Column:
     return F.unhex(F.left(F.sha2(text, 256), F.lit(32)))
 
 
+def row_digest() -> Column:
+    """A digest of `doc_id` and `text`, which leads results back to rows whose ids are null or repeated."""
+    return digest_of(F.concat_ws(":", F.zeroifnull(F.col("doc_id").cast("long")), whole_text()))
+
+
+def computed_once(**values: Column) -> Column:
+    """Named values as a generator of one row, where Spark could repeat them in later filters and loops."""
+    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just the `doc_id` and the never-null `text` of each row."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))

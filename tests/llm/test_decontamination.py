@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from random import Random
 
+import pytest
+
 from chronomart.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from chronomart.session import literal_rows
 from tests.llm.support import documents, edited, plan_of, prose
@@ -39,7 +41,8 @@ def contamination(spark, rows, items, overlap=Overlap()) -> Counter:
     return Counter((*row[:3], tuple(row.hit_words), tuple(row.item_ids)) for row in found)
 
 
-def test_hits_match_a_scan_on_a_tiny_vocabulary(spark, at_both_sizes):
+@pytest.mark.parametrize("slots", [Overlap.filter_slots, 1])
+def test_hits_match_a_scan_on_a_tiny_vocabulary(spark, at_both_sizes, slots):
     chance = Random(1)
 
     def text(count: int) -> str:
@@ -47,14 +50,27 @@ def test_hits_match_a_scan_on_a_tiny_vocabulary(spark, at_both_sizes):
 
     items = [(n, text(chance.choice([3, 6, 9, 10, 11, 25]))) for n in range(15)]
     rows = [(n, text(chance.randint(0, 80))) for n in range(80)]
-    assert contamination(spark, rows, items) == by_scanning(rows, items)
+    assert contamination(spark, rows, items, Overlap(filter_slots=slots)) == by_scanning(rows, items)
 
 
 def test_odd_rows_have_their_stated_results(spark):
     item, long = prose(1, 30), prose(2, 50_000)
-    items = [(1, item), (1, item), (10, item), (2, None), (3, "?!"), (None, "Nameless one"), (4, "Éclair"), (5, "z " * 12)]
-    rows = [(1, None), (2, ""), (None, item), (3, item), (3, item), (3, "clean"), (4, f"{long} {item} {long}")]
-    rows += [(5, "NAMELESS, one"), (6, "éclair"), (7, "ÉCLAIR"), (8, " ".join(item.split()[:9])), (9, "z " * 3000)]
+    items = [
+        (1, item),
+        (1, item),
+        (10, item),
+        (2, None),
+        (3, "?!"),
+        (None, "Nameless one"),
+        (4, "Éclair"),
+        (5, "z " * 12),
+    ]
+    rows = [
+        (1, None), (2, ""), (None, item), (3, item), (3, item), (3, "clean"), (4, f"{long} {item} {long}")
+    ]
+    rows += [
+        (5, "NAMELESS, one"), (6, "éclair"), (7, "ÉCLAIR"), (8, " ".join(item.split()[:9])), (9, "z " * 3000)
+    ]
     rows += [(10, " ".join(reversed(item.split())))]
     assert contamination(spark, rows, items) == by_scanning(rows, items)
 
@@ -66,7 +82,9 @@ def test_empty_tables_hold_no_contamination(spark):
 
 def test_a_lower_containment_lengthens_the_prefix_and_tolerates_a_changed_word(spark):
     item = prose(5, 10)
-    rows = [(n, edited(item, n, 1)) for n in range(20)] + [(20, " ".join(item.split()[:5]) + " " + prose(6, 5))]
+    rows = [(n, edited(item, n, 1)) for n in range(20)] + [
+        (20, " ".join(item.split()[:5]) + " " + prose(6, 5))
+    ]
     found = contamination(spark, rows, [(1, item)], Overlap(shingle_words=2, containment=0.7))
     assert {doc_id for doc_id, _, n_hit, _, _ in found if n_hit} == set(range(20))
 
