@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.llm.licence_templates import template_table
-from chronomart.llm.texts import ids_and_texts, whole_text
+from chronomart.llm.texts import computed_once, ids_and_texts, row_digest, whole_text
 from chronomart.operators.joins import broadcast_if_small
 
 SIZE_CLASS_RATIO = 1.25
 
 # A dated copyright statement differs from one copy of a licence to the next, and is left out.
-_HOLDER = r"(?:copyright|\(c\)|©)(?: ?(?:\(c\)|©))? ?\[?(?:\d{4}|yyyy|year)[^\n]*?(?=all rights reserved|$|\n)"
+_HOLDER = r"(?:(?:copyright|\(c\)|©) ?){1,2}\[?(?:\d{4}|yyyy|year)[^\n]*?(?=all rights reserved|\. |$|\n)"
 _WORD = r"[\p{L}\p{N}]+"
 # Spellings that don't change which licence is meant.
 _EQUIVALENTS = {"licenc": "licens", "https:": "http:", " & ": " and ", "non-commercial": "noncommercial"}
@@ -38,7 +38,7 @@ def scan_licences(docs: DataFrame, templates: DataFrame | None = None, threshold
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be in (0, 1]")
     templates = template_table(docs.sparkSession) if templates is None else templates
-    rows = ids_and_texts(docs).withColumn("digest", F.unhex(F.md5(F.concat_ws(":", "doc_id", "text"))))
+    rows = ids_and_texts(docs).withColumn("digest", row_digest())
     common = F.size(F.array_intersect("bigrams", "expected"))
     closeness = F.struct(-F.col("dice"), -F.size("expected"), "licence", "dice")
     found = (
@@ -57,11 +57,6 @@ def scan_licences(docs: DataFrame, templates: DataFrame | None = None, threshold
     )
 
 
-def _once(value: Column) -> Column:
-    """A value that is computed once for its row, where the optimizer would copy it into filters."""
-    return F.explode(F.array(value))
-
-
 def _normalised(text: Column) -> Column:
     text = F.lower(text)
     for variant, standard in _EQUIVALENTS.items():
@@ -72,9 +67,10 @@ def _normalised(text: Column) -> Column:
 
 def _with_bigrams(passages: DataFrame) -> DataFrame:
     """Replace a normalised `passage` by the distinct hashes of its word `bigrams`."""
-    worded = passages.withColumn("words", _once(F.regexp_extract_all("passage", F.lit(_WORD), 0)))
-    bigrams = "array_distinct(transform(sequence(1, size(words) - 1), at -> xxhash64(words[at - 1], words[at])))"
-    return worded.where("size(words) > 1").withColumn("bigrams", _once(F.expr(bigrams))).drop("passage", "words")
+    worded = passages.select("*", computed_once(words=F.regexp_extract_all("passage", F.lit(_WORD), 0)))
+    pairs = F.expr("transform(sequence(1, size(words) - 1), at -> xxhash64(words[at - 1], words[at]))")
+    paired = worded.where("size(words) > 1").select("*", computed_once(bigrams=F.array_distinct(pairs)))
+    return paired.drop("passage", "words")
 
 
 def _size_class(size: Column) -> Column:
@@ -84,14 +80,14 @@ def _size_class(size: Column) -> Column:
 def _passages(rows: DataFrame) -> DataFrame:
     """The numbered lines, paragraphs and whole text of each row, as `bigrams` with their `size_class`."""
     parts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", _BLANK_LINE), F.array("text")))
-    normalised = rows.select("digest", _once(_normalised(F.col("text"))).alias("text"))
+    normalised = rows.select(computed_once(digest=F.col("digest"), text=_normalised(F.col("text"))))
     passages = _with_bigrams(normalised.select("digest", F.posexplode(parts).alias("number", "passage")))
     return passages.withColumn("size_class", _size_class(F.size("bigrams")))
 
 
 def _by_size_class(templates: DataFrame, threshold: float) -> DataFrame:
     """Each template's `expected` bigrams, in all classes from the `least` to the `most` that can match."""
-    named = templates.where("licence IS NOT NULL").select("licence", _normalised(whole_text()).alias("passage"))
+    named = templates.select("licence", _normalised(whole_text()).alias("passage")).dropna()
     factor = (2 - threshold) / threshold
     bounded = _with_bigrams(named).select(
         "licence",
