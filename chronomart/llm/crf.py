@@ -4,6 +4,7 @@ Tokens lie end to end. Each has one feature number for every row of a `features`
 is a run of tokens for which `inside` is true. Sequences come from state 0 and return to it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,7 @@ import numpy as np
 from chronomart.llm.arrays import true_runs
 
 FORBIDDEN = -1e4
+TOKENS_AT_ONCE = 8192
 
 
 @dataclass(frozen=True)
@@ -27,23 +29,34 @@ class LinearChain:
             scores += self.weights.take(row, axis=0)
         return scores
 
-    def decode(self, features: np.ndarray, inside: np.ndarray) -> np.ndarray:
-        """The state of each token on the best path of its sequence."""
+    def decode(self, features_of: Callable[[np.ndarray], np.ndarray], inside: np.ndarray) -> np.ndarray:
+        """The state of each token on the best path of its sequence.
+
+        `features_of` gives the features of some tokens, so that those of a long text never exist at once.
+        """
+        parts = np.array_split(np.arange(len(inside)), 1 + len(inside) // TOKENS_AT_ONCE)
+        gain = np.concatenate([self._most_gain(features_of(part)) for part in parts])
+        undecided = inside & self._may_leave_zero(gain)
+        # The token after each stretch stays too, and keeps it apart from the next.
+        tokens, states = np.flatnonzero(undecided | np.roll(undecided, 1)), np.zeros(len(inside), np.int64)
+        states[tokens] = viterbi(self.emissions(features_of(tokens)), self.transitions, undecided[tokens])
+        return states
+
+    def _most_gain(self, features: np.ndarray) -> np.ndarray:
+        """The most that each token can add to a path by being in another state than 0."""
         emissions = self.emissions(features)
-        return viterbi(emissions, self.transitions, inside & self._may_leave_zero(emissions))
+        entered = np.ascontiguousarray((emissions + self.transitions.max(axis=0)).T[1:])
+        return entered.max(axis=0, initial=FORBIDDEN) - emissions[:, 0] - self.transitions[0, 0]
 
-    def _may_leave_zero(self, emissions: np.ndarray) -> np.ndarray:
+    def _may_leave_zero(self, gain: np.ndarray) -> np.ndarray:
         """Rule out tokens that are provably in state 0, which cuts long lines into short sequences.
 
-        A best path leaves state 0 only for a stretch that gains by it. Bounding the gain of each token
-        from above makes that a question about the best sum of a stretch around the token.
+        A best path leaves state 0 only for a stretch that gains by it. With the gain of each token bounded
+        from above, that is a question about the best sum of a stretch around the token.
         """
-        staying = self.transitions[0, 0]
-        entered = (emissions + self.transitions.max(axis=0)).T
-        gain = np.maximum.reduce(list(entered[1:]), initial=FORBIDDEN) - emissions[:, 0] - staying
         summed = np.concatenate([[0], np.cumsum(gain, dtype=np.float64)])
         best = np.maximum.accumulate(summed[:0:-1])[::-1] - np.minimum.accumulate(summed[:-1])
-        return best + self.transitions[1:, 0].max(initial=FORBIDDEN) - staying > -0.01
+        return best + self.transitions[1:, 0].max(initial=FORBIDDEN) - self.transitions[0, 0] > -0.01
 
 
 def _steps(starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
@@ -59,7 +72,9 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, inside: np.ndarray)
     steps = _steps(*true_runs(inside))
     scores = []
     for tokens in steps:
-        arriving = (scores[-1][: len(tokens), :, None] + transitions).max(axis=1) if scores else transitions[0]
+        arriving = transitions[0]
+        if scores:
+            arriving = (scores[-1][: len(tokens), :, None] + transitions).max(axis=1)
         scores.append(arriving + emissions[tokens])
     states = np.zeros(len(emissions) + 1, np.int64)
     for tokens, score in zip(reversed(steps), reversed(scores), strict=True):
@@ -67,7 +82,9 @@ def viterbi(emissions: np.ndarray, transitions: np.ndarray, inside: np.ndarray)
     return states[:-1]
 
 
-def expectations(emissions: np.ndarray, transitions: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def expectations(
+    emissions: np.ndarray, transitions: np.ndarray, inside: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each token's state probabilities and each transition's expected count, by forward-backward."""
     likelihood = np.exp((emissions - emissions.max(axis=1, keepdims=True)).astype(np.float64))
     moves, steps = np.exp(transitions.astype(np.float64)), _steps(*true_runs(inside))
@@ -80,12 +97,17 @@ def expectations(emissions: np.ndarray, transitions: np.ndarray, inside: np.ndar
     for tokens in reversed(steps):
         backward[tokens] = _normalised(backward[tokens + 1] @ moves.T * likelihood[tokens])
 
-    arrivals = np.flatnonzero(np.append(inside, False) | np.insert(inside, 0, False))
+    arrivals = _arrivals(inside)
     before, after = forward[arrivals - 1], backward[arrivals]
     total = (before @ moves * after).sum(axis=1, keepdims=True)
     return _normalised(forward[:-1] * (backward[1:] @ moves.T)), (before / total).T @ after * moves
 
 
+def _arrivals(inside: np.ndarray) -> np.ndarray:
+    """Where a transition ends: at each token of a sequence, and just after its last."""
+    return np.flatnonzero(np.append(inside, False) | np.insert(inside, 0, False))
+
+
 def _normalised(rows: np.ndarray) -> np.ndarray:
     return rows / rows.sum(axis=1, keepdims=True)
 
@@ -105,19 +127,20 @@ def fit(
     `margin` (Gimpel and Smith, 2010). Without one, a span could be free to run on over plain words.
     """
     model = LinearChain(np.zeros((feature_count, len(allowed))), np.where(allowed, 0.0, FORBIDDEN))
-    squares = [np.ones_like(model.weights), np.ones_like(model.transitions)]
+    parameters = model.weights, model.transitions
+    squares = list(map(np.ones_like, parameters))
     for features, inside, states in batches * epochs:
         is_right = states[:, None] == np.arange(len(allowed))
         error, moves = expectations(model.emissions(features) - margin * is_right, model.transitions, inside)
         error -= is_right
-        arrivals = np.flatnonzero(np.append(inside, False) | np.insert(inside, 0, False))
+        arrivals = _arrivals(inside)
         path = np.append(states, 0)
         np.subtract.at(moves, (path[arrivals - 1], path[arrivals]), 1)
         used, error = features[:, inside].reshape(-1), np.tile(error[inside].T, len(features))
         by_feature = np.column_stack([np.bincount(used, column, feature_count) for column in error])
 
         gradients = by_feature + penalty * model.weights, (moves + penalty * model.transitions) * allowed
-        for values, gradient, square in zip((model.weights, model.transitions), gradients, squares, strict=True):
+        for values, gradient, square in zip(parameters, gradients, squares, strict=True):
             square += gradient**2
             values -= rate * gradient / np.sqrt(square)
     return LinearChain(model.weights.astype(np.float32), model.transitions.astype(np.float32))

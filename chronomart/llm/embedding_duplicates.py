@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import least_linked, offsets_of, positions_in
+from chronomart.llm.texts import digest_of
 from chronomart.llm.tiles import TILE, deal_to_tiles
 from chronomart.operators.components import least_connected
 from chronomart.operators.joins import lookup
@@ -32,10 +33,13 @@ ROWS_AT_ONCE = 512
 
 # For each vector length, the number of its first cell and its pivots.
 Pivots = dict[int, tuple[int, np.ndarray]]
+# The cell of all vectors whose length is too rare to have a pivot.
 NO_PIVOT = -1
 
-_USABLE = """forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))
-             AND exists(embedding, x -> x <> 0)"""
+_USABLE = """vec_id IS NOT NULL
+    AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))
+    AND exists(embedding, x -> x <> 0)"""
+_FOUND = "digest binary, node long, links long, root long"
 
 
 def link_similar_vectors(
@@ -57,20 +61,24 @@ def link_similar_vectors(
     the first of their kind under one id share a component. A row without an id has no links and no
     component, and is kept.
     """
-    rows = vectors.selectExpr(
-        "CAST(vec_id AS LONG) AS vec_id",
+    rows = vectors.select(
+        F.col("vec_id").cast("long").alias("vec_id"),
         "embedding",
-        f"if(vec_id IS NOT NULL AND {_USABLE}, unhex(left(sha2(string(embedding), 256), 32)), NULL) AS digest",
+        F.when(F.expr(_USABLE), digest_of(F.col("embedding").cast("string"))).alias("digest"),
     )
     distinct = materialize(
         rows.groupBy("digest")
-        .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+        .agg(
+            F.min("vec_id").alias("node"),
+            F.count("*").alias("copies"),
+            F.first("embedding").alias("embedding"),
+        )
     ).where("digest IS NOT NULL")
     pivots = _choose_pivots(distinct, min(max_pivots, math.ceil(distinct.count() / cell_rows)), threshold)
     found = materialize(
         deal_to_tiles(_cell_members(distinct, pivots, threshold), "cell", "digest", block_rows)
         .groupBy("cell", *TILE)
-        .applyInArrow(lambda tile: _join_tile(tile, threshold), "digest binary, node long, links long, root long")
+        .applyInArrow(lambda tile: _join_tile(tile, threshold), _FOUND)
     )
     links = found.groupBy("digest").agg(F.sum("links").alias("links"))
     roots = least_connected(found.select("node", "root").distinct())
@@ -110,7 +118,8 @@ def _choose_pivots(distinct: DataFrame, count: int, threshold: float) -> Pivots:
         units, apart = _unit_rows(pa.array(vectors)), np.ones(len(vectors), bool)
         for place in range(len(units)):
             if apart[place]:
-                apart[place + 1 :] &= _distances(units[place + 1 :] @ units[place]) > _radius(threshold) + 0.01
+                distances = _distances(units[place + 1 :] @ units[place])
+                apart[place + 1 :] &= distances > _radius(threshold) + SLACK
         pivots[length] = (cells, units[apart])
         cells += int(apart.sum())
     return pivots
@@ -176,7 +185,9 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
 
     links, leader = np.zeros(len(tile), np.int64), np.arange(len(tile))
     for length in np.unique(lengths):
-        residents, others = (np.flatnonzero((column["block"] == n) & (lengths == length)) for n in (low, high))
+        residents, others = (
+            np.flatnonzero((column["block"] == n) & (lengths == length)) for n in (low, high)
+        )
         for left, right in _close_pairs(vectors, residents, others, threshold):
             counted = ~ceded[left, home_column[right]] & ((left < right) | (low != high))
             left, right = left[counted], right[counted]
@@ -184,7 +195,8 @@ def _join_tile(tile: pa.Table, threshold: float) -> pa.Table:
             np.add.at(links, right, column["copies"][left])
             leader = least_linked(leader, left, right)
     root = least_linked(column["node"], np.arange(len(tile)), leader)
-    return pa.table({"digest": tile["digest"], "node": tile["node"], "links": links, "root": root}).filter(links > 0)
+    found = pa.table({"digest": tile["digest"], "node": tile["node"], "links": links, "root": root})
+    return found.filter(links > 0)
 
 
 def _ceded(visits: pa.ListArray, home: np.ndarray, cell: int) -> tuple[np.ndarray, np.ndarray]:

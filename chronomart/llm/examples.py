@@ -15,7 +15,9 @@ LABELLED = "text string, spans array<struct<kind: string, start: long, end: long
 
 _FUNCTION_WORDS = """a an and are as at be by for from he i in is it not of on or she that the this to was we
     with you das den der die ein mit und von zu de du en et la le les que un el los no por se y""".split()
-_SYLLABLES = [start + vowel + end for start in "bdfgklmnprstv" for vowel in "aeiouéö" for end in ("", "n", "r")]
+_SYLLABLES = [
+    start + vowel + end for start in "bdfgklmnprstv" for vowel in "aeiouéö" for end in ("", "n", "r")
+]
 
 
 def one_of(*choices: str | Maker) -> Maker:
@@ -40,7 +42,9 @@ def drawn(alphabet: str, shortest: int, longest: int | None = None) -> Maker:
 
 def numbered(*masks: str) -> Maker:
     """One of some masks, with a random digit for each #."""
-    return lambda chance: "".join(chance.choice(string.digits) if c == "#" else c for c in chance.choice(masks))
+    return lambda chance: "".join(
+        chance.choice(string.digits) if c == "#" else c for c in chance.choice(masks)
+    )
 
 
 def word(chance: Random) -> str:

@@ -57,10 +57,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     keeps near copies on one side.
     """
     rows = ids_and_texts(docs)
-    known = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
+    valid = labels.where("label IN (0, 1)")
+    known = valid.groupBy("doc_id").agg(F.max("label").cast("double").alias("label"))
     present = known.join(rows.select("doc_id").distinct(), "doc_id")
     chosen = present.orderBy(F.xxhash64("doc_id")).limit(max_rows)
-    sample = rows.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    texts = rows.join(F.broadcast(chosen), "doc_id")
+    sample = texts.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
     family = slab_udf(_families, "long")("text").alias("family")
     return materialize(sample.select("*", family).groupBy("family", "label").agg(F.max("text").alias("text")))
 

@@ -117,7 +117,12 @@ _TEXTS = {
 TEMPLATES = (
     *((licence, text) for licence, texts in _TEXTS.items() for text in texts),
     *((licence, f"SPDX-License-Identifier: {licence}") for licence in _NAMES),
-    *((licence, notice.format(name)) for licence in _NAMES for name in _NAMES[licence] for notice in _NOTICES),
+    *(
+        (licence, notice.format(name))
+        for licence in _NAMES
+        for name in _NAMES[licence]
+        for notice in _NOTICES
+    ),
 )
 
 

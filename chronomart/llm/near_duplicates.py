@@ -62,7 +62,8 @@ def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) ->
     and a class is all that links connect. `class_id` is its least id, and `kept` marks that id.
 
     Equal texts always share a class, however short, and null is the empty text. Repeated rows each
-    get the same result. A row without an id takes no part: it has no class and is kept.
+    get the same result, and different texts that first occur under one id share a class. A row without
+    an id takes no part: it has no class and is kept.
     """
     return _classified(docs, nearness).drop("digest")
 

@@ -18,7 +18,9 @@ from chronomart.llm.examples import (
     word,
 )
 
-_MONTH = one_of(*"January February March April May June July August September October November December".split())
+_MONTH = one_of(
+    *"January February March April May June July August September October November December".split()
+)
 _DATE = one_of(
     numbered("19##-0#-1#", "20##-1#-0#", "1#/0#/19##", "0#/2#/20##", "2#.0#.19##"),
     joined(numbered("#", "1#"), " ", _MONTH, numbered(" 19##")),
@@ -29,12 +31,15 @@ _AT = one_of(" at ", " [at] ", " (at) ", "[at]", " AT ")
 _DOT = one_of(" dot ", " [dot] ", " (dot) ", "[dot]", " DOT ")
 
 _KINDS = {
-    "name": one_of(joined(capitalised, " ", capitalised), joined(capitalised, " ", capitalised, "-", capitalised)),
+    "name": one_of(
+        joined(capitalised, " ", capitalised), joined(capitalised, " ", capitalised, "-", capitalised)
+    ),
     "address": joined(numbered("# ", "## ", "### ", "#### "), capitalised, " ", _ROAD),
     "birth_date": _DATE,
     "national_id": numbered("###-##-####"),
     "bank_account": joined(
-        drawn(string.ascii_uppercase, 2), numbered("## #### #### #### #### ##", "## #### #### #### ####", "#" * 20)
+        drawn(string.ascii_uppercase, 2),
+        numbered("## #### #### #### #### ##", "## #### #### #### ####", "#" * 20),
     ),
     "card_number": numbered("#" * 16, "#### #### #### ####", "####-####-####-####"),
     "local_phone": numbered("(###) ###-####", "###-###-####", "###.###.####"),
@@ -46,7 +51,9 @@ _OTHERS = {
     "title": one_of("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Mr", "Mrs"),
     "phone_cue": one_of("Phone:", "Tel:", "Tel.", "Mobile:", "Fax:", "call", "phone"),
     "date": _DATE,
-    "number": numbered("#", "##", "###", "####", "#####", "##.##", "#,###", "#########", "##-##", "####-####"),
+    "number": numbered(
+        "#", "##", "###", "####", "#####", "##.##", "#,###", "#########", "##-##", "####-####"
+    ),
     "version": numbered("#.#", "#.##.#", "#", "#.#.####.###", "##.###.##.###", "###.###.###.###"),
     "code": one_of(drawn(string.ascii_uppercase + string.digits, 5, 20), drawn(string.hexdigits[:16], 7, 40)),
     "then": one_of("", "", ".", ",", ";", ")", "\n", ", who", " and", " said", " or", " was", " to"),

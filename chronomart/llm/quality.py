@@ -52,7 +52,9 @@ class QualityClassifier(Classifier):
     calibration: IsotonicRegressionModel
 
     def _with_score(self, rows: DataFrame) -> DataFrame:
-        measured = rows.withColumns({"saved": _bytes_saved([self.dictionaries], F.lit(0)), "size": F.octet_length("text")})
+        measured = rows.withColumns(
+            {"saved": _bytes_saved([self.dictionaries], F.lit(0)), "size": F.octet_length("text")}
+        )
         return self.calibration.transform(measured.withColumn("raw", _saving(self.typical)))
 
 
@@ -75,12 +77,15 @@ def train_quality(
         return ConstantClassifier(good / (bad + good) if bad + good else 0.5)
     blocks = _training_blocks(sample, max_blocks)
     *without_fold, final = (
-        Dictionaries(*(_dictionary(own, left_out, dictionary_bytes) for own in blocks)) for left_out in range(FOLDS + 1)
+        Dictionaries(*(_dictionary(own, left_out, dictionary_bytes) for own in blocks))
+        for left_out in range(FOLDS + 1)
     )
     saved = _bytes_saved(without_fold, F.col("fold"))
     unseen = materialize(sample.select("label", saved.alias("saved"), F.octet_length("text").alias("size")))
     typical = unseen.agg(F.median(F.try_divide("saved", "size"))).first()[0] or 0.0
-    return QualityClassifier(final, typical, fit_calibration(unseen.withColumn("raw", _saving(typical)), -1.0, 1.0))
+    return QualityClassifier(
+        final, typical, fit_calibration(unseen.withColumn("raw", _saving(typical)), -1.0, 1.0)
+    )
 
 
 def _saving(typical: float) -> Column:
@@ -117,10 +122,17 @@ def _training_blocks(sample: DataFrame, max_blocks: int) -> list[list[Row]]:
         .withColumn("line", F.expr("binary(line || '\\n')"))
         .selectExpr("*", f"explode(sequence(1, length(line), {BLOCK_BYTES})) AS start")
         .groupBy(F.substring("line", F.col("start"), BLOCK_BYTES).alias("block"))
-        .agg(F.min("fold").alias("fold"), F.min("label").alias("label"), F.expr("min(family) = max(family) AS own"))
+        .agg(
+            F.min("fold").alias("fold"),
+            F.min("label").alias("label"),
+            F.expr("min(family) = max(family) AS own"),
+        )
         .where("own")
     )
-    return [blocks.where(F.col("label") == label).orderBy(F.xxhash64("block")).take(max_blocks) for label in (1, 0)]
+    return [
+        blocks.where(F.col("label") == label).orderBy(F.xxhash64("block")).take(max_blocks)
+        for label in (1, 0)
+    ]
 
 
 def _dictionary(rows: list[Row], left_out: int, size: int) -> bytes:

@@ -31,7 +31,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def licence_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document quotes or refers to."""
-    return scan_licences(read_table(spark, folder, "documents")).withColumn("licences", F.array_join("licences", ","))
+    found = scan_licences(read_table(spark, folder, "documents"))
+    return found.withColumn("licences", F.array_join("licences", ","))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +97,8 @@ def _predictions(classifier: Classifier, docs: DataFrame, labelling: Labelling)
 
 def _span_summary(found: DataFrame, kinds: Sequence[str]) -> DataFrame:
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")

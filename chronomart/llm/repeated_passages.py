@@ -69,7 +69,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
     rows, variant = ids_and_texts(docs), F.xxhash64("text")
     whole_texts = materialize(
         rows.where("doc_id IS NOT NULL").select(
-            "doc_id", variant.alias("variant"), F.octet_length("text").alias("end"), digest_of("text").alias("digest")
+            "doc_id",
+            variant.alias("variant"),
+            F.octet_length("text").alias("end"),
+            digest_of("text").alias("digest"),
         )
     ).where(F.col("end") >= length)
     copies = materialize(_later_copies(whole_texts))
@@ -80,7 +83,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
     takes_part = F.col("doc_id").isNotNull() & ~F.array_contains("copied", variant).eqNullSafe(True)
     shared = (
         rows.join(copies.groupBy("doc_id").agg(F.collect_set("variant").alias("copied")), "doc_id", "left")
-        .select(F.zeroifnull("doc_id").alias("doc_id"), F.when(takes_part, F.col("text")).otherwise("").alias("text"))
+        .select(
+            F.zeroifnull("doc_id").alias("doc_id"),
+            F.when(takes_part, F.col("text")).otherwise("").alias("text"),
+        )
         .mapInArrow(partial(_sight_anchors, length=length, buckets=buckets), PARCELS)
         .groupBy("bucket")
         .applyInArrow(_shared_marks, "doc_id long, mark int")
@@ -224,7 +230,8 @@ def _ship_segments(batches: Iterator[pa.RecordBatch], length: int, buckets: int)
         data, offsets = flat_bytes(slab["text"])
         segments = _marked(_segments(data, offsets, length), slab["marks"])
         doc_ids = slab["doc_id"].take(segments.row).to_numpy()
-        following = sliding_window_view(np.pad(data, (0, width)), width)[offsets[segments.row] + segments.start]
+        starts = offsets[segments.row] + segments.start
+        following = sliding_window_view(np.pad(data, (0, width)), width)[starts]
 
         records = np.zeros(len(doc_ids), layout)
         records["doc_id"], records["start"] = doc_ids, segments.start
@@ -242,7 +249,8 @@ def _marked(segments: _Segments, marks: pa.ListArray) -> _Segments:
     """The segments whose mark is in the list of their row."""
     rows = pc.list_parent_indices(marks).to_numpy()
     listed = (rows << 32) + marks.flatten().to_numpy()
-    return segments.take(np.flatnonzero(positions_in((segments.row << 32) + segments.mark, listed) < len(listed)))
+    place = positions_in((segments.row << 32) + segments.mark, listed)
+    return segments.take(np.flatnonzero(place < len(listed)))
 
 
 def _repeated_spans(parcels: pa.Table, length: int) -> pa.Table:

@@ -18,7 +18,9 @@ from chronomart.llm.tagging import Tagger
 from chronomart.llm.texts import slab_udf, whole_text
 
 _SPANS = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
-_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_rule", pa.bool_())])
+_SPAN = pa.struct(
+    [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_rule", pa.bool_())]
+)
 
 
 class Span(NamedTuple):

@@ -35,8 +35,12 @@ _MAKERS = {
     ),
     "base64": drawn(_BASE62 + "+/", 40),
     "block": drawn(_BASE62 + "+/", 64),
-    "key_name": one_of("ACCESS_KEY", "access_key", "SECRET_KEY", "private_key", "auth", "credentials", "DB_PASS", "pwd"),
-    "plain_name": one_of("name", "host", "id", "path", "user", "version", "sort_key", "checksum", "etag", word),
+    "key_name": one_of(
+        "ACCESS_KEY", "access_key", "SECRET_KEY", "private_key", "auth", "credentials", "DB_PASS", "pwd"
+    ),
+    "plain_name": one_of(
+        "name", "host", "id", "path", "user", "version", "sort_key", "checksum", "etag", word
+    ),
     "is": one_of("=", " = ", ": "),
     "key_type": one_of("", "RSA ", "EC ", "OPENSSH "),
     "digest": drawn(_HEX, 7, 64),

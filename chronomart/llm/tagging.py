@@ -6,6 +6,7 @@ token's features are its own shape and word and those of its neighbours.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -70,7 +71,19 @@ def tokenize(texts: list[str]) -> Tokens:
     word_form = 256 + 2 * (held & ALPHANUMERIC) + (classes[starts] == UPPER)
     form = np.where(in_word[starts], word_form, folded[starts])
     row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    return Tokens(row, starts - offsets[row], ends - offsets[row], held, form, hash_ranges(folded, starts, ends))
+    return Tokens(
+        row, starts - offsets[row], ends - offsets[row], held, form, hash_ranges(folded, starts, ends)
+    )
+
+
+def _features(attributes: list[Attribute], tokens: np.ndarray) -> np.ndarray:
+    """The feature numbers of some tokens. Each attribute has a range of numbers for each distance."""
+    rows, first = [], 0
+    for values, choices, distances in attributes:
+        for distance in distances:
+            rows.append(values.take(tokens + distance, mode="wrap") + first)
+            first += choices
+    return np.stack(rows)
 
 
 @dataclass(frozen=True)
@@ -82,31 +95,25 @@ class Tagger:
     context: Context | None
     chain: LinearChain | None = None
 
-    def features(self, texts: list[str], tokens: Tokens) -> tuple[np.ndarray, int]:
-        """The feature numbers of each token, and how many there can be."""
-        attributes = [
+    def attributes(self, texts: list[str], tokens: Tokens) -> list[Attribute]:
+        """All that the tagger knows of each token."""
+        return [
             Attribute(tokens.form, _FORMS, range(-1, 2)),
             Attribute(tokens.shape, _SHAPES, (-2, -1, 0, 1, 2, 4)),
             Attribute(positions_in(tokens.word, self.vocabulary), len(self.vocabulary) + 1, range(-REACH, 4)),
             *(self.context(texts, tokens) if self.context else ()),
         ]
-        rows, count = [], 0
-        for values, choices, distances in attributes:
-            for distance in distances:
-                rows.append(np.roll(values, -distance) + np.int64(count))
-                count += int(choices)
-        return np.stack(rows), count
 
     def spans(self, texts: list[str]) -> Iterator[tuple[int, str, int, int]]:
         """The row, kind, start and end of each span in some texts."""
         tokens = tokenize(texts)
-        states = self.chain.decode(self.features(texts, tokens)[0], tokens.in_line)
+        states = self.chain.decode(partial(_features, self.attributes(texts, tokens)), tokens.in_line)
         tagged = np.flatnonzero(states)
         firsts = tagged[states[tagged] % 2 == 1]
         lasts = tagged[(states[tagged + 1] == 0) | (states[tagged + 1] % 2 == 1)]
         kinds = [self.kinds[state // 2] for state in states[firsts]]
-        columns = tokens.row[firsts].tolist(), kinds, tokens.start[firsts].tolist(), tokens.end[lasts].tolist()
-        return zip(*columns, strict=True)
+        rows, starts, ends = tokens.row[firsts], tokens.start[firsts], tokens.end[lasts]
+        return zip(rows.tolist(), kinds, starts.tolist(), ends.tolist(), strict=True)
 
 
 def train_tagger(labelled: DataFrame, context: Context | None = None, max_rows: int = 20_000) -> Tagger:
@@ -117,17 +124,21 @@ def train_tagger(labelled: DataFrame, context: Context | None = None, max_rows:
     """
     chosen = labelled.select("text", "spans").where("text IS NOT NULL").orderBy(F.xxhash64("text", "spans"))
     examples = [
-        (text, [span for span in spans or () if span and None not in span]) for text, spans in chosen.take(max_rows)
+        (text, [span for span in spans or () if span and None not in span])
+        for text, spans in chosen.take(max_rows)
     ]
     kinds = sorted({span.kind for _, spans in examples for span in spans})
     tokens = tokenize(["", *(text for text, _ in examples)])
     words, counts = np.unique(tokens.word[tokens.classes & DIGIT == 0], return_counts=True)
     tagger = Tagger(kinds, words[counts >= MIN_WORD_COUNT], context)
 
-    batches = [_batch(tagger, examples[at : at + TEXTS_PER_BATCH]) for at in range(0, len(examples), TEXTS_PER_BATCH)]
+    batches = [
+        _batch(tagger, examples[at : at + TEXTS_PER_BATCH]) for at in range(0, len(examples), TEXTS_PER_BATCH)
+    ]
     before, after = np.indices((2 * len(kinds) + 1,) * 2)
     allowed = (after == 0) | (after % 2 == 1) | (before == after) | (before == after - 1)
-    return replace(tagger, chain=fit(batches, tagger.features([""], tokenize([""]))[1], allowed))
+    count = sum(choices * len(distances) for _, choices, distances in tagger.attributes([""], tokenize([""])))
+    return replace(tagger, chain=fit(batches, count, allowed))
 
 
 def _batch(tagger: Tagger, examples: list[tuple[str, list]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,4 +151,4 @@ def _batch(tagger: Tagger, examples: list[tuple[str, list]]) -> tuple[np.ndarray
             covered = np.arange(*np.searchsorted(places, [(row << 32) + span.start, (row << 32) + span.end]))
             continues = (covered > covered[:1]) & in_line[covered - 1]
             states[covered] = (2 * tagger.kinds.index(span.kind) + 1 + continues) * in_line[covered]
-    return tagger.features(texts, tokens)[0], in_line, states
+    return _features(tagger.attributes(texts, tokens), np.arange(len(states))), in_line, states

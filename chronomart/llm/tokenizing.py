@@ -65,7 +65,9 @@ class Encoder:
         self.id_count = max(self._tokenizer.get_vocab().values()) + 1
         self._by_rank = None
         if ranks:
-            self._by_rank = tiktoken.Encoding("", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            self._by_rank = tiktoken.Encoding(
+                "", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+            )
             self._token_bytes = np.zeros(self.id_count, np.int64)
             self._token_bytes[list(ranks.values())] = list(map(len, ranks))
 
@@ -96,7 +98,8 @@ class Encoder:
         plain = self._are_plain(words)
         data, offsets = flat_bytes(words.filter(plain))
         ids = self._by_rank.encode_to_numpy(data.tobytes().decode())
-        strung = pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
+        cuts = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        strung = pa.LargeListArray.from_arrays(cuts, ids)
         place = np.where(plain, np.cumsum(plain), len(strung) + np.cumsum(~plain)) - 1
         return pa.concat_arrays([strung, self._each(words.filter(~plain))]).take(place)
 

@@ -84,7 +84,8 @@ def _with_raw_score(described: DataFrame, trees: GBTClassificationModel) -> Data
 def _features(lexicon: Lexicon, version: Column) -> Column:
     def describe(texts: pa.Array, versions: pa.Array) -> pa.Array:
         matrix = dense_features(texts.to_pylist(), lexicon, versions.to_numpy())
-        return pa.FixedSizeListArray.from_arrays(matrix.reshape(-1), matrix.shape[1]).cast(pa.list_(pa.float64()))
+        offsets = np.arange(0, matrix.size + 1, matrix.shape[1], np.int32)
+        return pa.ListArray.from_arrays(offsets, matrix.reshape(-1))
 
     return array_to_vector(slab_udf(describe, "array<double>")("text", version))
 
@@ -95,7 +96,9 @@ def _terms_used(texts: pa.Array) -> pa.Array:
     first = np.sort(np.unique(mix(words.terms[0], words.row), return_index=True)[1])
     terms = words.terms[:, first].T
     counts = np.bincount(words.row[first], (terms != NO_TERM).sum(axis=1), len(texts)).astype(np.int64)
-    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), terms[terms != NO_TERM].view(np.int64))
+    return pa.ListArray.from_arrays(
+        offsets_of(counts).astype(np.int32), terms[terms != NO_TERM].view(np.int64)
+    )
 
 
 def _evidence(toxic: Column, uses: Column, base_rate: float) -> Column:
@@ -107,9 +110,12 @@ def _evidence(toxic: Column, uses: Column, base_rate: float) -> Column:
 
 
 def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
-    held = sample.select("fold", "label", F.explode(slab_udf(_terms_used, "array<long>")("text")).alias("term"))
+    terms = slab_udf(_terms_used, "array<long>")("text")
+    held = sample.select("fold", "label", F.explode(terms).alias("term"))
     counted = (F.col("fold") != left_out for left_out in range(FOLDS + 1))
-    versions = [_evidence(F.count_if(row & (F.col("label") == 1)), F.count_if(row), base_rate) for row in counted]
+    versions = [
+        _evidence(F.count_if(row & (F.col("label") == 1)), F.count_if(row), base_rate) for row in counted
+    ]
     telling = (
         held.groupBy("term")
         .agg(F.array(*versions).alias("evidence"))

@@ -5,7 +5,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from chronomart.llm.arrays import eight_bytes, expand, hash_ranges, leading_bytes, mix, positions_in, true_runs
+from chronomart.llm.arrays import (
+    eight_bytes,
+    expand,
+    hash_ranges,
+    leading_bytes,
+    mix,
+    positions_in,
+    true_runs,
+)
 from chronomart.llm.texts import ALPHANUMERIC, LETTER, SYMBOL, UPPER, flat_characters
 
 # A word stands in the lexicon for itself and for its first few letters, which cover its inflections.
@@ -17,7 +25,8 @@ TIERS = (4.0, 8.0, 16.0)
 # Common English terms of abuse. The learned lexicon adds whatever the labels show, in any language.
 INSULTS = """asshole bastard bitch cretin dumb dumbass fool fuck fucking idiot idiots imbecile jerk loser
     moron morons prick scumbag shit stupid""".split()
-SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine tu toi vous votre tú usted ustedes".split()
+# Words that address the reader, in English, German, French and Spanish.
+SECOND_PERSON = "you your yours yourself ur du dich dir dein deine tu toi vous votre tú usted ustedes".split()
 
 FEATURES = (
     *(f"{tier}_{measure}" for tier in ("weak", "fair", "strong") for measure in ("density", "variety")),
@@ -72,7 +81,9 @@ def read_words(texts: list[str]) -> Words:
     opening = eight_bytes(plain)[starts]
     stems = (np.where(ends - starts >= n, mix(leading_bytes(opening, n), -n), NO_TERM) for n in STEM_LETTERS)
     row = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    return Words(classes, folded, offsets, disguised, row, np.stack([hash_ranges(plain, starts, ends), *stems]))
+    return Words(
+        classes, folded, offsets, disguised, row, np.stack([hash_ranges(plain, starts, ends), *stems])
+    )
 
 
 _INSULTS, _SECOND_PERSON = (read_words(listed).terms[0] for listed in (INSULTS, SECOND_PERSON))

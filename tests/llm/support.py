@@ -16,7 +16,9 @@ CLASHING = """row digest score raw features probability prediction label spans w
 def prose(seed: int, words: int) -> str:
     """Made-up words that almost never repeat, within a text or between seeds."""
     chance = Random(seed)
-    return " ".join("".join(chance.choices("abcdefghiklmnoprstué", k=chance.randint(3, 8))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices("abcdefghiklmnoprstué", k=chance.randint(3, 8))) for _ in range(words)
+    )
 
 
 def edited(text: str, seed: int, edits: int) -> str:

@@ -29,7 +29,9 @@ for_both_queries = pytest.mark.parametrize(
 @for_both_queries
 def test_nine_in_ten_held_out_labels_of_each_class_are_predicted(spark, data_root, query, labelling):
     folder = data_root / "sf0.1"
-    scored = query(spark, str(folder)).join(spark.read.parquet(str(folder / "labels.parquet")), "doc_id").collect()
+    scored = (
+        query(spark, str(folder)).join(spark.read.parquet(str(folder / "labels.parquet")), "doc_id").collect()
+    )
     for row in scored:
         assert row.held_out == (crc32(b"%d" % row.doc_id) % labelling.folds == labelling.held_out_fold)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= labelling.threshold)
@@ -52,7 +54,9 @@ def test_held_out_labels_change_no_score(spark, data_root, tmp_path, query, labe
 def test_features_of_a_hand_counted_text():
     lexicon = Lexicon(read_words(["grub"]).terms[0], np.array([[9.0, 0.0]]))
     texts = ["YOU 1d!ot, such a grub grub sooo!", "", "you", "idiot"]
-    first, empty, _, apart = (dict(zip(FEATURES, row, strict=True)) for row in dense_features(texts, lexicon, np.zeros(4, int)))
+    first, empty, _, apart = (
+        dict(zip(FEATURES, row, strict=True)) for row in dense_features(texts, lexicon, np.zeros(4, int))
+    )
     assert first["insult_density"] == first["second_person_density"] == first["stretched_letters"] == 1 / 7
     assert first["fair_density"] == first["disguised_letters"] == first["exclamations"] == 2 / 7
     assert (first["strong_density"], first["greatest_evidence"], first["capitals"]) == (0, 9, 3 / 34)

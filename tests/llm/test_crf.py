@@ -13,7 +13,9 @@ INSIDE = np.array([1, 1, 1, 1, 0, 1, 0, 0, 1, 1, 1, 1, 1, 0, 1, 1], bool)
 
 def all_paths(emissions: np.ndarray, transitions: np.ndarray) -> dict[tuple, float]:
     return {
-        path: emissions[range(len(path)), path].sum() + sum(transitions[step] for step in pairwise((0, *path, 0)))
+        path: emissions[range(len(path)), path].sum() + sum(
+            transitions[step] for step in pairwise((0, *path, 0))
+        )
         for path in product(range(len(transitions)), repeat=len(emissions))
     }
 
@@ -44,7 +46,7 @@ def test_ruling_tokens_out_first_changes_no_path(lead):
     chain = LinearChain(2 * chance.normal(size=(20_000, 5)) + [lead, 0, 0, 0, 0], chance.normal(size=(5, 5)))
     features, inside = np.arange(20_000)[None], chance.random(20_000) > 0.01
     unpruned = viterbi(chain.emissions(features), chain.transitions, inside)
-    assert unpruned.any() and (chain.decode(features, inside) == unpruned).all()
+    assert unpruned.any() and (chain.decode(lambda tokens: features[:, tokens], inside) == unpruned).all()
 
 
 def test_fitting_learns_what_only_transitions_can_tell():
@@ -52,4 +54,4 @@ def test_fitting_learns_what_only_transitions_can_tell():
     features = np.array([[plain, plain, cue, plain, plain, plain, cue, plain, plain]])
     states, inside = np.array([0, 0, 1, 2, 0, 0, 1, 2, 0]), np.ones(9, bool)
     chain = fit([(features, inside, states)], 2, np.ones((3, 3), bool), epochs=40)
-    assert chain.decode(features, inside).tolist() == states.tolist()
+    assert chain.decode(lambda tokens: features[:, tokens], inside).tolist() == states.tolist()

@@ -27,17 +27,28 @@ def test_links_across_cells_and_tiles_are_each_counted_once(spark, dimensions, t
     close = units @ units.T >= threshold
     roots = least_reachable(range(len(matrix)), np.argwhere(close).tolist())
     expected = Counter((n, close[n].sum() - 1, root, n == root) for n, root in roots.items())
-    assert linked(spark, enumerate(matrix.tolist()), threshold=threshold, cell_rows=40, block_rows=60) == expected
+    assert linked(
+        spark, enumerate(matrix.tolist()), threshold=threshold, cell_rows=40, block_rows=60
+    ) == expected
 
 
 def test_odd_vectors_have_their_stated_results(spark, as_if_large):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
-    rows = [*enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e298]), (22, [1e-300, 0.0])]
+    rows = [
+        *enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, 1e298]), (22, [1e-300, 0.0])
+    ]
     rows += [(None, [1.0, 0.0]), (30, [1.0, 0.0, 0.0]), (31, [2.0, 0.0, 0.0]), (40, [5.0]), (41, [-5.0])]
     expected = [(n, 0, n, True) for n in (*range(len(unusable)), None, 40, 41)]
-    expected += [(20, 3, 20, True)] * 2 + [(21, 3, 20, False), (22, 3, 20, False), (30, 1, 30, True), (31, 1, 30, False)]
+    expected += [(20, 3, 20, True)] * 2 + [
+        (21, 3, 20, False), (22, 3, 20, False), (30, 1, 30, True), (31, 1, 30, False)
+    ]
     assert linked(spark, rows) == Counter(expected)
 
 
+def test_long_vectors_that_differ_only_at_their_end_are_not_copies(spark):
+    rows = [(1, [0.01] * 3000 + [9.0]), (2, [0.01] * 3000 + [-9.0])]
+    assert linked(spark, rows) == Counter([(1, 0, 1, True), (2, 0, 2, True)])
+
+
 def test_an_empty_table_has_no_rows(spark):
     assert linked(spark, []) == Counter()

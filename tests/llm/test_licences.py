@@ -32,7 +32,9 @@ def test_size_bounds_lose_no_match(spark, threshold):
     for n, text in rows:
         best = max(dice(part, wording) for part in (text, *text.split("\n")) for _, wording in templates[:10])
         expected[n] = best if best >= threshold else None
-    found = scan_licences(documents(spark, rows), literal_rows(spark, templates, "licence string, text string"), threshold)
+    found = scan_licences(
+        documents(spark, rows), literal_rows(spark, templates, "licence string, text string"), threshold
+    )
     assert {row.doc_id: row.dice for row in found.collect()} == expected
 
 
@@ -42,7 +44,9 @@ def test_every_built_in_template_is_recognised_in_a_comment(spark):
         return f"# Copyright (c) 2020 Made Up Ltd\n{header}\n#\n{prose(1, 300)}"
 
     found = scan_licences(documents(spark, [(n, source_file(text)) for n, (_, text) in enumerate(TEMPLATES)]))
-    assert [(row.licence, row.dice) for row in sorted(found.collect())] == [(name, 1.0) for name, _ in TEMPLATES]
+    assert [(row.licence, row.dice) for row in sorted(found.collect())] == [
+        (name, 1.0) for name, _ in TEMPLATES
+    ]
     assert not re.search("Python|Arrow|Pandas|NestedLoop|Cartesian", plan_of(found))
 
 

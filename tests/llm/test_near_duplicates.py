@@ -25,13 +25,17 @@ def jaccard(a: Counter, b: Counter) -> float:
 def classes_by_all_pairs(texts: dict[int, str]) -> dict[int, int]:
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
     pairs = combinations(texts, 2)
-    return least_reachable(texts, [(a, b) for a, b in pairs if texts[a] == texts[b] or jaccard(sets[a], sets[b]) >= 0.8])
+    return least_reachable(
+        texts, [(a, b) for a, b in pairs if texts[a] == texts[b] or jaccard(sets[a], sets[b]) >= 0.8]
+    )
 
 
 @pytest.mark.parametrize("elements", [1, 7, 5000])
 def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(elements):
     weights = np.random.default_rng(elements).uniform(0.1, 4, (2, elements))
-    sets = WeightedSets(2, np.repeat([0, 1], elements), np.tile(np.arange(elements, dtype="u8"), 2), weights.ravel())
+    sets = WeightedSets(
+        2, np.repeat([0, 1], elements), np.tile(np.arange(elements, dtype="u8"), 2), weights.ravel()
+    )
     a, b = signatures(sets, 4096)
     assert np.mean(a == b) == pytest.approx(weights.min(axis=0).sum() / weights.max(axis=0).sum(), abs=0.03)
 
@@ -39,13 +43,26 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_similarity(elements):
 def test_a_signature_does_not_depend_on_its_batch_and_only_empty_sets_lack_darts():
     texts = ["one", prose(1, 3000), "", " \n", prose(2, 40)]
     together = signatures(word_shingles(pa.array(texts), 5), 64)
-    assert [row.tolist() for row in together] == [signatures(word_shingles(pa.array([t]), 5), 64)[0].tolist() for t in texts]
+    assert [row.tolist() for row in together] == [
+        signatures(word_shingles(pa.array([t]), 5), 64)[0].tolist() for t in texts
+    ]
     assert (together == NO_DART).sum(axis=1).tolist() == [0, 0, 64, 64, 0]
 
 
 def test_similarities_are_exact():
     base = prose(3, 60)
-    texts = [base, base.upper(), edited(base, 1, 2), f"{base} {base}", "a " * 30, "a " * 20, "a b", "a\tb", "b a", ""]
+    texts = [
+        base,
+        base.upper(),
+        edited(base, 1, 2),
+        f"{base} {base}",
+        "a " * 30,
+        "a " * 20,
+        "a b",
+        "a\tb",
+        "b a",
+        "",
+    ]
     texts += ["x" * 20 + "a" + "x" * 20, "x" * 20 + "b" + "x" * 20]
     expected = [[jaccard(shingles(a), shingles(b)) for b in texts] for a in texts]
     assert similarities(word_shingles(pa.array(texts), 5), matrix_cells=200).tolist() == expected
@@ -71,7 +88,9 @@ def test_crowds_of_near_copies_and_of_shared_boilerplate_need_no_tiles(spark, mo
     texts = [edited(original, seed, 1) for seed in range(200)]
     texts += [f"{boilerplate} {prose(400 + seed, 20)}" for seed in range(200)]
     tiled, deal = [], near_duplicates.deal_to_tiles
-    monkeypatch.setattr(near_duplicates, "deal_to_tiles", lambda *given: tiled.append(deal(*given)) or tiled[-1])
+    monkeypatch.setattr(
+        near_duplicates, "deal_to_tiles", lambda *given: tiled.append(deal(*given)) or tiled[-1]
+    )
 
     found = near_duplicate_classes(documents(spark, enumerate(texts)), Nearness(cell_bytes=80_000)).collect()
     assert {row.doc_id: row.class_id for row in found} == {n: 0 if n < 200 else n for n in range(400)}
@@ -79,7 +98,17 @@ def test_crowds_of_near_copies_and_of_shared_boilerplate_need_no_tiles(spark, mo
 
 
 LONG = prose(20, 120_000)
-ODD = [(1, None), (2, ""), (3, " "), (None, LONG), (4, LONG), (5, edited(LONG, 1, 50)), (6, "hi"), (6, "hi"), (7, "HI")]
+ODD = [
+    (1, None),
+    (2, ""),
+    (3, " "),
+    (None, LONG),
+    (4, LONG),
+    (5, edited(LONG, 1, 50)),
+    (6, "hi"),
+    (6, "hi"),
+    (7, "HI"),
+]
 
 
 def test_odd_rows_have_their_stated_classes(spark, as_if_large):
@@ -92,7 +121,9 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     docs = documents(spark, ODD)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter((row.doc_id, row.digest) for row in kept.collect()) == Counter((n, "digest") for n in (1, 3, None, 4, 6))
+    assert Counter((row.doc_id, row.digest) for row in kept.collect()) == Counter(
+        (n, "digest") for n in (1, 3, None, 4, 6)
+    )
 
 
 def test_an_empty_table_has_no_classes(spark):

@@ -45,7 +45,9 @@ def test_encoding_by_distinct_words_gives_the_library_s_ids(tokenizer, encoder,
 def test_a_corpus_and_every_short_character_get_the_library_s_ids(tokenizer, encoder, data_root):
     texts = pq.read_table(data_root / "sf0.01" / "documents.parquet")["text"].to_pylist()
     texts += [f"a a{chr(code)}a 1{chr(code)}1 !{chr(code)}! {chr(code) * 3} a" for code in range(0x900)]
-    assert encoded(encoder, texts) == [one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoded(encoder, texts) == [
+        one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)
+    ]
 
 
 def test_other_tokenizers_encode_whole_texts():
@@ -67,15 +69,23 @@ def test_the_tree_places_items_as_a_scan_of_the_bins_does(sizes):
 
 
 def test_sequences_give_back_every_document(spark, tokenizer):
-    rows = [(n, prose(n, n % 40)) for n in range(300)] + [(300, None), (None, "no id"), (301, prose(0, 30_000))]
+    rows = [(n, prose(n, n % 40)) for n in range(300)] + [
+        (300, None), (None, "no id"), (301, prose(0, 30_000))
+    ]
     pieces = pack_documents(documents(spark, rows), sequence_length=128, group_bytes=50_000)
-    sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(pieces).collect()}
+    sequences = {
+        row.sequence_id: np.frombuffer(row.ids, "<u4") for row in assemble_sequences(pieces).collect()
+    }
     restored = defaultdict(list)
     for piece in pieces.orderBy("start").collect():
         assert piece.start == len(restored[piece.doc_id])
-        restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length].tolist()
+        restored[piece.doc_id] += sequences[piece.sequence_id][
+            piece.offset : piece.offset + piece.length
+        ].tolist()
 
-    assert restored == {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for n, text in rows}
+    assert restored == {
+        n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0] for n, text in rows
+    }
     lengths = list(map(len, sequences.values()))
     assert sum(lengths) == sum(map(len, restored.values())) and max(lengths) == 128
     assert sum(lengths) > 0.98 * 128 * len(lengths)
@@ -85,7 +95,9 @@ def test_packing_depends_on_the_seed_but_not_on_the_partitions(spark):
     rows = [(n // 2, prose(n // 2, 30)) for n in range(200)]
 
     def packed(partitions: int, seed: int) -> Counter:
-        return Counter(pack_documents(documents(spark, rows, partitions), group_bytes=9000, seed=seed).collect())
+        return Counter(
+            pack_documents(documents(spark, rows, partitions), group_bytes=9000, seed=seed).collect()
+        )
 
     first = packed(1, seed=0)
     assert first.total() == len(rows)

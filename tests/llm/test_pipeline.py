@@ -23,13 +23,17 @@ PERSONAL = {320: f"{prose(320, 40)} someone@example.org"}
 def folder(spark, tmp_path) -> str:
     labels = [(n, int(n in TOXIC)) for n in (*range(120), *range(200, 235))]
     literal_rows(spark, labels, "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
-    literal_rows(spark, [(1, ITEM)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    literal_rows(spark, [(1, ITEM)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet")
+    )
     return str(tmp_path)
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     texts = CLEAN | TOXIC | COPIES | LEAKED | PERSONAL
-    docs = documents(spark, [*texts.items(), (5, CLEAN[5])]).withColumn("n_chars", F.length("text").cast("long"))
+    docs = documents(spark, [*texts.items(), (5, CLEAN[5])]).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
     columns, expected = docs.dtypes, set(texts)
     for (_, stage), gone in zip(corpus_pipeline.STAGES, (TOXIC, COPIES, LEAKED, {}), strict=False):
         docs = materialize(stage(spark, docs, folder))
@@ -42,7 +46,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     for piece in corpus_pipeline.STAGES[-1][1](spark, docs, folder).orderBy("start").collect():
         ids.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
     tokenizer = Tokenizer.from_str(tokenizer_definition())
-    assert {n: tokenizer.decode(own[:-1]) for n, own in ids.items()} == {n: text or "" for n, text in final.items()}
+    assert {n: tokenizer.decode(own[:-1]) for n, own in ids.items()} == {
+        n: text or "" for n, text in final.items()
+    }
 
 
 def test_an_empty_corpus_passes_through_every_stage(spark, folder):

@@ -35,11 +35,15 @@ def by_all_windows(rows: list[tuple], length: int = 50) -> Counter:
 
 def removed(spark, rows: list[tuple], **options) -> Counter:
     found = remove_repeated_passages(documents(spark, rows), **options).collect()
-    return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found)
+    return Counter(
+        (row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in found
+    )
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 9, b"a" * 23]), max_size=40), st.integers(19, 60))
+@given(
+    st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"ab" * 9, b"a" * 23]), max_size=40), st.integers(19, 60)
+)
 def test_suffixes_sort_as_python_sorts_them(parts, depth):
     text = b"".join(parts)
     starts = np.arange(max(len(text) - depth + 1, 0))
@@ -56,7 +60,9 @@ def test_removal_matches_a_table_of_all_windows(spark, length):
     texts = [source, edited(source, 1, 30), "la " * 300, "la " * 40, "x" * 500, "x" * 49, "x" * 50]
     for seed in range(120):
         at = chance.randrange(len(source))
-        texts.append(prose(seed + 10, seed % 5) + source[at : at + chance.randint(20, 110)] + prose(-seed, seed % 3))
+        texts.append(
+            prose(seed + 10, seed % 5) + source[at : at + chance.randint(20, 110)] + prose(-seed, seed % 3)
+        )
     rows = list(zip(chance.sample(range(-50, 500), len(texts)), texts, strict=True))
     assert removed(spark, rows, length=length, bucket_bytes=1000) == by_all_windows(rows, length)
 
@@ -69,7 +75,17 @@ def test_matches_never_cross_documents_and_a_document_never_cuts_itself(spark):
 
 def test_odd_rows_have_their_stated_results(spark, as_if_large):
     long, a, b = prose(2, 60_000), prose(3, 30), prose(4, 30)
-    rows = [(1, None), (2, ""), (None, a), (3, long), (4, edited(long, 1, 200)), (5, a), (5, a), (6, a), (6, b + a)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, a),
+        (3, long),
+        (4, edited(long, 1, 200)),
+        (5, a),
+        (5, a),
+        (6, a),
+        (6, b + a),
+    ]
     rows += [(2**63 - 1, b), (-(2**63), "日本語" * 30), (7, "é" + "本語日" * 30), (8, "\0" * 60), (9, "\0" * 55)]
     assert removed(spark, rows) == by_all_windows(rows)
     assert removed(spark, []) == Counter()
