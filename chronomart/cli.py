@@ -55,7 +55,9 @@ def _gate(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -
 def _audit(sources: Sources, warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     """like run, but publish no mart if a blocking suite has an error; shows those suites' results"""
     blocking = options.block_on or list(SUITES)
-    audit = audits.audited_run(sources, warehouse, options.run_id, blocking=blocking, **_run_settings(options))
+    audit = audits.audited_run(
+        sources, warehouse, options.run_id, blocking=blocking, **_run_settings(options)
+    )
     return audit.results.where(audit.results.suite.isin(blocking))
 
 
@@ -109,9 +111,12 @@ def _deliver(sources: Sources, warehouse: Warehouse, options: argparse.Namespace
             return verdicts
     for name in {name for name, _ in options.delete}:
         requests = [(key, options.run_time) for table, key in options.delete if table == name]
-        deletes[name] = literal_rows(spark, requests, f"{schemas.id_column(name)} BIGINT, _loaded_at {schemas.TIME}")
-    report = corrections.deliver(corrections.Delivery(records, deletes), warehouse, options.run_id, options.run_time)
-    build.run_warehouse(build.stored_sources(warehouse, options.run_time), warehouse, options.run_id, as_of=options.as_of)
+        columns = f"{schemas.id_column(name)} BIGINT, _loaded_at {schemas.TIME}"
+        deletes[name] = literal_rows(spark, requests, columns)
+    delivery = corrections.Delivery(records, deletes)
+    report = corrections.deliver(delivery, warehouse, options.run_id, options.run_time)
+    corrected = build.stored_sources(warehouse, options.run_time)
+    build.run_warehouse(corrected, warehouse, options.run_id, as_of=options.as_of)
     return report.selectExpr("*", "if(refused > 0, 'refused', 'applied') AS status")
 
 
@@ -152,8 +157,8 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--target", default="dev", help="such as dev or prod")
     parser.add_argument("--run-time", type=datetime.fromisoformat, help="the latest arrival to see (now)")
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="when ages are measured (the run time)")
-    parser.add_argument("--output", help="a new folder for the whole report, of which only the start is shown")
-    parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"), help="of the output")
+    parser.add_argument("--output", help="a new folder for the whole report; only its start is shown")
+    parser.add_argument("--format", default="parquet", choices=("parquet", "csv", "json"))
     subparsers = parser.add_subparsers(required=True)
     commands = {}
     numbered = (_build, _run, _gate, _audit, _screen, _backfill, _deliver, _check)
@@ -170,7 +175,9 @@ def _parser() -> argparse.ArgumentParser:
         commands[name].add_argument("--lookback-days", type=float, default=incremental.LOOKBACK.days)
     for bound in ("first", "last"):
         commands["backfill"].add_argument(bound, type=date.fromisoformat, help=f"the {bound} day to redo")
-    commands["audit"].add_argument("--block-on", action="append", choices=SUITES, help="a suite (all of them)")
+    commands["audit"].add_argument(
+        "--block-on", action="append", choices=SUITES, help="a suite (all of them)"
+    )
     commands["deliver"].add_argument("folder", nargs="?", help="holds the files <source>/*.csv")
     commands["deliver"].add_argument(
         "--delete", nargs="+", action="extend", default=[], type=_delete_request, metavar="SOURCE:ID"

@@ -156,7 +156,8 @@ class IdFilter:
         for low, high in pairwise(cuts):
             if (high - low) * DENSE_SHARE <= self._extent[0] / ID_QUANTILES:
                 ranges[high] = ranges.pop(low, low)
-        return " OR ".join(f"{self._column} BETWEEN {low} AND {high}" for high, low in ranges.items()) or "false"
+        conditions = (f"{self._column} BETWEEN {low} AND {high}" for high, low in ranges.items())
+        return " OR ".join(conditions) or "false"
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """The rows whose id may be in the set. Every table keeps the same ids."""

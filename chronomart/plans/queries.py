@@ -323,10 +323,14 @@ def audited_warehouse_runs(spark: SparkSession, folder: str) -> DataFrame:
             lookback=timedelta(days=10),
             full_refresh=run_id == len(defaults.LOAD_RUNS),
         )
-        orders, lines = (status.totals(n, audit.prepared[n].read()).first() for n in (ORDERS.name, LINES.name))
+        orders, lines = (
+            status.totals(n, audit.prepared[n].read()).first() for n in (ORDERS.name, LINES.name)
+        )
         served_run = warehouse[ORDERS.name].note("run_id")
         served = served_run and status.table_totals(warehouse, ORDERS.name).first().revenue
-        runs.append((run_id, audit.published, orders.row_count, orders.revenue, lines.revenue, served_run, served))
+        runs.append(
+            (run_id, audit.published, orders.row_count, orders.revenue, lines.revenue, served_run, served)
+        )
         suites.append(status.suite_summary(audit.results).withColumn("run_number", F.lit(run_id)))
     described = literal_rows(
         spark,

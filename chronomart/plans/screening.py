@@ -34,7 +34,12 @@ ROWS_OF = {
     "raw_location": ("stg_locations", "dim_location"),
     "raw_menu_item": ("stg_menu_items", "dim_menu_item"),
     "raw_order_header": ("stg_order_headers", "orders_cleaned", "fct_orders"),
-    "raw_order_line": ("stg_order_lines", "order_lines_enriched", "order_lines_attributed", "fct_order_lines"),
+    "raw_order_line": (
+        "stg_order_lines",
+        "order_lines_enriched",
+        "order_lines_attributed",
+        "fct_order_lines",
+    ),
 }
 _FEED_OF = {table: feed for feed, tables in ROWS_OF.items() for table in (feed, *tables)}
 
@@ -91,16 +96,20 @@ def _leaving(sources: Sources, is_first: bool) -> DataFrame:
 
 def _offences(models: Models) -> DataFrame:
     """A `feed`, an `id` and a `reason` for each error-level check that one of the id's rows breaks."""
-    spark, id_columns = models.sources.spark, {name: schemas.id_column(feed) for name, feed in _FEED_OF.items()}
+    spark = models.sources.spark
+    id_columns = {name: schemas.id_column(feed) for name, feed in _FEED_OF.items()}
     feed_of = F.create_map(*(F.lit(name) for pair in _FEED_OF.items() for name in pair))
 
     def breaking(suite: tuple) -> DataFrame:
         checks = [check for check in suite if check.severity == "error" and check.table in id_columns]
         reason = F.format_string("%s on %s.%s", "check_name", "table_name", "column_name")
         found = failing_ids(checks, models, id_columns)
-        return materialize(found.select(feed_of[F.col("table_name")].alias("feed"), "id", reason.alias("reason")))
+        return materialize(
+            found.select(feed_of[F.col("table_name")].alias("feed"), "id", reason.alias("reason"))
+        )
 
-    orphans = findings.orphans(models.stg_order_headers, models.stg_order_lines, models.line_profile).selectExpr(
+    orphans = findings.orphans(models.stg_order_headers, models.stg_order_lines, models.line_profile)
+    orphans = orphans.selectExpr(
         "if(startswith(failure_type, 'order line'), 'raw_order_line', 'raw_order_header') AS feed",
         "failing_id AS id",
         "failure_type AS reason",
@@ -114,7 +123,9 @@ def _offences(models: Models) -> DataFrame:
 def _of_same_order(models: Models, offences: DataFrame) -> DataFrame:
     """The current header and lines of every order in which the header or a line offends."""
     members = models.stg_order_headers.selectExpr("'raw_order_header' AS feed", "order_id AS id", "order_id")
-    members = members.union(models.stg_order_lines.selectExpr("'raw_order_line'", "order_line_id", "order_id"))
+    members = members.union(
+        models.stg_order_lines.selectExpr("'raw_order_line'", "order_line_id", "order_id")
+    )
     offending = members.join(offences, ["feed", "id"], "left_semi")
     spoiled = offending.groupBy("order_id").agg(F.min(F.struct("feed", "id")).alias("followed"))
     return (

@@ -29,7 +29,9 @@ def table_totals(warehouse: Warehouse, name: str) -> DataFrame:
 def totals(name: str, rows: DataFrame) -> DataFrame:
     """Like `table_totals`, for rows that need not be published."""
     revenue = total_or_zero(REVENUE_COLUMNS[name]) if name in REVENUE_COLUMNS else money("NULL")
-    return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), revenue.alias("revenue"))
+    return rows.agg(
+        F.lit(name).alias("table_name"), F.count("*").alias("row_count"), revenue.alias("revenue")
+    )
 
 
 def inventory(warehouse: Warehouse, prepared: Mapping[str, Version] | None = None) -> DataFrame:
@@ -45,7 +47,9 @@ def inventory(warehouse: Warehouse, prepared: Mapping[str, Version] | None = Non
 def suite_summary(results: DataFrame) -> DataFrame:
     """Per suite, how many checks it has, and how many of them gave an error or a warning."""
     counts = {"checks": "true", "error_checks": "status = 'error'", "warn_checks": "status = 'warn'"}
-    return results.groupBy("suite").agg(*(F.expr(f"int(count_if({c})) AS {name}") for name, c in counts.items()))
+    return results.groupBy("suite").agg(
+        *(F.expr(f"int(count_if({c})) AS {name}") for name, c in counts.items())
+    )
 
 
 def daily_difference(name: str, before: DataFrame, after: DataFrame) -> DataFrame:

@@ -180,17 +180,23 @@ def failing_ids(checks: Sequence[Check], tables: Tables, id_columns: Mapping[str
     found, suspects = [], defaultdict(list)
     for number, check in enumerate(checks):
         if check.query:
-            found.append(check.query(tables).selectExpr(f"{number} AS check", f"{id_columns[check.table]} AS id"))
+            found.append(
+                check.query(tables).selectExpr(f"{number} AS check", f"{id_columns[check.table]} AS id")
+            )
         else:
             own = check.tallies[0]
             value = "NULL" if check.verdict == EVERY_ROW else _labelled_value(number, f"string({own.value})")
-            suspects[check.table].append(f"if({own.when}, struct({number} AS check, string({value}) AS label), NULL)")
+            suspects[check.table].append(
+                f"if({own.when}, struct({number} AS check, string({value}) AS label), NULL)"
+            )
     if suspects:
         rows = union_all(
             tables[name].selectExpr(f"inline(array({', '.join(structs)}))", f"{id_columns[name]} AS id")
             for name, structs in suspects.items()
         ).where("check IS NOT NULL")
-        labels = _failing_sums(checks, tables).selectExpr(f"{_labelled_value('check', 'value')} AS label", "failures")
+        labels = _failing_sums(checks, tables).selectExpr(
+            f"{_labelled_value('check', 'value')} AS label", "failures"
+        )
         judged = lookup(rows, materialize(labels), "label", spread_by="id")
         found.append(judged.where("label IS NULL OR failures > 0").select("check", "id"))
     failures = union_all(found)

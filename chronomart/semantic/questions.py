@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
 from decimal import Decimal
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -170,7 +170,7 @@ def _rank(request: Request, terms: list[_Term], at: int) -> None:
 def _ranked_metric(terms: list[_Term], at: int) -> str:
     """The metric that follows the superlative or "by", or else the only one named."""
     words = [term for term in terms[at:] if term.text not in ("total", "the", "their")]
-    for before, term in zip(words, words[1:]):
+    for before, term in pairwise(words):
         if term.kind == "metric" and (before.kind == "ranking" or before.text == "by"):
             return term.member.name
     named = {term.member.name for term in terms if term.kind == "metric"}
@@ -188,7 +188,8 @@ def _terms(text: str, vocabulary: dict[str, Member]) -> list[_Term]:
             if kind == "member":
                 member = vocabulary[match[0]]
                 term = _Term("metric" if isinstance(member, Metric) else "dimension", match[0], member)
-            return [*_terms(text[: match.start()], vocabulary), term, *_terms(text[match.end() :], vocabulary)]
+            before, after = text[: match.start()], text[match.end() :]
+            return [*_terms(before, vocabulary), term, *_terms(after, vocabulary)]
     terms = []
     for is_filler, words in groupby(text.split(), key=FILLER_WORDS.__contains__):
         terms += [_Term("filler", word) for word in words] if is_filler else [_Term("value", " ".join(words))]

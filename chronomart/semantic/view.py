@@ -69,7 +69,8 @@ class MetricView:
         get their `position` in the result.
         """
         groups = list(dict.fromkeys(map(self.model.dimension, by)))
-        totals = self._totals(groups, [(self.model.dimension(n), wanted) for n, wanted in (where or {}).items()])
+        filters = [(self.model.dimension(name), wanted) for name, wanted in (where or {}).items()]
+        totals = self._totals(groups, filters)
         for metric, comparison, value in having:
             totals = totals.where(_COMPARE[comparison](F.expr(self.model.metric(metric).expression), value))
         answer = totals.selectExpr(*(dimension.name for dimension in groups), *self._formulas(metrics))
@@ -80,12 +81,15 @@ class MetricView:
         order += [F.asc_nulls_last(name) for name in answer.columns[: max(len(groups), 1)]]
         if per:
             within = [resolve("requested dimension", groups, name).name for name in per]
-            answer = answer.withColumn("group_rank", F.row_number().over(Window.partitionBy(within).orderBy(order)))
+            rank = F.row_number().over(Window.partitionBy(within).orderBy(order))
+            answer = answer.withColumn("group_rank", rank)
             answer = answer if limit is None else answer.where(F.col("group_rank") <= limit)
             order = [F.asc_nulls_last(name) for name in (*within, "group_rank")]
         elif limit is not None:
             answer = answer.orderBy(order).limit(limit)
-        return with_position(answer, "position", order).orderBy("position") if numbered else answer.orderBy(order)
+        if numbered:
+            return with_position(answer, "position", order).orderBy("position")
+        return answer.orderBy(order)
 
     def breakdowns(self, metrics: Sequence[str], by_each: Sequence[str]) -> DataFrame:
         """The metrics by each dimension in turn, labelled with its name and its value as text."""
@@ -135,7 +139,9 @@ class MetricView:
             uses += [f"'{link.table}', string({link.column}), false" for link in self.model.relationships]
         return rows.selectExpr(f"stack({len(uses)}, {', '.join(uses)}) AS (model_table, key, is_own)")
 
-    def _totals(self, groups: list[Dimension], filters: list[tuple[Dimension, Collection | Between]]) -> DataFrame:
+    def _totals(
+        self, groups: list[Dimension], filters: list[tuple[Dimension, Collection | Between]]
+    ) -> DataFrame:
         """The sums and the number of orders in each group.
 
         Tables that can be broadcast meet the lines where they are. Before any other table is joined,
@@ -172,8 +178,10 @@ class MetricView:
     def _columns_leading_to(self, dimensions: Sequence[Dimension]) -> list[str]:
         columns = []
         for dimension in dimensions:
-            is_joined = self.model.relationship_to(dimension.table) is not None
-            columns += self._join_columns(self.model.table(dimension.table)) if is_joined else [dimension.column]
+            if self.model.relationship_to(dimension.table) is None:
+                columns.append(dimension.column)
+            else:
+                columns.extend(self._join_columns(self.model.table(dimension.table)))
         return list(dict.fromkeys(columns))
 
     def _totals_by_each(self, dimensions: list[Dimension]) -> DataFrame:

@@ -108,7 +108,8 @@ def settled(version: Version, part: Column) -> Version:
         lambda: concurrently(spark, rewrite, found.parts),
         lambda: table.stage(version.recent_rows(), part=part).folders,
     )
-    return replace(version, folders=(*version.folders_outside(found.parts), *rewritten, *arriving), recent=None)
+    untouched = version.folders_outside(found.parts)
+    return replace(version, folders=(*untouched, *rewritten, *arriving), recent=None)
 
 
 def settle(table: Table, part: Column) -> None:
@@ -120,9 +121,9 @@ def settle(table: Table, part: Column) -> None:
 def greatest(version: Version, column: str):
     """The greatest value of a column. If a recent row has it, the replaced keys needn't be joined."""
     if version.recent:
-        flagged = version.settled_rows().selectExpr(column, "false AS is_recent")
-        flagged = flagged.union(version.recent_rows().selectExpr(column, "true"))
-        of_all, of_recent = flagged.selectExpr(f"max({column})", f"max({column}) FILTER (WHERE is_recent)").first()
+        older = version.settled_rows().selectExpr(f"{column} AS value", "NULL AS recent")
+        values = older.union(version.recent_rows().select(column, column))
+        of_all, of_recent = values.agg(F.max("value"), F.max("recent")).first()
         if of_all == of_recent:
             return of_all
     return version.read().agg(F.max(column)).first()[0]

@@ -52,7 +52,9 @@ def test_the_ids_behind_many_checks_are_those_of_their_failing_rows(tables, at_b
         checks.relationship("t", "id", "parent"),
         checks.exactly_one_current("t", "id").where("is_current IS NOT TRUE"),
     ]
-    expected = Counter((c.name, row.code) for c in declared for row in checks.failing_rows(c, tables).collect())
+    expected = Counter(
+        (c.name, row.code) for c in declared for row in checks.failing_rows(c, tables).collect()
+    )
     assert bag(checks.failing_ids(declared, tables, {"t": "code"}), "check_name", "id") == expected
 
 

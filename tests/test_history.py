@@ -164,7 +164,9 @@ def test_no_file_of_any_published_table_keeps_an_erased_postal_code(spark, wareh
     lines = warehouse["fct_order_lines"].read()
     assert by_key(lines, "customer_postal_code_at_order", "line_gross_revenue") == {"KEPT-1": 5, None: 5}
     for name in (*SNAPSHOTS, *LAYERS["MART"]):
-        assert not any("GONE-2" in str(pq.read_table(f).to_pylist()) for f in warehouse[name].read().inputFiles())
+        assert not any(
+            "GONE-2" in str(pq.read_table(f).to_pylist()) for f in warehouse[name].read().inputFiles()
+        )
 
 
 def test_an_extract_never_ends_a_version_before_it_starts(spark, warehouse, tmp_path):

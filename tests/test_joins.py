@@ -55,9 +55,14 @@ def test_both_forms_of_the_as_of_join_end_a_window_at_the_next_start(spark, at_b
     events = [(key, march(day)) for key in (1, 2, 3) for day in (1, 3, 8)]
 
     def labels(rows):
-        history = literal_rows(spark, rows, "key INT, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, v STRING")
+        history = literal_rows(
+            spark, rows, "key INT, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, v STRING"
+        )
         sales = literal_rows(spark, events, "key INT, at TIMESTAMP_NTZ")
-        return [row.v for row in join_as_of(sales, history, "key", "at", spread_by="at").sort("key", "at").collect()]
+        return [
+            row.v
+            for row in join_as_of(sales, history, "key", "at", spread_by="at").sort("key", "at").collect()
+        ]
 
     found = labels(versions)
     assert found[:6] == ["a", "b", None, "long", "long", "long"]

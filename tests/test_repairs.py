@@ -37,7 +37,9 @@ def test_a_failing_tie_out_keeps_the_previous_marts_published(spark, warehouse,
     assert {warehouse[name].note("run_id") for name in build.LAYERS["MART"]} == {1}
     assert revenues(warehouse) == {15} and warehouse["snapshot_customers"].note("run_id") == 2
 
-    assert audited_run(sources, warehouse, run_id=3, blocking=["fact_checks"], lookback=timedelta(0)).published
+    assert audited_run(
+        sources, warehouse, run_id=3, blocking=["fact_checks"], lookback=timedelta(0)
+    ).published
     assert bag(warehouse["fct_orders"].read(), "merged_in_run") == {(1,): 1}
     with pytest.raises(ValueError, match="no suites called"):
         audited_run(sources, warehouse, run_id=4, blocking=["facts"])
@@ -46,7 +48,9 @@ def test_a_failing_tie_out_keeps_the_previous_marts_published(spark, warehouse,
 def test_screening_follows_dependants_until_the_gate_passes(spark, warehouse, tmp_path):
     business = Business()
     business.write("raw_location", 2, march(0), country="XA")
-    business.write("raw_truck", 2, march(0), primary_location_id=2, truck_status="ACTIVE", updated_at=march(0))
+    business.write(
+        "raw_truck", 2, march(0), primary_location_id=2, truck_status="ACTIVE", updated_at=march(0)
+    )
     business.sale(1, march(1, 12), march(2))
     business.sale(2, march(1, 12), march(2), truck_id=2)
     business.sale(3, march(1, 12), march(2))
@@ -114,19 +118,27 @@ def loaded(spark, warehouse, tmp_path) -> Warehouse:
 
 def test_a_delivery_decides_each_id_and_can_be_resumed(spark, loaded, as_if_large):
     def lines(*rows):
-        given = literal_rows(spark, rows, "order_line_id BIGINT, quantity DECIMAL(10,0), _loaded_at TIMESTAMP_NTZ")
-        usual = ("1L AS order_id", "1L AS menu_item_id", "1 AS line_number", "5::DECIMAL(10,2) AS unit_price_usd")
+        given = literal_rows(
+            spark, rows, "order_line_id BIGINT, quantity DECIMAL(10,0), _loaded_at TIMESTAMP_NTZ"
+        )
+        usual = (
+            "1L AS order_id", "1L AS menu_item_id", "1 AS line_number", "5::DECIMAL(10,2) AS unit_price_usd"
+        )
         return {"raw_order_line": given.selectExpr("*", *usual)}
 
     corrected = [(1, 9, None), (1, 3, march(2)), (1, 3, march(2))]
     refused = [(2, 9, march(3)), (3, 9, march(1)), (4, 9, None)]
-    delivery = Delivery(lines(*corrected, *refused, (6, 2, None)), lines(*((n, None, march(3)) for n in (2, 5, 7))))
+    delivery = Delivery(
+        lines(*corrected, *refused, (6, 2, None)), lines(*((n, None, march(3)) for n in (2, 5, 7)))
+    )
     with stop_before_publishing("fct_orders"):
         deliver(delivery, loaded, 1, march(3, 7))
     report = deliver(delivery, loaded, 1, march(3, 7)).where("source_table = 'raw_order_line'")
 
     assert bag(report, *OUTCOMES, "rows_after") == {(1, 1, 1, 3, 5): 1}
-    assert by_key(loaded["fct_order_lines"].read(), "order_line_id", "quantity") == {1: 3, 2: 1, 3: 1, 4: 1, 6: 2}
+    assert by_key(loaded["fct_order_lines"].read(), "order_line_id", "quantity") == {
+        1: 3, 2: 1, 3: 1, 4: 1, 6: 2
+    }
     assert bag(loaded.recorded("raw_order_line_refused", 1), "refusal") == {
         ("different entries tie for latest",): 2,
         ("stored row is later",): 2,
@@ -143,7 +155,9 @@ def test_the_command_line_corrects_and_deletes_but_never_publishes_a_duplicate(l
         return cli.main(["--warehouse", loaded.root, "--run-time", march(day, 7).isoformat(), *words])
 
     others = [f"order_line:{line}" for line in range(2, 6)]
-    assert command(3, "deliver", "1", drop("corrected", "1,1,1,1,5,5.00,2026-03-03 06:00:00"), "--delete", *others) == 0
+    assert command(
+        3, "deliver", "1", drop("corrected", "1,1,1,1,5,5.00,2026-03-03 06:00:00"), "--delete", *others
+    ) == 0
     assert revenues(loaded) == {25}
 
     assert command(4, "load-csv", drop("appended", "1,1,1,1,7,5.00,2026-03-04 06:00:00")) == 0

@@ -103,14 +103,19 @@ def test_breakdowns_count_a_split_order_once_per_group(view):
             "Top 3 vans by gross profit",
             Request(["total_margin"], ["truck_name"], order_by=["-total_margin", "truck_name"], limit=3),
         ),
-        ("Best trucks by revenue", Request(["total_revenue"], ["truck_name"], {}, ["-total_revenue", "truck_name"])),
+        (
+            "Best trucks by revenue",
+            Request(["total_revenue"], ["truck_name"], {}, ["-total_revenue", "truck_name"]),
+        ),
         (
             "Which trucks had at least 1,000 orders?",
             Request(["order_count"], ["truck_name"], having=[Threshold("order_count", ">=", 1000)]),
         ),
         (
             "Show revenue for the top 5 trucks by profit",
-            Request(["total_revenue", "total_margin"], ["truck_name"], {}, ["-total_margin", "truck_name"], 5),
+            Request(
+                ["total_revenue", "total_margin"], ["truck_name"], {}, ["-total_margin", "truck_name"], 5
+            ),
         ),
         (
             "Which sales channel has the most orders?",
@@ -128,7 +133,10 @@ def test_breakdowns_count_a_split_order_once_per_group(view):
         ),
         (
             "Sales on Saturday this month",
-            Request(["total_revenue"], where={"day_of_week_name": ["Sat"], "order_date": [date(2026, 4, 1), TODAY]}),
+            Request(
+                ["total_revenue"],
+                where={"day_of_week_name": ["Sat"], "order_date": [date(2026, 4, 1), TODAY]},
+            ),
         ),
         (
             "Orders in June",

@@ -54,7 +54,9 @@ def test_many_merges_equal_a_dictionary_and_settle_on_their_own_when_large(spark
         rows = {key: chance.randrange(2) for key in chance.sample(range(40), 8 if step else 30)}
         deleted = chance.sample(range(40), 5)
         expected = {key: month for key, month in expected.items() if key not in deleted} | rows
-        version = merge(table, rows.items(), delete=literal_rows(spark, zip(deleted), "id INT")).version.publish()
+        version = merge(
+            table, rows.items(), delete=literal_rows(spark, zip(deleted), "id INT")
+        ).version.publish()
         assert by_key(table.read(), "id", "month") == expected
         assert greatest(version, "id") == max(expected)
         settled_states.add(tuple(version.folders))

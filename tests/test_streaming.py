@@ -73,7 +73,9 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_resumed_stream_ends_with_the_batch_answer(spark, warehouse, tmp_path, business, name, at_both_sizes):
+def test_a_resumed_stream_ends_with_the_batch_answer(
+    spark, warehouse, tmp_path, business, name, at_both_sizes
+):
     make_job, last_table = JOBS[name]
     job, inbox = make_job(warehouse, business.sources(spark, tmp_path)), tmp_path / "inbox"
 
@@ -105,7 +107,9 @@ def test_a_redelivery_writes_no_row(spark, warehouse, tmp_path, business, make_j
     assert (bag(job.read()), rows_written(warehouse.root)) == (rows, written)
 
 
-def test_order_state_grows_with_ids_and_a_restated_line_writes_a_few_rows(spark, warehouse, tmp_path, business):
+def test_order_state_grows_with_ids_and_a_restated_line_writes_a_few_rows(
+    spark, warehouse, tmp_path, business
+):
     business.sale(500, march(1, 12), march(2))
     business.line(500, march(20), quantity=4)
     job, sources = OrderTotals(warehouse), business.sources(spark, tmp_path)

@@ -70,7 +70,9 @@ def test_old_sales_get_their_own_months_and_impossible_dates_share_one(spark, wa
     business = Business()
     for order, sold_at in enumerate([march(-800), march(-400), march(-20_000), march(400), None]):
         business.sale(order, sold_at, march(2))
-    assert load(Models(business.sources(spark, tmp_path)), warehouse, ORDERS, 1).parts == {"202312", "202501", "0"}
+    assert load(
+        Models(business.sources(spark, tmp_path)), warehouse, ORDERS, 1
+    ).parts == {"202312", "202501", "0"}
 
 
 def test_removals_need_only_the_headers_that_changed(eventful, warehouse):
@@ -186,5 +188,7 @@ def test_the_command_line_writes_a_long_result_whole(spark, warehouse, tmp_path)
         business.sale(key, march(1, 12), march(2), customer_id=key)
     business.sources(spark, tmp_path)
     options = ["--inputs", str(tmp_path), "--warehouse", warehouse.root, "--run-time", "2026-03-02T07:00"]
-    assert cli.main([*options, "--output", f"{tmp_path}/out", "--format", "csv", "ask", "revenue by customer"]) == 0
+    assert cli.main(
+        [*options, "--output", f"{tmp_path}/out", "--format", "csv", "ask", "revenue by customer"]
+    ) == 0
     assert bag(spark.read.csv(f"{tmp_path}/out", header=True), "total_revenue") == {("5.00",): 250}

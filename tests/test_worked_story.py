@@ -36,7 +36,9 @@ FIRST, THIRD = date(2026, 3, 1), date(2026, 3, 3)
 def story() -> Business:
     business = Business()
     business.write("raw_truck", 1, march(-30), franchisee_name="Orr", primary_location_id=1)
-    business.write("raw_truck", 2, march(-30), truck_name="Tongs", truck_status="ACTIVE", updated_at=march(-30))
+    business.write(
+        "raw_truck", 2, march(-30), truck_name="Tongs", truck_status="ACTIVE", updated_at=march(-30)
+    )
     business.write("raw_menu_item", 1, march(-30), item_category="Main")
     business.customer(2, march(0), first_name="Bex", last_name="Orr", city="Corby", loyalty_tier="GOLD")
     business.sale(1, march(1, 12), march(2))
@@ -66,9 +68,17 @@ def spoiled_story() -> Business:
     business.header(10, march(20), order_ts=march(19, 12), order_status="COMPLETED")
     business.customer(1, march(20), phone="555")
     business.customer(3, march(20), phone="555")
-    business.rows["customer_extract"] = [dict(customer_id=1, city=city) for city in ("Ashby", "Ashby", "Brill")]
+    business.rows["customer_extract"] = [
+        dict(customer_id=1, city=city) for city in ("Ashby", "Ashby", "Brill")
+    ]
     business.rows["legacy_customer_history"] = [
-        dict(customer_id=1, valid_from=march(day), valid_to=END_OF_TIME, is_current=True, is_deleted_in_source=False)
+        dict(
+            customer_id=1,
+            valid_from=march(day),
+            valid_to=END_OF_TIME,
+            is_current=True,
+            is_deleted_in_source=False,
+        )
         for day in (1, 2)
     ]
     return business
@@ -103,8 +113,13 @@ IN_THE_STORY = {
     models.dim_location: ("location_name, reporting_region, reporting_currency", [("Quay", "North", "QAZ")]),
     models.dim_menu_item: ("current_unit_margin_usd, current_margin_pct", [(4, Decimal("0.6667"))]),
     models.agg_daily_truck_performance: (
-        "business_date, day_of_week_name, truck_id, order_count, units_sold, net_revenue, cogs, avg_order_value",
-        [(FIRST, "Sun", 1, 2, 4, 20, 8, 10), (FIRST, "Sun", 2, 1, 1, 4, 2, 5), (THIRD, "Tue", 1, 1, 3, 18, 6, 18)],
+        "business_date, day_of_week_name, truck_id, order_count, units_sold, "
+        "net_revenue, cogs, avg_order_value",
+        [
+            (FIRST, "Sun", 1, 2, 4, 20, 8, 10),
+            (FIRST, "Sun", 2, 1, 1, 4, 2, 5),
+            (THIRD, "Tue", 1, 1, 3, 18, 6, 18),
+        ],
     ),
     reports.revenue_by_business_date: ("*", [(FIRST, 3, 25, 24, 3, 1, 5), (THIRD, 1, 18, 18, 1, 0, 0)]),
     reports.late_orders: ("*", [(3, 1, 1, FIRST, date(2026, 3, 4), 3, 5)]),
@@ -117,7 +132,9 @@ IN_THE_STORY = {
         [("Brill", "Ashby", True, 2, 20), ("Brill", "Brill", False, 2, 18), ("Corby", "Corby", False, 1, 5)],
     ),
     reports.tier_attribution_matrix: ("*", [("BRONZE", "GOLD", 2, 20), ("GOLD", "GOLD", 3, 23)]),
-    reports.city_revenue_two_ways: ("*", [("Ashby", None, 20, 20), ("Brill", 38, 18, -20), ("Corby", 5, 5, 0)]),
+    reports.city_revenue_two_ways: (
+        "*", [("Ashby", None, 20, 20), ("Brill", 38, 18, -20), ("Corby", 5, 5, 0)]
+    ),
     reports.changed_customer_sales: (
         "full_name, city_then, city_now, affected_lines, affected_revenue",
         [("Ona Tull", "Ashby", "Brill", 2, 20), ("Bex Orr", "Corby", "Corby", 1, 5)],
@@ -133,7 +150,8 @@ IN_THE_STORY = {
     ),
     reports.customer_status_counts: ("*", [(2, 1, 1)]),
     reports.weekly_sales_review: (
-        "day(week_start), truck_id, gross_revenue, distinct_customers, top_tier_revenue, previous_week_revenue",
+        "day(week_start), truck_id, gross_revenue, distinct_customers, "
+        "top_tier_revenue, previous_week_revenue",
         [(23, 1, 20, 1, 0, None), (23, 2, 5, 1, 5, None), (2, 1, 18, 1, 18, 20)],
     ),
     reports.cancellation_rates: ("*", [("North", "Phone app", 5, 1, 0, 0.2, 5)]),
@@ -183,7 +201,9 @@ def sources(spark, tmp_path_factory):
 
 
 def assert_worked_figures(spark, folder: str, expected: dict) -> None:
-    found = concurrently(spark, lambda query: bag(query(spark, folder), *expected[query][0].split(", ")), expected)
+    found = concurrently(
+        spark, lambda query: bag(query(spark, folder), *expected[query][0].split(", ")), expected
+    )
     for (query, (_, rows)), actual in zip(expected.items(), found, strict=True):
         assert actual == Counter(rows), query.__name__
 
@@ -204,4 +224,6 @@ def test_the_calendar_describes_a_known_day(spark, sources):
 
 @pytest.mark.parametrize("question", QUESTIONS)
 def test_questions_get_the_worked_answers(sources, question):
-    assert bag(answer(MetricView(SALES, Models(sources)), question, date(2026, 3, 9))) == Counter(QUESTIONS[question])
+    assert bag(
+        answer(MetricView(SALES, Models(sources)), question, date(2026, 3, 9))
+    ) == Counter(QUESTIONS[question])
