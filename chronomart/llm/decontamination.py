@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronomart.llm.texts import computed_once, ids_and_texts, row_digest, whole_text
+from chronomart.llm.documents import computed_once, ids_and_texts, row_digest, whole_text
 from chronomart.operators.joins import balanced_join, broadcast_if_small, lookup
 from chronomart.session import union_all
 from chronomart.storage.scratch import materialize

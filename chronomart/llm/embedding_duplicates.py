@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import least_linked, offsets_of, positions_in
-from chronomart.llm.texts import digest_of
+from chronomart.llm.documents import digest_of
 from chronomart.llm.tiles import TILE, deal_to_tiles
 from chronomart.operators.components import least_connected
 from chronomart.operators.joins import lookup

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import mix
 from chronomart.llm.dart_minhash import signatures, word_shingles
-from chronomart.llm.texts import ids_and_texts, slab_udf, whole_text
+from chronomart.llm.documents import ids_and_texts, whole_text
+from chronomart.llm.texts import slab_udf
 from chronomart.session import literal_rows
 from chronomart.storage.scratch import materialize
 

@@ -1,8 +1,9 @@
 """The public wording of common licences and of the notices that refer to them, by SPDX identifier."""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
 
-from chronomart.session import literal_rows
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The ways in which a one-line notice introduces the name of a licence.
 _NOTICES = (
@@ -128,4 +129,5 @@ TEMPLATES = (
 
 def template_table(spark: SparkSession) -> DataFrame:
     """The built-in templates as rows of `licence` and `text`."""
-    return literal_rows(spark, TEMPLATES, "licence string, text string")
+    pairs = F.explode(F.from_json(F.lit(json.dumps(TEMPLATES)), "array<array<string>>")).alias("pair")
+    return spark.range(1).select(pairs).selectExpr("pair[0] AS licence", "pair[1] AS text")

@@ -9,8 +9,8 @@ them are dismissed where they are read. Only ids and matches are ever shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.llm.documents import computed_once, ids_and_texts, row_digest, whole_text
 from chronomart.llm.licence_templates import template_table
-from chronomart.llm.texts import computed_once, ids_and_texts, row_digest, whole_text
 from chronomart.operators.joins import broadcast_if_small
 
 SIZE_CLASS_RATIO = 1.25

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import equal_runs, least_linked
 from chronomart.llm.dart_minhash import band_keys, similarities, word_shingles
+from chronomart.llm.documents import digest_of, ids_and_texts, whole_text
 from chronomart.llm.parcels import PARCELS, unwrap, wrap
-from chronomart.llm.texts import digest_of, ids_and_texts, slab_batches, slab_udf, whole_text
+from chronomart.llm.texts import slab_batches, slab_udf
 from chronomart.llm.tiles import TILE, deal_to_tiles
 from chronomart.operators.components import least_connected
 from chronomart.operators.joins import lookup

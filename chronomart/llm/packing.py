@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import expand, offsets_of
-from chronomart.llm.texts import binaries, flat_bytes, ids_and_texts, slab_batches, total_bytes
+from chronomart.llm.documents import ids_and_texts, total_bytes
+from chronomart.llm.texts import binaries, flat_bytes, slab_batches
 from chronomart.llm.tokenizing import Encoder, merge_ranks, tokenizer_definition
 
 # The larger a slab, the fewer of its words are distinct and need encoding.

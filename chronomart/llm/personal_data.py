@@ -7,10 +7,10 @@ national and bank numbers, local phone numbers, and e-mail addresses that are sp
 
 from pyspark.sql import DataFrame
 
+from chronomart.llm.documents import ids_and_texts
 from chronomart.llm.personal_examples import personal_examples
 from chronomart.llm.scanning import Rule, Scanner
 from chronomart.llm.tagging import train_tagger
-from chronomart.llm.texts import ids_and_texts
 
 
 def _digits(text: str) -> list[int]:

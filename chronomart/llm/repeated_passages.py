@@ -36,9 +36,10 @@ from chronomart.llm.arrays import (
     offsets_of,
     positions_in,
 )
+from chronomart.llm.documents import digest_of, ids_and_texts
 from chronomart.llm.parcels import PARCELS, unwrap, wrap
 from chronomart.llm.suffix_sort import sort_suffixes
-from chronomart.llm.texts import binaries, digest_of, flat_bytes, ids_and_texts, slab_batches
+from chronomart.llm.texts import binaries, flat_bytes, slab_batches
 from chronomart.operators.joins import lookup
 from chronomart.storage.scratch import materialize
 

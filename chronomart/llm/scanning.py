@@ -14,8 +14,9 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chronomart.llm.documents import whole_text
 from chronomart.llm.tagging import Tagger
-from chronomart.llm.texts import slab_udf, whole_text
+from chronomart.llm.texts import slab_udf
 
 _SPANS = "array<struct<kind: string, start: long, end: long, by_rule: boolean>>"
 _SPAN = pa.struct(

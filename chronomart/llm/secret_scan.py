@@ -8,10 +8,11 @@ sees each token's shape, the words around it, and what kind of file and line it
 import numpy as np
 from pyspark.sql import DataFrame
 
+from chronomart.llm.documents import ids_and_texts
 from chronomart.llm.scanning import Rule, Scanner
 from chronomart.llm.secret_examples import secret_examples
 from chronomart.llm.tagging import Attribute, Tokens, tokenize, train_tagger
-from chronomart.llm.texts import BLANK, ids_and_texts
+from chronomart.llm.texts import BLANK
 
 RULES = (
     Rule(

@@ -1,4 +1,4 @@
-"""Documents as the operators see them, and their texts as arrays in slabs of bounded size.
+"""Texts as arrays inside tasks, in slabs of bounded size.
 
 A slab holds whole texts, so a task needs memory for one slab or for its longest text, whichever is more.
 """
@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import offsets_of
@@ -39,36 +39,6 @@ _CLASSES = np.array([_character_class(chr(code)) for code in range(1 << 16)], np
 _FOLDED = np.array([_folded(chr(code)) for code in range(1 << 16)], np.uint8)
 
 
-def whole_text(name: str = "text") -> Column:
-    """A text column in which null is the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
-
-
-def digest_of(text: Column | str) -> Column:
-    """128 bits of a text's SHA-256, which stand for it when equal texts are collapsed."""
-    return F.unhex(F.left(F.sha2(text, 256), F.lit(32)))
-
-
-def row_digest() -> Column:
-    """A digest of `doc_id` and `text`, which leads results back to rows whose ids are null or repeated."""
-    return digest_of(F.concat_ws(":", F.zeroifnull(F.col("doc_id").cast("long")), whole_text()))
-
-
-def computed_once(**values: Column) -> Column:
-    """Named values as a generator of one row, where Spark could repeat them in later filters and loops."""
-    return F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items()))))
-
-
-def ids_and_texts(docs: DataFrame) -> DataFrame:
-    """Just the `doc_id` and the never-null `text` of each row."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
-
-
-def total_bytes(docs: DataFrame, row_bytes: int = 0) -> int:
-    """The UTF-8 size of all texts, with `row_bytes` added for each row. It takes one scan."""
-    return docs.agg(F.sum(F.octet_length(whole_text()) + row_bytes)).first()[0] or 0
-
-
 def slabs(texts: pa.Array, slab_bytes: int = SLAB_BYTES, row_bytes: int = 64) -> Iterator[slice]:
     """Cut a batch into runs of rows of about `slab_bytes`, counting `row_bytes` extra for each row."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + row_bytes) // slab_bytes
