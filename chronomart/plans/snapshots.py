@@ -99,11 +99,11 @@ def _stage_parts(table: Table, versions: DataFrame, **options) -> Version:
 
 
 def scrub_erased_customers(warehouse: Warehouse) -> None:
-    """Blank the personal data of erased customers in whichever tables that hold any are stored.
+    """Blank the personal data of erased customers in every mart that is stored.
 
     The snapshot is scrubbed too, or the next build would bring the data back. Each table is
     replaced at once. The files of its past versions remain until retention removes the table's
-    `unused_folders`.
+    `unused_folders`. Audit tables of refused or screened-out records are not scrubbed.
     """
     customers = None
     for name in ("dim_customer_history", "dim_customer"):
