@@ -6,6 +6,7 @@ one shuffle, and copies of one text or pieces of one huge document spread like a
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,8 @@ from chronomart.llm.tokenizing import Encoder, merge_ranks, tokenizer_definition
 
 # The larger a slab, the fewer of its words are distinct and need encoding.
 TOKENIZING_BYTES = 12 * 1024 * 1024
+# Rows that repeat in id and text hash alike. They are dealt to groups this many at a time.
+REPEATS_TOGETHER = 16
 
 _PIECES = "doc_id long, start long, length long, ids binary"
 _PLACED = f"{_PIECES}, sequence_id long, offset long"
@@ -73,7 +76,8 @@ def pack_documents(
     cut only if it is longer than a sequence. One group holds about `group_bytes` of text.
 
     A null or empty text is the end id alone. Rows without an id and repeated rows are each packed
-    like any other. The result depends on the seed, but not on how the input is partitioned.
+    like any other. The result depends on the seed, and on how the input is partitioned only if a row
+    repeats many times.
     """
     rows = ids_and_texts(docs)
     groups = max(1, math.ceil(total_bytes(rows, row_bytes=64) / group_bytes))
@@ -81,18 +85,20 @@ def pack_documents(
     tokenizer = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder, seen = None, Counter()
         for slab in slab_batches(batches, TOKENIZING_BYTES):
             encoder = encoder or Encoder(*tokenizer.value)
-            yield _pieces(slab, encoder, sequence_length, end_id)
+            yield _pieces(slab, _turns(slab["identity"], seen), encoder, sequence_length, end_id)
 
     def pack(key: tuple[pa.Scalar, ...], pieces: pa.Table) -> pa.Table:
         return _packed(pieces.drop_columns("group"), key[0].as_py(), sequence_length)
 
+    dealt = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids", "turn"), F.lit(groups))
     return (
-        rows.select("doc_id", F.make_valid_utf8("text").alias("text"))
-        .mapInArrow(tokenize, f"doc_tokens long, {_PIECES}")
-        .withColumn("group", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids"), F.lit(groups)))
+        rows.withColumns({"text": F.make_valid_utf8("text"), "identity": F.xxhash64("doc_id", "text")})
+        .mapInArrow(tokenize, f"turn long, doc_tokens long, {_PIECES}")
+        .withColumn("group", dealt)
+        .drop("turn")
         .groupBy("group")
         .applyInArrow(pack, f"doc_tokens long, {_PLACED}")
         .select("doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
@@ -114,7 +120,18 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(slab: pa.RecordBatch, encoder: Encoder, longest: int, end_id: int) -> pa.RecordBatch:
+def _turns(identities: pa.Array, seen: Counter) -> np.ndarray:
+    """Number the repeats of each row in a partition. In any order of the rows, the same numbers come out."""
+    turns = []
+    for identity in identities.to_pylist():
+        turns.append(seen[identity] // REPEATS_TOGETHER)
+        seen[identity] += 1
+    return np.array(turns)
+
+
+def _pieces(
+    slab: pa.RecordBatch, turns: np.ndarray, encoder: Encoder, longest: int, end_id: int
+) -> pa.RecordBatch:
     """The pieces of some documents, with their ids as narrow as the vocabulary allows."""
     ids, offsets = encoder.encode(slab["text"])
     narrow = np.min_scalar_type(max(encoder.id_count - 1, end_id))
@@ -123,6 +140,7 @@ def _pieces(slab: pa.RecordBatch, encoder: Encoder, longest: int, end_id: int) -
     length = np.minimum(doc_tokens[row] - number * longest, longest)
     return pa.record_batch(
         {
+            "turn": turns[row],
             "doc_tokens": doc_tokens[row],
             "doc_id": slab["doc_id"].take(row),
             "start": number * longest,

@@ -67,9 +67,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
     """
     if length < ANCHOR_BYTES:
         raise ValueError(f"passages must be at least {ANCHOR_BYTES} bytes long")
-    rows, variant = ids_and_texts(docs), F.xxhash64("text")
+    rows, variant = ids_and_texts(docs).where("doc_id IS NOT NULL"), F.xxhash64("text")
     whole_texts = materialize(
-        rows.where("doc_id IS NOT NULL").select(
+        rows.select(
             "doc_id",
             variant.alias("variant"),
             F.octet_length("text").alias("end"),
@@ -81,20 +81,16 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
     buckets = max(partitions, math.ceil((whole_texts.agg(F.sum("end")).first()[0] or 0) / bucket_bytes))
 
     # All joins with the texts are outer ones on the same side, so that they share one shuffle.
-    takes_part = F.col("doc_id").isNotNull() & ~F.array_contains("copied", variant).eqNullSafe(True)
+    unless_copied = F.when(F.array_contains("copied", variant), "").otherwise(F.col("text"))
     shared = (
         rows.join(copies.groupBy("doc_id").agg(F.collect_set("variant").alias("copied")), "doc_id", "left")
-        .select(
-            F.zeroifnull("doc_id").alias("doc_id"),
-            F.when(takes_part, F.col("text")).otherwise("").alias("text"),
-        )
+        .select("doc_id", unless_copied.alias("text"))
         .mapInArrow(partial(_sight_anchors, length=length, buckets=buckets), PARCELS)
         .groupBy("bucket")
         .applyInArrow(_shared_marks, "doc_id long, mark int")
         .groupBy("doc_id")
         .agg(F.collect_list("mark").alias("marks"))
     )
-    # Both joins are outer ones on the same side, so that they share one shuffle of the texts.
     spans = (
         rows.join(shared, "doc_id", "left")
         .select("doc_id", F.expr("if(marks IS NULL, '', text) AS text"), "marks", variant.alias("variant"))
@@ -105,7 +101,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("variant", "start", "end")).alias("spans"))
     )
-    return rows.join(spans, "doc_id", "left").withColumn("variant", variant).mapInArrow(_cut, _RESULT)
+    without_id = ids_and_texts(docs).where("doc_id IS NULL")
+    marked = rows.join(spans, "doc_id", "left").unionByName(without_id, allowMissingColumns=True)
+    return marked.withColumn("variant", variant).mapInArrow(_cut, _RESULT)
 
 
 def _later_copies(whole_texts: DataFrame) -> DataFrame:

@@ -104,5 +104,11 @@ def test_packing_depends_on_the_seed_but_not_on_the_partitions(spark):
     assert first == packed(5, seed=0) != packed(5, seed=1)
 
 
+def test_a_row_that_fills_the_table_is_spread_over_the_groups(spark):
+    pieces = pack_documents(documents(spark, [(None, "again")] * 3000), group_bytes=20_000).collect()
+    groups = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert groups.total() == 3000 and max(groups.values()) < 750
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, [])).collect() == []
