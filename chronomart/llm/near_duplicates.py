@@ -26,7 +26,7 @@ from chronomart.llm.arrays import equal_runs, least_linked
 from chronomart.llm.dart_minhash import band_keys, similarities, word_shingles
 from chronomart.llm.documents import digest_of, ids_and_texts, whole_text
 from chronomart.llm.parcels import PARCELS, unwrap, wrap
-from chronomart.llm.texts import slab_batches, slab_udf
+from chronomart.llm.texts import map_slabs, slab_udf
 from chronomart.llm.tiles import TILE, deal_to_tiles
 from chronomart.operators.components import least_connected
 from chronomart.operators.joins import lookup
@@ -154,8 +154,8 @@ def _too_original(crowds: DataFrame, texts: DataFrame, nearness: Nearness) -> Da
     members = crowds.select("doc_id", "load").distinct()
     buckets = math.ceil(members.agg(F.sum("load")).first()[0] / nearness.cell_bytes / CELLS_PER_COUNT)
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slab in slab_batches(batches, nearness.cell_bytes):
+    def send(slabs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in slabs:
             _, row, shingle, _ = word_shingles(slab["text"], nearness.shingle_words).unit_strips()
             columns = shingle, slab["doc_id"].to_numpy()[row], 1 / np.bincount(row)[row]
             holdings = _combined(np.rec.fromarrays(columns, _HOLDING).view(np.ndarray))
@@ -167,8 +167,7 @@ def _too_original(crowds: DataFrame, texts: DataFrame, nearness: Nearness) -> Da
         return pa.table({"doc_id": doc_ids, "share": np.bincount(holder, holdings["share"])})
 
     return (
-        texts.join(members, "doc_id", "left_semi")
-        .mapInArrow(send, PARCELS)
+        map_slabs(texts.join(members, "doc_id", "left_semi"), send, PARCELS, nearness.cell_bytes)
         .groupBy("bucket")
         .applyInArrow(own_shares, "doc_id long, share double")
         .groupBy("doc_id")

@@ -17,11 +17,9 @@ from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import expand, offsets_of
 from chronomart.llm.documents import ids_and_texts, total_bytes
-from chronomart.llm.texts import binaries, flat_bytes, slab_batches
+from chronomart.llm.texts import BATCH_BYTES, binaries, flat_bytes, map_slabs
 from chronomart.llm.tokenizing import Encoder, merge_ranks, tokenizer_definition
 
-# The larger a slab, the fewer of its words are distinct and need encoding.
-TOKENIZING_BYTES = 12 * 1024 * 1024
 # Rows that repeat in id and text hash alike. They are dealt to groups this many at a time.
 REPEATS_TOGETHER = 16
 
@@ -84,9 +82,9 @@ def pack_documents(
     definition = tokenizer_definition(tokenizer_file)
     tokenizer = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokenize(slabs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seen = None, Counter()
-        for slab in slab_batches(batches, TOKENIZING_BYTES):
+        for slab in slabs:
             encoder = encoder or Encoder(*tokenizer.value)
             yield _pieces(slab, _turns(slab["identity"], seen), encoder, sequence_length, end_id)
 
@@ -94,9 +92,10 @@ def pack_documents(
         return _packed(pieces.drop_columns("group"), key[0].as_py(), sequence_length)
 
     dealt = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "start", "ids", "turn"), F.lit(groups))
+    valid = rows.withColumns({"text": F.make_valid_utf8("text"), "identity": F.xxhash64("doc_id", "text")})
+    # The larger a slab, the fewer of its words are distinct and need encoding.
     return (
-        rows.withColumns({"text": F.make_valid_utf8("text"), "identity": F.xxhash64("doc_id", "text")})
-        .mapInArrow(tokenize, f"turn long, doc_tokens long, {_PIECES}")
+        map_slabs(valid, tokenize, f"turn long, doc_tokens long, {_PIECES}", BATCH_BYTES)
         .withColumn("group", dealt)
         .drop("turn")
         .groupBy("group")

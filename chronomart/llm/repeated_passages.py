@@ -39,14 +39,13 @@ from chronomart.llm.arrays import (
 from chronomart.llm.documents import digest_of, ids_and_texts
 from chronomart.llm.parcels import PARCELS, unwrap, wrap
 from chronomart.llm.suffix_sort import sort_suffixes
-from chronomart.llm.texts import binaries, flat_bytes, slab_batches
+from chronomart.llm.texts import BATCH_BYTES, binaries, flat_bytes, map_slabs
 from chronomart.operators.joins import lookup
 from chronomart.storage.scratch import materialize
 
 ANCHOR_BYTES = 24
 # Texts are hashed in pieces that stay in the processor's cache, and combined in much larger slabs.
 HASHING_BYTES = 64 * 1024
-COMBINING_BYTES = 4 * 1024 * 1024
 # A bucket's suffix array is built in this many parts, again by anchor, to need less memory.
 PARTS = 8
 
@@ -85,7 +84,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
     shared = (
         rows.join(copies.groupBy("doc_id").agg(F.collect_set("variant").alias("copied")), "doc_id", "left")
         .select("doc_id", unless_copied.alias("text"))
-        .mapInArrow(partial(_sight_anchors, length=length, buckets=buckets), PARCELS)
+        .transform(map_slabs, partial(_sight_anchors, length=length, buckets=buckets), PARCELS, BATCH_BYTES)
         .groupBy("bucket")
         .applyInArrow(_shared_marks, "doc_id long, mark int")
         .groupBy("doc_id")
@@ -94,7 +93,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
     spans = (
         rows.join(shared, "doc_id", "left")
         .select("doc_id", F.expr("if(marks IS NULL, '', text) AS text"), "marks", variant.alias("variant"))
-        .mapInArrow(partial(_ship_segments, length=length, buckets=buckets), PARCELS)
+        .transform(map_slabs, partial(_ship_segments, length=length, buckets=buckets), PARCELS, BATCH_BYTES)
         .groupBy("bucket")
         .applyInArrow(lambda parcels: _repeated_spans(parcels, length), _SPANS)
         .unionByName(copies)
@@ -103,7 +102,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bucket_bytes: in
     )
     without_id = ids_and_texts(docs).where("doc_id IS NULL")
     marked = rows.join(spans, "doc_id", "left").unionByName(without_id, allowMissingColumns=True)
-    return marked.withColumn("variant", variant).mapInArrow(_cut, _RESULT)
+    return map_slabs(marked.withColumn("variant", variant), _cut, _RESULT)
 
 
 def _later_copies(whole_texts: DataFrame) -> DataFrame:
@@ -204,8 +203,8 @@ def _routes(anchors: np.ndarray, doc_ids: np.ndarray, settled: np.ndarray) -> np
     return np.where(settled, mix(doc_ids.astype(np.uint64)), anchors)
 
 
-def _sight_anchors(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    for slab in slab_batches(batches, COMBINING_BYTES):
+def _sight_anchors(slabs: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    for slab in slabs:
         segments = _segments(*flat_bytes(slab["text"]), length)
         segments = segments.take(equal_runs(segments.row, segments.anchor)[0])
         doc_ids = slab["doc_id"].to_numpy()[segments.row]
@@ -222,10 +221,10 @@ def _shared_marks(parcels: pa.Table) -> pa.Table:
     return pa.table({"doc_id": sightings["doc_id"][shared], "mark": sightings["mark"][shared]})
 
 
-def _ship_segments(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _ship_segments(slabs: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     layout = _segment_layout(length)
     width = layout["content"]["bytes"].itemsize
-    for slab in slab_batches(batches, COMBINING_BYTES):
+    for slab in slabs:
         data, offsets = flat_bytes(slab["text"])
         segments = _marked(_segments(data, offsets, length), slab["marks"])
         doc_ids = slab["doc_id"].take(segments.row).to_numpy()
@@ -287,8 +286,8 @@ def _first_documents(contents: np.ndarray, doc_ids: np.ndarray, length: int) ->
     return least[number]
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for slab in slab_batches(batches):
+def _cut(slabs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for slab in slabs:
         data, offsets = flat_bytes(slab["text"])
         row = pc.list_parent_indices(slab["spans"]).to_numpy()
         variant, start, end = (field.to_numpy() for field in slab["spans"].flatten().flatten())

@@ -9,12 +9,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.llm.arrays import offsets_of
 
 SLAB_BYTES = 512 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 LOWER, UPPER, DIGIT, SYMBOL, BLANK, NEWLINE = 1, 2, 4, 8, 16, 32
 LETTER = LOWER | UPPER
@@ -40,15 +42,35 @@ _FOLDED = np.array([_folded(chr(code)) for code in range(1 << 16)], np.uint8)
 
 
 def slabs(texts: pa.Array, slab_bytes: int = SLAB_BYTES, row_bytes: int = 64) -> Iterator[slice]:
-    """Cut a batch into runs of rows of about `slab_bytes`, counting `row_bytes` extra for each row."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + row_bytes) // slab_bytes
+    """Cut a batch into even runs of rows of about `slab_bytes`, counting `row_bytes` extra for each row."""
+    before = offsets_of(pc.binary_length(texts).to_numpy() + np.int64(row_bytes))
+    filled = before[:-1] * round(before[-1] / slab_bytes) // max(before[-1], 1)
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
     return (slice(start, end) for start, end in pairwise(cuts) if start < end)
 
 
-def slab_batches(batches: Iterator[pa.RecordBatch], slab_bytes: int = SLAB_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of some batches in slabs, by the size of their `text`."""
-    return (batch[part] for batch in batches for part in slabs(batch["text"], slab_bytes))
+def _limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session has chosen a size.
+
+    The JVM and the worker each hold several copies of a batch, all outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def map_slabs(
+    rows: DataFrame,
+    transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+    slab_bytes: int = SLAB_BYTES,
+) -> DataFrame:
+    """Like `mapInArrow`, with the rows of each partition in slabs by the size of their never-null `text`."""
+
+    def in_slabs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return transform(batch[part] for batch in batches for part in slabs(batch["text"], slab_bytes))
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(in_slabs, schema)
 
 
 def slab_udf(compute: Callable[..., pa.Array], returns: str, row_bytes: int = 64) -> Callable[..., Column]:
@@ -58,6 +80,7 @@ def slab_udf(compute: Callable[..., pa.Array], returns: str, row_bytes: int = 64
         parts = slabs(columns[0], row_bytes=row_bytes)
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(in_slabs, returns)
 
 
