@@ -29,11 +29,13 @@ from chronomart.llm.parcels import PARCELS, unwrap, wrap
 from chronomart.llm.texts import map_slabs, slab_udf
 from chronomart.llm.tiles import TILE, deal_to_tiles
 from chronomart.operators.components import least_connected
-from chronomart.operators.joins import lookup
+from chronomart.operators.joins import HOT_LOAD, lookup
 from chronomart.storage.scratch import materialize
 
 # A short text costs about as much to sign and compare as one of this size.
 LEAST_TEXT_BYTES = 4096
+# Cells are cut finer when there is little work for each task, but by no more than this factor.
+FINEST_CUT = 8
 # A task counts the shingles of as much text as this many cells hold.
 CELLS_PER_COUNT = 4
 
@@ -46,7 +48,7 @@ class Nearness:
     """When two texts are near duplicates, and how they are searched for.
 
     The default bands miss one pair in 17,000 at a similarity of 0.8, and one in 3 million at 0.85.
-    `cell_bytes` is about how much text one task compares at a time.
+    `cell_bytes` is about the most text that one task compares at a time.
     """
 
     threshold: float = 0.8
@@ -126,7 +128,8 @@ def _roots(rows: DataFrame, distinct: DataFrame, nearness: Nearness) -> DataFram
     texts = lookup(rows, involved, "doc_id", spread_by="text", how="inner")
     texts = materialize(texts.where(F.col("digest") == digest_of("text")).select("doc_id", "text").distinct())
 
-    cells = members.groupBy("leader").agg(F.ceil(F.sum("load") / nearness.cell_bytes).alias("cells"))
+    cell_load = _cell_load(members, nearness)
+    cells = members.groupBy("leader").agg(F.ceil(F.sum("load") / cell_load).alias("cells"))
     crowded = materialize(cells.where("cells > 1"))
     own_cells = "if(doc_id = leader, sequence(0, cells - 1), array(pmod(xxhash64(doc_id, leader), cells)))"
     placed = lookup(members, crowded, "leader", spread_by="doc_id").fillna(1, ["cells"])
@@ -149,6 +152,13 @@ def _neighbourhoods(distinct: DataFrame) -> DataFrame:
     return lookup(banded, shared, "key", spread_by="doc_id", how="inner").drop("key").distinct()
 
 
+def _cell_load(members: DataFrame, nearness: Nearness) -> float:
+    """The size of a cell. Like a hot key, it is cut if it would fill much of an average partition."""
+    partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fair = HOT_LOAD * (members.agg(F.sum("load")).first()[0] or 0) / partitions
+    return min(nearness.cell_bytes, max(fair, nearness.cell_bytes / FINEST_CUT))
+
+
 def _too_original(crowds: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
     """The members that share too little of their weight with all the others together to link with one."""
     members = crowds.select("doc_id", "load").distinct()
