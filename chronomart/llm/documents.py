@@ -26,7 +26,9 @@ def computed_once(**values: Column) -> Column:
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just the `doc_id` and the never-null `text` of each row."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    rows = docs.select("doc_id", whole_text().alias("text"))
+    # A needless cast leaves an alias in some branches of a plan, which then can't share a shuffle.
+    return rows if rows.dtypes[0][1] == "bigint" else rows.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def total_bytes(docs: DataFrame, row_bytes: int = 0) -> int:

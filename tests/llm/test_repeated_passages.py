@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from chronomart.llm.queries import suffix_dedup
 from chronomart.llm.repeated_passages import remove_repeated_passages
 from chronomart.llm.suffix_sort import sort_suffixes
-from tests.llm.support import documents, edited, prose
+from tests.llm.support import documents, edited, plan_of, prose
 
 
 def by_all_windows(rows: list[tuple], length: int = 50) -> Counter:
@@ -96,3 +96,9 @@ def test_the_query_sums_up_the_removal(spark, data_root):
     rows = spark.read.parquet(str(folder / "documents.parquet")).select("doc_id", "text").collect()
     expected = {(n, size, size - len(kept), len(spans)) for n, size, spans, kept in by_all_windows(rows)}
     assert {tuple(row)[:4] for row in suffix_dedup(spark, str(folder)).collect()} == expected
+
+
+def test_three_joins_share_one_shuffle_of_the_texts(spark, data_root, as_if_large):
+    result = remove_repeated_passages(spark.read.parquet(str(data_root / "sf0.001" / "documents.parquet")))
+    result.collect()
+    assert plan_of(result).count("ReusedExchange") == 2
