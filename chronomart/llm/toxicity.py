@@ -31,8 +31,8 @@ from chronomart.storage.scratch import materialize
 
 FOLDS = 5
 CALIBRATION_FOLD = 0
-# A term is only a sign of toxicity if at least this share of the texts that hold it are toxic.
-MIN_TOXIC_SHARE = 0.6
+# A term is only a sign of toxicity if its lean towards toxic texts has this log-likelihood ratio.
+MIN_SIGNIFICANCE = 4.0
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ def train_toxicity(
 ) -> Classifier:
     """Learn from at most `max_labelled` of the documents that `labels` (`doc_id`, `label`) covers.
 
-    Label 1 is toxic. The lexicon keeps the `max_terms` terms with the most evidence. Only the text
+    Label 1 is toxic. The lexicon keeps the `max_terms` most used of the telling terms. Only the text
     enters a score. Without any toxic example every score is 0, and with nothing else it is 1.
     """
     sample = labelled_sample(docs, labels, max_labelled).withColumn("fold", F.pmod("family", F.lit(FOLDS)))
@@ -102,11 +102,15 @@ def _terms_used(texts: pa.Array) -> pa.Array:
 
 
 def _evidence(toxic: Column, uses: Column, base_rate: float) -> Column:
-    """The log-likelihood ratio that a term's uses are in toxic texts more often than chance would have."""
+    """The log-odds that a use of a term is in a toxic text, or 0 if chance could explain them.
+
+    Unlike the significance, the odds hardly grow with the sample, so they mean the same for every fold.
+    """
     share = F.try_divide(toxic, uses)
     for_toxic = toxic * F.log(share / base_rate)
     for_clean = F.coalesce((uses - toxic) * F.log((1 - share) / (1 - base_rate)), F.lit(0.0))
-    return F.when(share >= max(MIN_TOXIC_SHARE, base_rate), for_toxic + for_clean).otherwise(0.0)
+    significant = (share > base_rate) & (for_toxic + for_clean >= MIN_SIGNIFICANCE)
+    return F.greatest(F.when(significant, F.log(toxic / (uses - toxic + 1))), F.lit(0.0))
 
 
 def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexicon:
@@ -118,9 +122,9 @@ def _learn_lexicon(sample: DataFrame, base_rate: float, max_terms: int) -> Lexic
     ]
     telling = (
         held.groupBy("term")
-        .agg(F.array(*versions).alias("evidence"))
+        .agg(F.array(*versions).alias("evidence"), F.sum("label").alias("toxic_uses"))
         .where(F.array_max("evidence") >= TIERS[0])
-        .orderBy(F.array_max("evidence").desc(), "term")
+        .orderBy(F.desc("toxic_uses"), "term")
         .take(max_terms)
     )
     evidence = np.array([*(row.evidence for row in telling), [0.0] * (FOLDS + 1)], np.float32)

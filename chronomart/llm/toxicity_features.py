@@ -19,8 +19,8 @@ from chronomart.llm.texts import ALPHANUMERIC, LETTER, SYMBOL, UPPER, flat_chara
 # A word stands in the lexicon for itself and for its first few letters, which cover its inflections.
 STEM_LETTERS = (3, 5, 7)
 NO_TERM = np.uint64(0)
-# The evidence from which a learned term counts as a weak, a fair and a strong sign.
-TIERS = (4.0, 8.0, 16.0)
+# The evidence, in log-odds, from which a learned term counts as a weak, a fair and a strong sign.
+TIERS = (0.4, 1.3, 2.5)
 
 # Common English terms of abuse. The learned lexicon adds whatever the labels show, in any language.
 INSULTS = """asshole bastard bitch cretin dumb dumbass fool fuck fucking idiot idiots imbecile jerk loser

@@ -52,14 +52,14 @@ def test_held_out_labels_change_no_score(spark, data_root, tmp_path, query, labe
 
 
 def test_features_of_a_hand_counted_text():
-    lexicon = Lexicon(read_words(["grub"]).terms[0], np.array([[9.0, 0.0]]))
+    lexicon = Lexicon(read_words(["grub"]).terms[0], np.array([[2.0, 0.0]]))
     texts = ["YOU 1d!ot, such a grub grub sooo!", "", "you", "idiot"]
     first, empty, _, apart = (
         dict(zip(FEATURES, row, strict=True)) for row in dense_features(texts, lexicon, np.zeros(4, int))
     )
     assert first["insult_density"] == first["second_person_density"] == first["stretched_letters"] == 1 / 7
     assert first["fair_density"] == first["disguised_letters"] == first["exclamations"] == 2 / 7
-    assert (first["strong_density"], first["greatest_evidence"], first["capitals"]) == (0, 9, 3 / 34)
+    assert (first["strong_density"], first["greatest_evidence"], first["capitals"]) == (0, 2, 3 / 34)
     assert (first["second_person_proximity"], apart["second_person_proximity"]) == (1, 0)
     assert not any(empty.values())
 
@@ -78,6 +78,16 @@ def test_toxicity_learns_unknown_words_and_reads_odd_rows_whole(spark):
     assert classifier.score(documents(spark, [])).collect() == []
 
 
+def test_a_stem_that_clean_texts_use_too_weighs_less_than_its_toxic_word(spark):
+    endings = {0: "zorgle", 4: "zorgle", 8: "zorgle", 12: "zorgle", 1: "zorro"}
+    docs = documents(spark, [(n, f"{prose(n, 30)} {endings.get(n % 16, '')}") for n in range(480)])
+    classifier = train_toxicity(docs, labels_of(spark, [(n, int(n % 4 == 0)) for n in range(480)]))
+    evidence = dict(zip(classifier.lexicon.terms, classifier.lexicon.evidence.T, strict=False))
+    word, stem = read_words(["zorgle"]).terms[:2, 0]
+    assert evidence[word].min() > 2 * evidence[stem].max()
+    assert {row.doc_id for row in classifier.keep(docs, at_least=0.5).collect()} == set(range(0, 480, 4))
+
+
 def test_quality_reads_odd_rows_whole(spark, data_root):
     folder = str(data_root / "sf0.01")
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), QUALITY.training_labels(spark, folder)
