@@ -2,8 +2,9 @@
 
 A passage and a template are compared by the Dice coefficient of their sets of bigrams, 2c / (a + b). As
 c is at most the smaller size, a coefficient of t needs sizes within a factor of (2 - t) / t. Passages
-meet only the templates within that bound, through a join on a logarithmic size class, and nearly all of
-them are dismissed where they are read. Only ids and matches are ever shuffled.
+meet only the templates within that bound, through a join on a logarithmic size class. Licences that don't
+fill a passage are found by `licence_windows`. A text with too few bigrams of every template can't hold
+a match, and is dismissed where it is read.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from chronomart.llm.documents import computed_once, ids_and_texts, row_digest, whole_text
 from chronomart.llm.licence_templates import template_table
+from chronomart.llm.licence_windows import candidates, window_matches
 from chronomart.operators.joins import broadcast_if_small
 
 SIZE_CLASS_RATIO = 1.25
@@ -31,6 +33,10 @@ def scan_licences(docs: DataFrame, templates: DataFrame | None = None, threshold
     template that reaches the threshold. Case, punctuation, comment marks and copyright holders don't
     count. Ties go to the longer template and then to the first name.
 
+    Every window of words that is at least a template's size is scored too, so a licence is found across
+    paragraphs and within a line. Words that several windows claim go to the licence that agrees with most
+    of them. A window that lacks the very words that tell two licences apart names neither.
+
     Without a match, as for a null or empty text, `licence` and `dice` are null and `licences` is empty.
     Rows without an id and repeated rows are each judged by their own text. A template without a name or
     with fewer than two words matches nothing.
@@ -39,16 +45,28 @@ def scan_licences(docs: DataFrame, templates: DataFrame | None = None, threshold
         raise ValueError("the threshold must be in (0, 1]")
     templates = template_table(docs.sparkSession) if templates is None else templates
     rows = ids_and_texts(docs).withColumn("digest", row_digest())
+    normalised = rows.select(computed_once(digest=F.col("digest"), text=_normalised(F.col("text"))))
+    bounded = _with_size_bounds(templates, threshold)
+    promising = candidates(_in_order(normalised), bounded).select("digest", "text").distinct()
+    # Passages and windows share that shuffle as long as none of their filters is pushed below it.
+    texts = promising.select(computed_once(digest=F.col("digest"), text=F.col("text")))
     common = F.size(F.array_intersect("bigrams", "expected"))
-    closeness = F.struct(-F.col("dice"), -F.size("expected"), "licence", "dice")
-    found = (
-        _passages(rows)
-        .join(broadcast_if_small(_by_size_class(templates, threshold)), "size_class")
+    closeness = F.struct(-F.col("dice"), -F.col("template_size"), "licence", "dice")
+    in_passages = (
+        _passages(texts)
+        .join(broadcast_if_small(_by_size_class(bounded)), "size_class")
         .where(F.size("bigrams").between(F.col("least"), F.col("most")))
         .withColumn("dice", 2 * common / (F.size("bigrams") + F.size("expected")))
         .where(F.col("dice") >= threshold)
+        .withColumn("template_size", F.size("expected"))
         .groupBy("digest", "number")
         .agg(F.min(closeness).alias("match"))
+        .drop("number")
+    )
+    found = (
+        window_matches(_in_order(texts), bounded, threshold)
+        .select("digest", closeness.alias("match"))
+        .union(in_passages)
         .groupBy("digest")
         .agg(F.min("match").alias("best"), F.sort_array(F.collect_set("match.licence")).alias("licences"))
     )
@@ -65,35 +83,43 @@ def _normalised(text: Column) -> Column:
     return F.when(dated, F.regexp_replace(text, _HOLDER, "")).otherwise(text)
 
 
-def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Replace a normalised `passage` by the distinct hashes of its word `bigrams`."""
+def _with_bigrams(passages: DataFrame, distinct: bool = True) -> DataFrame:
+    """Replace a normalised `passage` by the hashes of its word `bigrams`, the distinct ones or all."""
     worded = passages.select("*", computed_once(words=F.regexp_extract_all("passage", F.lit(_WORD), 0)))
     pairs = F.expr("transform(sequence(1, size(words) - 1), at -> xxhash64(words[at - 1], words[at]))")
-    paired = worded.where("size(words) > 1").select("*", computed_once(bigrams=F.array_distinct(pairs)))
+    bigrams = F.array_distinct(pairs) if distinct else pairs
+    paired = worded.where("size(words) > 1").select("*", computed_once(bigrams=bigrams))
     return paired.drop("passage", "words")
 
 
+def _in_order(texts: DataFrame) -> DataFrame:
+    return _with_bigrams(texts.withColumn("passage", F.col("text")), distinct=False)
+
+
 def _size_class(size: Column) -> Column:
     return F.floor(F.log(SIZE_CLASS_RATIO, size))
 
 
-def _passages(rows: DataFrame) -> DataFrame:
+def _passages(texts: DataFrame) -> DataFrame:
     """The numbered lines, paragraphs and whole text of each row, as `bigrams` with their `size_class`."""
     parts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", _BLANK_LINE), F.array("text")))
-    normalised = rows.select(computed_once(digest=F.col("digest"), text=_normalised(F.col("text"))))
-    passages = _with_bigrams(normalised.select("digest", F.posexplode(parts).alias("number", "passage")))
+    passages = _with_bigrams(texts.select("digest", F.posexplode(parts).alias("number", "passage")))
     return passages.withColumn("size_class", _size_class(F.size("bigrams")))
 
 
-def _by_size_class(templates: DataFrame, threshold: float) -> DataFrame:
-    """Each template's `expected` bigrams, in all classes from the `least` to the `most` that can match."""
+def _with_size_bounds(templates: DataFrame, threshold: float) -> DataFrame:
+    """Each template's `expected` bigrams, with the `least` and the `most` that a match can have."""
     named = templates.select("licence", _normalised(whole_text()).alias("passage")).dropna()
     factor = (2 - threshold) / threshold
-    bounded = _with_bigrams(named).select(
+    return _with_bigrams(named).select(
         "licence",
         F.col("bigrams").alias("expected"),
         F.ceil(F.size("bigrams") / factor - 1e-9).alias("least"),
         F.floor(F.size("bigrams") * factor + 1e-9).alias("most"),
     )
+
+
+def _by_size_class(bounded: DataFrame) -> DataFrame:
+    """Each template in all classes between its size bounds."""
     classes = F.sequence(_size_class(F.col("least")), _size_class(F.col("most")))
     return bounded.withColumn("size_class", F.explode(classes))

@@ -1,4 +1,4 @@
-"""Licence scans against the Dice coefficient of every passage with every template."""
+"""Licence scans against the Dice coefficient of every passage and window with every template."""
 
 import re
 import textwrap
@@ -19,6 +19,28 @@ def dice(a: str, b: str) -> float:
     return 2 * len(left & right) / max(len(left) + len(right), 1)
 
 
+def best_dice(text: str, wording: str) -> float:
+    """The best score of the whole text, of a line, and of any window of at least the template's size."""
+    scores = [dice(part, wording) for part in (text, *text.split("\n"))]
+    bigrams, expected = list(pairwise(text.split())), set(pairwise(wording.split()))
+    for start in range(len(bigrams) if expected.intersection(bigrams) else 0):
+        window = set()
+        for bigram in bigrams[start:]:
+            window.add(bigram)
+            if len(window) >= len(expected):
+                scores.append(2 * len(window & expected) / (len(window) + len(expected)))
+    return max(scores)
+
+
+def full_text(licence: str) -> str:
+    return " ".join(max((text for name, text in TEMPLATES if name == licence), key=len).split())
+
+
+def scan_within_prose(spark, quotes: list[str]) -> list[tuple]:
+    rows = [(n, f"{prose(1, 400)} {quote} {prose(2, 400)}") for n, quote in enumerate(quotes)]
+    return [tuple(row[1:]) for row in sorted(scan_licences(documents(spark, rows)).collect())]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.85, 1.0])
 def test_size_bounds_lose_no_match(spark, threshold):
     chance = Random(3)
@@ -30,7 +52,7 @@ def test_size_bounds_lose_no_match(spark, threshold):
         rows.append((n, f"{prose(500 + n, n % 7)}\n{passage} {prose(900 + n, chance.choice([0, 0, 3, 30]))}"))
     expected = {}
     for n, text in rows:
-        best = max(dice(part, wording) for part in (text, *text.split("\n")) for _, wording in templates[:10])
+        best = max(best_dice(text, wording) for _, wording in templates[:10])
         expected[n] = best if best >= threshold else None
     found = scan_licences(
         documents(spark, rows), literal_rows(spark, templates, "licence string, text string"), threshold
@@ -38,6 +60,44 @@ def test_size_bounds_lose_no_match(spark, threshold):
     assert {row.doc_id: row.dice for row in found.collect()} == expected
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.85])
+def test_anchors_lose_no_window_with_edits_insertions_or_repeats(spark, threshold):
+    chance, vocabulary = Random(4), prose(4, 25).split()
+    wording, rows = " ".join(chance.choices(vocabulary, k=40)), []
+    for n in range(120):
+        words = edited(wording, n, chance.randint(0, 3)).split()
+        for extra in chance.sample([prose(n, 1), prose(n, 8), "la " * 60, " ".join(words[:9])], n % 3):
+            words.insert(chance.randrange(len(words)), extra)
+        before, after = chance.choices(vocabulary, k=n % 4 * 20), chance.choices(vocabulary, k=n % 5 * 20)
+        rows.append((n, " ".join(before + words + after)))
+    templates = literal_rows(spark, [("L", wording)], "licence string, text string")
+    found = scan_licences(documents(spark, rows), templates, threshold).collect()
+    expected = {n: best if (best := best_dice(text, wording)) >= threshold else None for n, text in rows}
+    assert {row.doc_id: row.dice for row in found} == expected
+
+
+def test_licences_are_found_across_paragraphs_and_within_lines(spark):
+    header = re.sub(r" (?=\d\. |THIS SOFTWARE IS)", "\n\n", full_text("BSD-2-Clause"))
+    quotes = [("BSD-2-Clause", f"\n\n{header}\n\n"), ("MIT", "Released under the MIT License. See LICENSE.")]
+    quotes += [(name, " ".join(text.split())) for name, text in TEMPLATES]
+    found = scan_within_prose(spark, [quote for _, quote in quotes])
+    assert found == [(name, 1.0, [name]) for name, _ in quotes]
+
+
+def test_windows_name_each_quoted_licence_and_none_that_only_resembles_it(spark):
+    # The company and the Teapot licence are made up for this test.
+    expected = {
+        full_text("BSD-3-Clause").replace("the copyright holder nor", "Made Up Ltd nor"): ["BSD-3-Clause"],
+        f"{full_text('BSD-2-Clause')} {full_text('BSD-3-Clause')}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"{full_text('GPL-2.0')} {full_text('LGPL-3.0')}": ["GPL-2.0", "LGPL-3.0"],
+        full_text("MIT").replace("The above", "Released under the ISC License. The above"): ["ISC", "MIT"],
+        "Licensed under CC BY 4.0. " * 2000 + "Licensed under CC BY-NC 4.0.": ["CC-BY-4.0", "CC-BY-NC-4.0"],
+        "This project is licensed under the terms of the Teapot License.": [],
+        "This work is licensed under CC BY 3.0.": [],
+    }
+    assert [licences for *_, licences in scan_within_prose(spark, list(expected))] == list(expected.values())
+
+
 def test_every_built_in_template_is_recognised_in_a_comment(spark):
     def source_file(text: str) -> str:
         header = textwrap.indent(textwrap.fill(text.upper(), 200, break_on_hyphens=False), "# ")
