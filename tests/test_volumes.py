@@ -3,6 +3,7 @@
 import pytest
 
 from chronomart.models.catalog import Models
+from chronomart.plans import screening
 from chronomart.plans.audits import SHARED_MODELS
 from tests.support import Business, bag, march, plan_text
 
@@ -22,3 +23,24 @@ def test_the_checks_and_merges_of_an_audit_share_the_current_rows(spark, busines
     for rows in (models["raw_order_header"], models["raw_order_line"], models.stg_customers, recent):
         assert "Window" not in plan_text(rows)
     assert bag(recent, "order_id") == {(20,): 1}
+
+
+def test_later_screening_passes_check_the_orders_of_what_left(
+    spark, business, warehouse, tmp_path, monkeypatch
+):
+    business.customer(2, march(0), city="Ashby", loyalty_tier="TIN")
+    business.write("raw_menu_item", 2, march(0), item_name="Tart", sale_price_usd=-1)
+    business.header(3, march(3), customer_id=2)
+    business.line(21, march(2), order_id=5, menu_item_id=2, quantity=1, unit_price_usd=5)
+    business.line(21, march(3), order_id=4)
+    checked, offences = [], screening._offences
+
+    def counting_orders(models):
+        checked.append(models.stg_order_headers.count())
+        return offences(models)
+
+    monkeypatch.setattr(screening, "_offences", counting_orders)
+    screened = screening.screen(business.sources(spark, tmp_path), warehouse, run_id=1)
+    assert checked == [20, 2]
+    for feed in ("raw_order_header", "raw_order_line"):
+        assert bag(screened[feed], "order_id") == {(n,): 1 for n in range(1, 21) if n not in (3, 4)}
