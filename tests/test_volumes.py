@@ -1,8 +1,11 @@
 """How much the warehouse jobs read, shuffle and write on the way to their results."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from chronomart.functions.keys import surrogate_key
 from chronomart.models.catalog import Models
+from chronomart.operators.sizing import input_bytes
 from chronomart.plans import screening
 from chronomart.plans.audits import SHARED_MODELS
 from tests.support import Business, bag, march, plan_text
@@ -44,3 +47,11 @@ def test_later_screening_passes_check_the_orders_of_what_left(
     assert checked == [20, 2]
     for feed in ("raw_order_header", "raw_order_line"):
         assert bag(screened[feed], "order_id") == {(n,): 1 for n in range(1, 21) if n not in (3, 4)}
+
+
+def test_a_divided_table_is_written_unsorted_and_its_keys_compressed(spark, warehouse):
+    keys = spark.range(0, 20_000, numPartitions=1).select(surrogate_key("id").alias("key"))
+    stored = warehouse["keys"].stage(keys, part=F.expr("ascii(key) % 2")).read()
+    assert bag(stored) == bag(keys)
+    assert input_bytes(stored) < 20_000 * 20
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
