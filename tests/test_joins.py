@@ -92,3 +92,15 @@ def test_as_of_join_agrees_with_a_search_of_all_versions(spark, at_both_sizes):
         spread_by="id",
     )
     assert bag(joined) == Counter((n, key, at, search(key, at)) for n, key, at in events)
+
+
+def test_neighbouring_ids_are_filtered_exactly_and_without_a_shuffle(spark, as_if_large):
+    ids = [-(2**63), 2**63 - 1, *(start + n for start in range(-9000, 9000, 1000) for n in range(0, 99, 2))]
+    others = [None, *set(range(-10_000, 10_000)).difference(ids)]
+    rows = literal_rows(spark, zip(ids + others), "id BIGINT")
+    wanted = literal_rows(spark, zip([*ids, None]), "id BIGINT")
+    for bound, shuffles in [(100, False), (10, True)]:
+        narrow = IdFilter(wanted, "id", max_ids=bound)
+        assert ("SortMergeJoin" in plan_text(narrow.apply(rows))) == shuffles
+        assert bag(narrow.apply(rows)) == Counter(zip(ids))
+        assert bag(narrow.exclude(rows)) == Counter(zip(others))

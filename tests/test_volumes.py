@@ -8,6 +8,7 @@ from chronomart.models.catalog import Models
 from chronomart.operators.sizing import input_bytes
 from chronomart.plans import screening
 from chronomart.plans.audits import SHARED_MODELS
+from chronomart.storage.merge import stage_merge
 from tests.support import Business, bag, march, plan_text
 
 
@@ -55,3 +56,12 @@ def test_a_divided_table_is_written_unsorted_and_its_keys_compressed(spark, ware
     assert bag(stored) == bag(keys)
     assert input_bytes(stored) < 20_000 * 20
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 2
+
+
+def test_a_large_merged_table_is_read_without_shuffling_its_rows(spark, warehouse, as_if_large):
+    for run, ids in enumerate([spark.range(200), spark.range(150, 250)]):
+        batch = ids.withColumn("run", F.lit(run))
+        merge = stage_merge(warehouse["facts"], batch, "id", F.col("run"))
+        stored = merge.version.publish().read()
+    assert "SortMergeJoin" not in plan_text(stored) + plan_text(merge.removed)
+    assert bag(stored) == {(n, int(n >= 150)): 1 for n in range(250)}
