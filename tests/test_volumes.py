@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from chronomart.functions.keys import surrogate_key
 from chronomart.models.catalog import Models
 from chronomart.operators.sizing import input_bytes
-from chronomart.plans import screening
+from chronomart.plans import gates, screening
 from chronomart.plans.audits import SHARED_MODELS
+from chronomart.sources import feeds
 from chronomart.storage.merge import stage_merge
 from tests.support import Business, bag, march, plan_text
 
@@ -65,3 +66,22 @@ def test_a_large_merged_table_is_read_without_shuffling_its_rows(spark, warehous
         stored = merge.version.publish().read()
     assert "SortMergeJoin" not in plan_text(stored) + plan_text(merge.removed)
     assert bag(stored) == {(n, int(n >= 150)): 1 for n in range(250)}
+
+
+def test_validation_shuffles_only_lines_that_were_ever_invalid(
+    spark, business, warehouse, tmp_path, monkeypatch
+):
+    for line in (1, 2, 3):
+        business.line(line, march(3), quantity=-1)
+    business.line(2, march(4), quantity=2)
+    business.delete("raw_order_line", 3, march(4))
+    shuffled, current_rows = {}, feeds.current_rows
+
+    def counting_changes(changes, key):
+        shuffled[key] = changes.count()
+        return current_rows(changes, key)
+
+    monkeypatch.setattr(feeds, "current_rows", counting_changes)
+    assert gates.publish_lines_if_clean(Models(business.sources(spark, tmp_path)), warehouse, run_id=1) == 1
+    assert bag(warehouse.recorded("invalid_lines", 1), "order_line_id") == {(1,): 1}
+    assert shuffled["order_line_id"] == 8
