@@ -27,6 +27,17 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def shuffled_with(capsys):
+    def columns_beside(frame: DataFrame, column: str) -> set[str]:
+        frame.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+        shuffles = (re.findall(r"(\w+)#", names) for names in inputs)
+        return {name for names in shuffles if column in names for name in names}
+
+    return columns_beside
+
+
 def test_a_large_feed_is_reduced_before_its_only_shuffle(models, plan_of, as_if_large):
     _, before_shuffle = plan_of(models.stg_order_lines).split("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", before_shuffle)
@@ -66,3 +77,9 @@ def test_a_large_metric_request_shuffles_orders_by_id_and_samples_only_feeds(
     assert not re.search(r"hashpartitioning\([^)]*_key", plan)
     assert len(re.findall(r"FileScan parquet \[order_line_id", plan)) == 1
     assert sampled and not any("Join" in plan_of(rows) for rows in sampled)
+
+
+def test_sales_are_shuffled_without_their_names_and_amounts(models, shuffled_with):
+    columns = shuffled_with(models.fct_order_lines, "order_id")
+    assert "quantity" in columns
+    assert columns.isdisjoint(["item_name", "order_channel_name", "line_gross_revenue", "line_cogs"])

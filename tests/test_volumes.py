@@ -85,3 +85,11 @@ def test_validation_shuffles_only_lines_that_were_ever_invalid(
     assert gates.publish_lines_if_clean(Models(business.sources(spark, tmp_path)), warehouse, run_id=1) == 1
     assert bag(warehouse.recorded("invalid_lines", 1), "order_line_id") == {(1,): 1}
     assert shuffled["order_line_id"] == 8
+
+
+@pytest.mark.parametrize("version_id", ["imported", None])
+def test_a_line_keeps_the_version_id_that_the_history_holds(spark, business, tmp_path, version_id):
+    models = Models(business.sources(spark, tmp_path))
+    history = models.snapshot_customers.withColumn("version_id", F.lit(version_id).cast("string"))
+    lines = models.using(snapshot_customers=history).fct_order_lines
+    assert bag(lines, "customer_version_id_at_order") == {(version_id,): 20}
