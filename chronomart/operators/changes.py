@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.clock import next_daily_run
-from chronomart.operators.joins import partition_unless_hot
+from chronomart.operators.joins import IdFilter, partition_unless_hot
 from chronomart.operators.sizing import spread_if_small
 
 LOG_COLUMNS = ("_op", "_seq", "_committed_at")
@@ -39,9 +39,15 @@ def key_counts(changes: DataFrame, key: str) -> DataFrame:
 
 
 def inserted_twice(changes: DataFrame, key: str) -> DataFrame:
-    """Keys that were inserted again while they were live, and not deleted since."""
+    """Keys that were inserted again while they were live, and not deleted since.
+
+    Inserts are first counted by key alone, so only the changes of keys with several are sorted.
+    """
+    repeated = IdFilter(changes.where("_op = 'I'").groupBy(key).count().where("count > 1"), key)
+    relevant = changes.where("_op IN ('I', 'D')")
     births_and_deaths = (
-        partition_unless_hot(changes.where("_op IN ('I', 'D')"), key)
+        repeated.apply(relevant)
+        .union(relevant.where(F.isnull(key)))
         .selectExpr(key, "_loaded_at", "_seq", "_op = 'I' AS is_insert")
         .distinct()
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.keys import surrogate_key
 from chronomart.models.catalog import Models
+from chronomart.operators.changes import inserted_twice
 from chronomart.operators.sizing import input_bytes
 from chronomart.plans import gates, screening
 from chronomart.plans.audits import SHARED_MODELS
@@ -93,3 +94,10 @@ def test_a_line_keeps_the_version_id_that_the_history_holds(spark, business, tmp
     history = models.snapshot_customers.withColumn("version_id", F.lit(version_id).cast("string"))
     lines = models.using(snapshot_customers=history).fct_order_lines
     assert bag(lines, "customer_version_id_at_order") == {(version_id,): 20}
+
+
+def test_only_keys_with_several_inserts_have_their_changes_shuffled(spark, business, tmp_path, as_if_large):
+    business.line(7, march(3), _op="I")
+    twice = inserted_twice(business.sources(spark, tmp_path)["raw_order_line"], "order_line_id")
+    assert "LeftSemi" in plan_text(twice).rpartition("Exchange hashpartitioning")[2]
+    assert bag(twice) == {(7,): 1}
