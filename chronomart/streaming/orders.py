@@ -124,7 +124,9 @@ class DailyCityRevenue:
         signed = merge.added.withColumn("sign", F.lit(1)).unionByName(
             merge.removed.withColumn("sign", F.lit(-1))
         )
-        sales = orders.with_customer_at_order(signed.where("line_count > 0"), self.customer_versions)
+        sales = orders.with_customer_at_order(
+            signed.where("line_count > 0"), self.customer_versions, profile=merge.added
+        )
         entries = sales.selectExpr(
             "order_date",
             "customer_city_at_order",

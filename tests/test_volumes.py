@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from chronomart.functions.keys import surrogate_key
 from chronomart.models.catalog import Models
+from chronomart.operators import joins
 from chronomart.operators.changes import inserted_twice
 from chronomart.operators.sizing import input_bytes
 from chronomart.plans import gates, screening
 from chronomart.plans.audits import SHARED_MODELS
 from chronomart.sources import feeds
 from chronomart.storage.merge import stage_merge
+from chronomart.streaming.orders import DailyCityRevenue
 from tests.support import Business, bag, march, plan_text
 
 
@@ -101,3 +103,15 @@ def test_only_keys_with_several_inserts_have_their_changes_shuffled(spark, busin
     twice = inserted_twice(business.sources(spark, tmp_path)["raw_order_line"], "order_line_id")
     assert "LeftSemi" in plan_text(twice).rpartition("Exchange hashpartitioning")[2]
     assert bag(twice) == {(7,): 1}
+
+
+def test_a_revenue_batch_looks_for_hot_customers_in_its_own_orders(
+    spark, business, warehouse, tmp_path, as_if_large, monkeypatch
+):
+    models, sampled = Models(business.sources(spark, tmp_path)), {}
+    monkeypatch.setattr(joins, "hot_keys", lambda rows, key: sampled.update({key: rows}) or {})
+    job = DailyCityRevenue(warehouse, models.customer_versions)
+    for batch_id, wanted in enumerate(["order_id < 20", "order_id = 20"]):
+        job.apply({feed: models.sources[feed].where(wanted) for feed in job.feeds}, batch_id)
+    assert "Join" not in plan_text(sampled["customer_id"])
+    assert bag(job.read(), "order_count", "revenue") == {(20, 100): 1}
