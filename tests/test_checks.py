@@ -6,7 +6,7 @@ from chronomart.operators.changes import inserted_twice
 from chronomart.quality import checks
 from chronomart.quality.freshness import freshness
 from chronomart.session import literal_rows
-from tests.support import Business, bag, by_key, march
+from tests.support import Business, bag, by_key, march, plan_text
 
 
 @pytest.fixture
@@ -83,3 +83,11 @@ def test_freshness_ignores_deleted_rows_and_fails_empty_sources(spark, tmp_path)
         "raw_location": (None, "error"),
         "raw_order_line": (None, "error"),
     }
+
+
+def test_hashed_keys_are_shuffled_as_bytes_and_still_compare_as_text(spark):
+    key = "00ff" * 8
+    rows = literal_rows(spark, zip([key, key, key.upper(), f"{key}\n", key[1:]]), "key STRING")
+    repeated = checks.failing_values([checks.unique("t", "key")], {"t": rows})
+    assert "unhex" in plan_text(repeated).partition("Exchange hashpartitioning")[2]
+    assert bag(repeated, "failing_value", "occurrences") == {(key, 2): 1}
