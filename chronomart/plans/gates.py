@@ -151,6 +151,6 @@ def quarantine_and_retry(models: Models, warehouse: Warehouse, run_id: int) -> D
         blocking = set_aside.unionByName(blocking.join(set_aside, "order_line_id", "left_anti"))
     quarantined = warehouse.record("quarantined_lines", run_id, blocking)
     if warehouse["fct_order_lines"].note("run_id") != run_id:
-        remaining = models.stg_order_lines.join(quarantined, "order_line_id", "left_anti")
+        remaining = IdFilter(quarantined, "order_line_id").exclude(models.stg_order_lines)
         publish_lines_if_clean(models.using(stg_order_lines=remaining), warehouse, run_id)
     return quarantined

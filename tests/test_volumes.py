@@ -115,3 +115,15 @@ def test_a_revenue_batch_looks_for_hot_customers_in_its_own_orders(
         job.apply({feed: models.sources[feed].where(wanted) for feed in job.feeds}, batch_id)
     assert "Join" not in plan_text(sampled["customer_id"])
     assert bag(job.read(), "order_count", "revenue") == {(20, 100): 1}
+
+
+def test_a_retry_leaves_out_quarantined_lines_without_a_shuffle(
+    spark, business, warehouse, tmp_path, as_if_large, monkeypatch
+):
+    business.line(1, march(3), quantity=-1)
+    models, retried = Models(business.sources(spark, tmp_path)).computing_once("stg_order_lines"), []
+    gates.publish_lines_if_clean(models, warehouse, run_id=1)
+    monkeypatch.setattr(gates, "publish_lines_if_clean", lambda models, *_: retried.append(models))
+    gates.quarantine_and_retry(models, warehouse, run_id=1)
+    assert "hashpartitioning" not in plan_text(retried[0].stg_order_lines)
+    assert bag(retried[0].stg_order_lines, "order_line_id") == {(n,): 1 for n in range(2, 21)}
