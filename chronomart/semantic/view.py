@@ -14,6 +14,7 @@ from chronomart.operators.windows import with_position
 from chronomart.quality.checks import Tables
 from chronomart.semantic.model import Dimension, Member, MetricModel, ModelTable, UnresolvedNameError, resolve
 from chronomart.session import literal_rows, union_all
+from chronomart.storage.scratch import materialize
 
 _COMPARE = {">=": operator.ge, ">": operator.gt, "<=": operator.le, "<": operator.lt}
 
@@ -97,7 +98,10 @@ class MetricView:
         for dimension in dict.fromkeys(map(self.model.dimension, by_each)):
             link = self.model.relationship_to(dimension.table)
             families.setdefault(link is None or link.per_order, []).append(dimension)
-        totals = union_all(map(self._totals_by_each, families.values()))
+        totals = union_all(
+            self._totals_by_keys(dimensions) if per_order else self._totals_within_orders(dimensions)
+            for per_order, dimensions in families.items()
+        )
         return totals.selectExpr("dimension_name", "dimension_value", *self._formulas(metrics))
 
     def validate(self) -> DataFrame:
@@ -184,23 +188,50 @@ class MetricView:
                 columns.extend(self._join_columns(self.model.table(dimension.table)))
         return list(dict.fromkeys(columns))
 
-    def _totals_by_each(self, dimensions: list[Dimension]) -> DataFrame:
-        """Sum lines per order before they are copied once for each dimension.
+    def _totals_by_keys(self, dimensions: list[Dimension]) -> DataFrame:
+        """Sum lines per order and then per key of each table, so that only those sums meet the tables.
 
         An order that this leaves in one piece is simply counted, which combines before the shuffle.
-        Only the pieces of split orders need a distinct count.
+        Only the pieces of split orders keep their id, for a distinct count.
         """
-        order = self.model.order_column
-        pieces = self._lines().groupBy(order, *self._columns_leading_to(dimensions))
-        is_whole = F.expr(f"count(*) OVER (PARTITION BY {order}) = 1")
-        pieces = pieces.agg(*self._sums()).withColumn("_is_whole", is_whole)
+        order, columns = self.model.order_column, self._columns_leading_to(dimensions)
+        tables: dict[str, list[Dimension]] = {}
+        for dimension in dimensions:
+            tables.setdefault(dimension.table, []).append(dimension)
+        keys = []
+        for table, own in tables.items():
+            leading = self._columns_leading_to(own)
+            keys += [f"'{table}'", *(name if name in leading else "NULL" for name in columns)]
+        pieces = self._lines().groupBy(order, *columns).agg(*self._sums())
+        split = F.expr(f"if(count(*) OVER (PARTITION BY {order}) = 1, NULL, struct({order}))")
+        keyed = pieces.withColumn("_split", split).selectExpr(
+            f"stack({len(tables)}, {', '.join(keys)}) AS (_table, {', '.join(columns)})",
+            "_split",
+            *(fact.name for fact in self.model.facts),
+        )
+        whole = F.expr("count_if(_split IS NULL) AS _whole")
+        sums = materialize(keyed.groupBy("_table", *columns, f"_split.{order}").agg(*self._sums(), whole))
+        labelled = union_all(
+            self._labelled(sums.where(F.col("_table") == table), own, "_whole")
+            for table, own in tables.items()
+        )
+        orders = F.expr(f"sum(_whole) + count(DISTINCT {order}) AS orders")
+        return labelled.groupBy("dimension_name", "dimension_value").agg(*self._sums(), orders)
+
+    def _totals_within_orders(self, dimensions: list[Dimension]) -> DataFrame:
+        """Sum per order and value first, which needs no shuffle where lines are partitioned by order."""
+        order, group = self.model.order_column, ("dimension_name", "dimension_value")
+        pieces = self._labelled(self._lines(), dimensions).groupBy(order, *group).agg(*self._sums())
+        return pieces.groupBy(*group).agg(*self._sums(), F.count(order).alias("orders"))
+
+    def _labelled(self, rows: DataFrame, dimensions: list[Dimension], *kept: str) -> DataFrame:
+        """The order and facts of each row, once for each dimension, with its name and value."""
         labels = ", ".join(f"'{dimension.name}', string({dimension.name})" for dimension in dimensions)
-        orders = f"count_if(_is_whole) + count(DISTINCT if(_is_whole, NULL, {order})) AS orders"
-        return (
-            self._attach(pieces, dimensions)
-            .selectExpr("*", f"stack({len(dimensions)}, {labels}) AS (dimension_name, dimension_value)")
-            .groupBy("dimension_name", "dimension_value")
-            .agg(*self._sums(), F.expr(orders))
+        return self._attach(rows, dimensions).selectExpr(
+            f"stack({len(dimensions)}, {labels}) AS (dimension_name, dimension_value)",
+            self.model.order_column,
+            *(fact.name for fact in self.model.facts),
+            *kept,
         )
 
     def _lines(self) -> DataFrame:

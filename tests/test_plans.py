@@ -10,7 +10,7 @@ from chronomart.operators import joins
 from chronomart.quality import suites
 from chronomart.quality.checks import run_checks
 from chronomart.reports import lateness
-from chronomart.semantic.queries import metrics_point_in_time
+from chronomart.semantic.queries import metrics_every_dimension, metrics_point_in_time
 
 
 @pytest.fixture
@@ -83,3 +83,8 @@ def test_sales_are_shuffled_without_their_names_and_amounts(models, shuffled_wit
     columns = shuffled_with(models.fct_order_lines, "order_id")
     assert "quantity" in columns
     assert columns.isdisjoint(["item_name", "order_channel_name", "line_gross_revenue", "line_cogs"])
+
+
+def test_breakdowns_by_item_do_not_shuffle_a_copy_of_each_order_per_dimension(spark, models, plan_of):
+    plan = plan_of(metrics_every_dimension(spark, models.sources.folder))
+    assert len(re.findall(r"hashpartitioning\(dimension_name, dimension_value, \D", plan)) == 1
