@@ -13,7 +13,7 @@ from chronomart.functions.clock import within
 from chronomart.functions.keys import date_key
 from chronomart.models import dimensions, facts, orders, snapshots, staging
 from chronomart.operators.history import snapshot_versions
-from chronomart.operators.joins import IdFilter
+from chronomart.operators.joins import IdFilter, hot_keys
 from chronomart.operators.sizing import can_broadcast
 from chronomart.session import concurrently, union_all
 from chronomart.sources import schemas
@@ -158,7 +158,14 @@ class Models:
 
     @cached_property
     def order_rollup(self) -> DataFrame:
-        return orders.roll_up(self.order_lines_enriched)
+        """An order's lines start out in different tasks, so they are narrower than their partial sums.
+
+        Only if an order is hot are lines summed before the shuffle.
+        """
+        lines = self.order_lines_enriched
+        if self._enriches_late() and not hot_keys(self.line_profile, "order_id"):
+            lines = orders.enrich_lines(self.stg_order_lines.repartition("order_id"), self.stg_menu_items)
+        return orders.roll_up(lines)
 
     @cached_property
     def attributed_orders(self) -> DataFrame:

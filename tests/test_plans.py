@@ -88,3 +88,8 @@ def test_sales_are_shuffled_without_their_names_and_amounts(models, shuffled_wit
 def test_breakdowns_by_item_do_not_shuffle_a_copy_of_each_order_per_dimension(spark, models, plan_of):
     plan = plan_of(metrics_every_dimension(spark, models.sources.folder))
     assert len(re.findall(r"hashpartitioning\(dimension_name, dimension_value, \D", plan)) == 1
+
+
+def test_the_order_fact_shuffles_bare_lines_and_not_their_partial_sums(models, shuffled_with):
+    columns = shuffled_with(models.fct_orders, "order_id")
+    assert "quantity" in columns and columns.isdisjoint(["sum", "line_gross_revenue"])
