@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 from chronomart.functions.clock import next_daily_run, within
 from chronomart.operators.changes import current_rows
 from chronomart.operators.joins import IdFilter
+from chronomart.session import prefer
 from chronomart.sources import schemas
 
+# Spark sizes tasks by compressed bytes. Ids, times and amounts take over ten times as much room once
+# they are sorted or grouped, so tasks of its default sizes would spill.
+TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 
 @dataclass(frozen=True)
 class Sources:
@@ -30,6 +38,9 @@ class Sources:
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
+    def __post_init__(self) -> None:
+        prefer(self.spark, TASK_SIZES)
+
     def _open(self, name: str) -> DataFrame:
         if name in self.overrides or self.folder is None:
             return self.overrides[name]

@@ -127,3 +127,11 @@ def test_a_retry_leaves_out_quarantined_lines_without_a_shuffle(
     gates.quarantine_and_retry(models, warehouse, run_id=1)
     assert "hashpartitioning" not in plan_text(retried[0].stg_order_lines)
     assert bag(retried[0].stg_order_lines, "order_line_id") == {(n,): 1 for n in range(2, 21)}
+
+
+def test_feeds_are_read_in_small_tasks_unless_the_session_sizes_them(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    feeds.Sources(session)
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
