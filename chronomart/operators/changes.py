@@ -4,10 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronomart.functions.clock import next_daily_run
+from chronomart.operators.bitmaps import bit_of, block_of
 from chronomart.operators.joins import IdFilter, partition_unless_hot
-from chronomart.operators.sizing import spread_if_small
+from chronomart.operators.sizing import broadcast_memory, can_broadcast, spread_if_small
 
 LOG_COLUMNS = ("_op", "_seq", "_committed_at")
+# A page holds the words of 64 neighbouring blocks of ids.
+PAGE_BYTES = 64 * 8
 
 
 def _recency(*keys: str) -> Column:
@@ -31,6 +34,45 @@ def current_rows(changes: DataFrame, key: str) -> DataFrame:
     return latest_changes(changes, key).where("_op <> 'D'").drop(*LOG_COLUMNS)
 
 
+def current_rows_in_place(changes: DataFrame, key: str) -> DataFrame:
+    """Like `current_rows`, for a stored feed with integer ids, most of which are only ever inserted.
+
+    The one row of such an id is neither sorted nor shuffled. That takes further scans, and a broadcast
+    with a bit for each id. If the ids are too many or too scattered for it, all changes are shuffled.
+    """
+    page = F.expr(block_of(block_of(key)))
+    if can_broadcast(changes):
+        return current_rows(changes, key)
+    if changes.agg(F.approx_count_distinct(page)).first()[0] * PAGE_BYTES > broadcast_memory(changes):
+        return current_rows(changes, key)
+    marked = changes.join(F.broadcast(_contested_ids(changes, key)), page == F.col("_page"), "left")
+    word = f"coalesce(get(_words, int({block_of(key)} & 63)), 0L)"
+    is_contested = F.expr(f"{key} IS NULL OR ({word} & {bit_of(key)}) <> 0")
+    alone, contested = (marked.where(side).select(*changes.columns) for side in (~is_contested, is_contested))
+    return alone.drop(*LOG_COLUMNS).unionByName(current_rows(contested, key))
+
+
+def _contested_ids(changes: DataFrame, key: str) -> DataFrame:
+    """The `_words` of each `_page`, which mark at least the ids whose changes aren't a single insert.
+
+    An id that is inserted twice shows in the OR of its block but not in the XOR. If such ids don't explain
+    the block's number of inserts, one has three or more, and the whole block is marked.
+    """
+    inserted = f"if(_op = 'I', {bit_of(key)}, 0L)"
+    blocks = changes.groupBy(F.expr(block_of(key)).alias("block")).agg(
+        F.expr(f"bit_or(if(_op = 'I', 0L, {bit_of(key)})) AS changed"),
+        F.expr(f"bit_or({inserted}) ^ bit_xor({inserted}) AS doubled"),
+        F.expr(f"count_if(_op = 'I') - bit_count(bit_or({inserted})) AS surplus"),
+    )
+    word = "if(surplus = bit_count(doubled), changed | doubled, -1L)"
+    return (
+        blocks.where("block IS NOT NULL")
+        .groupBy(F.expr(block_of("block")).alias("_page"))
+        .agg(F.expr(f"map_from_entries(collect_list((int(block & 63), {word}))) AS words"))
+        .selectExpr("_page", "transform(sequence(0, 63), place -> try_element_at(words, place)) AS _words")
+    )
+
+
 def key_counts(changes: DataFrame, key: str) -> DataFrame:
     """One row with the number of keys that the source holds, and of those that it has deleted."""
     return latest_changes(changes, key).selectExpr(

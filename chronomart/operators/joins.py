@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chronomart.operators.bitmaps import bit_of, block_of
 from chronomart.operators.sizing import can_broadcast, input_bytes, is_small
 from chronomart.session import literal_rows
 from chronomart.storage.scratch import materialize
@@ -131,7 +132,7 @@ class IdFilter:
 
     def __init__(self, ids: DataFrame, column: str, max_ids: int = MAX_BROADCAST_IDS):
         self._column, self._listed = column, None
-        block, bit = f"shiftright(bigint({column}), 6)", f"shiftleft(1L, int({column} & 63))"
+        block, bit = block_of(column), bit_of(column)
         self._is_marked = F.expr(f"{block} = _block AND ({bit} & _bits) <> 0")
         present = ids.select(column).dropna()
         self._blocks = present.groupBy(F.expr(block).alias("_block")).agg(F.expr(f"bit_or({bit}) AS _bits"))

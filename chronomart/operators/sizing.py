@@ -6,17 +6,22 @@ SMALL_BYTES_SETTING = "spark.chronomart.smallInputBytes"
 DEFAULT_SMALL_BYTES = 16 * 1024 * 1024
 # The share of that size which may end up in one task without any care for hot keys.
 TASK_SHARE = 0.25
+# A broadcast table takes at least so many times its stored size in memory.
+EXPANSION = 4
 
 
-def input_bytes(frame: DataFrame) -> int:
+def input_bytes(frame: DataFrame, *, once: bool = False) -> int:
     """The stored size of everything a frame reads, from file listings and without running a job.
 
     It bounds any frame that doesn't multiply its rows. Spark's own estimate is of no use here,
     because it takes a join to be as large as the product of its sides. A source of unknown size
-    counts as huge.
+    counts as huge. One that is read several times counts as often, or just `once`.
     """
-    scans = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaves.apply(i) for i in range(leaves.size())]
+    if once:
+        scans = {scan.semanticHash(): scan for scan in scans}.values()
+    return sum(int(str(scan.stats().sizeInBytes())) for scan in scans)
 
 
 def _small_bytes(frame: DataFrame) -> int:
@@ -28,9 +33,14 @@ def can_broadcast(frame: DataFrame) -> bool:
     return input_bytes(frame) <= _small_bytes(frame)
 
 
-def is_small(frame: DataFrame, tasks: int = 1) -> bool:
+def broadcast_memory(frame: DataFrame) -> int:
+    """The bytes that every executor may spend on a lookup for this frame."""
+    return EXPANSION * _small_bytes(frame)
+
+
+def is_small(frame: DataFrame, tasks: int = 1, *, once: bool = False) -> bool:
     """Whether so many tasks would get through a frame's whole input too fast for skew to matter."""
-    return input_bytes(frame) <= tasks * _small_bytes(frame) * TASK_SHARE
+    return input_bytes(frame, once=once) <= tasks * _small_bytes(frame) * TASK_SHARE
 
 
 def spread_if_small(frame: DataFrame, key: str) -> DataFrame:

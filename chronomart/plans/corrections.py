@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from chronomart.models.catalog import Models
 from chronomart.operators.joins import IdFilter, lookup
-from chronomart.plans.build import FACTS, SNAPSHOTS, Run, require_unique_ids, stored_sources
+from chronomart.plans.build import SNAPSHOTS, Run, require_unique_ids, stored_sources
 from chronomart.plans.ingestion import load_csv, month_of_load
+from chronomart.plans.restatements import fact_inputs, restate_facts
 from chronomart.session import concurrently, no_rows, together, union_all
 from chronomart.sources import schemas
 from chronomart.storage.merge import stage_merge
@@ -44,16 +45,20 @@ def deliver(delivery: Delivery, warehouse: Warehouse, run_id: int, run_time: dat
     tie for latest or if its stored row is later; its entries then go to the audit table
     `<table>_refused`. Returns how many ids had each outcome, per table. The same run id resumes a
     stopped delivery, and repeats a finished one without changing anything.
+
+    The facts always equal a full build. If only the previous delivery has written to them and to their
+    inputs, just the orders that this one affects are built again.
     """
+    before = fact_inputs(warehouse)
     reports = concurrently(
         warehouse.spark, lambda name: _apply(delivery, warehouse, name, run_id), schemas.RECORDS
     )
     sources = stored_sources(warehouse, run_time)
     require_unique_ids(sources)
-    # A deleted row leaves no trace by which an incremental load could find its order.
+    # A deleted row leaves no trace by which a load by watermark could find its order.
     run = Run(Models(sources, run_time), warehouse, run_id, full_refresh=True)
     run.refresh(*SNAPSHOTS)
-    run.refresh(*FACTS)
+    restate_facts(run, before, {feed: _entries(delivery, warehouse, feed) for feed in schemas.ORDER_FEEDS})
     return union_all(reports)
 
 

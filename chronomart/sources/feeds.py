@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronomart.functions.clock import next_daily_run, within
-from chronomart.operators.changes import current_rows
+from chronomart.operators.changes import current_rows, current_rows_in_place
 from chronomart.operators.joins import IdFilter
 from chronomart.session import prefer
 from chronomart.sources import schemas
@@ -64,7 +64,9 @@ class Sources:
         return replace(self, overrides={**self.overrides, **inputs})
 
     def current(self, feed: str) -> DataFrame:
-        """The rows that a feed's source holds."""
+        """The rows that a feed's source holds. An override may be costly to compute, and is read once."""
+        if feed in schemas.ORDER_FEEDS and feed not in self.overrides:
+            return current_rows_in_place(self[feed], schemas.id_column(feed))
         return current_rows(self[feed], schemas.id_column(feed))
 
     def for_orders(self, order_ids: DataFrame) -> Sources:

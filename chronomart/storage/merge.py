@@ -11,8 +11,9 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
+from chronomart.operators.bitmaps import id_counts
 from chronomart.operators.joins import IdFilter, excluding
 from chronomart.operators.sizing import can_broadcast, input_bytes, is_small
 from chronomart.session import concurrently, together, union_all
@@ -131,6 +132,10 @@ def greatest(version: Version, column: str):
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise InvalidBatchError if a key is repeated or holds a null."""
+    if len(key) == 1 and isinstance(rows.schema[key[0]].dataType, IntegralType):
+        counts = id_counts(rows, key[0]).first()
+        if counts.rows == counts.ids:
+            return
     has_null = " OR ".join(f"{name} IS NULL" for name in key)
     repeated = rows.groupBy(*key).count().where(f"count > 1 OR {has_null}")
     keys, example = repeated.selectExpr("count(*)", f"min({key[0]})").first()

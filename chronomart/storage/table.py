@@ -202,7 +202,7 @@ class Table:
             write_parquet(rows, path)
             return Version(self, number, rows.schema, (*keep, write_id), notes)
         divided = rows.withColumn(PART, part)
-        if not is_small(rows, tasks=MAX_UNSORTED_WRITERS * SMALL_TASKS_PER_WRITER):
+        if not is_small(rows, tasks=MAX_UNSORTED_WRITERS * SMALL_TASKS_PER_WRITER, once=True):
             divided = divided.hint("rebalance", PART)
         write_parquet(divided, path, PART)
         written = (f"{write_id}/{name}" for name in files.list_names(self.spark, path))
