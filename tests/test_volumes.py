@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronomart.functions.keys import surrogate_key
+from chronomart.models import facts
 from chronomart.models.catalog import Models
 from chronomart.operators import joins
 from chronomart.operators.changes import inserted_twice
 from chronomart.operators.sizing import input_bytes
-from chronomart.plans import gates, screening
+from chronomart.plans import build, gates, screening, status
 from chronomart.plans.audits import SHARED_MODELS
 from chronomart.sources import feeds
 from chronomart.storage.merge import stage_merge
@@ -135,3 +136,25 @@ def test_feeds_are_read_in_small_tasks_unless_the_session_sizes_them(spark):
     feeds.Sources(session)
     assert session.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+@pytest.mark.parametrize("trucks, shuffles_customers", [(100, False), (1, True)])
+def test_customers_get_their_own_shuffle_only_for_a_hot_truck(spark, as_if_large, trucks, shuffles_customers):
+    amounts = "discount_amount net_revenue quantity line_gross_revenue line_cogs line_gross_margin".split()
+    sales = spark.range(800).selectExpr(
+        "1 AS date_key",
+        f"id % {trucks} AS truck_id",
+        "nullif(id DIV 200, 0) AS customer_id",
+        *(f"1 AS {name}" for name in amounts),
+    )
+    days = facts.truck_days_from_facts(sales, sales)
+    exchanges = [line for line in plan_text(days).splitlines() if "Exchange" in line]
+    assert any("customer_id" in line for line in exchanges) == shuffles_customers
+    assert bag(days, "distinct_customers") == {(3,): trucks}
+
+
+def test_vital_signs_count_line_ids_without_shuffling_each(spark, business, warehouse, tmp_path):
+    build.run_warehouse(business.sources(spark, tmp_path), warehouse, run_id=1)
+    signs = status.vital_signs(warehouse)
+    assert "hashpartitioning(order_line_id" not in plan_text(signs)
+    assert bag(signs, "line_count", "distinct_line_ids", "lines_revenue") == {(20, 20, 100): 1}
