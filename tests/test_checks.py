@@ -91,3 +91,32 @@ def test_hashed_keys_are_shuffled_as_bytes_and_still_compare_as_text(spark):
     repeated = checks.failing_values([checks.unique("t", "key")], {"t": rows})
     assert "unhex" in plan_text(repeated).partition("Exchange hashpartitioning")[2]
     assert bag(repeated, "failing_value", "occurrences") == {(key, 2): 1}
+
+
+def test_checks_that_run_at_once_give_the_same_counts(tables):
+    declared = [
+        checks.not_null("t", "id"),
+        checks.unique("empty", "id"),
+        checks.unique("t", "id"),
+        checks.unique("parent", "id"),
+        checks.unique("t", "code"),
+        checks.unique("t", "code").where("is_current IS NOT TRUE"),
+        checks.unique_combination("t", "id", "code"),
+        checks.relationship("t", "id", "parent"),
+    ]
+    for suite in (declared, declared[1:2]):
+        assert bag(checks.run_checks_now(suite, tables)) == bag(checks.run_checks(suite, tables))
+
+
+def test_only_a_key_with_repeats_has_its_values_shuffled(spark, monkeypatch):
+    rows = spark.range(-100, 100).selectExpr("id", "md5(string(id)) AS key", "least(id, 97) AS tripled")
+    tallied, failing_sums = set(), checks._failing_sums
+
+    def noting_values(suite, tables):
+        tallied.update(check.tallies[0].value for check in suite)
+        return failing_sums(suite, tables)
+
+    monkeypatch.setattr(checks, "_failing_sums", noting_values)
+    results = checks.run_checks_now([checks.unique("t", name) for name in rows.columns], {"t": rows})
+    assert by_key(results, "column_name", "failing_rows") == {"id": 0, "key": 0, "tripled": 3}
+    assert tallied.intersection(rows.columns) == {"tripled"}
