@@ -4,15 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from chronomart.functions.keys import surrogate_key
-from chronomart.models import facts
+from chronomart.models import facts, snapshots
 from chronomart.models.catalog import Models
-from chronomart.operators import joins
+from chronomart.operators import history, joins
 from chronomart.operators.changes import inserted_twice
 from chronomart.operators.sizing import input_bytes
 from chronomart.plans import build, gates, screening, status
 from chronomart.plans.audits import SHARED_MODELS
 from chronomart.sources import feeds
 from chronomart.storage.merge import stage_merge
+from chronomart.storage.scratch import materialize
 from chronomart.streaming.orders import DailyCityRevenue
 from tests.support import Business, bag, march, plan_text
 
@@ -158,3 +159,30 @@ def test_vital_signs_count_line_ids_without_shuffling_each(spark, business, ware
     signs = status.vital_signs(warehouse)
     assert "hashpartitioning(order_line_id" not in plan_text(signs)
     assert bag(signs, "line_count", "distinct_line_ids", "lines_revenue") == {(20, 20, 100): 1}
+
+
+@pytest.mark.parametrize("snapshot", [snapshots.CUSTOMERS, snapshots.CUSTOMERS_WITH_TOMBSTONES])
+def test_history_is_shuffled_once_and_later_only_for_keys_that_change(
+    spark, business, tmp_path, as_if_large, monkeypatch, snapshot
+):
+    for customer in (None, *range(2, 200)):
+        business.customer(customer, march(1), city="Corby")
+    for customer in (3, 4):
+        business.delete("raw_customer", customer, march(2))
+    for customer in (None, 2, 3):
+        business.customer(customer, march(5), city="Brill")
+    feed = business.sources(spark, tmp_path)["raw_customer"]
+    first = history.snapshot_versions(feed.where("_loaded_at < '2026-03-04'"), snapshot)
+    assert plan_text(first).count("Exchange") == 1
+    first, shuffled, stored_sightings = materialize(first), [], history._stored_sightings
+
+    def counting_versions(latest, snapshot):
+        shuffled.append(latest.count())
+        return stored_sightings(latest, snapshot)
+
+    monkeypatch.setattr(history, "_stored_sightings", counting_versions)
+    later = feed.where("_loaded_at > '2026-03-04'")
+    second = history.snapshot_versions(later, snapshot, latest=first.where("is_latest_version"))
+    assert shuffled == [3]
+    whole = history.snapshot_versions(feed, snapshot)
+    assert bag(first.where("NOT is_latest_version")) + bag(second) == bag(whole)
