@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,8 @@ class Sources:
     run_time: datetime | None = None
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+    _narrowed: dict[tuple, dict[str, DataFrame]] = field(default_factory=dict, repr=False, compare=False)
+    _narrowing: Lock = field(default_factory=Lock, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         prefer(self.spark, TASK_SIZES)
@@ -83,7 +86,20 @@ class Sources:
         )
 
     def for_orders_loaded_after(self, moment: datetime) -> Sources:
-        """Like `for_orders`, for the orders with a header or line loaded after a moment."""
+        """Like `for_orders`, for the orders with a header or line loaded after a moment.
+
+        The facts of a run usually ask for the same orders, and then share one search of the stored feeds.
+        """
+        if self.overrides.keys() & {*schemas.ORDER_FEEDS}:
+            return self._search_orders_loaded_after(moment)
+        period = (moment, self.run_time)
+        with self._narrowing:
+            if period not in self._narrowed:
+                found = self._search_orders_loaded_after(moment)
+                self._narrowed[period] = {feed: found.overrides[feed] for feed in schemas.ORDER_FEEDS}
+        return self.using(**self._narrowed[period])
+
+    def _search_orders_loaded_after(self, moment: datetime) -> Sources:
         recent = within("_loaded_at", moment, None)
         headers, lines = (self[feed].where(recent).select("order_id") for feed in schemas.ORDER_FEEDS)
         return self.for_orders(headers.union(lines))

@@ -186,3 +186,16 @@ def test_history_is_shuffled_once_and_later_only_for_keys_that_change(
     assert shuffled == [3]
     whole = history.snapshot_versions(feed, snapshot)
     assert bag(first.where("NOT is_latest_version")) + bag(second) == bag(whole)
+
+
+def test_the_facts_of_a_run_share_the_search_for_recent_orders(spark, business, tmp_path):
+    sources = business.sources(spark, tmp_path)
+
+    def recent_lines(seen, day=5):
+        return seen.for_orders_loaded_after(march(day)).overrides["raw_order_line"]
+
+    lines = recent_lines(sources.at(march(10)))
+    assert lines is recent_lines(sources.at(march(10))) and bag(lines, "order_id") == {(20,): 1}
+    assert recent_lines(sources.at(march(10)), day=1).count() == 20
+    assert recent_lines(sources.at(march(8))).isEmpty()
+    assert recent_lines(sources.at(march(10)).using(raw_order_line=lines.limit(0))).isEmpty()
