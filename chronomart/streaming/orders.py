@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chronomart.functions.money import money, total_or_zero
 from chronomart.models import orders, staging
 from chronomart.models.facts import month_of_sale
-from chronomart.operators.joins import IdFilter
+from chronomart.operators.joins import IdFilter, partition_unless_hot
 from chronomart.session import concurrently, union_all
 from chronomart.sources import schemas
 from chronomart.storage.merge import Merge, stage_merge
@@ -17,18 +17,32 @@ from chronomart.storage.scratch import materialize
 from chronomart.storage.warehouse import Warehouse
 from chronomart.streaming.changelog import stage_winners
 
+# No total depends on these columns, so the job neither shuffles nor remembers them.
+UNUSED_COLUMNS = {
+    "raw_order_header": ("location_id", "order_channel", "order_currency", "_committed_at"),
+    "raw_order_line": ("menu_item_id", "line_number", "_committed_at"),
+}
+
+
+def _live_rows(changes: DataFrame, feed: str) -> DataFrame:
+    """Winning changes other than deletes, in the form that staging takes."""
+    return changes.where("_op <> 'D'").withColumns(dict.fromkeys(UNUSED_COLUMNS[feed], F.lit(None)))
+
 
 def order_totals(header_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
-    """The figures of the order fact that need nothing but each header's and line's winning change."""
-    sold_lines = staging.order_lines(line_changes.where("_op <> 'D'"))
-    lines = sold_lines.groupBy("order_id").agg(
+    """The figures of the order fact that need nothing but each header's and line's winning change.
+
+    An order's lines start out in different tasks, and are summed before the shuffle only if an order is hot.
+    """
+    gathered = partition_unless_hot(_live_rows(line_changes, "raw_order_line"), "order_id")
+    lines = staging.order_lines(gathered).groupBy("order_id").agg(
         F.count("*").alias("lines"),
         F.expr("sum(CAST(quantity AS BIGINT))").alias("units"),
         F.sum("line_gross_revenue").alias("revenue"),
         F.max("loaded_at").alias("lines_loaded_at"),
     )
     return (
-        orders.sold(staging.order_headers(header_changes.where("_op <> 'D'")))
+        orders.sold(staging.order_headers(_live_rows(header_changes, "raw_order_header")))
         .join(lines.hint("merge"), "order_id", "left")
         .select(
             "order_id",
@@ -67,7 +81,7 @@ class OrderTotals:
 
         def remember(feed: str) -> Merge:
             state = self.warehouse[f"state/{self.name}/{feed}"]
-            return stage_winners(state, batch[feed], schemas.id_column(feed))
+            return stage_winners(state, batch[feed].drop(*UNUSED_COLUMNS[feed]), schemas.id_column(feed))
 
         headers, lines = concurrently(self.warehouse.spark, remember, self.feeds)
         if not self.warehouse[self.name].has_batch(batch_id):

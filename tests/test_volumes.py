@@ -14,7 +14,7 @@ from chronomart.plans.audits import SHARED_MODELS
 from chronomart.sources import feeds
 from chronomart.storage.merge import stage_merge
 from chronomart.storage.scratch import materialize
-from chronomart.streaming.orders import DailyCityRevenue
+from chronomart.streaming.orders import DailyCityRevenue, OrderTotals, order_totals
 from tests.support import Business, bag, march, plan_text
 
 
@@ -199,3 +199,21 @@ def test_the_facts_of_a_run_share_the_search_for_recent_orders(spark, business,
     assert recent_lines(sources.at(march(10)), day=1).count() == 20
     assert recent_lines(sources.at(march(8))).isEmpty()
     assert recent_lines(sources.at(march(10)).using(raw_order_line=lines.limit(0))).isEmpty()
+
+
+def test_order_totals_remember_and_shuffle_only_what_they_need(spark, business, warehouse, tmp_path):
+    job, sources = OrderTotals(warehouse), business.sources(spark, tmp_path)
+    job.apply({feed: sources[feed] for feed in job.feeds}, 0)
+    headers, lines = (warehouse[f"state/{job.name}/{feed}"].read() for feed in job.feeds)
+    assert {*headers.columns, *lines.columns}.isdisjoint(["menu_item_id", "order_channel", "_committed_at"])
+    assert "partial_sum" not in plan_text(order_totals(headers, lines)).rpartition("Exchange")[2]
+    assert bag(job.read(), "line_count", "gross_revenue") == {(1, 5): 20}
+
+
+def test_order_totals_resume_from_a_state_that_holds_whole_changes(spark, business, warehouse, tmp_path):
+    business.line(1, march(9), quantity=3)
+    job, sources = OrderTotals(warehouse), business.sources(spark, tmp_path)
+    for feed in job.feeds:
+        warehouse[f"state/{job.name}/{feed}"].replace(sources.at(march(5))[feed])
+    job.apply({feed: sources[feed].where("_loaded_at > '2026-03-05'") for feed in job.feeds}, 1)
+    assert bag(job.read(), "gross_revenue") == {(5,): 19, (15,): 1}
